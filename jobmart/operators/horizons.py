@@ -1,0 +1,35 @@
+"""How far back new log rows reach, so that an update recomputes that much and no more.
+
+A job's `horizon` is the time from which its results may have changed. `stored` is the scan of a
+weekly table, whose earlier folders are skipped unread.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from jobmart.functions.times import week_of
+from jobmart.operators.skew import lookup
+from jobmart.sources.scratch import materialize
+
+
+def earliest(rows: DataFrame, time: str) -> DataFrame:
+    """Each job's least `time`, as its `horizon`."""
+    return materialize(rows.groupBy("job_id").agg(F.min(time).alias("horizon")))
+
+
+def since_horizon(stored: DataFrame, horizons: DataFrame, time: str) -> DataFrame:
+    """The stored rows whose `time` is at or after their job's horizon.
+
+    The rows must be filed under the week of that time or a later one.
+    """
+    first_week = horizons.agg(week_of(F.min("horizon"))).scalar()
+    recent = stored.where(F.col("week") >= first_week)
+    return lookup(recent, horizons, ["job_id"], "left_semi", F.col(time) >= F.col("horizon"))
+
+
+def widened(horizons: DataFrame, stored: DataFrame, start: str, end: str) -> DataFrame:
+    """Horizons moved back to the start of every stored span that ends at or after them."""
+    reached = since_horizon(stored, horizons, end).select("job_id", F.col(start).alias("horizon"))
+    return earliest(horizons.union(reached), "horizon")

@@ -1,0 +1,16 @@
+"""Running independent Spark jobs side by side, so that small ones don't leave the cluster idle."""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import SparkSession
+
+
+def side_by_side[T](spark: SparkSession, *jobs: Callable[[], T]) -> list[T]:
+    """The results of all jobs, in order. The first failure is raised once all have ended."""
+    with ThreadPoolExecutor(len(jobs)) as pool:
+        started = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+    return [job.result() for job in started]
