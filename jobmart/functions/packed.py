@@ -36,7 +36,11 @@ def pack_seconds(name: str) -> Column:
 
 def is_date(name: str) -> Column:
     """Whether a packed date is a real day that the scheduler can store."""
-    return F.col(name).between(FIRST_DATE, LAST_DATE) & unpack_timestamp(name).isNotNull()
+    _, month, day = _fields(name)
+    # Every month has 28 days, which spares nine rows in ten the calendar.
+    surely = F.expr(f"{month} BETWEEN 1 AND 12 AND {day} BETWEEN 1 AND 28")
+    in_range = F.col(name).between(FIRST_DATE, LAST_DATE)
+    return in_range & (surely | unpack_timestamp(name).isNotNull())
 
 
 def is_time(name: str) -> Column:

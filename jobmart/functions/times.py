@@ -39,7 +39,7 @@ def from_seconds(seconds: Operand) -> Column:
 
 def add_seconds(time: Operand, seconds: Operand) -> Column:
     """A time so many seconds later; null if either is null."""
-    return F.timestamp_add("SECOND", operand(seconds), operand(time))
+    return operand(time) + operand(seconds).cast("interval second")
 
 
 def seconds_between(start: Operand, end: Operand) -> Column:

@@ -13,7 +13,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jobmart.functions.numbers import or_zero, whole_mean
+from jobmart.functions.numbers import whole_mean
 from jobmart.functions.times import day_of, moment
 from jobmart.models.store import StoredModel
 from jobmart.models.track_record import Fading, clamp, with_track_record
@@ -45,6 +45,7 @@ def scored_runs(forecasts: DataFrame, cutoff: datetime) -> DataFrame:
 
 def fit_duration_model(runs: DataFrame, cutoff: datetime, model: StoredModel) -> DataFrame:
     """Fit and store the model. Returns `run_features` for all runs, to spare scoring that pass."""
+    runs = materialize(runs)
     weekday_effects = _weekday_effects(runs.where(is_training(cutoff)))
     model.remember(cutoff=cutoff.isoformat(), weekday_effects=weekday_effects)
     features = run_features(runs, model)

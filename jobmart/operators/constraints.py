@@ -29,8 +29,17 @@ def constraint_violations(
 
 
 def enforce(rows: DataFrame, key: Sequence[str], required: Sequence[str], table: str) -> None:
-    """Raise `ConstraintError`, with a few examples, if the rows have any violation."""
-    examples = constraint_violations(rows, key, required).take(_EXAMPLES_IN_ERROR)
-    if examples:
+    """Raise `ConstraintError`, with a few examples, if the rows have any violation.
+
+    Only a hash of each key is shuffled. The exact check runs on the rows that this leaves in doubt.
+    """
+    hashed = rows.withColumn("_hash", F.xxhash64(*key))
+    has_null = " OR ".join(["false", *(f"`{name}` IS NULL" for name in required)])
+    doubtful = hashed.groupBy("_hash").agg(F.expr(f"sum(if({has_null}, 2, 1)) AS weight"))
+    doubtful = doubtful.where("weight > 1")
+    if not doubtful.orderBy("_hash").take(1):
+        return
+    suspects = hashed.join(doubtful, "_hash", "left_semi")
+    if examples := constraint_violations(suspects, key, required).take(_EXAMPLES_IN_ERROR):
         listed = "; ".join(str(example.asDict()) for example in examples)
         raise ConstraintError(f"{table} is left as it was, because the new rows hold: {listed}")

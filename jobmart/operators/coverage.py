@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobmart.functions.numbers import or_zero
-from jobmart.operators.history import RUN, step_baselines
+from jobmart.operators.history import RUN, completed_step_counts, step_baselines
 from jobmart.operators.log import successful_steps
 from jobmart.operators.skew import lookup
 
@@ -25,15 +25,12 @@ def run_step_totals(step_runs: DataFrame) -> DataFrame:
     """
     shared = step_runs.groupBy(*_EXECUTION_KEY).agg(F.count("*").alias("runs")).where("runs > 1")
     weight = F.coalesce("runs", F.lit(1))
-    return (
-        lookup(step_runs, shared, _EXECUTION_KEY, "left")
-        .groupBy(*RUN)
-        .agg(
-            F.sum(weight).alias("executed_steps"),
-            F.sum(weight * F.col("duration_seconds")).alias("duration_seconds"),
-            F.count_distinct("step_id").cast("int").alias("distinct_steps"),
-        )
+    totals = completed_step_counts(
+        lookup(step_runs, shared, _EXECUTION_KEY, "left"),
+        executed_steps=weight,
+        duration_seconds=weight * F.col("duration_seconds"),
     )
+    return totals.drop("week").withColumnRenamed("step_execution_count", "distinct_steps")
 
 
 def run_step_coverage(run_step_totals: DataFrame, job_dim: DataFrame) -> DataFrame:

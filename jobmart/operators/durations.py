@@ -19,7 +19,7 @@ from jobmart.sources.scratch import materialize
 _STEP = ["job_id", "step_id"]
 
 
-def duration_percentiles(runs: DataFrame, steps: DataFrame) -> DataFrame:
+def duration_percentiles(steps: DataFrame, runs: DataFrame) -> DataFrame:
     """Exact percentiles of each step's duration, and under step 0 of the whole job's."""
     columns = [*_STEP, "duration_seconds"]
     durations = steps.select(columns).union(runs.withColumn("step_id", F.lit(OUTCOME)).select(columns))

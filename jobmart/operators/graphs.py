@@ -7,11 +7,13 @@ shared folder, so plans stay short and a lost executor costs part of one pass.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobmart.operators.skew import lookup
+from jobmart.parallel import side_by_side
 from jobmart.sources.scratch import materialize
 
 # Edges are joined into jumps twice as long while that yields at most this many rows per edge.
@@ -90,36 +92,42 @@ def _spread(
     on by single edges instead.
     """
 
-    def advance(best: DataFrame, sources: DataFrame, links: DataFrame) -> DataFrame:
-        moved = lookup(sources.withColumnRenamed("node", "src"), links, ["src"]).select(
-            "origin", F.col("dst").alias("node"), extend(F.col("value"), F.col("weight")).alias("value")
+    def allowed(rows: DataFrame) -> DataFrame:
+        return rows.where("origin != node") if avoid_origin else rows
+
+    def advance(best: DataFrame, sources: DataFrame, links: DataFrame) -> tuple[DataFrame, bool]:
+        moved = lookup(sources.withColumnRenamed("node", "src"), links, ["src"])
+        moved = moved.select("origin", "dst", extend(F.col("value"), F.col("weight")))
+        best = _keep_least(best, allowed(moved.toDF("origin", "node", "value")))
+        return best, not best.where("fresh").isEmpty()
+
+    spark = seeds.sparkSession
+    best, edges = side_by_side(spark, *(partial(materialize, f) for f in (allowed(seeds), edges)))
+    jumps, changed = None if avoid_origin else edges, True
+    while changed and jumps is not None:
+        (best, changed), jumps = side_by_side(
+            spark, partial(advance, best, best, jumps), partial(_doubled, jumps, edges)
         )
-        return _keep_least(best, moved.where("origin != node") if avoid_origin else moved)
-
-    edges = materialize(edges)
-    best = _keep_least(seeds.limit(0), seeds.where("origin != node") if avoid_origin else seeds)
-    jumps = None if avoid_origin else edges
-    budget = _JUMP_GROWTH * edges.count()
-    while True:
-        best = advance(best, best, jumps) if jumps else advance(best, best.where("fresh"), edges)
-        if best.where("fresh").isEmpty():
-            return best.drop("fresh")
-        jumps = jumps and _doubled(jumps, budget)
+    while changed:
+        newest = best.where("fresh") if "fresh" in best.columns else best
+        best, changed = advance(best, newest, edges)
+    return best.drop("fresh")
 
 
 def _keep_least(known: DataFrame, offered: DataFrame) -> DataFrame:
     """The least value per origin and node, marked `fresh` where an offered one is an improvement."""
-    rows = known.selectExpr("origin", "node", "value", "false AS fresh")
-    rows = rows.union(offered.selectExpr("origin", "node", "value", "true AS fresh"))
-    least = rows.groupBy("origin", "node").agg(F.expr("min(struct(value, fresh)) AS least"))
-    return materialize(least.select("origin", "node", "least.*"))
+    rows = known.selectExpr("origin", "node", "value", "value AS known")
+    rows = rows.unionByName(offered, allowMissingColumns=True)
+    fresh = F.expr("NOT (min(value) <=> min(known)) AS fresh")
+    return materialize(rows.groupBy("origin", "node").agg(F.min("value").alias("value"), fresh))
 
 
-def _doubled(jumps: DataFrame, budget: int) -> DataFrame | None:
-    """The cheapest way to make two jumps in a row; None if there are over `budget` such ways."""
+def _doubled(jumps: DataFrame, edges: DataFrame) -> DataFrame | None:
+    """The cheapest way to make two jumps in a row; None if the ways far outnumber the edges."""
     ends = jumps.selectExpr("stack(2, dst, 1D, 0D, src, 0D, 1D) AS (node, arrives, leaves)")
-    through = ends.groupBy("node").agg(F.expr("sum(arrives) * sum(leaves) AS ways"))
-    if (through.agg(F.sum("ways")).first()[0] or 0) > budget:
+    ways = ends.groupBy("node").agg(F.expr("sum(arrives) * sum(leaves) AS excess")).drop("node")
+    excess = ways.union(edges.select(F.lit(-_JUMP_GROWTH))).agg(F.sum("excess")).first()[0]
+    if excess is None or excess > 0:
         return None
     pairs = jumps.toDF("src", "via", "first").join(jumps.toDF("via", "dst", "second"), "via")
     return materialize(pairs.groupBy("src", "dst").agg(F.expr("min(first + second) AS weight")))

@@ -48,10 +48,20 @@ def step_runs(log: DataFrame, job_runs: DataFrame) -> DataFrame:
     return given.select(*RUN, "step_id", *EXECUTION, week_of("run_start").alias("week"))
 
 
-def completed_step_counts(step_runs: DataFrame) -> DataFrame:
-    """The exact number of different steps in each run, as `step_execution_count`."""
-    different = F.count_distinct("step_id").cast("int").alias("step_execution_count")
-    return step_runs.groupBy(*RUN, "week").agg(different)
+def completed_step_counts(step_runs: DataFrame, **sums: Column) -> DataFrame:
+    """Per run, the exact number of different steps as `step_execution_count`, and any other sums.
+
+    Steps are ticked off as bits of 64-bit words. Unlike `count_distinct`, that shrinks a run to
+    about one row before the shuffle.
+    """
+    words = step_runs.groupBy(*RUN, "week", F.expr("step_id div 64")).agg(
+        F.expr("bit_count(bit_or(shiftleft(1L, step_id % 64))) AS different"),
+        *(F.sum(value).alias(name) for name, value in sums.items()),
+    )
+    return words.groupBy(*RUN, "week").agg(
+        F.sum("different").cast("int").alias("step_execution_count"),
+        *(F.sum(name).alias(name) for name in sums),
+    )
 
 
 def complete_runs(step_runs: DataFrame, job_dim: DataFrame) -> DataFrame:
@@ -91,33 +101,18 @@ def job_baselines(job_runs: DataFrame, complete_runs: DataFrame) -> DataFrame:
     )
 
 
-def job_profiles(step_baselines: DataFrame, job_baselines: DataFrame) -> DataFrame:
-    """Both baselines of a job in one row, so that a forecast needs a single join.
-
-    `steps` has one entry per step number, of which a job has at most 32,767.
-    """
-    listed = F.sort_array(F.collect_list(F.struct("step_id", "avg_duration_seconds")))
-    steps = step_baselines.groupBy("job_id").agg(listed.alias("steps"))
-    return job_baselines.drop("average_retries_attempted").join(steps, "job_id")
-
-
 def assembled_runs(log: DataFrame, known_runs: DataFrame) -> DataFrame:
     """Each run under its lasting `instance_id`, with the count and seconds of its steps so far."""
     runs = known_runs.withColumn("job_instance", F.col("instance_id"))
-    totals = (
-        step_runs(log, runs)
-        .groupBy("job_instance")
-        .agg(
-            F.count("*").alias("step_rows"),
-            F.count_distinct("step_id").cast("int").alias("step_execution_count"),
-            F.sum("duration_seconds").alias("step_seconds"),
-        )
+    totals = completed_step_counts(
+        step_runs(log, runs), step_rows=F.lit(1), step_seconds=F.col("duration_seconds")
     )
+    measures = ("step_rows", "step_execution_count", "step_seconds", "is_complete")
     return (
-        runs.join(totals, "job_instance", "left")
+        runs.join(totals, RUN, "left")
         .fillna(0)
         .withColumn("is_complete", F.expr("step_execution_count = step_count"))
-        .select("instance_id", "job_id", "start_time", "end_time", *totals.columns[1:], "is_complete")
+        .select("instance_id", "job_id", "start_time", "end_time", *measures)
     )
 
 

@@ -4,12 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+T = TypeVar("T")
 
-def side_by_side[T](spark: SparkSession, *jobs: Callable[[], T]) -> list[T]:
+
+def side_by_side(spark: SparkSession, *jobs: Callable[[], T]) -> list[T]:
     """The results of all jobs, in order. The first failure is raised once all have ended."""
     with ThreadPoolExecutor(len(jobs)) as pool:
         started = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]

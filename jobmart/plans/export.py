@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobmart.functions.times import day_of
-from jobmart.operators.history import RUN
+from jobmart.operators.history import RUN, step_baselines
 from jobmart.operators.skew import lookup
 from jobmart.plans.history import History
 from jobmart.sources.layouts import Layout
@@ -27,7 +27,8 @@ def history_report(history: History) -> DataFrame:
     )
     runs = lookup(runs, history.job_dim.selectExpr("job_id", "name AS job_name"), ["job_id"])
     names = history.extracts.job_steps.select(*step, "step_name")
-    steps = lookup(history.step_runs, names.join(history.step_baselines, step, "full"), step, "left")
+    usual = step_baselines(history.step_runs, history.complete_runs)
+    steps = lookup(history.step_runs, names.join(usual, step, "full"), step, "left")
     return (
         steps.join(runs.fillna(False), RUN)
         .withColumn("seconds_over_baseline", F.expr("duration_seconds - avg_duration_seconds"))

@@ -6,7 +6,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame
 
-from jobmart.operators import activity, captures, coverage, history, launches
+from jobmart.operators import activity, baselines, captures, coverage, history, launches
 from jobmart.operators.log import decode
 from jobmart.sources.extracts import Extracts
 from jobmart.sources.scratch import materialize
@@ -40,7 +40,11 @@ class History:
 
     @cached_property
     def runs_of_complete(self) -> DataFrame:
-        return history.of_runs(self.job_runs, self.complete_runs)
+        """The `job_runs` rows of complete runs. Unless `step_runs` is stored, it is not stored now."""
+        if "step_runs" in vars(self):
+            return history.of_runs(self.job_runs, self.complete_runs)
+        steps = history.step_runs(self.log, self.job_runs)
+        return history.of_runs(self.job_runs, history.complete_runs(steps, self.job_dim))
 
     @cached_property
     def steps_of_complete(self) -> DataFrame:
@@ -50,17 +54,21 @@ class History:
     def run_step_coverage(self) -> DataFrame:
         return coverage.run_step_coverage(coverage.run_step_totals(self.step_runs), self.job_dim)
 
+    @cached_property
+    def usual_durations(self) -> DataFrame:
+        return baselines.usual_durations(self.log, self.job_dim)
+
     @cached_property
     def step_baselines(self) -> DataFrame:
-        return history.step_baselines(self.step_runs, self.complete_runs)
+        return baselines.of_steps(self.usual_durations)
 
     @cached_property
     def job_baselines(self) -> DataFrame:
-        return history.job_baselines(self.job_runs, self.complete_runs)
+        return baselines.of_jobs(self.usual_durations)
 
     @cached_property
     def profiles(self) -> DataFrame:
-        return history.job_profiles(self.step_baselines, self.job_baselines)
+        return baselines.profiles(self.usual_durations)
 
     @cached_property
     def running_jobs(self) -> DataFrame:

@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from jobmart.operators.log import decode, decode_history, history_quarantine
-from jobmart.plans.parallel import side_by_side
+from jobmart.parallel import side_by_side
 from jobmart.sources.extracts import Extracts
 from jobmart.sources.frames import literal_rows
 from jobmart.sources.layouts import EXTRACTS, QUARANTINE

@@ -14,21 +14,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobmart.codes import OUTCOME, SUCCEEDED
-from jobmart.functions.numbers import or_zero, whole_mean
+from jobmart.functions.numbers import or_zero
 from jobmart.functions.times import moment, week_of
-from jobmart.operators import history
+from jobmart.operators import baselines, history
 from jobmart.operators.history import RUN
 from jobmart.operators.horizons import earliest, since_horizon, widened
 from jobmart.operators.log import outcomes
 from jobmart.operators.skew import lookup
 from jobmart.plans import rebuild
 from jobmart.plans.ingest import land_log
-from jobmart.plans.parallel import side_by_side
+from jobmart.parallel import side_by_side
 from jobmart.sources.extracts import Extracts
 from jobmart.sources.layouts import JOB_BASELINES, Layout
 from jobmart.sources.mart import Mart
 from jobmart.sources.scratch import materialize
-from jobmart.sources.tables import Table, in_weeks, weeks_in
+from jobmart.sources.tables import Table, weeks_in
 
 # Sums over the complete runs begun in a week, per step and under step 0 for the runs themselves.
 # `numbered_runs` also counts the incomplete ones.
@@ -68,10 +68,12 @@ def baseline_changes(mart: Mart) -> DataFrame:
 
 def merge_log_rows(mart: Mart, delivery: Extracts) -> None:
     """Bring the history tables to what a rebuild on all rows delivered so far would give."""
-    if mart.record(rebuild.PROGRESS).read():
-        raise ValueError("this mart is filled by rebuilds, so it lacks the log that merges need")
-    new_rows = land_log(delivery.job_history, mart.history_log, mart.quarantine)
-    job_dim = materialize(history.job_dim(delivery.jobs, delivery.job_steps))
+    require_stored_log(mart)
+    new_rows, job_dim = side_by_side(
+        mart.spark,
+        lambda: land_log(delivery.job_history, mart.history_log, mart.quarantine),
+        lambda: materialize(history.job_dim(delivery.jobs, delivery.job_steps)),
+    )
     horizons = _horizons(mart, new_rows, job_dim)
     if not horizons.isEmpty():
         _merge_runs(mart, job_dim, horizons)
@@ -80,6 +82,20 @@ def merge_log_rows(mart: Mart, delivery: Extracts) -> None:
     mart.job_dim.replace(job_dim)
 
 
+def recompute_history(mart: Mart) -> None:
+    """Recompute every job from the stored log, as is needed once rows have left it."""
+    job_dim = mart.job_dim.read()
+    horizons = job_dim.select("job_id", moment(_BEFORE_ANY_RUN).alias("horizon"))
+    _merge_runs(mart, job_dim, horizons)
+    _merge_baselines(mart, horizons)
+
+
+def require_stored_log(mart: Mart) -> None:
+    """Refuse a mart whose history comes from rebuilds, as those read the log but don't keep it."""
+    if mart.record(rebuild.PROGRESS).read():
+        raise ValueError(f"the mart at {mart.location} is filled by rebuilds and keeps no log")
+
+
 def _horizons(mart: Mart, new_rows: DataFrame, job_dim: DataFrame) -> DataFrame:
     """The Monday from which to recompute each job with new successes or another step count."""
     touched = earliest(new_rows.where(F.col("run_status") == SUCCEEDED), "start_time")
@@ -94,7 +110,6 @@ def _horizons(mart: Mart, new_rows: DataFrame, job_dim: DataFrame) -> DataFrame:
 def _merge_runs(mart: Mart, job_dim: DataFrame, horizons: DataFrame) -> None:
     totals = mart.table(WEEKLY_TOTALS)
     log = since_horizon(mart.history_log.scan(), horizons, "start_time")
-    weeks = weeks_in(outcomes(log, SUCCEEDED), "start_time")
     recomputed = F.expr("week >= CAST(horizon AS DATE)")
 
     earlier = lookup(outcomes(totals.scan()), horizons, ["job_id"], "left_semi", ~recomputed)
@@ -102,12 +117,19 @@ def _merge_runs(mart: Mart, job_dim: DataFrame, horizons: DataFrame) -> None:
     runs = lookup(history.job_runs(log, job_dim), offsets, ["job_id"], "left")
     runs = materialize(runs.withColumn("job_instance", or_zero("earlier_runs") + F.col("job_instance")))
     steps = materialize(history.step_runs(log, runs))
-    complete = materialize(history.complete_runs(steps, job_dim))
+    outdated = lookup(outcomes(totals.scan()), horizons, ["job_id"], "left_semi", recomputed)
+    complete, weeks = side_by_side(
+        mart.spark,
+        lambda: materialize(history.complete_runs(steps, job_dim)),
+        lambda: weeks_in(outdated.select("week").union(runs.select(week_of("start_time")))),
+    )
 
     def splice(table: Table, rows: DataFrame) -> None:
-        stored = table.scan().where(in_weeks(weeks))
-        kept = lookup(stored, horizons, ["job_id"], "left_anti", recomputed)
-        table.replace_weeks(weeks, kept.unionByName(rows, allowMissingColumns=True))
+        def spliced(stored: DataFrame) -> DataFrame:
+            kept = lookup(stored, horizons, ["job_id"], "left_anti", recomputed)
+            return kept.unionByName(rows, allowMissingColumns=True)
+
+        table.replace_weeks(weeks, spliced)
 
     side_by_side(
         mart.spark,
@@ -136,26 +158,15 @@ def _weekly_totals(runs: DataFrame, steps: DataFrame, complete: DataFrame) -> Da
 
 
 def _merge_baselines(mart: Mart, horizons: DataFrame) -> None:
-    def of_touched_jobs(table: Table) -> DataFrame:
-        return table.read().join(horizons, "job_id", "left_semi")
-
-    executions = F.sum("executions")
-    means = materialize(
-        of_touched_jobs(mart.table(WEEKLY_TOTALS))
-        .where("executions > 0")
-        .groupBy("job_id", "step_id")
-        .agg(
-            executions.alias("count"),
-            whole_mean(F.sum("seconds"), executions).alias("avg_duration_seconds"),
-            whole_mean(F.sum("retries"), executions).alias("retries"),
-        )
-    )
-    steps = means.where(F.col("step_id") != OUTCOME)
-    jobs = outcomes(means).drop("step_id").toDF(*JOB_BASELINES.columns)
+    totals = mart.table(WEEKLY_TOTALS).read().join(horizons, "job_id", "left_semi")
+    means = materialize(baselines.mean_durations(totals.where("executions > 0")))
+
+    def splice(table: Table, rows: DataFrame) -> None:
+        table.replace(table.read().join(horizons, "job_id", "left_anti").unionByName(rows))
+
     side_by_side(
         mart.spark,
-        lambda: mart.step_baselines.merge(steps, stale=of_touched_jobs(mart.step_baselines)),
-        lambda: mart.job_baselines.merge(jobs, stale=of_touched_jobs(mart.job_baselines)),
+        lambda: splice(mart.step_baselines, baselines.of_steps(means)),
+        lambda: splice(mart.job_baselines, baselines.of_jobs(means)),
+        lambda: splice(mart.job_profiles, baselines.profiles(means)),
     )
-    profiles = history.job_profiles(mart.step_baselines.read(), mart.job_baselines.read())
-    mart.job_profiles.replace(profiles)

@@ -7,8 +7,9 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobmart.operators import history
+from jobmart.operators import baselines, history
 from jobmart.operators.log import decode, history_quarantine
+from jobmart.parallel import side_by_side
 from jobmart.sources.extracts import Extracts
 from jobmart.sources.mart import Mart
 
@@ -24,9 +25,35 @@ def rebuild_history(mart: Mart, extracts: Extracts, resume: bool = False) -> Non
     first unfinished one; if the last rebuild was not cut short, it starts over. Refreshes read
     `job_profiles`, which is replaced last, so they never see baselines of two different rebuilds.
     """
+    side_by_side(
+        mart.spark,
+        lambda: _replace_tables(mart, extracts, resume),
+        lambda: mart.quarantine.replace(history_quarantine(extracts.job_history)),
+    )
+
+
+def history_summary(mart: Mart) -> DataFrame:
+    """One row per job with what the stored history tables hold about it."""
+    counted = {
+        "run_count": mart.job_runs,
+        "step_run_count": mart.step_runs,
+        "complete_run_count": mart.complete_runs,
+    }
+    summary = mart.job_dim.read()
+    for name, table in counted.items():
+        rows = table.read().groupBy("job_id").agg(F.count("*").alias(name))
+        summary = summary.join(rows, "job_id", "left")
+    step_seconds = F.sum("avg_duration_seconds").alias("step_seconds")
+    return (
+        summary.fillna(0, list(counted))
+        .join(mart.step_baselines.read().groupBy("job_id").agg(step_seconds), "job_id", "left")
+        .join(mart.job_baselines.read().select("job_id", "average_duration_seconds"), "job_id", "left")
+    )
+
+
+def _replace_tables(mart: Mart, extracts: Extracts, resume: bool) -> None:
     log = decode(extracts.job_history)
     stages = {
-        mart.quarantine: lambda: history_quarantine(extracts.job_history),
         mart.job_dim: lambda: history.job_dim(extracts.jobs, extracts.job_steps),
         mart.job_runs: lambda: history.job_runs(log, mart.job_dim.read()),
         mart.step_runs: lambda: history.step_runs(log, mart.job_runs.read()),
@@ -39,7 +66,7 @@ def rebuild_history(mart: Mart, extracts: Extracts, resume: bool = False) -> Non
         mart.job_baselines: lambda: history.job_baselines(
             mart.job_runs.read(), mart.complete_runs.read()
         ),
-        mart.job_profiles: lambda: history.job_profiles(
+        mart.job_profiles: lambda: baselines.stored_profiles(
             mart.step_baselines.read(), mart.job_baselines.read()
         ),
     }
@@ -55,22 +82,3 @@ def rebuild_history(mart: Mart, extracts: Extracts, resume: bool = False) -> Non
             table.replace(rows())
             finished.append(table.layout.name)
             progress.update(finished=finished)
-
-
-def history_summary(mart: Mart) -> DataFrame:
-    """One row per job with what the stored history tables hold about it."""
-    counted = {
-        "run_count": mart.job_runs,
-        "step_run_count": mart.step_runs,
-        "complete_run_count": mart.complete_runs,
-    }
-    summary = mart.job_dim.read()
-    for name, table in counted.items():
-        rows = table.read().groupBy("job_id").agg(F.count("*").alias(name))
-        summary = summary.join(rows, "job_id", "left")
-    step_seconds = F.sum("avg_duration_seconds").alias("step_seconds")
-    return (
-        summary.fillna(0, list(counted))
-        .join(mart.step_baselines.read().groupBy("job_id").agg(step_seconds), "job_id", "left")
-        .join(mart.job_baselines.read().select("job_id", "average_duration_seconds"), "job_id", "left")
-    )

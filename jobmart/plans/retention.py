@@ -10,25 +10,39 @@ from pyspark.sql import functions as F
 
 from jobmart.functions.times import moment, week_of
 from jobmart.operators import history, ordered
+from jobmart.operators.log import decode_history
+from jobmart.plans import merge
 from jobmart.sources.layouts import HISTORY_LOG
 from jobmart.sources.mart import Mart
-from jobmart.sources.tables import in_weeks, weeks_in
+from jobmart.sources.tables import weeks_in
 
 HISTORY_ARCHIVE = replace(HISTORY_LOG, name="history_archive")
 
 
+def store_log(mart: Mart, job_history: DataFrame) -> None:
+    """Add the decoded rows that are in neither the stored log nor the archive."""
+    archived = mart.table(HISTORY_ARCHIVE).read()
+    mart.history_log.add_new(decode_history(job_history).join(archived, "instance_id", "left_anti"))
+
+
 def archive_history(mart: Mart, before: date) -> None:
-    """Archive the stored log's rows that ended before a time, and reload `job_runs` from the rest.
+    """Archive the stored log's rows that ended before a time, and reload the runs from the rest.
 
     Rows leave the log only after the archive has them, and the archive takes each row once, so a
-    stop and a repeat neither lose nor double any.
+    stop and a repeat neither lose nor double any. Where merges have filled the later history
+    tables, which carry the run numbers too, those are reloaded as well.
     """
-    is_old = F.col("end_time") < moment(before)
-    old = mart.history_log.scan().where(F.col("week") <= week_of(moment(before))).where(is_old)
+    merge.require_stored_log(mart)
+    log, is_old = mart.history_log, F.col("end_time") < moment(before)
+    old = log.scan().where(F.col("week") <= week_of(moment(before))).where(is_old)
     if weeks := weeks_in(old):
         mart.table(HISTORY_ARCHIVE).add_new(old)
-        mart.history_log.replace_weeks(weeks, mart.history_log.scan().where(in_weeks(weeks) & ~is_old))
-    mart.job_runs.replace(history.job_runs(mart.history_log.read(), mart.job_dim.read()))
+        log.replace_weeks(weeks, lambda stored: stored.where(~is_old))
+
+    if mart.table(merge.WEEKLY_TOTALS).read().isEmpty():
+        mart.job_runs.replace(history.job_runs(log.read(), mart.job_dim.read()))
+    else:
+        merge.recompute_history(mart)
 
 
 def run_number_map(mart: Mart) -> DataFrame:

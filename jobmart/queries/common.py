@@ -7,7 +7,7 @@ from datetime import date, datetime
 from pyspark.sql import SparkSession
 
 from jobmart.plans.history import History
-from jobmart.plans.parallel import side_by_side
+from jobmart.parallel import side_by_side
 from jobmart.sources.extracts import read_sources
 from jobmart.sources.mart import Mart, ensure_mart
 from jobmart.sources.scratch import scratch_folder

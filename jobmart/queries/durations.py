@@ -11,7 +11,7 @@ from jobmart.queries.common import open_history
 def duration_percentiles(spark: SparkSession, source: str) -> DataFrame:
     """The exact spread of durations behind each job's and each step's average."""
     history = open_history(spark, source)
-    return durations.duration_percentiles(history.runs_of_complete, history.steps_of_complete)
+    return durations.duration_percentiles(history.steps_of_complete, history.runs_of_complete)
 
 
 def rolling_step_baselines(spark: SparkSession, source: str) -> DataFrame:

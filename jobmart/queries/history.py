@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from jobmart.operators import drilldown
 from jobmart.operators import history as stages
-from jobmart.operators.log import decode_history
 from jobmart.plans import export, rebuild, retention
 from jobmart.queries.common import new_mart, open_history
 from jobmart.sources import layouts
@@ -101,7 +100,7 @@ def history_retention(spark: SparkSession, source: str, before: date = date(2024
     """Store the log, archive its old rows, and map old run numbers to the new ones."""
     history, mart = open_history(spark, source), new_mart(spark)
     mart.job_dim.replace(history.job_dim)
-    mart.history_log.add_new(decode_history(history.extracts.job_history))
+    retention.store_log(mart, history.extracts.job_history)
     retention.archive_history(mart, before)
     return retention.run_number_map(mart)
 

@@ -17,7 +17,8 @@ from jobmart.sources.tables import Table
 
 def ingest_sources(spark: SparkSession, source: str) -> DataFrame:
     """Land the nine extracts as clean tables, and count what was read, dropped and kept."""
-    return ingest.ingest_sources(spark, read_sources(spark, source), scratch_folder(spark, "landed"))
+    extracts = read_sources(spark, source, verify=True)
+    return ingest.ingest_sources(spark, extracts, scratch_folder(spark, "landed"))
 
 
 def decode_history(spark: SparkSession, source: str) -> DataFrame:

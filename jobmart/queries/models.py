@@ -45,10 +45,12 @@ def remaining_time_model(
     spark: SparkSession, source: str, cutoff: datetime = TRAINING_CUTOFF
 ) -> DataFrame:
     """Each later run's time left at every step's start, beside the sum of step averages."""
-    history, run_model, step_model = open_history(spark, source), _new_model(spark), _new_model(spark)
-    features = duration.fit_duration_model(history.runs_of_complete, cutoff, run_model)
+    history = open_history(spark, source)
+    step_runs, runs = history.step_runs, history.runs_of_complete
+    run_model, step_model = _new_model(spark), _new_model(spark)
+    features = duration.fit_duration_model(runs, cutoff, run_model)
     forecasts = duration.with_forecasts(features, run_model)
-    steps = remaining_time.step_features(history.step_runs, forecasts, cutoff)
+    steps = remaining_time.step_features(step_runs, forecasts, cutoff)
     remaining_time.fit_remaining_time(steps, cutoff, step_model)
     return remaining_time.predict_remaining_time(steps, cutoff, step_model)
 

@@ -61,14 +61,19 @@ class Extracts:
         return Extracts(lambda name: frames[name] if name in frames else getattr(self, name))
 
 
-def read_sources(spark: SparkSession, location: str, file_format: str = "parquet") -> Extracts:
-    """The extracts kept as `<location>/<name>.<format>`, each a file or a folder of files."""
+def read_sources(
+    spark: SparkSession, location: str, file_format: str = "parquet", verify: bool = False
+) -> Extracts:
+    """The extracts kept as `<location>/<name>.<format>`, each a file or a folder of files.
+
+    Under a declared schema, a wrong type fails the read but a missing column reads as nulls.
+    `verify` first compares the files' own schema with it, at the cost of a small job per extract.
+    """
 
     def open_table(name: str) -> DataFrame:
         path = f"{location}/{name}.{file_format}"
         reader = spark.read.format(file_format).options(**_FORMAT_OPTIONS[file_format])
-        if file_format in _TYPED_FORMATS:
-            # Under a declared schema, a missing column would silently read as nulls.
+        if verify and file_format in _TYPED_FORMATS:
             check_schema(name, reader.load(path))
         return reader.schema(EXTRACTS[name].schema).load(path)
 

@@ -9,8 +9,12 @@ from uuid import uuid4
 from pyspark import SparkContext
 
 
+def _hadoop(context: SparkContext, name: str):
+    return getattr(context._jvm, f"org.apache.hadoop.fs.{name}")
+
+
 def _locate(context: SparkContext, location: str):
-    path = context._jvm.org.apache.hadoop.fs.Path(location)
+    path = _hadoop(context, "Path")(location)
     return path.getFileSystem(context._jsc.hadoopConfiguration()), path
 
 
@@ -68,8 +72,8 @@ class Record:
             stream.write(content)
         finally:
             stream.close()
-        hadoop = self._context._jvm.org.apache.hadoop.fs
-        overwrite = self._context._gateway.new_array(hadoop.Options.Rename, 1)
-        overwrite[0] = hadoop.Options.Rename.OVERWRITE
-        files = hadoop.FileContext.getFileContext(file_system.getUri(), file_system.getConf())
-        files.rename(draft, hadoop.Path(self._location), overwrite)
+        context, option = self._context, _hadoop(self._context, "Options$Rename")
+        overwrite = context._gateway.new_array(option, 1)
+        overwrite[0] = option.OVERWRITE
+        files = _hadoop(context, "FileContext").getFileContext(file_system.getUri(), file_system.getConf())
+        files.rename(draft, _hadoop(context, "Path")(self._location), overwrite)

@@ -9,7 +9,7 @@ time may write to a table.
 from __future__ import annotations
 
 import secrets
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
@@ -17,11 +17,15 @@ from pyspark.sql import functions as F
 
 from jobmart.functions.times import week_of
 from jobmart.operators.constraints import enforce
+from jobmart.parallel import side_by_side
 from jobmart.sources import files
 from jobmart.sources.frames import literal_rows
 from jobmart.sources.layouts import Layout
 from jobmart.sources.scratch import materialize
 
+# Every append leaves small files. After this many, the next rewrites what it touches instead.
+_APPENDS_PER_COMPACTION = 200
+
 
 def weeks_in(rows: DataFrame, time: Column | str = "week") -> list[str]:
     """The Mondays of the weeks in which a column's values lie; at most one per calendar week."""
@@ -66,51 +70,67 @@ class Table:
         """Replace all rows at once, together with a note that JSON can hold."""
         _, idle = self._copies(self._settled())
         self._stage(self._shaped(rows), idle)
-        self._record.update(live=idle.rpartition("/")[2], merging=[], note=note)
+        self._record.update(live=idle.rpartition("/")[2], merging=[], appends=0, note=note)
         self._changed()
 
+    def replace_weeks(self, weeks: Sequence[str], change: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace the rows of these weeks by what `change` makes of them; other folders stay."""
+        state = self._settled()
+        rows = change(self.scan().where(in_weeks(weeks)))
+        if not state:
+            self.replace(rows)
+        elif weeks:
+            self._stage(self._shaped(rows), self._copies(state)[1])
+            self._record.update(merging=list(weeks), appends=0)
+            self._settled()
+
     def add_new(self, rows: DataFrame) -> None:
         """Add the rows whose key is not stored yet, so that repeating the call adds nothing.
 
         In a weekly table, rows with the same key must belong to the same week.
         """
-        state = self._settled()
-        if not state:
+        if not self._record.read():
             self.replace(rows)
             return
-        rows, stored = materialize(self._shaped(rows)), self.scan()
-        self._audit(rows)
-        if self.layout.weekly_by:
-            stored = stored.where(in_weeks(weeks_in(rows)))
-        writer = self._writer(rows.join(stored, list(self.layout.key), "left_anti"))
+        rows = materialize(self._shaped(rows))
+        weeks, _ = side_by_side(self.spark, lambda: self._weeks(rows), lambda: self._audit(rows))
+
+        def missing_from(stored: DataFrame) -> DataFrame:
+            return rows.join(stored, list(self.layout.key), "left_anti")
+
+        state = self._settled()
+        if state["appends"] >= _APPENDS_PER_COMPACTION:
+            self._rewrite(weeks, lambda stored: stored.unionByName(missing_from(stored)))
+            return
+        stored = self.scan() if weeks is None else self.scan().where(in_weeks(weeks))
+        writer = self._writer(missing_from(stored))
         # Under the default attempt number, this write would also commit a crashed one's tasks.
         writer = writer.option("mapreduce.job.application.attempt.id", secrets.randbits(30))
         writer.parquet(self._copies(state)[0], mode="append")
+        self._record.update(appends=state["appends"] + 1)
         self._changed()
 
     def merge(self, rows: DataFrame, stale: DataFrame | None = None) -> None:
         """Delete the `stale` stored rows, then insert `rows` or update those with their keys."""
-        if not self._settled():
+        if not self._record.read():
             self.replace(rows)
             return
-        key = list(self.layout.key)
         rows = materialize(self._shaped(rows))
-        outgoing = rows if stale is None else rows.union(self._shaped(stale))
-        if not self.layout.weekly_by:
-            self.replace(rows.unionByName(self.scan().join(outgoing, key, "left_anti")))
-        elif weeks := weeks_in(outgoing):
-            kept = self.scan().where(in_weeks(weeks)).join(outgoing, key, "left_anti")
-            self.replace_weeks(weeks, rows.unionByName(kept))
+        outgoing = rows if stale is None else rows.union(materialize(self._shaped(stale)))
 
-    def replace_weeks(self, weeks: Sequence[str], rows: DataFrame) -> None:
-        """Make `rows` the whole content of these weeks, and leave the other folders alone."""
-        state = self._settled()
-        if not state:
-            self.replace(rows)
-            return
-        self._stage(self._shaped(rows), self._copies(state)[1])
-        self._record.update(merging=list(weeks))
-        self._settled()
+        def merged(stored: DataFrame) -> DataFrame:
+            return rows.unionByName(stored.join(outgoing, list(self.layout.key), "left_anti"))
+
+        self._rewrite(self._weeks(outgoing), merged)
+
+    def _weeks(self, rows: DataFrame) -> list[str] | None:
+        return weeks_in(rows) if self.layout.weekly_by else None
+
+    def _rewrite(self, weeks: list[str] | None, change: Callable[[DataFrame], DataFrame]) -> None:
+        if weeks is None:
+            self.replace(change(self.scan()).hint("rebalance"), self.note())
+        else:
+            self.replace_weeks(weeks, change)
 
     def _settled(self) -> dict[str, Any]:
         """The record, after bringing staged weeks into the live folder, also after a stop."""
