@@ -19,6 +19,8 @@ _FORMAT_OPTIONS = {
         "enforceSchema": "false",
         "multiLine": "true",
         "escape": '"',
+        # With its own mark for null, an empty field is still null but a quoted one is empty text.
+        "nullValue": r"\N",
     },
 }
 FORMATS = tuple(_FORMAT_OPTIONS)

@@ -106,7 +106,9 @@ def add_file(folder: Path | str, name: str, rows: list[dict]) -> None:
     extract = Path(folder, f"{name}.parquet")
     extract.mkdir(parents=True, exist_ok=True)
     number = len(list(extract.iterdir()))
-    pq.write_table(arrow_table(EXTRACTS[name], rows), extract / f"part-{number:03}.parquet")
+    # Written under a hidden name first, so that a running stream never sees half a file.
+    pq.write_table(arrow_table(EXTRACTS[name], rows), extract / ".arriving")
+    (extract / ".arriving").rename(extract / f"part-{number:03}.parquet")
 
 
 def write_extracts(folder: Path, **tables: list[dict]) -> str:

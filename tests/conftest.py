@@ -3,13 +3,19 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from jobmart.operators.skew import HOT_GROUP_ROWS
+from jobmart.plans.history import History
 from jobmart.session import build_session
+from jobmart.sources.extracts import Extracts, read_sources
+from jobmart.sources.mart import Mart, ensure_mart
+from jobmart.sources.scratch import materialize
+from tests import worked_case
 from tests.builders import write_extracts
 from tests.messy import messy_extracts
 
@@ -48,3 +54,28 @@ def data_dir() -> Path:
 @pytest.fixture(scope="session")
 def messy_source(tmp_path_factory) -> str:
     return write_extracts(tmp_path_factory.mktemp("messy"), **messy_extracts(seed=1))
+
+
+@pytest.fixture(scope="session")
+def extracts_of(spark, tmp_path_factory) -> Callable[..., Extracts]:
+    """Makes extracts from lists of rows."""
+
+    def make(**tables: list[dict]) -> Extracts:
+        return read_sources(spark, write_extracts(tmp_path_factory.mktemp("extracts"), **tables))
+
+    return make
+
+
+@pytest.fixture(scope="session")
+def worked(extracts_of) -> History:
+    return History(extracts_of(**worked_case.TABLES))
+
+
+@pytest.fixture(scope="session")
+def worked_profiles(worked) -> DataFrame:
+    return materialize(worked.profiles)
+
+
+@pytest.fixture
+def mart(spark, tmp_path) -> Mart:
+    return ensure_mart(spark, str(tmp_path / "mart"))
