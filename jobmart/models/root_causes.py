@@ -19,7 +19,7 @@ from jobmart.functions.times import HOUR, period_number
 from jobmart.operators import graphs, ordered
 from jobmart.operators.log import once, steps
 from jobmart.operators.skew import lookup
-from jobmart.sources.scratch import materialize
+from jobmart.sources.scratch import materialize, tidy
 
 # A step is slow beyond this multiple of its typical time, so many deviations and so many seconds.
 _SLOW_FACTOR, _SLOW_DEVIATIONS, _SLOW_SECONDS = 3, 3, 60
@@ -31,6 +31,7 @@ _CAUSE = ["cause_kind", "cause"]
 _SUSPECT = [*_CAUSE, "since"]
 
 
+@tidy
 def failure_root_causes(
     log: DataFrame,
     jobs: DataFrame,

@@ -107,3 +107,25 @@ def failure_streaks(log: DataFrame) -> DataFrame:
             seconds_between("first.end_time", "recovery.end_time").alias("recovery_seconds"),
         )
     )
+
+
+def overlapping_runs(log: DataFrame) -> DataFrame:
+    """Runs that start before, or just as, an earlier run of their job ends.
+
+    These are the runs whose steps the history may give to two runs. Each is shown with the
+    earlier run that lasts longest, and with the seconds that the two share.
+    """
+    with_earlier = ordered.running(
+        once(outcomes(log), "job_id", "start_time", "end_time"),
+        ["job_id"],
+        ["start_time", "instance_id"],
+        earlier=ordered.greatest(F.struct("end_time", "instance_id"), inclusive=False),
+    )
+    shared = seconds_between("start_time", F.least("end_time", "earlier.end_time"))
+    return with_earlier.where("earlier.end_time >= start_time").select(
+        "instance_id",
+        "job_id",
+        "start_time",
+        F.col("earlier.instance_id").alias("earlier_instance_id"),
+        shared.alias("overlap_seconds"),
+    )

@@ -8,20 +8,23 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jobmart.functions.numbers import whole_mean
-from jobmart.functions.times import seconds_between, whole_second
+from jobmart.codes import SUCCEEDED
+from jobmart.functions.numbers import or_zero, whole_mean
+from jobmart.functions.times import add_seconds, round_to_minute, seconds_between, whole_second
 from jobmart.operators import ordered
 from jobmart.operators.activity import job_average_estimate
 from jobmart.operators.captures import OBSERVED_RUN
 from jobmart.operators.history import RUN
+from jobmart.operators.log import outcomes
 from jobmart.operators.quantiles import exact_percentiles
 from jobmart.operators.skew import lookup
 from jobmart.sources.scratch import materialize
 
 
-def eta_backtest(estimates: DataFrame, job_runs: DataFrame) -> DataFrame:
+def eta_backtest(estimates: DataFrame, log: DataFrame) -> DataFrame:
     """Per job, the mean absolute error and the bias of the step forecast and the job forecast."""
-    real = job_runs.groupBy("job_id", "start_time").agg(F.max("end_time").alias("real_end"))
+    successes = outcomes(log, SUCCEEDED).groupBy("job_id", "start_time")
+    real = successes.agg(F.max("end_time").alias("real_end"))
     forecasts = estimates.dropna(subset="EstimatedCompletion").withColumn(
         "start_time", whole_second("start_execution_date")
     )
@@ -90,3 +93,26 @@ def overdue_running_jobs(
         .join(longer, keys)
         .selectExpr(*keys, "CAST(n AS INT) AS ExecutionCount", "p95_seconds", "longer_runs")
     )
+
+
+def deadline_odds(running: DataFrame, runs: DataFrame, clock: Column, deadline: Column) -> DataFrame:
+    """Each running job's chance to finish by a deadline, and its median finish.
+
+    An average ignores how long the run has already lasted. Here only the `comparable_runs` count:
+    the past ones that lasted longer than that. Without any, the chance and the finish are null.
+    """
+    keys = ["job_id", "start_execution_date"]
+    lasted = F.col("duration_seconds")
+    outlasts = lasted > seconds_between("start_execution_date", clock)
+    comparable = lookup(runs, running.select(*keys), ["job_id"], condition=outlasts)
+    comparable = materialize(comparable.select(*keys, "duration_seconds"))
+
+    in_time = lasted <= seconds_between("start_execution_date", deadline)
+    chances = comparable.groupBy(*keys).agg(F.avg(in_time.cast("int")).alias("chance_in_time"))
+    medians = exact_percentiles(comparable, keys, "duration_seconds", median=50)
+    return running.join(medians.join(chances, keys), keys, "left").select(
+        "job_id",
+        or_zero("n").alias("comparable_runs"),
+        "chance_in_time",
+        round_to_minute(add_seconds("start_execution_date", "median")).alias("median_completion"),
+    )

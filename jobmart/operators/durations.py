@@ -19,7 +19,7 @@ from jobmart.sources.scratch import materialize
 _STEP = ["job_id", "step_id"]
 
 
-def duration_percentiles(steps: DataFrame, runs: DataFrame) -> DataFrame:
+def duration_percentiles(runs: DataFrame, steps: DataFrame) -> DataFrame:
     """Exact percentiles of each step's duration, and under step 0 of the whole job's."""
     columns = [*_STEP, "duration_seconds"]
     durations = steps.select(columns).union(runs.withColumn("step_id", F.lit(OUTCOME)).select(columns))
@@ -101,3 +101,44 @@ def bottleneck_steps(step_baselines: DataFrame, job_steps: DataFrame, top: int =
         .join(job_steps, _STEP, "left")
         .select("job_id", "place", "step_id", "step_name", "avg_duration_seconds", "share")
     )
+
+
+def duration_shifts(runs: DataFrame, factor: float = 1.5, min_days: int = 7) -> DataFrame:
+    """Jobs whose duration stepped up or down for good, so that their average fits neither period.
+
+    Each day with runs counts once, by its mean of ln(1 + seconds). `shifted_on` is the day that
+    splits those best in two. It is reported if the level moved by the factor and the split explains
+    at least half of the variance; the seconds before and after are the typical ones of each side.
+    """
+    job = Window.partitionBy("job_id")
+    earlier = job.orderBy("shifted_on").rowsBetween(Window.unboundedPreceding, -1)
+    splits = (
+        runs.groupBy("job_id", day_of("start_time").alias("shifted_on"))
+        .agg(F.avg(F.log1p("duration_seconds")).alias("level"))
+        .select(
+            "job_id",
+            "shifted_on",
+            F.count("*").over(earlier).alias("days_before"),
+            F.avg("level").over(earlier).alias("before"),
+            F.count("*").over(job).alias("days"),
+            F.sum("level").over(job).alias("total"),
+            F.var_pop("level").over(job).alias("variance"),
+        )
+        .selectExpr("*", "days - days_before AS days_after")
+        .where(F.least("days_before", "days_after") >= min_days)
+        .selectExpr("*", "try_divide(total - before * days_before, days_after) AS after")
+        .selectExpr("*", "pow((after - before) / days, 2) * days_before * days_after AS explained")
+    )
+    best_first = job.orderBy(F.round("explained", 9).desc(), "shifted_on")
+    return (
+        splits.withColumn("place", F.row_number().over(best_first))
+        .where(f"place = 1 AND abs(after - before) >= ln({factor}) AND explained >= variance / 2")
+        .selectExpr(
+            "job_id",
+            "shifted_on",
+            "days_before",
+            "days_after",
+            "expm1(before) AS seconds_before",
+            "expm1(after) AS seconds_after",
+        )
+    )

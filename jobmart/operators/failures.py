@@ -39,6 +39,27 @@ def step_failure_costs(log: DataFrame) -> DataFrame:
     )
 
 
+def retry_payoff(log: DataFrame, job_steps: DataFrame) -> DataFrame:
+    """For each step and retry number: how often that retry was made, and how often it succeeded.
+
+    Beside the `retries_allowed` now, this shows where retrying only delays a failure.
+    """
+    step = ["job_id", "step_id"]
+    retries = steps(log, FAILED, SUCCEEDED, RETRIED).where("retries_attempted > 0")
+    per_retry = (
+        once(retries, *step, "retries_attempted", "run_status", "duration_seconds")
+        .groupBy(*step, F.col("retries_attempted").alias("retry"))
+        .agg(
+            F.count("*").alias("attempts"),
+            *_status_counts(rescues=SUCCEEDED),
+            F.sum("duration_seconds").alias("spent_seconds"),
+        )
+        .withColumn("rescue_rate", F.expr("rescues / attempts"))
+    )
+    allowed = job_steps.selectExpr(*step, "retry_attempts AS retries_allowed")
+    return per_retry.join(allowed, step, "left")
+
+
 def signed_errors(job_history: DataFrame) -> DataFrame:
     """Each failed or retried step row that has a message, once, with that message's `signature`."""
     rows = steps(job_history, FAILED, RETRIED).dropna(subset="message")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from jobmart.operators.skew import lookup
 from jobmart.parallel import side_by_side
-from jobmart.sources.scratch import materialize
+from jobmart.sources.scratch import materialize, tidy
 
 # Edges are joined into jumps twice as long while that yields at most this many rows per edge.
 _JUMP_GROWTH = 4
@@ -41,6 +41,7 @@ def fewest_hops(seeds: DataFrame, edges: DataFrame) -> DataFrame:
     return paths.selectExpr("origin", "node", "CAST(cost AS INT) AS hops")
 
 
+@tidy
 def connected_components(edges: DataFrame) -> DataFrame:
     """For each `node` with an edge to another, in either direction: its least relative, `component`.
 
@@ -59,6 +60,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return links.withColumnRenamed("other", "component")
 
 
+@tidy
 def loops(edges: DataFrame) -> DataFrame:
     """For each `node` that reaches itself: the least node that it reaches and that reaches it, `loop`.
 
@@ -79,6 +81,7 @@ def loops(edges: DataFrame) -> DataFrame:
     return materialize(found.groupBy("node").agg(F.min("loop").alias("loop")))
 
 
+@tidy
 def _spread(
     seeds: DataFrame,
     edges: DataFrame,

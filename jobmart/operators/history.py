@@ -13,7 +13,7 @@ from jobmart.operators.log import EXECUTION, successful_outcomes, successful_ste
 from jobmart.operators.skew import lookup
 
 RUN = ["job_id", "job_instance"]
-RUN_ORDER = ["start_time", "duration_seconds", "retries_attempted", "instance_id"]
+RUN_ORDER = ["start_time", "duration_seconds", "retries_attempted", "job_instance"]
 
 
 def job_dim(jobs: DataFrame, job_steps: DataFrame) -> DataFrame:
@@ -23,8 +23,9 @@ def job_dim(jobs: DataFrame, job_steps: DataFrame) -> DataFrame:
 
 
 def known_runs(log: DataFrame, job_dim: DataFrame) -> DataFrame:
-    """The successful runs of the jobs in `job_dim`, under their outcome row's `instance_id`."""
-    return lookup(successful_outcomes(log), job_dim.select("job_id", "step_count"), ["job_id"])
+    """The successful runs of the jobs in `job_dim`, with their outcome's id as `job_instance`."""
+    runs = lookup(successful_outcomes(log), job_dim.select("job_id", "step_count"), ["job_id"])
+    return runs.withColumnRenamed("instance_id", "job_instance")
 
 
 def job_runs(log: DataFrame, job_dim: DataFrame) -> DataFrame:
@@ -33,8 +34,8 @@ def job_runs(log: DataFrame, job_dim: DataFrame) -> DataFrame:
     The numbers shift when old log rows go or late ones come, so they are not lasting ids.
     """
     runs = known_runs(log, job_dim)
-    numbered = ordered.running(runs, ["job_id"], RUN_ORDER, job_instance=ordered.total(1))
-    return numbered.select(*RUN, *EXECUTION, "step_count")
+    numbered = ordered.running(runs, ["job_id"], RUN_ORDER, number=ordered.total(1))
+    return numbered.selectExpr("job_id", "number AS job_instance", *EXECUTION, "step_count")
 
 
 def step_runs(log: DataFrame, job_runs: DataFrame) -> DataFrame:
@@ -103,7 +104,7 @@ def job_baselines(job_runs: DataFrame, complete_runs: DataFrame) -> DataFrame:
 
 def assembled_runs(log: DataFrame, known_runs: DataFrame) -> DataFrame:
     """Each run under its lasting `instance_id`, with the count and seconds of its steps so far."""
-    runs = known_runs.withColumn("job_instance", F.col("instance_id"))
+    runs = known_runs.withColumn("instance_id", F.col("job_instance"))
     totals = completed_step_counts(
         step_runs(log, runs), step_rows=F.lit(1), step_seconds=F.col("duration_seconds")
     )

@@ -27,14 +27,12 @@ def join_spans(
     then meets about as many spans as overlap it, however often they occur.
     """
     keys = list(keys)
-    # The join implies this filter. Stating it lets the widths share the join's shuffle of the spans.
-    spans = spans.where(" AND ".join(f"`{name}` IS NOT NULL" for name in (*keys, start, end)))
     mean_length = F.ceil(F.avg(seconds_between(start, end) + 1)).alias("_width")
     widths = F.broadcast(hot_groups(spans, keys, mean_length).drop("group_rows"))
     width = F.coalesce("_width", F.lit(HOUR))
 
     touched = F.sequence(period_number(start, width), period_number(end, width))
-    spans = spans.join(widths, keys, "left").withColumn("bucket", F.explode(touched))
+    spans = spans.join(widths, keys, "left").withColumn("bucket", F.explode_outer(touched))
     points = points.join(widths, keys, "left").withColumn("bucket", period_number(at, width))
     pairs = points.drop("_width").join(spans.drop("_width"), [*keys, "bucket"])
     return pairs.where(F.col(at).between(F.col(start), F.col(end)))

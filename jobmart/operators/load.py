@@ -7,14 +7,14 @@ are summed per second, and their running total is the number of active spans.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from jobmart.codes import IN_PROGRESS
 from jobmart.functions.numbers import or_zero
-from jobmart.functions.times import HOUR, add_seconds, from_seconds, moment, period_number, to_seconds
+from jobmart.functions.times import HOUR, WEEK, add_seconds, from_seconds, moment, period_number, to_seconds
 from jobmart.operators import ordered
 from jobmart.operators.log import once, outcomes, steps
 from jobmart.operators.skew import lookup
@@ -92,6 +92,42 @@ def database_contention(log: DataFrame, job_steps: DataFrame) -> DataFrame:
     )
 
 
+def maintenance_windows(
+    log: DataFrame, job_steps: DataFrame, since: datetime, hours: int = 4
+) -> DataFrame:
+    """For each database in use, the hours of the week in which steps have worked on it least.
+
+    The window opens on `weekday` (Monday is 0) at `start_hour`; `busy_seconds` is the work that
+    fell into it since the given time. Of equally quiet windows, the one with the quietest hours
+    before and after it wins, and then the earliest.
+    """
+    step, week_hours = ["job_id", "step_id"], WEEK // HOUR
+    recent = steps(log).where(f"run_status != {IN_PROGRESS} AND duration_seconds > 0")
+    recent = once(recent.where(F.col("start_time") >= moment(since)), *step, "start_time", "end_time")
+    held = f"least(ends, (hour + 1) * {HOUR}) - greatest(begins, hour * {HOUR})"
+    weekly = (
+        lookup(recent, job_steps.dropna(subset="database_name"), step)
+        .withColumns({"begins": to_seconds("start_time"), "ends": to_seconds("end_time")})
+        .selectExpr("*", f"explode(sequence(begins div {HOUR}, (ends - 1) div {HOUR})) AS hour")
+        .groupBy("database_name", F.expr(f"hour % {week_hours} AS hour"))
+        .agg(F.expr(f"sum({held}) AS seconds"))
+        .groupBy("database_name")
+        .agg(F.expr("map_from_entries(collect_list(struct(hour, seconds))) AS by_hour"))
+    )
+
+    def work(offsets: range) -> str:
+        return " + ".join(f"nvl(by_hour[pmod(opens + {n}, {week_hours})], 0)" for n in offsets)
+
+    window = f"struct({work(range(hours))} AS busy, {work(range(-hours, 2 * hours))}, opens AS opens)"
+    every_window = f"transform(sequence(0, {week_hours - 1}), opens -> {window})"
+    return weekly.selectExpr("database_name", f"array_min({every_window}) AS best").selectExpr(
+        "database_name",
+        "CAST(best.opens div 24 AS INT) AS weekday",
+        "best.opens % 24 AS start_hour",
+        "best.busy AS busy_seconds",
+    )
+
+
 def planned_load(due_times: DataFrame, job_baselines: DataFrame, first: date, last: date) -> DataFrame:
     """The starts and busy seconds that the due times of these days imply, for each of their hours."""
     usual = job_baselines.select("job_id", "average_duration_seconds")

@@ -8,12 +8,15 @@ cannot change its result.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobmart.codes import OUTCOME, SUCCEEDED
+from jobmart.functions.numbers import or_zero
 from jobmart.functions.packed import is_date, is_time, unpack_seconds, unpack_timestamp
-from jobmart.functions.times import add_seconds
+from jobmart.functions.times import add_seconds, moment
 from jobmart.sources.layouts import HISTORY_LOG
 
 EXECUTION = ("start_time", "end_time", "duration_seconds", "run_status", "retries_attempted")
@@ -21,12 +24,15 @@ EXECUTION = ("start_time", "end_time", "duration_seconds", "run_status", "retrie
 
 def decode(job_history: DataFrame) -> DataFrame:
     """The valid log rows, with `start_time`, `duration_seconds` and `end_time` added."""
-    return (
-        job_history.where(_defect().isNull())
-        .withColumn("start_time", unpack_timestamp("run_date", "run_time"))
-        .withColumn("duration_seconds", unpack_seconds("run_duration"))
-        .withColumn("end_time", add_seconds("start_time", "duration_seconds"))
-    )
+    # The fallbacks never apply to a valid row. They tell the optimizer that the columns hold no
+    # nulls, which keeps it from decoding each row a second time to test that ahead of a join.
+    decoded = {
+        "job_id": F.coalesce("job_id", F.lit("")),
+        "start_time": F.coalesce(unpack_timestamp("run_date", "run_time"), moment(date.min)),
+        "duration_seconds": or_zero(unpack_seconds("run_duration")),
+    }
+    valid = job_history.where(_defect().isNull()).withColumns(decoded)
+    return valid.withColumn("end_time", add_seconds("start_time", "duration_seconds"))
 
 
 def once(log: DataFrame, *columns: Column | str) -> DataFrame:

@@ -12,26 +12,23 @@ from jobmart.functions.numbers import int_div
 from jobmart.functions.packed import has_weekday, is_date, is_time, unpack_seconds, unpack_timestamp
 from jobmart.functions.times import HOUR, MINUTE, add_seconds, day_of, seconds_between
 from jobmart.operators import ordered
-from jobmart.operators.intervals import first_within
-from jobmart.operators.log import once, outcomes
+from jobmart.operators.log import outcomes
 from jobmart.operators.skew import lookup
 
 _SUBDAY_SECONDS = {EVERY_SECONDS: 1, EVERY_MINUTES: MINUTE, EVERY_HOURS: HOUR}
 
 
-def within_schedule(rows: DataFrame, job_schedules: DataFrame, time: str) -> DataFrame:
-    """The rows whose `time` falls in an enabled every-week schedule of their job, ends included."""
+def within_schedule(
+    rows: DataFrame, job_schedules: DataFrame, day: str = "run_date", time: str = "run_time"
+) -> DataFrame:
+    """The rows whose packed day and time fall in an enabled every-week schedule of their job."""
     weekly = job_schedules.where(f"enabled = 1 AND freq_type = {WEEKLY} AND freq_recurrence_factor = 1")
-    fits = has_weekday("freq_interval", day_of(time)) & F.expr(
-        "_date BETWEEN active_start_date AND active_end_date "
-        "AND _time BETWEEN active_start_time AND active_end_time"
+    in_ranges = F.expr(
+        f"`{day}` BETWEEN active_start_date AND active_end_date "
+        f"AND `{time}` BETWEEN active_start_time AND active_end_time"
     )
-    packed = rows.selectExpr(
-        "*",
-        f"year(`{time}`) * 10000 + month(`{time}`) * 100 + day(`{time}`) AS _date",
-        f"hour(`{time}`) * 10000 + minute(`{time}`) * 100 + second(`{time}`) AS _time",
-    )
-    return lookup(packed, weekly, ["job_id"], "left_semi", fits).drop("_date", "_time")
+    fits = in_ranges & has_weekday("freq_interval", day_of(unpack_timestamp(day)))
+    return lookup(rows, weekly, ["job_id"], "left_semi", fits)
 
 
 def due_days(job_schedules: DataFrame, jobs: DataFrame, first: date, last: date) -> DataFrame:
@@ -79,43 +76,49 @@ def firing_seconds() -> Column:
 
 def schedule_due_times(job_schedules: DataFrame, jobs: DataFrame, first: date, last: date) -> DataFrame:
     """Every moment of these days at which a job is due, with the lowest schedule firing then."""
-    # One day of one schedule can become 86,400 rows, so the days are spread out first.
+    # A day can become 86,400 rows. Shuffled by job and day first, those rows need no shuffle.
     tasks = int(jobs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    lowest = F.min("schedule_id").alias("schedule_id")
+    due_time = add_seconds(F.col("day").cast("timestamp_ntz"), "second").alias("due_time")
     return (
         due_days(job_schedules, jobs, first, last)
-        .repartition(tasks, "schedule_id", "day")
+        .groupBy("job_id", "day", "from_second", "to_second", "every_seconds")
+        .agg(lowest)
+        .repartition(tasks, "job_id", "day")
         .withColumn("second", F.explode(firing_seconds()))
-        .groupBy("job_id", add_seconds(F.col("day").cast("timestamp_ntz"), "second").alias("due_time"))
-        .agg(F.min("schedule_id").alias("schedule_id"))
+        .groupBy("job_id", "day", "second")
+        .agg(lowest)
+        .select("job_id", due_time, "schedule_id")
     )
 
 
 def schedule_adherence(due_times: DataFrame, log: DataFrame, grace_seconds: int = 59) -> DataFrame:
-    """For each due time, whether the job 'started' within the grace, was 'busy', or 'missed' it."""
-    runs = outcomes(log)
-    starts = runs.select("job_id", F.struct(F.col("start_time").alias("at")).alias("event"))
-    due = first_within(due_times, starts, ["job_id"], "due_time", grace_seconds).select(
-        "job_id",
-        F.col("due_time").alias("time"),
-        seconds_between("due_time", "event.at").cast("int").alias("delay_seconds"),
+    """For each due time, whether the job 'started' within the grace, was 'busy', or 'missed' it.
+
+    Due times, starts and ends are walked through together, latest first. By the time a due time
+    is reached, the next start and the earliest start of a run that ends after it are both known.
+    """
+    start, due, end = 2, 1, 0  # The order in which things at the same second are met.
+    run_events = outcomes(log).selectExpr(
+        "job_id", f"stack(2, start_time, {start}, end_time, {end}) AS (time, kind)", "start_time"
     )
-    # Due times have no `end_time`, and nulls sort first: each sees only the runs begun before it.
+    events = run_events.groupBy("job_id", "time", "kind").agg(F.min("start_time").alias("began"))
     timeline = ordered.running(
-        due.unionByName(
-            runs.selectExpr("job_id", "start_time AS time", "end_time").distinct(),
-            allowMissingColumns=True,
-        ),
+        events.union(due_times.select("job_id", "due_time", F.lit(due), F.lit(None))),
         ["job_id"],
-        ["time", "end_time"],
-        busy_until=ordered.greatest("end_time"),
-    )
-    verdict = (
-        F.when(F.isnotnull("delay_seconds"), "started")
-        .when(F.expr("busy_until > time"), "busy")
-        .otherwise("missed")
+        ["time", "kind"],
+        descending=True,
+        next_start=ordered.least(F.when(F.col("kind") == start, F.col("began"))),
+        open_since=ordered.least(F.when(F.col("kind") == end, F.col("began"))),
     )
-    return timeline.where("end_time IS NULL").select(
-        "job_id", F.col("time").alias("due_time"), verdict.alias("verdict"), "delay_seconds"
+    delay = seconds_between("time", "next_start")
+    started = delay <= grace_seconds
+    verdict = F.when(started, "started").when(F.expr("open_since < time"), "busy")
+    return timeline.where(F.col("kind") == due).select(
+        "job_id",
+        F.col("time").alias("due_time"),
+        verdict.otherwise("missed").alias("verdict"),
+        F.when(started, delay.cast("int")).alias("delay_seconds"),
     )
 
 

@@ -13,7 +13,7 @@ from jobmart.functions.numbers import or_zero
 from jobmart.operators import graphs
 from jobmart.operators.log import once
 from jobmart.operators.skew import lookup
-from jobmart.sources.scratch import materialize
+from jobmart.sources.scratch import materialize, tidy
 
 _STEP = ["job_id", "step_id"]
 # Next to a double, a share this small is lost in rounding.
@@ -111,6 +111,7 @@ def step_flow_success_odds(log: DataFrame, job_steps: DataFrame) -> DataFrame:
     return chances.join(_chances_to_end_well(moves), _STEP, "left").fillna(0.0, "run_chance")
 
 
+@tidy
 def _chances_to_end_well(moves: DataFrame) -> DataFrame:
     """Solve the absorbing Markov chain whose moves lead to a `target`, or if null to a good end.
 

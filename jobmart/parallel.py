@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -14,6 +15,7 @@ T = TypeVar("T")
 
 def side_by_side(spark: SparkSession, *jobs: Callable[[], T]) -> list[T]:
     """The results of all jobs, in order. The first failure is raised once all have ended."""
+    inherit = inheritable_thread_target(spark)
     with ThreadPoolExecutor(len(jobs)) as pool:
-        started = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+        started = [pool.submit(copy_context().run, inherit(job)) for job in jobs]
     return [job.result() for job in started]

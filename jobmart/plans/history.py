@@ -13,10 +13,15 @@ from jobmart.sources.scratch import materialize
 
 
 class History:
-    """Each stage is computed on first use, and stored if more than one later stage reads it."""
+    """Each stage is computed on first use, and stored if more than one later stage reads it.
 
-    def __init__(self, extracts: Extracts):
+    An analysis that never shows `job_instance` can pass `numbered=False`. Runs then go by the id
+    of their outcome row, which spares putting them in order.
+    """
+
+    def __init__(self, extracts: Extracts, numbered: bool = True):
         self.extracts = extracts
+        self._numbered = numbered
 
     @cached_property
     def log(self) -> DataFrame:
@@ -28,7 +33,8 @@ class History:
 
     @cached_property
     def job_runs(self) -> DataFrame:
-        return materialize(history.job_runs(self.log, self.job_dim))
+        runs = history.job_runs if self._numbered else history.known_runs
+        return materialize(runs(self.log, self.job_dim))
 
     @cached_property
     def step_runs(self) -> DataFrame:
@@ -38,18 +44,16 @@ class History:
     def complete_runs(self) -> DataFrame:
         return materialize(history.complete_runs(self.step_runs, self.job_dim))
 
+    def of_complete_runs(self, rows: DataFrame) -> DataFrame:
+        """Those rows of `job_runs` or `step_runs` that belong to complete runs."""
+        return history.of_runs(rows, self.complete_runs)
+
     @cached_property
-    def runs_of_complete(self) -> DataFrame:
-        """The `job_runs` rows of complete runs. Unless `step_runs` is stored, it is not stored now."""
-        if "step_runs" in vars(self):
-            return history.of_runs(self.job_runs, self.complete_runs)
+    def complete_job_runs(self) -> DataFrame:
+        """The complete runs' rows of `job_runs`, found without storing their steps."""
         steps = history.step_runs(self.log, self.job_runs)
         return history.of_runs(self.job_runs, history.complete_runs(steps, self.job_dim))
 
-    @cached_property
-    def steps_of_complete(self) -> DataFrame:
-        return history.of_runs(self.step_runs, self.complete_runs)
-
     @cached_property
     def run_step_coverage(self) -> DataFrame:
         return coverage.run_step_coverage(coverage.run_step_totals(self.step_runs), self.job_dim)

@@ -27,7 +27,7 @@ from jobmart.parallel import side_by_side
 from jobmart.sources.extracts import Extracts
 from jobmart.sources.layouts import JOB_BASELINES, Layout
 from jobmart.sources.mart import Mart
-from jobmart.sources.scratch import materialize
+from jobmart.sources.scratch import materialize, tidy
 from jobmart.sources.tables import Table, weeks_in
 
 # Sums over the complete runs begun in a week, per step and under step 0 for the runs themselves.
@@ -66,6 +66,7 @@ def baseline_changes(mart: Mart) -> DataFrame:
     return mart.job_baselines.read().join(stamps, "job_id", "left")
 
 
+@tidy
 def merge_log_rows(mart: Mart, delivery: Extracts) -> None:
     """Bring the history tables to what a rebuild on all rows delivered so far would give."""
     require_stored_log(mart)
@@ -82,6 +83,7 @@ def merge_log_rows(mart: Mart, delivery: Extracts) -> None:
     mart.job_dim.replace(job_dim)
 
 
+@tidy
 def recompute_history(mart: Mart) -> None:
     """Recompute every job from the stored log, as is needed once rows have left it."""
     job_dim = mart.job_dim.read()

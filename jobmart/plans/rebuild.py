@@ -12,12 +12,14 @@ from jobmart.operators.log import decode, history_quarantine
 from jobmart.parallel import side_by_side
 from jobmart.sources.extracts import Extracts
 from jobmart.sources.mart import Mart
+from jobmart.sources.scratch import tidy
 
 PROGRESS = "rebuild"
 
 _logger = logging.getLogger(__name__)
 
 
+@tidy
 def rebuild_history(mart: Mart, extracts: Extracts, resume: bool = False) -> None:
     """Replace the history tables in order, stopping at the first stage that fails.
 

@@ -17,7 +17,7 @@ from jobmart.sources.extracts import Extracts
 from jobmart.sources.frames import literal_rows
 from jobmart.sources.layouts import REFRESH_KEYS
 from jobmart.sources.mart import Mart
-from jobmart.sources.scratch import materialize
+from jobmart.sources.scratch import materialize, tidy
 
 
 def refresh_active(mart: Mart, extracts: Extracts, clock: datetime) -> int:
@@ -27,6 +27,7 @@ def refresh_active(mart: Mart, extracts: Extracts, clock: datetime) -> int:
     return key
 
 
+@tidy
 def append_snapshot(mart: Mart, extracts: Extracts, clock: datetime) -> int:
     """Store the running jobs' estimates under a new key, still unpublished, and return the key."""
     key = _last_key(mart) + 1
@@ -43,6 +44,7 @@ def log_refresh(mart: Mart, key: int, clock: datetime) -> None:
     _publish(mart, literal_rows(mart.spark, [(key, clock)], REFRESH_KEYS.schema))
 
 
+@tidy
 def publish_captures(mart: Mart, extracts: Extracts) -> None:
     """Publish one snapshot for each capture in `polls`, all in one pass.
 

@@ -14,6 +14,7 @@ from jobmart.operators.log import decode_history
 from jobmart.plans import merge
 from jobmart.sources.layouts import HISTORY_LOG
 from jobmart.sources.mart import Mart
+from jobmart.sources.scratch import tidy
 from jobmart.sources.tables import weeks_in
 
 HISTORY_ARCHIVE = replace(HISTORY_LOG, name="history_archive")
@@ -25,6 +26,7 @@ def store_log(mart: Mart, job_history: DataFrame) -> None:
     mart.history_log.add_new(decode_history(job_history).join(archived, "instance_id", "left_anti"))
 
 
+@tidy
 def archive_history(mart: Mart, before: date) -> None:
     """Archive the stored log's rows that ended before a time, and reload the runs from the rest.
 
@@ -58,7 +60,7 @@ def run_number_map(mart: Mart) -> DataFrame:
         kept_so_far=ordered.total("kept"),
     )
     return numbered.selectExpr(
-        "instance_id",
+        "job_instance AS instance_id",
         "job_id",
         "start_time",
         "old_job_instance",

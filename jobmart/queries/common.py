@@ -9,8 +9,10 @@ from pyspark.sql import SparkSession
 from jobmart.plans.history import History
 from jobmart.parallel import side_by_side
 from jobmart.sources.extracts import read_sources
+from jobmart.sources.layouts import JOB_PROFILES
 from jobmart.sources.mart import Mart, ensure_mart
 from jobmart.sources.scratch import scratch_folder
+from jobmart.sources.tables import Table
 
 # The log covers the time from LOG_START to CLOCK, the moment of the last extract.
 LOG_START = datetime(2024, 1, 1)
@@ -20,9 +22,9 @@ MONTH_START = date(2024, 4, 1)
 NEXT_WEEK_START, NEXT_WEEK_END = date(2024, 5, 1), date(2024, 5, 7)
 
 
-def open_history(spark: SparkSession, source: str) -> History:
+def open_history(spark: SparkSession, source: str, numbered: bool = True) -> History:
     """The history of the extracts in a folder."""
-    return History(read_sources(spark, source))
+    return History(read_sources(spark, source), numbered)
 
 
 def new_mart(spark: SparkSession) -> Mart:
@@ -32,6 +34,10 @@ def new_mart(spark: SparkSession) -> Mart:
 
 def mart_with_baselines(spark: SparkSession, history: History) -> Mart:
     """A new mart that holds what refreshes read: the baselines of the whole log."""
-    mart, profiles = side_by_side(spark, lambda: new_mart(spark), lambda: history.profiles)
-    mart.job_profiles.replace(profiles)
+    location = scratch_folder(spark, "mart")
+    mart, _ = side_by_side(
+        spark,
+        lambda: ensure_mart(spark, location),
+        lambda: Table(spark, location, JOB_PROFILES).replace(history.profiles),
+    )
     return mart

@@ -27,7 +27,7 @@ def complete_runs_strict(spark: SparkSession, source: str) -> DataFrame:
 
 def step_baselines_strict(spark: SparkSession, source: str) -> DataFrame:
     """Step averages over the runs with exactly as many executions as steps."""
-    history = open_history(spark, source)
+    history = open_history(spark, source, numbered=False)
     return coverage.step_baselines_strict(history.step_runs, history.run_step_coverage)
 
 
@@ -38,7 +38,7 @@ def completeness_rule_diff(spark: SparkSession, source: str) -> DataFrame:
 
 def step_attribution_audit(spark: SparkSession, source: str) -> DataFrame:
     """Per job, how many successful steps the rebuild drops or counts more than once."""
-    history = open_history(spark, source)
+    history = open_history(spark, source, numbered=False)
     return coverage.step_attribution_audit(history.log, history.step_runs)
 
 

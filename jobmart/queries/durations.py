@@ -10,23 +10,30 @@ from jobmart.queries.common import open_history
 
 def duration_percentiles(spark: SparkSession, source: str) -> DataFrame:
     """The exact spread of durations behind each job's and each step's average."""
-    history = open_history(spark, source)
-    return durations.duration_percentiles(history.steps_of_complete, history.runs_of_complete)
+    history = open_history(spark, source, numbered=False)
+    runs, steps = map(history.of_complete_runs, (history.job_runs, history.step_runs))
+    return durations.duration_percentiles(runs, steps)
 
 
 def rolling_step_baselines(spark: SparkSession, source: str) -> DataFrame:
     """Each step's average over the last 28 days, for every day on which it ran."""
-    return durations.rolling_step_baselines(open_history(spark, source).steps_of_complete)
+    history = open_history(spark, source, numbered=False)
+    return durations.rolling_step_baselines(history.of_complete_runs(history.step_runs))
 
 
 def duration_outliers(spark: SparkSession, source: str) -> DataFrame:
     """The complete runs that were far slower or faster than is usual for their job."""
-    return durations.duration_outliers(open_history(spark, source).runs_of_complete)
+    return durations.duration_outliers(open_history(spark, source).complete_job_runs)
 
 
 def duration_trends(spark: SparkSession, source: str) -> DataFrame:
     """How fast each job's duration is growing or shrinking."""
-    return durations.duration_trends(open_history(spark, source).runs_of_complete)
+    return durations.duration_trends(open_history(spark, source, numbered=False).complete_job_runs)
+
+
+def duration_shifts(spark: SparkSession, source: str) -> DataFrame:
+    """The jobs whose duration stepped up or down for good, and on which day."""
+    return durations.duration_shifts(open_history(spark, source, numbered=False).complete_job_runs)
 
 
 def bottleneck_steps(spark: SparkSession, source: str) -> DataFrame:

@@ -25,6 +25,17 @@ def failure_streaks(spark: SparkSession, source: str) -> DataFrame:
     return attempts.failure_streaks(open_history(spark, source).log)
 
 
+def overlapping_runs(spark: SparkSession, source: str) -> DataFrame:
+    """The runs that start before, or just as, an earlier run of the same job ends."""
+    return attempts.overlapping_runs(open_history(spark, source).log)
+
+
+def retry_payoff(spark: SparkSession, source: str) -> DataFrame:
+    """How often each step's first, second and later retries rescue it, and at what cost."""
+    history = open_history(spark, source)
+    return failures.retry_payoff(history.log, history.extracts.job_steps)
+
+
 def step_failure_costs(spark: SparkSession, source: str) -> DataFrame:
     """Which steps fail or retry, how much time that wastes, and their usual error."""
     return failures.step_failure_costs(open_history(spark, source).log)

@@ -11,6 +11,8 @@ from jobmart.operators import activity, backtests
 from jobmart.queries.common import CLOCK, open_history
 from jobmart.sources.extracts import read_sources
 
+MORNING_DEADLINE = CLOCK.replace(hour=6, minute=0, second=0)
+
 
 def open_activity(spark: SparkSession, source: str) -> DataFrame:
     """The started and unfinished runs of the scheduler's latest session, excluded jobs too."""
@@ -49,14 +51,23 @@ def eta_progress_adjusted(spark: SparkSession, source: str, clock: datetime = CL
 
 def overdue_running_jobs(spark: SparkSession, source: str, clock: datetime = CLOCK) -> DataFrame:
     """The running jobs that have already taken longer than 95 percent of their complete runs."""
-    history = open_history(spark, source)
-    return backtests.overdue_running_jobs(history.running_jobs, history.runs_of_complete, moment(clock))
+    history = open_history(spark, source, numbered=False)
+    return backtests.overdue_running_jobs(history.running_jobs, history.complete_job_runs, moment(clock))
+
+
+def deadline_odds(
+    spark: SparkSession, source: str, clock: datetime = CLOCK, deadline: datetime = MORNING_DEADLINE
+) -> DataFrame:
+    """Each running job's chance to finish by a deadline, given how long it has already run."""
+    history = open_history(spark, source, numbered=False)
+    running, runs = history.running_jobs, history.complete_job_runs
+    return backtests.deadline_odds(running, runs, moment(clock), moment(deadline))
 
 
 def eta_backtest(spark: SparkSession, source: str) -> DataFrame:
     """Both finish forecasts of every capture, scored per job against the real ends."""
     history = open_history(spark, source)
-    return backtests.eta_backtest(history.capture_estimates, history.job_runs)
+    return backtests.eta_backtest(history.capture_estimates, history.log)
 
 
 def eta_drift(spark: SparkSession, source: str) -> DataFrame:
@@ -66,4 +77,4 @@ def eta_drift(spark: SparkSession, source: str) -> DataFrame:
 
 def walk_forward_error(spark: SparkSession, source: str) -> DataFrame:
     """The job-average forecast replayed over the history, each run from the runs before it."""
-    return backtests.walk_forward_error(open_history(spark, source).runs_of_complete)
+    return backtests.walk_forward_error(open_history(spark, source).complete_job_runs)

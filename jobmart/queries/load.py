@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,7 +15,7 @@ from jobmart.sources.extracts import read_sources
 def within_schedule(spark: SparkSession, source: str) -> DataFrame:
     """The log rows that started inside an enabled weekly schedule of their job."""
     history = open_history(spark, source)
-    inside = schedules.within_schedule(history.log, history.extracts.job_schedules, "start_time")
+    inside = schedules.within_schedule(history.log, history.extracts.job_schedules)
     return once(inside, "job_id", "step_id", "start_time", "run_status")
 
 
@@ -54,6 +54,15 @@ def database_contention(spark: SparkSession, source: str) -> DataFrame:
     return load.database_contention(history.log, history.extracts.job_steps)
 
 
+def maintenance_windows(
+    spark: SparkSession, source: str, clock: datetime = CLOCK, weeks: int = 8
+) -> DataFrame:
+    """Each database's quietest four hours of the week, going by the recent weeks."""
+    history = open_history(spark, source)
+    since = clock - timedelta(weeks=weeks)
+    return load.maintenance_windows(history.log, history.extracts.job_steps, since)
+
+
 def approx_active_jobs(spark: SparkSession, source: str) -> DataFrame:
     """About how many different jobs were at work each day, and in the past week and four weeks."""
     return sketches.approx_active_jobs(open_history(spark, source).log)

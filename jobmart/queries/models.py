@@ -26,7 +26,7 @@ FORECAST_WEEK = datetime(2024, 4, 22)
 def duration_model(spark: SparkSession, source: str, cutoff: datetime = TRAINING_CUTOFF) -> DataFrame:
     """Each later run's duration, predicted at its start, beside its job's plain average."""
     model = _new_model(spark)
-    features = duration.fit_duration_model(open_history(spark, source).runs_of_complete, cutoff, model)
+    features = duration.fit_duration_model(open_history(spark, source).complete_job_runs, cutoff, model)
     return duration.predict_durations(features, cutoff, model)
 
 
@@ -35,7 +35,7 @@ def duration_interval_model(
 ) -> DataFrame:
     """For each later run, a range in which its duration falls four times out of five."""
     model = _new_model(spark)
-    features = duration.fit_duration_model(open_history(spark, source).runs_of_complete, cutoff, model)
+    features = duration.fit_duration_model(open_history(spark, source).complete_job_runs, cutoff, model)
     errors = duration.with_past_errors(duration.with_forecasts(features, model))
     duration.fit_intervals(errors, cutoff, model)
     return duration.predict_intervals(errors, cutoff, model)
@@ -46,11 +46,11 @@ def remaining_time_model(
 ) -> DataFrame:
     """Each later run's time left at every step's start, beside the sum of step averages."""
     history = open_history(spark, source)
-    step_runs, runs = history.step_runs, history.runs_of_complete
+    runs = history.of_complete_runs(history.job_runs)
     run_model, step_model = _new_model(spark), _new_model(spark)
     features = duration.fit_duration_model(runs, cutoff, run_model)
     forecasts = duration.with_forecasts(features, run_model)
-    steps = remaining_time.step_features(step_runs, forecasts, cutoff)
+    steps = remaining_time.step_features(history.step_runs, forecasts, cutoff)
     remaining_time.fit_remaining_time(steps, cutoff, step_model)
     return remaining_time.predict_remaining_time(steps, cutoff, step_model)
 

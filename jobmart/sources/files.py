@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from contextlib import suppress
 from typing import Any
 from uuid import uuid4
 
@@ -36,13 +37,20 @@ def make_folder(context: SparkContext, location: str) -> None:
     file_system.mkdirs(path)
 
 
-def make_session_folder(context: SparkContext, parent: str) -> str:
-    """Create a folder with a new name, which is removed again when the application ends."""
-    location = f"{parent.rstrip('/')}/jobmart-{uuid4().hex}"
-    file_system, path = _locate(context, location)
-    file_system.mkdirs(path)
-    file_system.deleteOnExit(path)
-    return location
+class OwnFolder:
+    """A folder that this application creates under a new name, and removes when it ends."""
+
+    def __init__(self, context: SparkContext, parent: str):
+        self.location = f"{parent.rstrip('/')}/jobmart-{uuid4().hex}"
+        self._context = context
+        file_system, path = _locate(context, self.location)
+        file_system.mkdirs(path)
+        file_system.deleteOnExit(path)
+
+    def remove(self, name: str) -> None:
+        """Remove something that was written into this folder and is no longer needed."""
+        file_system, path = _locate(self._context, f"{self.location}/{name}")
+        file_system.delete(path, True)
 
 
 class Record:
@@ -51,22 +59,22 @@ class Record:
     def __init__(self, context: SparkContext, location: str):
         self._context = context
         self._location = location
+        self._draft = f"{location}.draft"
 
     def read(self) -> dict[str, Any]:
         """The document; empty if it was never written."""
-        file_system, path = _locate(self._context, self._location)
-        if not file_system.exists(path):
-            return {}
-        stream = file_system.open(path)
-        try:
-            return json.loads(bytes(stream.readAllBytes()))
-        finally:
-            stream.close()
+        if exists(self._context, self._location):
+            return self._parse(self._location)
+        # Some stores rename in two steps, between which only the finished draft exists.
+        if exists(self._context, self._draft):
+            with suppress(json.JSONDecodeError):
+                return self._parse(self._draft)
+        return {}
 
     def update(self, **values: Any) -> None:
         """Set some entries and keep the others."""
         content = json.dumps({**self.read(), **values}).encode()
-        file_system, draft = _locate(self._context, f"{self._location}.draft")
+        file_system, draft = _locate(self._context, self._draft)
         stream = file_system.create(draft, True)
         try:
             stream.write(content)
@@ -77,3 +85,11 @@ class Record:
         overwrite[0] = option.OVERWRITE
         files = _hadoop(context, "FileContext").getFileContext(file_system.getUri(), file_system.getConf())
         files.rename(draft, _hadoop(context, "Path")(self._location), overwrite)
+
+    def _parse(self, location: str) -> dict[str, Any]:
+        file_system, path = _locate(self._context, location)
+        stream = file_system.open(path)
+        try:
+            return json.loads(bytes(stream.readAllBytes()))
+        finally:
+            stream.close()

@@ -3,17 +3,27 @@
 from __future__ import annotations
 
 import tempfile
-from functools import cache
+from collections.abc import Callable
+from contextvars import ContextVar
+from functools import cache, wraps
+from typing import ParamSpec, TypeVar
 from uuid import uuid4
 
+from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
-from jobmart.sources.files import make_session_folder
+from jobmart.sources.files import OwnFolder
+
+P = ParamSpec("P")
+R = TypeVar("R")
+
+# What `materialize` has written since the innermost `tidy` function was entered.
+_written: ContextVar[list[tuple[OwnFolder, str]] | None] = ContextVar("written", default=None)
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new path under `spark.checkpoint.dir`, removed when the application ends."""
-    return f"{_application_folder(spark.sparkContext)}/{purpose}-{uuid4().hex}"
+    return f"{_application_folder(spark.sparkContext).location}/{purpose}-{uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -22,17 +32,45 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage, lets several consumers share the work, and gives the planner a true
     size on which to choose its joins.
     """
-    spark = rows.sparkSession
-    path = scratch_folder(spark, "rows")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    spark, name = rows.sparkSession, f"rows-{uuid4().hex}"
+    folder = _application_folder(spark.sparkContext)
+    if (written := _written.get()) is not None:
+        written.append((folder, name))
+    rows.write.parquet(f"{folder.location}/{name}")
+    return spark.read.schema(rows.schema).parquet(f"{folder.location}/{name}")
+
+
+def tidy(function: Callable[P, R]) -> Callable[P, R]:
+    """When the function ends, remove what it materialized, except what its result reads directly.
+
+    Without this, a stream or a loop would fill the shared folder for as long as it runs.
+    """
+
+    @wraps(function)
+    def tidied(*args: P.args, **kwargs: P.kwargs) -> R:
+        written, still_read, outer = [], [], _written.get()
+        token = _written.set(written)
+        try:
+            result = function(*args, **kwargs)
+            if isinstance(result, DataFrame):
+                still_read = [file.split("/")[-2] for file in result.inputFiles()]
+            return result
+        finally:
+            _written.reset(token)
+            for folder, name in written:
+                if name not in still_read:
+                    folder.remove(name)
+                elif outer is not None:
+                    outer.append((folder, name))
+
+    return tidied
 
 
 @cache
-def _application_folder(context) -> str:
+def _application_folder(context: SparkContext) -> OwnFolder:
     shared = context.getConf().get("spark.checkpoint.dir") or context.getCheckpointDir()
     if not shared:
         if context.master != "local" and not context.master.startswith("local["):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         shared = tempfile.gettempdir()
-    return make_session_folder(context, shared)
+    return OwnFolder(context, shared)

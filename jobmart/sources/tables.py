@@ -21,7 +21,7 @@ from jobmart.parallel import side_by_side
 from jobmart.sources import files
 from jobmart.sources.frames import literal_rows
 from jobmart.sources.layouts import Layout
-from jobmart.sources.scratch import materialize
+from jobmart.sources.scratch import materialize, tidy
 
 # Every append leaves small files. After this many, the next rewrites what it touches instead.
 _APPENDS_PER_COMPACTION = 200
@@ -84,6 +84,7 @@ class Table:
             self._record.update(merging=list(weeks), appends=0)
             self._settled()
 
+    @tidy
     def add_new(self, rows: DataFrame) -> None:
         """Add the rows whose key is not stored yet, so that repeating the call adds nothing.
 
@@ -110,6 +111,7 @@ class Table:
         self._record.update(appends=state["appends"] + 1)
         self._changed()
 
+    @tidy
     def merge(self, rows: DataFrame, stale: DataFrame | None = None) -> None:
         """Delete the `stale` stored rows, then insert `rows` or update those with their keys."""
         if not self._record.read():

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from jobmart.sources.extracts import Extracts, read_sources, stream_source
+from jobmart.sources.scratch import tidy
 
 
 @dataclass(frozen=True)
@@ -36,6 +37,7 @@ class Feed:
     ) -> StreamingQuery:
         """Call `handle` with each new portion of one extract, beside the others as they are then."""
 
+        @tidy
         def on_portion(portion: DataFrame, _batch_id: int) -> None:
             current = read_sources(self.spark, self.source, self.file_format)
             handle(current.replacing(**{extract: portion}))

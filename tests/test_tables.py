@@ -4,6 +4,7 @@ from dataclasses import replace
 from datetime import datetime
 from pathlib import Path
 from unittest.mock import Mock, patch
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -118,8 +119,20 @@ def test_a_merge_stopped_while_publishing_is_seen_whole_and_finished_later(fille
 def test_intermediate_rows_go_to_the_shared_folder():
     cluster = Mock()
     cluster.sparkContext.getConf().get.return_value = "hdfs://shared"
-    with patch.object(scratch, "make_session_folder", side_effect=lambda _, parent: parent):
-        assert scratch.scratch_folder(cluster, "rows").startswith("hdfs://shared/rows-")
+    assert scratch.scratch_folder(cluster, "rows").startswith("hdfs://shared/jobmart-")
+
+
+def test_a_tidy_function_leaves_only_what_its_result_reads(rows):
+    made = []
+
+    @scratch.tidy
+    def two_passes():
+        made.append(scratch.materialize(rows(*STORED)))
+        made.append(scratch.materialize(made[0].where("id = 1")))
+        return made[1].select("id")
+
+    assert rows_of(two_passes()) == [(1,)]
+    assert [Path(urlparse(f.inputFiles()[0]).path).exists() for f in made] == [False, True]
 
 
 def test_a_cluster_without_a_shared_folder_is_refused():
