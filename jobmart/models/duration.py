@@ -120,13 +120,17 @@ def with_past_errors(forecasts: DataFrame) -> DataFrame:
     )
 
 
-def fit_intervals(errors: DataFrame, cutoff: datetime, model: StoredModel, coverage: float = 0.8) -> None:
+def fit_intervals(
+    errors: DataFrame, cutoff: datetime, model: StoredModel, coverage: float = 0.8
+) -> None:
     """Learn between which multiples of a job's usual error that share of all errors falls."""
     training = errors.where(is_training(cutoff))
     common_error = training.agg(F.avg(F.abs("error"))).first()[0] or 0.0
     tails = [(1 - coverage) / 2, (1 + coverage) / 2]
     multiples = F.percentile_approx(F.try_divide("error", _usual_error(common_error)), tails, 1000)
-    model.remember(common_error=common_error, multiples=training.agg(multiples).first()[0] or [0, 0])
+    model.remember(
+        common_error=common_error, multiples=training.agg(multiples).first()[0] or [0, 0]
+    )
 
 
 def predict_intervals(errors: DataFrame, cutoff: datetime, model: StoredModel) -> DataFrame:

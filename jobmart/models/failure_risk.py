@@ -40,7 +40,9 @@ def risk_features(log: DataFrame, cutoff: datetime) -> DataFrame:
         latest=ordered.greatest(F.struct("end_time", "instance_id", "failed")),
         **{name: fading.total(value) for name, (fading, value) in fadings.items()},
     )
-    return materialize(past.withColumns({name: f.at_start(name) for name, (f, _) in fadings.items()}))
+    return materialize(
+        past.withColumns({name: f.at_start(name) for name, (f, _) in fadings.items()})
+    )
 
 
 def fit_failure_risk(features: DataFrame, cutoff: datetime, model: StoredModel) -> None:

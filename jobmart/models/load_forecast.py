@@ -19,7 +19,9 @@ _MEMORIES = [0.3, 0.5, 0.7, 0.85, 0.99]
 _TRIAL_WEEKS = 3
 
 
-def hourly_load_forecast(log: DataFrame, jobs: DataFrame, since: datetime, cutoff: datetime) -> DataFrame:
+def hourly_load_forecast(
+    log: DataFrame, jobs: DataFrame, since: datetime, cutoff: datetime
+) -> DataFrame:
     """Actual, average and predicted starts for the 168 hours from the cut-off, a full hour.
 
     An hour is predicted as the fading mean of the same hour in the weeks since `since`. Each
@@ -27,11 +29,15 @@ def hourly_load_forecast(log: DataFrame, jobs: DataFrame, since: datetime, cutof
     """
     training_hours = (cutoff - since) // timedelta(hours=1)
     hour = F.floor(seconds_between(moment(cutoff), "start_time") / HOUR).alias("hour")
-    runs = once(outcomes(log), "job_id", hour).where(F.col("hour").between(-training_hours, _WEEK_HOURS - 1))
+    runs = once(outcomes(log), "job_id", hour).where(
+        F.col("hour").between(-training_hours, _WEEK_HOURS - 1)
+    )
     starts = materialize(lookup(runs, jobs, ["job_id"]).groupBy("category_name", "hour").count())
     training = starts.where("hour < 0")
 
-    average = training.groupBy("category_name").agg((F.sum("count") / training_hours).alias("average"))
+    average = training.groupBy("category_name").agg(
+        (F.sum("count") / training_hours).alias("average")
+    )
     coming_hours = F.explode(F.sequence(F.lit(0), F.lit(_WEEK_HOURS - 1))).alias("hour")
     return (
         jobs.select("category_name")
@@ -67,7 +73,9 @@ def _predictions(training: DataFrame, training_hours: int) -> DataFrame:
             F.expr("sum(if(age = 0, count, 0)) AS actual"),
         )
         .selectExpr("*", f"(target + {training_hours}) div {_WEEK_HOURS} AS weeks_known")
-        .selectExpr("*", "try_divide(faded * (1 - memory), 1 - pow(memory, weeks_known)) AS predicted")
+        .selectExpr(
+            "*", "try_divide(faded * (1 - memory), 1 - pow(memory, weeks_known)) AS predicted"
+        )
     )
     best = (
         trials.groupBy("category_name", "memory")

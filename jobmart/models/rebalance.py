@@ -31,6 +31,8 @@ _CELL = ["resource", "slot"]
 _OFFERS_PER_PASS = 3
 # A move must cut the load that a schedule meets by this share to be worth the trouble.
 _MIN_GAIN = 0.1
+# The chance to move to a place where the schedule would meet no load at all.
+_EAGERNESS = 0.5
 
 
 @dataclass(frozen=True)
@@ -45,7 +47,9 @@ class Limits:
     finish_by: int = 7 * HOUR
 
 
-def schedule_rebalance(history: History, week_from: date, limits: Limits = Limits(), passes: int = 6) -> DataFrame:
+def schedule_rebalance(
+    history: History, week_from: date, limits: Limits = Limits(), passes: int = 6
+) -> DataFrame:
     """One row per once-a-day schedule that fires in the week, of a job with baselines.
 
     It has the present and proposed start as packed times, the chain's length and its slack to
@@ -53,7 +57,9 @@ def schedule_rebalance(history: History, week_from: date, limits: Limits = Limit
     the contention, which is the work active on a database as the average step there sees it.
     """
     source = history.extracts
-    days = materialize(due_days(source.job_schedules, source.jobs, week_from, week_from + timedelta(6)))
+    days = materialize(
+        due_days(source.job_schedules, source.jobs, week_from, week_from + timedelta(6))
+    )
     spans = _chain_spans(history, days.select("job_id").distinct())
     demand = _demand(days, spans)
     plan = materialize(_movable(days, spans, limits).withColumn("shift", F.lit(0).cast("bigint")))
@@ -129,7 +135,9 @@ def _demand(days: DataFrame, spans: DataFrame) -> DataFrame:
 
 def _movable(days: DataFrame, spans: DataFrame, limits: Limits) -> DataFrame:
     """The once-a-day schedules, with the `earliest` and `latest` shift, in slots, open to each."""
-    chains = spans.groupBy("job_id").agg(F.max("ends").alias("chain_seconds"), F.bool_or("is_own").alias("known"))
+    chains = spans.groupBy("job_id").agg(
+        F.max("ends").alias("chain_seconds"), F.bool_or("is_own").alias("known")
+    )
     once_a_day = days.where("every_seconds IS NULL").select("schedule_id", "job_id", "from_second")
     allowed = f"greatest(chain_seconds, pmod({limits.finish_by} - from_second, {DAY}))"
     return (
@@ -156,11 +164,12 @@ def _load(demand: DataFrame, plan: DataFrame) -> DataFrame:
 
 def _effect(load: DataFrame) -> Row:
     on_databases = f"FILTER (WHERE resource != '{_SCHEDULER}')"
-    return load.selectExpr(
+    effect = load.selectExpr(
         "sum(load * load / sqrt(size)) AS cost",
         f"max(load) FILTER (WHERE resource = '{_SCHEDULER}') AS peak",
         f"sum(load * load) {on_databases} / sum(load) {on_databases} AS contention",
-    ).fillna(0.0).first()
+    )
+    return effect.fillna(0.0).first()
 
 
 def _improved(plan: DataFrame, demand: DataFrame, load: DataFrame, attempt: int) -> DataFrame:
@@ -171,11 +180,16 @@ def _improved(plan: DataFrame, demand: DataFrame, load: DataFrame, attempt: int)
 
     choices = F.expr("latest - earliest + 1")
     others = (F.col("earliest") + draw(offer, choices) for offer in range(_OFFERS_PER_PASS))
-    offers = plan.select("schedule_id", "shift", F.explode(F.array_distinct(F.array("shift", *others))).alias("offer"))
+    offers = plan.select(
+        "schedule_id",
+        "shift",
+        F.explode(F.array_distinct(F.array("shift", *others))).alias("offer"),
+    )
     # Where it stands now, a schedule meets only the load of the others.
     met = "sum(demand * greatest(load - if(offer = shift, demand, 0), 0) / sqrt(size))"
+    moved = lookup(demand, offers, ["schedule_id"]).withColumn("slot", _later_slot("offer"))
     best = (
-        lookup(lookup(demand, offers, ["schedule_id"]).withColumn("slot", _later_slot("offer")), load, _CELL, "left")
+        lookup(moved, load, _CELL, "left")
         .groupBy("schedule_id", "shift", "offer")
         .agg(F.expr(f"round(coalesce({met}, 0), 9) AS met"))
         .groupBy("schedule_id")
@@ -184,9 +198,12 @@ def _improved(plan: DataFrame, demand: DataFrame, load: DataFrame, attempt: int)
             F.expr("1 - try_divide(min(met), min(met) FILTER (WHERE offer = shift)) AS gain"),
         )
     )
-    moves = (F.col("gain") > _MIN_GAIN) & (draw(-1, F.lit(2000)) < F.col("gain") * 1000)
+    luck = draw(_OFFERS_PER_PASS, F.lit(1000)) / 1000
+    moves = (F.col("gain") > _MIN_GAIN) & (luck < F.col("gain") * _EAGERNESS)
     shift = F.when(moves, F.col("offer")).otherwise(F.col("shift"))
-    return materialize(plan.join(best, "schedule_id", "left").withColumn("shift", shift).select(plan.columns))
+    return materialize(
+        plan.join(best, "schedule_id", "left").withColumn("shift", shift).select(plan.columns)
+    )
 
 
 def _later_slot(slots: str) -> Column:

@@ -10,6 +10,7 @@ tied together by suspects form an incident.
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -48,10 +49,13 @@ def failure_root_causes(
     """
     work = _hours_of_work(log, job_steps)
     exposed = materialize(_exposures(work, jobs, launches, sessions))
-    suspects = _weighed(exposed, _SUSPECT).where(F.col("score") >= min_score).where("troubled_hours > 1")
+    # One job's bad spell says nothing about something that it shares with others.
+    spread = F.expr("several_jobs OR cause_kind IN ('edit', 'upstream_job') AND troubled_hours > 1")
+    suspects = _weighed(exposed, _SUSPECT).where(spread & (F.col("score") >= min_score))
     accused = materialize(lookup(exposed, suspects.select(*_SUSPECT, "first_symptom"), _SUSPECT))
 
-    ties = accused.selectExpr("symptom AS src", "first_symptom AS dst").dropna()
+    ties = accused.selectExpr("explode(array(symptom, trigger)) AS src", "first_symptom AS dst")
+    ties = ties.dropna()
     members = materialize(
         ties.selectExpr("src AS node")
         .distinct()
@@ -70,7 +74,8 @@ def failure_root_causes(
         )
     )
     evidence = lookup(accused, members.toDF("first_symptom", "incident_id"), ["first_symptom"])
-    causes = _weighed(evidence.drop("since", "first_symptom").distinct(), ["incident_id", *_CAUSE])
+    evidence = evidence.drop("since", "trigger", "first_symptom").distinct()
+    causes = _weighed(evidence, ["incident_id", *_CAUSE])
     ranked = ordered.running(
         causes.withColumn("doubt", F.round(F.col("score") * -1e6).cast("bigint")),
         ["incident_id"],
@@ -87,7 +92,9 @@ def _hours_of_work(log: DataFrame, job_steps: DataFrame) -> DataFrame:
     """Per job and hour: its `databases`, its first `symptom` if any, and the job's `usual_rate`."""
     step = ["job_id", "step_id"]
     attempts = steps(log, FAILED, SUCCEEDED, RETRIED)
-    attempts = materialize(once(attempts, *step, "start_time", "end_time", "duration_seconds", "run_status"))
+    attempts = materialize(
+        once(attempts, *step, "start_time", "end_time", "duration_seconds", "run_status")
+    )
 
     length = F.log1p("duration_seconds")
     margin = F.greatest(F.stddev(length) * _SLOW_DEVIATIONS, F.lit(math.log(_SLOW_FACTOR)))
@@ -111,24 +118,38 @@ def _hours_of_work(log: DataFrame, job_steps: DataFrame) -> DataFrame:
             F.max("start_time").alias("last_start"),
         )
     )
-    rates = hours.groupBy("job_id").agg(F.expr("(count(symptom) + 1) / (count(*) + 2) AS usual_rate"))
+    rates = hours.groupBy("job_id").agg(
+        F.expr("(count(symptom) + 1) / (count(*) + 2) AS usual_rate")
+    )
     return materialize(lookup(hours, rates, ["job_id"]))
 
 
-def _exposures(work: DataFrame, jobs: DataFrame, launches: DataFrame, sessions: DataFrame) -> DataFrame:
-    """One row per hour of work and suspect that could have acted on it, troubled or not."""
+def _exposures(
+    work: DataFrame, jobs: DataFrame, launches: DataFrame, sessions: DataFrame
+) -> DataFrame:
+    """One row per hour of work and suspect that could have acted on it, troubled or not.
+
+    For an upstream job, `trigger` is its own symptom, which then belongs to the same incident.
+    """
 
     def following(events: DataFrame, hours: int, keys: list[str]) -> DataFrame:
         since = period_number("happened", HOUR)
-        acting = events.select("*", since.alias("since"), F.explode(F.sequence(since, since + hours)).alias("hour"))
+        acting = events.select(
+            "*", since.alias("since"), F.explode(F.sequence(since, since + hours)).alias("hour")
+        )
         return lookup(work, acting, keys, condition=F.expr("last_start >= happened"))
 
     children = launches.select("job_id", "child_job_id").where("job_id != child_job_id").distinct()
     upstream = lookup(work.dropna(subset="symptom"), children, ["job_id"]).selectExpr(
-        "child_job_id AS job_id", "job_id AS cause", "first_trouble AS happened"
+        "child_job_id AS job_id",
+        "job_id AS cause",
+        "first_trouble AS happened",
+        "symptom AS trigger",
     )
     edits = jobs.selectExpr("job_id", "job_id AS cause", "date_modified AS happened")
-    restarts = sessions.selectExpr("CAST(session_id AS STRING) AS cause", "agent_start_date AS happened")
+    restarts = sessions.selectExpr(
+        "CAST(session_id AS STRING) AS cause", "agent_start_date AS happened"
+    )
     by_kind = {
         "database": work.selectExpr("*", "explode(databases) AS cause").selectExpr(
             "*", f"explode(sequence(hour - {_DATABASE_HOURS}, hour)) AS since"
@@ -137,19 +158,17 @@ def _exposures(work: DataFrame, jobs: DataFrame, launches: DataFrame, sessions:
         "edit": following(edits, _EDIT_HOURS, _WORK),
         "restart": following(restarts, _RESTART_HOURS, ["hour"]),
     }
-    first, *others = (
-        rows.withColumn("cause_kind", F.lit(kind)).select(*_SUSPECT, *_WORK, "symptom", "usual_rate")
-        for kind, rows in by_kind.items()
-    )
-    for rows in others:
-        first = first.union(rows)
-    return first
+    kinds = (rows.withColumn("cause_kind", F.lit(kind)) for kind, rows in by_kind.items())
+    exposed = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), kinds)
+    return exposed.select(*_SUSPECT, "trigger", *_WORK, "symptom", "usual_rate")
 
 
 def _weighed(exposed: DataFrame, keys: list[str]) -> DataFrame:
+    troubled = "FILTER (WHERE symptom IS NOT NULL)"
     counts = exposed.groupBy(*keys).agg(
         F.min("symptom").alias("first_symptom"),
         F.count("symptom").alias("troubled_hours"),
+        F.expr(f"min(job_id) {troubled} < max(job_id) {troubled} AS several_jobs"),
         F.count("*").alias("exposed_hours"),
         F.sum("usual_rate").alias("expected_hours"),
     )

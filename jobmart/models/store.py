@@ -29,7 +29,7 @@ class StoredModel:
     ) -> None:
         """Fit and store a linear or logistic regression. Fitted on no rows, it always scores 0."""
         vector = array_to_vector(F.array(*features.values()).cast("array<double>"))
-        examples = rows.select(vector.alias("features"), label.cast("double").alias("label")).persist()
+        examples = rows.select(vector, label.cast("double")).toDF("features", "label").persist()
         try:
             fitted = examples.count() > 0
             if fitted:

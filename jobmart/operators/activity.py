@@ -30,14 +30,17 @@ def open_activity(job_activity: DataFrame, sessions: DataFrame) -> DataFrame:
     return job_activity.where(IS_OPEN).where(newest).select(*PROGRESS)
 
 
-def running_jobs(job_activity: DataFrame, sessions: DataFrame, excluded_jobs: DataFrame) -> DataFrame:
+def running_jobs(
+    job_activity: DataFrame, sessions: DataFrame, excluded_jobs: DataFrame
+) -> DataFrame:
     """The open activity without the jobs that are kept off the dashboard."""
     return open_activity(job_activity, sessions).join(excluded_jobs, "job_id", "left_anti")
 
 
 def exclusions_by_name(jobs: DataFrame, names: Sequence[str]) -> DataFrame:
     """The ids of all jobs with one of these names, whatever their case or trailing spaces."""
-    return jobs.where(name_key("name").isin([name_key(F.lit(name)) for name in names])).select("job_id")
+    wanted = [name_key(F.lit(name)) for name in names]
+    return jobs.where(name_key("name").isin(wanted)).select("job_id")
 
 
 def with_estimates(running: DataFrame, profiles: DataFrame, clock: Column) -> DataFrame:
@@ -69,9 +72,8 @@ def active_job_etas(running: DataFrame, profiles: DataFrame, clock: Column) -> D
 
 def remaining_seconds(running: DataFrame, profiles: DataFrame) -> DataFrame:
     """The usual time of the steps yet to come, for the running jobs that have any."""
-    left = usual_seconds_after(or_zero("last_executed_step_id"))
-    rows = running.join(profiles, "job_id").select("job_id", left.alias("job_step_average_duration"))
-    return rows.dropna()
+    left = usual_seconds_after(or_zero("last_executed_step_id")).alias("job_step_average_duration")
+    return running.join(profiles, "job_id").select("job_id", left).dropna()
 
 
 def job_average_estimate() -> Column:

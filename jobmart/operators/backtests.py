@@ -95,7 +95,9 @@ def overdue_running_jobs(
     )
 
 
-def deadline_odds(running: DataFrame, runs: DataFrame, clock: Column, deadline: Column) -> DataFrame:
+def deadline_odds(
+    running: DataFrame, runs: DataFrame, clock: Column, deadline: Column
+) -> DataFrame:
     """Each running job's chance to finish by a deadline, and its median finish.
 
     An average ignores how long the run has already lasted. Here only the `comparable_runs` count:

@@ -39,7 +39,9 @@ def usual_durations(log: DataFrame, job_dim: DataFrame) -> DataFrame:
     # Summing by the number of different steps first leaves few rows to hold against `job_dim`.
     totals = (
         outlines.withColumn("step_count", F.size(F.array_distinct("steps.step_id")))
-        .selectExpr("job_id", "step_count", "run_retries", f"inline(array_append(steps, {whole_run}))")
+        .selectExpr(
+            "job_id", "step_count", "run_retries", f"inline(array_append(steps, {whole_run}))"
+        )
         .withColumn("retries", F.expr(f"if(step_id = {OUTCOME}, run_retries, NULL)"))
     )
     means = mean_durations(totals, "step_count")
@@ -47,7 +49,7 @@ def usual_durations(log: DataFrame, job_dim: DataFrame) -> DataFrame:
 
 
 def mean_durations(totals: DataFrame, *more_keys: str) -> DataFrame:
-    """Per job and step, the count and means that sums of `executions`, `seconds` and `retries` give."""
+    """Each step's count and means from sums of `executions`, `seconds` and `retries`."""
     executions = F.sum("executions")
     return totals.groupBy("job_id", "step_id", *more_keys).agg(
         executions.cast("int").alias("count"),
@@ -73,15 +75,17 @@ def profiles(means: DataFrame) -> DataFrame:
     `steps` has one entry per step number, of which a job has at most 32,767.
     """
     whole = f"FILTER (WHERE step_id = {OUTCOME})"
-    listed = f"collect_list(struct(step_id, avg_duration_seconds)) FILTER (WHERE step_id > {OUTCOME})"
+    step = f"if(step_id > {OUTCOME}, struct(step_id, avg_duration_seconds), NULL)"
     return means.groupBy("job_id").agg(
         F.expr(f"max(count) {whole} AS execution_count"),
         F.expr(f"max(avg_duration_seconds) {whole} AS average_duration_seconds"),
-        F.expr(f"sort_array({listed}) AS steps"),
+        F.expr(f"sort_array(collect_list({step})) AS steps"),
     )
 
 
 def stored_profiles(step_baselines: DataFrame, job_baselines: DataFrame) -> DataFrame:
     """The `profiles` of the two baseline tables."""
-    jobs = job_baselines.select("job_id", F.lit(OUTCOME), "execution_count", "average_duration_seconds")
+    jobs = job_baselines.select(
+        "job_id", F.lit(OUTCOME), "execution_count", "average_duration_seconds"
+    )
     return profiles(step_baselines.select(STEP_BASELINES.columns).union(jobs))

@@ -42,8 +42,9 @@ def capture_estimates(
 
 def first_overruns(estimates: DataFrame, factor: float) -> DataFrame:
     """For each run, the first capture in which it had taken over `factor` times its usual time."""
+    limit = F.col("average_duration_seconds") * float(factor)
     return (
-        estimates.where(F.col("CurrentDuration") > F.col("average_duration_seconds") * float(factor))
+        estimates.where(F.col("CurrentDuration") > limit)
         .groupBy(*OBSERVED_RUN)
         .agg(
             F.min("polled_at").alias("alerted_at"),

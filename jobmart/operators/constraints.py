@@ -23,7 +23,9 @@ def constraint_violations(
     """
     nulls = {f"null_{name}": f"count_if(`{name}` IS NULL)" for name in required}
     faults = {"repeated_key": "if(count(*) > 1, count(*), 0)", **nulls}
-    counted = rows.groupBy(*key).agg(*(F.expr(f"{sql} AS `{name}`") for name, sql in faults.items()))
+    counted = rows.groupBy(*key).agg(
+        *(F.expr(f"{sql} AS `{name}`") for name, sql in faults.items())
+    )
     faulty = counted.where(" OR ".join(f"`{name}` > 0" for name in faults))
     return faulty.unpivot(list(key), list(faults), "violation", "row_count").where("row_count > 0")
 

@@ -92,7 +92,9 @@ def step_attribution_audit(log: DataFrame, step_runs: DataFrame) -> DataFrame:
     )
 
 
-def incomplete_run_gaps(job_runs: DataFrame, step_runs: DataFrame, job_steps: DataFrame) -> DataFrame:
+def incomplete_run_gaps(
+    job_runs: DataFrame, step_runs: DataFrame, job_steps: DataFrame
+) -> DataFrame:
     """Why a successful run is not complete: the steps it lacks, and those no longer defined."""
     executed = step_runs.groupBy(*RUN).agg(F.collect_set("step_id").alias("executed"))
     defined = job_steps.groupBy("job_id").agg(F.collect_set("step_id").alias("defined"))

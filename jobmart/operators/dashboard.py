@@ -27,7 +27,9 @@ def published_snapshot(snapshots: DataFrame, refresh_log: DataFrame) -> DataFram
     return snapshots.sparkSession.sql(_PUBLISHED, snapshots=snapshots, refresh_log=refresh_log)
 
 
-def current_active_jobs(snapshots: DataFrame, refresh_log: DataFrame, job_dim: DataFrame) -> DataFrame:
+def current_active_jobs(
+    snapshots: DataFrame, refresh_log: DataFrame, job_dim: DataFrame
+) -> DataFrame:
     """The newest published snapshot with job names; a job that has none shows its id."""
     return snapshots.sparkSession.sql(
         CURRENT_ACTIVE_JOBS, snapshots=snapshots, refresh_log=refresh_log, job_dim=job_dim

@@ -5,12 +5,14 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobmart.codes import OUTCOME
 from jobmart.functions.numbers import whole_mean
-from jobmart.functions.times import DAY, day_of, to_seconds
+from jobmart.functions.times import DAY, day_of, moment, seconds_between
 from jobmart.operators.history import RUN
 from jobmart.operators.quantiles import exact_percentiles
 from jobmart.operators.skew import lookup
@@ -22,7 +24,8 @@ _STEP = ["job_id", "step_id"]
 def duration_percentiles(runs: DataFrame, steps: DataFrame) -> DataFrame:
     """Exact percentiles of each step's duration, and under step 0 of the whole job's."""
     columns = [*_STEP, "duration_seconds"]
-    durations = steps.select(columns).union(runs.withColumn("step_id", F.lit(OUTCOME)).select(columns))
+    whole_jobs = runs.withColumn("step_id", F.lit(OUTCOME))
+    durations = steps.select(columns).union(whole_jobs.select(columns))
     percents = dict(min_seconds=0, p50_seconds=50, p90_seconds=90, p99_seconds=99, max_seconds=100)
     spread = exact_percentiles(durations, _STEP, "duration_seconds", **percents)
     return spread.withColumnRenamed("n", "executions")
@@ -33,7 +36,11 @@ def rolling_step_baselines(steps: DataFrame, days: int = 28) -> DataFrame:
     daily = steps.groupBy(*_STEP, day_of("start_time").alias("baseline_date")).agg(
         F.count("*").alias("day_executions"), F.sum("duration_seconds").alias("day_seconds")
     )
-    recent = Window.partitionBy(*_STEP).orderBy(F.unix_date("baseline_date")).rangeBetween(1 - days, 0)
+    recent = (
+        Window.partitionBy(*_STEP)
+        .orderBy(F.unix_date("baseline_date"))
+        .rangeBetween(1 - days, 0)
+    )
     executions = F.sum("day_executions").over(recent)
     return daily.select(
         *_STEP,
@@ -52,9 +59,8 @@ def duration_outliers(runs: DataFrame, deviations: int = 5, min_runs: int = 10)
     medians = exact_percentiles(runs, ["job_id"], "duration_seconds", median_seconds=50)
     distance = F.expr("abs(duration_seconds - median_seconds)")
     centred = lookup(runs, medians.where(F.col("n") >= min_runs), ["job_id"])
-    spreads = exact_percentiles(
-        centred.withColumn("distance", distance), ["job_id", "median_seconds"], "distance", mad_seconds=50
-    )
+    centred = centred.withColumn("distance", distance)
+    spreads = exact_percentiles(centred, ["job_id", "median_seconds"], "distance", mad_seconds=50)
     far = distance > F.greatest("mad_seconds", F.lit(1)).cast("bigint") * deviations
     return lookup(runs, spreads, ["job_id"], condition=far).selectExpr(
         *RUN,
@@ -67,8 +73,10 @@ def duration_outliers(runs: DataFrame, deviations: int = 5, min_runs: int = 10)
 
 def duration_trends(runs: DataFrame, min_runs: int = 10) -> DataFrame:
     """The least-squares growth of each job's duration, in seconds per day."""
+    # Counting from a recent day keeps the numbers small, and so the slope precise.
+    second = seconds_between(moment(date(2020, 1, 1)), "start_time")
     return (
-        runs.withColumn("second", to_seconds("start_time") - to_seconds(F.expr("TIMESTAMP_NTZ'2020'")))
+        runs.withColumn("second", second)
         .groupBy("job_id")
         .agg(
             F.count("*").alias("runs"),

@@ -7,7 +7,14 @@ from pyspark.sql import functions as F
 
 from jobmart.codes import CANCELLED, FAILED, RETRIED, SUCCEEDED
 from jobmart.functions.text import error_signature
-from jobmart.functions.times import HOUR, MINUTE, day_of, from_seconds, period_number, seconds_between
+from jobmart.functions.times import (
+    HOUR,
+    MINUTE,
+    day_of,
+    from_seconds,
+    period_number,
+    seconds_between,
+)
 from jobmart.operators.log import once, outcomes, steps
 from jobmart.operators.skew import lookup
 

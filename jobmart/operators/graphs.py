@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from jobmart.operators.skew import lookup
 from jobmart.parallel import side_by_side
-from jobmart.sources.scratch import materialize, tidy
+from jobmart.sources.scratch import materialize, materialize_all, tidy
 
 # Edges are joined into jumps twice as long while that yields at most this many rows per edge.
 _JUMP_GROWTH = 4
@@ -43,7 +43,7 @@ def fewest_hops(seeds: DataFrame, edges: DataFrame) -> DataFrame:
 
 @tidy
 def connected_components(edges: DataFrame) -> DataFrame:
-    """For each `node` with an edge to another, in either direction: its least relative, `component`.
+    """Each `node` that edges in any direction tie to a lesser one, with the least as `component`.
 
     Alternates large-star and small-star steps (Kiveris et al., 2014), which need a logarithmic
     number of passes, never add edges, and end with every node tied directly to the least one.
@@ -62,7 +62,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 @tidy
 def loops(edges: DataFrame) -> DataFrame:
-    """For each `node` that reaches itself: the least node that it reaches and that reaches it, `loop`.
+    """Each `node` that reaches itself, with the least node of its strong component as `loop`.
 
     Each node is coloured by the least node upstream and the least downstream. Where the two agree
     the node is in that one's loop; an edge between different colours is in no loop. Both are
@@ -104,21 +104,19 @@ def _spread(
         best = _keep_least(best, allowed(moved.toDF("origin", "node", "value")))
         return best, not best.where("fresh").isEmpty()
 
-    spark = seeds.sparkSession
-    best, edges = side_by_side(spark, *(partial(materialize, f) for f in (allowed(seeds), edges)))
+    best, edges = materialize_all(allowed(seeds).withColumn("fresh", F.lit(True)), edges)
     jumps, changed = None if avoid_origin else edges, True
     while changed and jumps is not None:
         (best, changed), jumps = side_by_side(
-            spark, partial(advance, best, best, jumps), partial(_doubled, jumps, edges)
+            edges.sparkSession, partial(advance, best, best, jumps), partial(_doubled, jumps, edges)
         )
     while changed:
-        newest = best.where("fresh") if "fresh" in best.columns else best
-        best, changed = advance(best, newest, edges)
+        best, changed = advance(best, best.where("fresh"), edges)
     return best.drop("fresh")
 
 
 def _keep_least(known: DataFrame, offered: DataFrame) -> DataFrame:
-    """The least value per origin and node, marked `fresh` where an offered one is an improvement."""
+    """The least value per origin and node, marked `fresh` where an offered one won."""
     rows = known.selectExpr("origin", "node", "value", "value AS known")
     rows = rows.unionByName(offered, allowMissingColumns=True)
     fresh = F.expr("NOT (min(value) <=> min(known)) AS fresh")

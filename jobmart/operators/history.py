@@ -45,7 +45,8 @@ def step_runs(log: DataFrame, job_runs: DataFrame) -> DataFrame:
     in the second where two runs meet belongs to both. `week` is that of the run's start.
     """
     spans = job_runs.selectExpr(*RUN, "start_time AS run_start", "end_time AS run_end")
-    given = join_spans(successful_steps(log), spans, ["job_id"], "start_time", "run_start", "run_end")
+    executions = successful_steps(log)
+    given = join_spans(executions, spans, ["job_id"], "start_time", "run_start", "run_end")
     return given.select(*RUN, "step_id", *EXECUTION, week_of("run_start").alias("week"))
 
 

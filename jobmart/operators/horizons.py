@@ -6,7 +6,7 @@ weekly table, whose earlier folders are skipped unread.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobmart.functions.times import week_of
@@ -14,7 +14,7 @@ from jobmart.operators.skew import lookup
 from jobmart.sources.scratch import materialize
 
 
-def earliest(rows: DataFrame, time: str) -> DataFrame:
+def earliest(rows: DataFrame, time: Column | str) -> DataFrame:
     """Each job's least `time`, as its `horizon`."""
     return materialize(rows.groupBy("job_id").agg(F.min(time).alias("horizon")))
 

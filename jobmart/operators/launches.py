@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jobmart.codes import FAILED, SUCCEEDED
+from jobmart.codes import FAILED, OUTCOME, SUCCEEDED
 from jobmart.functions.numbers import or_zero
 from jobmart.functions.text import launched_names, name_key
 from jobmart.functions.times import add_seconds, round_to_minute, seconds_between
@@ -18,7 +18,7 @@ from jobmart.operators.attempts import with_run_ids
 from jobmart.operators.intervals import first_within
 from jobmart.operators.log import once, outcomes, steps
 from jobmart.operators.skew import lookup
-from jobmart.sources.scratch import materialize
+from jobmart.sources.scratch import materialize, materialize_all
 
 _STEP = ["job_id", "step_id"]
 
@@ -40,34 +40,34 @@ def launch_closure(launches: DataFrame) -> DataFrame:
 
 def launch_families(launches: DataFrame, jobs: DataFrame) -> DataFrame:
     """Each job's family: all jobs tied to it by launches in either direction."""
-    components = graphs.connected_components(_job_edges(lookup(launches, jobs, ["job_id"], "left_semi")))
-    members = jobs.join(components.toDF("job_id", "component"), "job_id", "left").select(
-        "job_id", F.coalesce("component", "job_id").alias("family_id")
-    )
+    edges = _job_edges(lookup(launches, jobs, ["job_id"], "left_semi"))
+    components = graphs.connected_components(edges).toDF("job_id", "component")
+    family_id = F.coalesce("component", "job_id").alias("family_id")
+    members = jobs.join(components, "job_id", "left").select("job_id", family_id)
     return _with_group_size(members, "family_id", "family_size")
 
 
 def launch_cycles(launches: DataFrame) -> DataFrame:
     """The jobs that can start themselves again, grouped into their loops."""
     edges = materialize(_job_edges(launches))
-    looping = _with_group_size(graphs.loops(edges).toDF("job_id", "loop_id"), "loop_id", "loop_size")
+    looping = graphs.loops(edges).toDF("job_id", "loop_id")
     direct = edges.where("src = dst").selectExpr("src AS job_id", "true AS launches_itself")
-    return looping.join(direct, "job_id", "left").fillna(False)
+    sized = _with_group_size(looping, "loop_id", "loop_size")
+    return sized.join(direct, "job_id", "left").fillna(False)
 
 
 def launch_waits(launches: DataFrame, profiles: DataFrame, after_step: Column) -> DataFrame:
     """Edges between jobs, whose `weight` is the usual time from the end of a step to the launch."""
-    wait = usual_seconds_after(after_step, before=F.col("step_id"))
-    return lookup(_resolved(launches), profiles, ["job_id"], "left").select(
-        F.col("job_id").alias("src"), F.col("child_job_id").alias("dst"), or_zero(wait).alias("weight")
-    )
+    wait = or_zero(usual_seconds_after(after_step, before=F.col("step_id")))
+    profiled = lookup(_resolved(launches), profiles, ["job_id"], "left")
+    return profiled.select("job_id", "child_job_id", wait).toDF("src", "dst", "weight")
 
 
 def launch_chain_etas(
     running: DataFrame, launches: DataFrame, profiles: DataFrame, clock: Column
 ) -> DataFrame:
     """When the jobs that a running job has yet to launch, at any depth, will start and finish."""
-    launches = materialize(launches)
+    launches, profiles = materialize_all(launches, profiles)
     last_step = or_zero("last_executed_step_id")
     to_come = lookup(launches, running, ["job_id"], condition=F.col("step_id") > last_step)
     paths = graphs.shortest_paths(
@@ -87,11 +87,13 @@ def launch_chain_etas(
 def launch_run_links(log: DataFrame, launches: DataFrame, within_seconds: int = 60) -> DataFrame:
     """Each executed launch step with the first run of its child to start soon after, if any."""
     children = _resolved(launches).select(*_STEP, "child_job_id").distinct()
-    executed = once(lookup(steps(log, SUCCEEDED), children, _STEP), "child_job_id", *_STEP, "start_time")
+    executed = lookup(steps(log, SUCCEEDED), children, _STEP)
+    executed = once(executed, "child_job_id", *_STEP, "start_time")
     child_runs = outcomes(log).selectExpr(
         "job_id AS child_job_id", "struct(start_time AS at, instance_id, run_status) AS event"
     )
-    return first_within(executed, child_runs, ["child_job_id"], "start_time", within_seconds).select(
+    linked = first_within(executed, child_runs, ["child_job_id"], "start_time", within_seconds)
+    return linked.select(
         "instance_id",
         "child_job_id",
         *_STEP,
@@ -101,25 +103,18 @@ def launch_run_links(log: DataFrame, launches: DataFrame, within_seconds: int =
     )
 
 
-def launched_runs(log: DataFrame, launches: DataFrame) -> DataFrame:
-    """Edges from each run to the other runs that it launched, by the ids of their outcome rows."""
-    launches = materialize(_resolved(launches))
-    launch_steps = lookup(steps(log, SUCCEEDED), launches.select(*_STEP).distinct(), _STEP)
-    their_runs = lookup(outcomes(log), launches.select("job_id").distinct(), ["job_id"])
-    owners = with_run_ids(launch_steps.union(their_runs))
-    links = launch_run_links(log, launches).join(owners, "instance_id")
-    return links.selectExpr("run_id AS src", "child_instance_id AS dst").where("src != dst").distinct()
-
-
 def launch_cascades(log: DataFrame, launches: DataFrame) -> DataFrame:
     """For each run that set off a chain of launches: its size, failures, depth and last end."""
-    links = materialize(launched_runs(log, launches))
+    launches = materialize(_resolved(launches))
+    log = materialize(_launch_log(log, launches))
+    links = launch_run_links(log, launches).join(with_run_ids(log), "instance_id")
+    links = links.selectExpr("run_id AS src", "child_instance_id AS dst").where("src != dst")
+    links = materialize(links.distinct())
+
     roots = links.select("src").subtract(links.select("dst"))
     reached = graphs.fewest_hops(roots.selectExpr("src AS origin", "src AS node"), links)
-
-    runs = once(outcomes(log), "job_id", "start_time", "end_time", "run_status")
     return (
-        lookup(reached, runs.withColumnRenamed("instance_id", "node"), ["node"])
+        lookup(reached, outcomes(log).withColumnRenamed("instance_id", "node"), ["node"])
         .groupBy(F.col("origin").alias("instance_id"))
         .agg(
             F.min_by("job_id", "hops").alias("job_id"),
@@ -132,6 +127,13 @@ def launch_cascades(log: DataFrame, launches: DataFrame) -> DataFrame:
     )
 
 
+def _launch_log(log: DataFrame, launches: DataFrame) -> DataFrame:
+    """The part of the log that concerns launches, once: their steps and both jobs' outcomes."""
+    wanted = f"stack(3, job_id, step_id, job_id, {OUTCOME}, child_job_id, {OUTCOME})"
+    rows = lookup(log, launches.selectExpr(wanted).toDF(*_STEP), _STEP, "left_semi")
+    return once(rows, *_STEP, "start_time", "end_time", "run_status")
+
+
 def _resolved(launches: DataFrame) -> DataFrame:
     return launches.dropna(subset="child_job_id")
 

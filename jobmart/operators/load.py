@@ -14,10 +14,19 @@ from pyspark.sql import functions as F
 
 from jobmart.codes import IN_PROGRESS
 from jobmart.functions.numbers import or_zero
-from jobmart.functions.times import HOUR, WEEK, add_seconds, from_seconds, moment, period_number, to_seconds
+from jobmart.functions.times import (
+    HOUR,
+    WEEK,
+    add_seconds,
+    from_seconds,
+    moment,
+    period_start,
+    to_seconds,
+)
 from jobmart.operators import ordered
 from jobmart.operators.log import once, outcomes, steps
 from jobmart.operators.skew import lookup
+from jobmart.parallel import side_by_side
 from jobmart.sources.scratch import materialize
 
 
@@ -71,7 +80,8 @@ def database_contention(log: DataFrame, job_steps: DataFrame) -> DataFrame:
     """For each step attempt, the other jobs' attempts active on its database when it started."""
     step = ["job_id", "step_id"]
     databases = job_steps.select(*step, "database_name").dropna()
-    rows = once(steps(log).where(f"run_status != {IN_PROGRESS}"), *step, "start_time", "duration_seconds")
+    rows = steps(log).where(f"run_status != {IN_PROGRESS}")
+    rows = once(rows, *step, "start_time", "duration_seconds")
     attempts = materialize(lookup(rows, databases, step)).withColumns(
         {
             "end_time": add_seconds("start_time", "duration_seconds"),
@@ -81,10 +91,14 @@ def database_contention(log: DataFrame, job_steps: DataFrame) -> DataFrame:
     )
     # The total over a database less the total over one job of it leaves the other jobs.
     database, job = ["database_name"], ["database_name", "job_id"]
-    job_changes = materialize(_changes(attempts, job))
+    job_changes = materialize(_changes(attempts, job).drop("starts"))
     all_changes = job_changes.groupBy(*database, "second").agg(F.sum("change").alias("change"))
-    own = ordered.running(job_changes, job, ["second"], own=ordered.total("change"))
-    everyone = ordered.running(all_changes, database, ["second"], everyone=ordered.total("change"))
+    active = ordered.total("change")
+    own, everyone = side_by_side(
+        log.sparkSession,
+        lambda: ordered.running(job_changes, job, ["second"], own=active),
+        lambda: ordered.running(all_changes, database, ["second"], everyone=active),
+    )
 
     counted = lookup(attempts, own.select(*job, "second", "own"), [*job, "second"])
     return lookup(counted, everyone, [*database, "second"]).selectExpr(
@@ -103,7 +117,8 @@ def maintenance_windows(
     """
     step, week_hours = ["job_id", "step_id"], WEEK // HOUR
     recent = steps(log).where(f"run_status != {IN_PROGRESS} AND duration_seconds > 0")
-    recent = once(recent.where(F.col("start_time") >= moment(since)), *step, "start_time", "end_time")
+    recent = recent.where(F.col("start_time") >= moment(since))
+    recent = once(recent, *step, "start_time", "end_time")
     held = f"least(ends, (hour + 1) * {HOUR}) - greatest(begins, hour * {HOUR})"
     weekly = (
         lookup(recent, job_steps.dropna(subset="database_name"), step)
@@ -118,7 +133,8 @@ def maintenance_windows(
     def work(offsets: range) -> str:
         return " + ".join(f"nvl(by_hour[pmod(opens + {n}, {week_hours})], 0)" for n in offsets)
 
-    window = f"struct({work(range(hours))} AS busy, {work(range(-hours, 2 * hours))}, opens AS opens)"
+    within, around = work(range(hours)), work(range(-hours, 2 * hours))
+    window = f"struct({within} AS busy, {around} AS around, opens AS opens)"
     every_window = f"transform(sequence(0, {week_hours - 1}), opens -> {window})"
     return weekly.selectExpr("database_name", f"array_min({every_window}) AS best").selectExpr(
         "database_name",
@@ -128,15 +144,17 @@ def maintenance_windows(
     )
 
 
-def planned_load(due_times: DataFrame, job_baselines: DataFrame, first: date, last: date) -> DataFrame:
-    """The starts and busy seconds that the due times of these days imply, for each of their hours."""
+def planned_load(
+    due_times: DataFrame, job_baselines: DataFrame, first: date, last: date
+) -> DataFrame:
+    """For each hour of these days, the starts and busy seconds that their due times imply."""
     usual = job_baselines.select("job_id", "average_duration_seconds")
     planned = materialize(
         lookup(due_times, usual, ["job_id"], "left")
         .groupBy(F.col("due_time").alias("start_time"), "average_duration_seconds")
         .agg(F.count("*").alias("spans"))
     ).withColumn("end_time", add_seconds("start_time", "average_duration_seconds"))
-    hour_start = from_seconds(period_number("start_time", HOUR) * HOUR).alias("hour_start")
+    hour_start = period_start("start_time", HOUR).alias("hour_start")
     starts = planned.groupBy(hour_start).agg(
         F.sum("spans").alias("planned_starts"),
         F.expr("sum(spans) FILTER (WHERE end_time IS NULL) AS starts_without_baseline"),
@@ -152,7 +170,8 @@ def planned_load(due_times: DataFrame, job_baselines: DataFrame, first: date, la
 
 def clock_hours(spark: SparkSession, first: date, hours: int) -> DataFrame:
     """So many consecutive values of `hour_start`."""
-    return spark.range(hours).select(add_seconds(moment(first), F.col("id") * HOUR).alias("hour_start"))
+    hour_start = add_seconds(moment(first), F.col("id") * HOUR)
+    return spark.range(hours).select(hour_start.alias("hour_start"))
 
 
 def _changes(spans: DataFrame, keys: Sequence[str]) -> DataFrame:

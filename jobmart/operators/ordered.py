@@ -64,7 +64,8 @@ def running(
         return running(one_group, ["_all"], order, descending=descending, **folds).drop("_all")
 
     def along(partition: Sequence[str], columns: Sequence[str]) -> WindowSpec:
-        return Window.partitionBy(*partition).orderBy(*map(F.desc if descending else F.asc, columns))
+        direction = F.desc if descending else F.asc
+        return Window.partitionBy(*partition).orderBy(*map(direction, columns))
 
     rows = materialize(rows)
     hot = hot_groups(rows, keys)
@@ -86,7 +87,8 @@ def running(
     )
     own_slice = along(slice_keys, order)
     results = {n: _so_far(f, own_slice, F.col(f"_in_{n}")) for n, f in folds.items()}
-    return sliced.join(carried, slice_keys, "left").withColumns(results).select(*rows.columns, *folds)
+    folded = sliced.join(carried, slice_keys, "left").withColumns(results)
+    return folded.select(*rows.columns, *folds)
 
 
 def _so_far(fold: Fold, window: WindowSpec, carried_in: Column) -> Column:

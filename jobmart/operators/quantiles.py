@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def exact_percentiles(rows: DataFrame, keys: Sequence[str], value: str, **percents: int) -> DataFrame:
+def exact_percentiles(
+    rows: DataFrame, keys: Sequence[str], value: str, **percents: int
+) -> DataFrame:
     """Per group, its number of rows `n` and, under each name, the value at that percentile.
 
     That is the value at position percent * n / 100, rounded up and counted from 1, so 0 gives

@@ -22,7 +22,9 @@ def within_schedule(
     rows: DataFrame, job_schedules: DataFrame, day: str = "run_date", time: str = "run_time"
 ) -> DataFrame:
     """The rows whose packed day and time fall in an enabled every-week schedule of their job."""
-    weekly = job_schedules.where(f"enabled = 1 AND freq_type = {WEEKLY} AND freq_recurrence_factor = 1")
+    weekly = job_schedules.where(
+        f"enabled = 1 AND freq_type = {WEEKLY} AND freq_recurrence_factor = 1"
+    )
     in_ranges = F.expr(
         f"`{day}` BETWEEN active_start_date AND active_end_date "
         f"AND `{time}` BETWEEN active_start_time AND active_end_time"
@@ -49,7 +51,9 @@ def due_days(job_schedules: DataFrame, jobs: DataFrame, first: date, last: date)
         F.col("freq_subday_type"),
     )
     return (
-        job_schedules.withColumn("every_seconds", F.col("freq_subday_interval").cast("bigint") * unit)
+        job_schedules.withColumn(
+            "every_seconds", F.col("freq_subday_interval").cast("bigint") * unit
+        )
         .where(usable)
         .join(jobs.where("enabled = 1"), "job_id", "left_semi")
         .withColumns(
@@ -74,7 +78,9 @@ def firing_seconds() -> Column:
     )
 
 
-def schedule_due_times(job_schedules: DataFrame, jobs: DataFrame, first: date, last: date) -> DataFrame:
+def schedule_due_times(
+    job_schedules: DataFrame, jobs: DataFrame, first: date, last: date
+) -> DataFrame:
     """Every moment of these days at which a job is due, with the lowest schedule firing then."""
     # A day can become 86,400 rows. Shuffled by job and day first, those rows need no shuffle.
     tasks = int(jobs.sparkSession.conf.get("spark.sql.shuffle.partitions"))

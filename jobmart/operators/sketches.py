@@ -17,8 +17,8 @@ from jobmart.operators.skew import lookup
 _QUANTILE_ACCURACY = 1000
 # 2^14 registers give distinct counts a standard error of 0.8 percent.
 _HLL_BITS = 14
-# With this many counters, a frequency is off by under 0.05 percent of all rows.
-_TRACKED_SIGNATURES = 10_000
+# With this many counters, a frequency is off by under 0.1 percent of all rows.
+_TRACKED_SIGNATURES = 2000
 
 
 def approx_step_percentiles(log: DataFrame, jobs: DataFrame) -> DataFrame:
@@ -26,7 +26,9 @@ def approx_step_percentiles(log: DataFrame, jobs: DataFrame) -> DataFrame:
     week = week_of("start_time").alias("week_start")
     executions = once(steps(log, SUCCEEDED), "job_id", week, "duration_seconds")
     percents = (50, 90, 99)
-    quantiles = F.percentile_approx("duration_seconds", [p / 100 for p in percents], _QUANTILE_ACCURACY)
+    quantiles = F.percentile_approx(
+        "duration_seconds", [p / 100 for p in percents], _QUANTILE_ACCURACY
+    )
     return (
         lookup(executions, jobs, ["job_id"])
         .groupBy("category_name", "week_start")

@@ -5,7 +5,7 @@ Each step has a success link and a failure link. A node is the struct (job_id, s
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobmart.codes import END_WELL, FAILED, GO_TO_STEP, NEXT_STEP, SUCCEEDED
@@ -16,26 +16,31 @@ from jobmart.operators.skew import lookup
 from jobmart.sources.scratch import materialize, tidy
 
 _STEP = ["job_id", "step_id"]
-# Next to a double, a share this small is lost in rounding.
-_NEGLIGIBLE = 1e-17
 
 
 def branches(job_steps: DataFrame) -> DataFrame:
-    """Two rows per step: whether it is the `on_success` branch, its `action` and its `target`."""
+    """Two rows per step, told apart by `on_success`: if the branch `ends_well`, and its `target`.
 
-    def branch(on_success: bool, prefix: str) -> Column:
+    The target is null unless the branch leads to a defined step.
+    """
+
+    def branch(prefix: str) -> Column:
         action = F.col(f"{prefix}_action")
-        target = F.when(action == NEXT_STEP, F.try_add("step_id", F.lit(1)))
-        target = target.when(action == GO_TO_STEP, F.col(f"{prefix}_step_id"))
-        return F.struct(F.lit(on_success).alias("on_success"), action.alias("action"), target.alias("target"))
+        named = F.when(action == NEXT_STEP, F.try_add("step_id", F.lit(1)))
+        return F.struct(
+            F.lit(prefix == "on_success").alias("on_success"),
+            (action == END_WELL).alias("ends_well"),
+            named.when(action == GO_TO_STEP, F.col(f"{prefix}_step_id")).alias("named"),
+        )
 
-    return job_steps.select(*_STEP, F.inline(F.array(branch(True, "on_success"), branch(False, "on_fail"))))
+    both = job_steps.select(*_STEP, F.inline(F.array(branch("on_success"), branch("on_fail"))))
+    defined = job_steps.selectExpr("job_id", "step_id AS named", "step_id AS target")
+    return lookup(both, defined, ["job_id", "named"], "left").drop("named")
 
 
 def step_links(job_steps: DataFrame) -> DataFrame:
     """The branches that lead to a defined step."""
-    defined = job_steps.selectExpr("job_id", "step_id AS target")
-    return materialize(lookup(branches(job_steps).dropna(), defined, ["job_id", "target"]))
+    return materialize(branches(job_steps).dropna())
 
 
 def step_flow_reachability(jobs: DataFrame, job_steps: DataFrame) -> DataFrame:
@@ -101,41 +106,50 @@ def step_flow_success_odds(log: DataFrame, job_steps: DataFrame) -> DataFrame:
         .groupBy(*_STEP)
         .agg(F.expr(f"(count_if(run_status = {SUCCEEDED}) + 1) / (count(*) + 2) AS step_chance"))
     )
-    chances = materialize(job_steps.select(*_STEP).join(tried, _STEP, "left").fillna(0.5, "step_chance"))
-    moves = (
-        branches(job_steps)
-        .where(f"action = {END_WELL} OR target IS NOT NULL")
-        .join(chances, _STEP)
-        .selectExpr(*_STEP, "target", "if(on_success, step_chance, 1 - step_chance) AS chance")
-    )
+    chances = job_steps.select(*_STEP).join(tried, _STEP, "left")
+    chances = materialize(chances.fillna(0.5, "step_chance"))
+    taken = F.expr("if(on_success, step_chance, 1 - step_chance)")
+    moves = branches(job_steps).join(chances, _STEP).withColumn("chance", taken)
     return chances.join(_chances_to_end_well(moves), _STEP, "left").fillna(0.0, "run_chance")
 
 
 @tidy
 def _chances_to_end_well(moves: DataFrame) -> DataFrame:
-    """Solve the absorbing Markov chain whose moves lead to a `target`, or if null to a good end.
+    """Solve the absorbing Markov chain exactly, by bypassing steps until all moves are ends.
 
-    Each pass squares the transition matrix, which doubles the number of steps accounted for.
-    Once that exceeds the longest way without a repeat, whatever can end well already does so with
-    some chance. A move is then dropped if it can no longer change the chance of its step.
+    In each pass, a move into a step that ranks below all its targets is replaced by that step's
+    own moves. Ranking by lowest set bit bypasses every other step of a straight stretch, so the
+    passes are logarithmic in its length and the moves stay few.
     """
-    moves = materialize(moves)
-    longest_way = moves.groupBy("job_id").count().agg(F.max("count")).first()[0]
-    steps_covered = 1
+    step, rank = Window.partitionBy(*_STEP), "array({0} & -{0}, hash({0}))".format
+    ranks_lowest = F.expr(f"every(target IS NULL OR {rank('step_id')} < {rank('target')})")
     while True:
-        ended = moves.where("target IS NULL")
-        going = moves.where("target IS NOT NULL")
-        so_far = ended.groupBy(*_STEP).agg(F.sum("chance").alias("run_chance"))
-        if longest_way and steps_covered >= longest_way:
-            can_end = lookup(going, so_far.selectExpr("job_id", "step_id AS target"), ["job_id", "target"])
-            matters = F.col("chance") > F.col("run_chance") * _NEGLIGIBLE
-            going = lookup(can_end, so_far, _STEP, "left_semi", matters)
-        onward = lookup(going, moves.toDF("job_id", "target", "next", "next_chance"), ["job_id", "target"])
-        twice = ended.union(onward.selectExpr(*_STEP, "next", "chance * next_chance"))
-        moves = materialize(twice.groupBy(*_STEP, "target").agg(F.sum("chance").alias("chance")))
-        if moves.where("target IS NOT NULL").isEmpty():
-            return moves.selectExpr(*_STEP, "least(chance, 1D) AS run_chance")
-        steps_covered *= 2
+        moves = _without_repeats(moves).withColumn("bypassed", ranks_lowest.over(step))
+        moves = materialize(moves)
+        if moves.dropna().isEmpty():
+            return moves.where("ends_well").selectExpr(*_STEP, "chance AS run_chance")
+        onward = moves.where("bypassed").selectExpr(
+            "job_id", "step_id AS target", "struct(target, ends_well, chance) AS next"
+        )
+        moves = lookup(moves, onward, ["job_id", "target"], "left").selectExpr(
+            *_STEP,
+            "nvl2(next, next.target, target) AS target",
+            "coalesce(next.ends_well, ends_well) AS ends_well",
+            "chance * coalesce(next.chance, 1) AS chance",
+        )
+
+
+def _without_repeats(moves: DataFrame) -> DataFrame:
+    """One move per step and destination, with a step's returns to itself shared among the others.
+
+    A step that can do nothing but return to itself never ends well.
+    """
+    returns = "target <=> step_id"
+    merged = moves.groupBy(*_STEP, F.expr(f"if({returns}, NULL, target) AS target"), "ends_well")
+    merged = merged.agg(F.expr(f"sum(if({returns}, 0, chance)) AS chance"))
+    leaving = F.sum("chance").over(Window.partitionBy(*_STEP))
+    is_bad_end = F.expr("double(target IS NULL AND NOT ends_well)")
+    return merged.withColumn("chance", F.coalesce(F.try_divide("chance", leaving), is_bad_end))
 
 
 def _node(step: str, tags: tuple[str, ...]) -> Column:

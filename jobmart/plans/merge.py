@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from jobmart.codes import OUTCOME, SUCCEEDED
 from jobmart.functions.numbers import or_zero
-from jobmart.functions.times import moment, week_of
+from jobmart.functions.times import WEEK, moment, period_start, week_of
 from jobmart.operators import baselines, history
 from jobmart.operators.history import RUN
 from jobmart.operators.horizons import earliest, since_horizon, widened
@@ -101,12 +101,13 @@ def require_stored_log(mart: Mart) -> None:
 def _horizons(mart: Mart, new_rows: DataFrame, job_dim: DataFrame) -> DataFrame:
     """The Monday from which to recompute each job with new successes or another step count."""
     touched = earliest(new_rows.where(F.col("run_status") == SUCCEEDED), "start_time")
-    touched = widened(touched, outcomes(mart.history_log.scan(), SUCCEEDED), "start_time", "end_time")
+    runs = outcomes(mart.history_log.scan(), SUCCEEDED)
+    touched = widened(touched, runs, "start_time", "end_time")
 
     stored = mart.job_dim.read().selectExpr("job_id", "step_count AS stored_count")
     redefined = job_dim.join(stored, "job_id", "full").where("NOT (step_count <=> stored_count)")
     both = touched.union(redefined.select("job_id", moment(_BEFORE_ANY_RUN)))
-    return earliest(both.withColumn("horizon", week_of("horizon").cast("timestamp_ntz")), "horizon")
+    return earliest(both, period_start("horizon", WEEK))
 
 
 def _merge_runs(mart: Mart, job_dim: DataFrame, horizons: DataFrame) -> None:
@@ -117,7 +118,8 @@ def _merge_runs(mart: Mart, job_dim: DataFrame, horizons: DataFrame) -> None:
     earlier = lookup(outcomes(totals.scan()), horizons, ["job_id"], "left_semi", ~recomputed)
     offsets = earlier.groupBy("job_id").agg(F.sum("numbered_runs").alias("earlier_runs"))
     runs = lookup(history.job_runs(log, job_dim), offsets, ["job_id"], "left")
-    runs = materialize(runs.withColumn("job_instance", or_zero("earlier_runs") + F.col("job_instance")))
+    continued = or_zero("earlier_runs") + F.col("job_instance")
+    runs = materialize(runs.withColumn("job_instance", continued))
     steps = materialize(history.step_runs(log, runs))
     outdated = lookup(outcomes(totals.scan()), horizons, ["job_id"], "left_semi", recomputed)
     complete, weeks = side_by_side(

@@ -46,11 +46,9 @@ def history_summary(mart: Mart) -> DataFrame:
         rows = table.read().groupBy("job_id").agg(F.count("*").alias(name))
         summary = summary.join(rows, "job_id", "left")
     step_seconds = F.sum("avg_duration_seconds").alias("step_seconds")
-    return (
-        summary.fillna(0, list(counted))
-        .join(mart.step_baselines.read().groupBy("job_id").agg(step_seconds), "job_id", "left")
-        .join(mart.job_baselines.read().select("job_id", "average_duration_seconds"), "job_id", "left")
-    )
+    by_steps = mart.step_baselines.read().groupBy("job_id").agg(step_seconds)
+    by_runs = mart.job_baselines.read().select("job_id", "average_duration_seconds")
+    return summary.fillna(0).join(by_steps, "job_id", "left").join(by_runs, "job_id", "left")
 
 
 def _replace_tables(mart: Mart, extracts: Extracts, resume: bool) -> None:

@@ -23,7 +23,19 @@ from jobmart.queries import (
     streams,
 )
 
-TOPICS = (log, history, coverage, forecasts, snapshots, durations, failures, load, graphs, streams, models)
+TOPICS = (
+    log,
+    history,
+    coverage,
+    forecasts,
+    snapshots,
+    durations,
+    failures,
+    load,
+    graphs,
+    streams,
+    models,
+)
 
 
 def named_queries() -> dict[str, Callable[..., DataFrame]]:
@@ -43,7 +55,7 @@ def sql_definitions() -> dict[str, str]:
 
 
 def standalone_sql(statement: str) -> str:
-    """A DuckDB statement over the extracts alone, with the definitions that it reads put before it."""
+    """A DuckDB statement over the extracts alone, led by the definitions that it reads."""
     definitions = sql_definitions()
     needed: dict[str, str] = {}
 

@@ -45,4 +45,6 @@ def step_attribution_audit(spark: SparkSession, source: str) -> DataFrame:
 def incomplete_run_gaps(spark: SparkSession, source: str) -> DataFrame:
     """Which steps are missing from, or foreign to, each run that the baselines leave out."""
     history = open_history(spark, source)
-    return coverage.incomplete_run_gaps(history.job_runs, history.step_runs, history.extracts.job_steps)
+    return coverage.incomplete_run_gaps(
+        history.job_runs, history.step_runs, history.extracts.job_steps
+    )

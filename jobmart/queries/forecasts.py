@@ -52,7 +52,9 @@ def eta_progress_adjusted(spark: SparkSession, source: str, clock: datetime = CL
 def overdue_running_jobs(spark: SparkSession, source: str, clock: datetime = CLOCK) -> DataFrame:
     """The running jobs that have already taken longer than 95 percent of their complete runs."""
     history = open_history(spark, source, numbered=False)
-    return backtests.overdue_running_jobs(history.running_jobs, history.complete_job_runs, moment(clock))
+    return backtests.overdue_running_jobs(
+        history.running_jobs, history.complete_job_runs, moment(clock)
+    )
 
 
 def deadline_odds(

@@ -63,7 +63,9 @@ def success_path_etas(spark: SparkSession, source: str) -> DataFrame:
     """Each running job's remaining time, over the steps that its branches will really run."""
     history = open_history(spark, source)
     jobs, job_steps = history.extracts.jobs, history.extracts.job_steps
-    return step_flows.success_path_etas(history.running_jobs, jobs, job_steps, history.step_baselines)
+    return step_flows.success_path_etas(
+        history.running_jobs, jobs, job_steps, history.step_baselines
+    )
 
 
 def step_flow_success_odds(spark: SparkSession, source: str) -> DataFrame:

@@ -34,7 +34,9 @@ def install_mart(spark: SparkSession, source: str) -> DataFrame:
         )
 
     tables = ensure_mart(spark, mart.location, mart.database).public_tables
-    return reduce(DataFrame.union, (describe(t.layout.name, spark.table(t.sql_name)) for t in tables))
+    return reduce(
+        DataFrame.union, (describe(t.layout.name, spark.table(t.sql_name)) for t in tables)
+    )
 
 
 def rebuild_history(spark: SparkSession, source: str) -> DataFrame:
@@ -96,7 +98,9 @@ def job_drilldown(
     return drilldown.job_drilldown(rows, job_id or drilldown.busiest_job(rows), by, descending)
 
 
-def history_retention(spark: SparkSession, source: str, before: date = date(2024, 3, 1)) -> DataFrame:
+def history_retention(
+    spark: SparkSession, source: str, before: date = date(2024, 3, 1)
+) -> DataFrame:
     """Store the log, archive its old rows, and map old run numbers to the new ones."""
     history, mart = open_history(spark, source), new_mart(spark)
     mart.job_dim.replace(history.job_dim)

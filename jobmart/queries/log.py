@@ -56,7 +56,9 @@ def constraint_violations(spark: SparkSession, source: str) -> DataFrame:
 def job_history_detail(spark: SparkSession, source: str, job_id: str | None = None) -> DataFrame:
     """One job's whole decoded log; by default that of the job with the most rows."""
     rows = open_history(spark, source).log
-    return drilldown.job_history_detail(rows, job_id or drilldown.busiest_job(log.once(rows, "job_id")))
+    return drilldown.job_history_detail(
+        rows, job_id or drilldown.busiest_job(log.once(rows, "job_id"))
+    )
 
 
 def step_name_versions(spark: SparkSession, source: str) -> DataFrame:
@@ -73,10 +75,14 @@ def activity_log_check(spark: SparkSession, source: str) -> DataFrame:
 def abandoned_runs(spark: SparkSession, source: str) -> DataFrame:
     """The runs that a scheduler stop cut off, and the finished work that each had logged."""
     history = open_history(spark, source)
-    return audits.abandoned_runs(history.extracts.job_activity, history.extracts.sessions, history.log)
+    return audits.abandoned_runs(
+        history.extracts.job_activity, history.extracts.sessions, history.log
+    )
 
 
-def stale_jobs(spark: SparkSession, source: str, clock: datetime = CLOCK, days: int = 14) -> DataFrame:
+def stale_jobs(
+    spark: SparkSession, source: str, clock: datetime = CLOCK, days: int = 14
+) -> DataFrame:
     """The enabled jobs that have not succeeded for two weeks, and why."""
     history = open_history(spark, source)
     return audits.stale_jobs(history.extracts.jobs, history.log, clock - timedelta(days))

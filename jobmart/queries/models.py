@@ -23,10 +23,12 @@ TRAINING_CUTOFF = datetime(2024, 4, 1)
 FORECAST_WEEK = datetime(2024, 4, 22)
 
 
-def duration_model(spark: SparkSession, source: str, cutoff: datetime = TRAINING_CUTOFF) -> DataFrame:
+def duration_model(
+    spark: SparkSession, source: str, cutoff: datetime = TRAINING_CUTOFF
+) -> DataFrame:
     """Each later run's duration, predicted at its start, beside its job's plain average."""
-    model = _new_model(spark)
-    features = duration.fit_duration_model(open_history(spark, source).complete_job_runs, cutoff, model)
+    runs, model = open_history(spark, source).complete_job_runs, _new_model(spark)
+    features = duration.fit_duration_model(runs, cutoff, model)
     return duration.predict_durations(features, cutoff, model)
 
 
@@ -34,8 +36,8 @@ def duration_interval_model(
     spark: SparkSession, source: str, cutoff: datetime = TRAINING_CUTOFF
 ) -> DataFrame:
     """For each later run, a range in which its duration falls four times out of five."""
-    model = _new_model(spark)
-    features = duration.fit_duration_model(open_history(spark, source).complete_job_runs, cutoff, model)
+    runs, model = open_history(spark, source).complete_job_runs, _new_model(spark)
+    features = duration.fit_duration_model(runs, cutoff, model)
     errors = duration.with_past_errors(duration.with_forecasts(features, model))
     duration.fit_intervals(errors, cutoff, model)
     return duration.predict_intervals(errors, cutoff, model)
@@ -87,7 +89,9 @@ def failure_root_causes(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def schedule_rebalance(spark: SparkSession, source: str, week_from: date = NEXT_WEEK_START) -> DataFrame:
+def schedule_rebalance(
+    spark: SparkSession, source: str, week_from: date = NEXT_WEEK_START
+) -> DataFrame:
     """New start times that flatten the peak and database contention, keeping chains on time."""
     return rebalance.schedule_rebalance(open_history(spark, source), week_from)
 

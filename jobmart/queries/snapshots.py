@@ -63,7 +63,9 @@ def expired_snapshots(spark: SparkSession, source: str, today: date = CLOCK.date
     return dashboard.expired_snapshots(mart.snapshots.read(), mart.refresh_log.read(), today)
 
 
-def exclusions_by_name(spark: SparkSession, source: str, names: Sequence[str] = HOUSEKEEPING) -> DataFrame:
+def exclusions_by_name(
+    spark: SparkSession, source: str, names: Sequence[str] = HOUSEKEEPING
+) -> DataFrame:
     """Reload the mart's list of jobs kept off the dashboard from a list of job names."""
     excluded = new_mart(spark).excluded_jobs
     excluded.replace(activity.exclusions_by_name(read_sources(spark, source).jobs, names))

@@ -11,12 +11,15 @@ WITH days AS (
 ), given AS (
     SELECT s.day, s.job_id, s.step_id, s.duration_seconds
     FROM (FROM known WHERE step_id > 0
-          QUALIFY instance_id = min(instance_id) OVER (PARTITION BY day, job_id, step_id, start_time)) s
+          QUALIFY instance_id = min(instance_id)
+              OVER (PARTITION BY day, job_id, step_id, start_time)) s
     JOIN (FROM known WHERE step_id = 0) r
       ON r.day = s.day AND r.job_id = s.job_id AND s.start_time BETWEEN r.start_time AND r.end_time
     QUALIFY count(DISTINCT s.step_id) OVER (PARTITION BY r.day, r.instance_id) = r.step_count
 ), usual AS (
-    SELECT day, job_id, step_id, sum(duration_seconds) // count(*) AS seconds FROM given GROUP BY ALL
+    SELECT day, job_id, step_id, sum(duration_seconds) // count(*) AS seconds
+    FROM given
+    GROUP BY ALL
 ), shown AS (
     FROM captured_runs WHERE job_id NOT IN (SELECT upper(job_id) FROM excluded_jobs)
 )

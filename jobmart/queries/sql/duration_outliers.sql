@@ -7,7 +7,8 @@ WITH runs AS (
     HAVING count(*) >= 10
 ), spreads AS (
     SELECT job_id, median_seconds,
-           list_sort(list(abs(duration_seconds - median_seconds)))[(count(*) + 1) // 2] AS mad_seconds
+           list_sort(list(abs(duration_seconds - median_seconds)))[(count(*) + 1) // 2]
+               AS mad_seconds
     FROM runs JOIN medians USING (job_id)
     GROUP BY job_id, median_seconds
 )

@@ -1,6 +1,7 @@
 -- The running jobs' estimates at the clock, and at two later refreshes 70 seconds apart.
 SELECT refresh::INT AS RefreshKey, job_id,
-       date_diff('second', date_trunc('second', start_execution_date), clock)::INT AS CurrentDuration,
+       date_diff('second', date_trunc('second', start_execution_date), clock)::INT
+           AS CurrentDuration,
        execution_count AS ExecutionCount,
        job_step_average_duration::INT AS AverageDuration,
        date_trunc('minute', clock + to_seconds(AverageDuration + 30)) AS EstimatedCompletion,

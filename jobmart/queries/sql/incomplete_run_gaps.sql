@@ -2,8 +2,10 @@ WITH incomplete AS (
     SELECT job_id, job_instance, step_count::INT AS step_count
     FROM job_runs ANTI JOIN complete_runs USING (job_id, job_instance)
 ), listed AS (
-    SELECT job_id, job_instance, step_count, step_id, bool_or(ran) AS ran, NOT bool_and(ran) AS defined
-    FROM (SELECT i.*, step_id, true AS ran FROM incomplete i JOIN step_runs USING (job_id, job_instance)
+    SELECT job_id, job_instance, step_count, step_id, bool_or(ran) AS ran,
+           NOT bool_and(ran) AS defined
+    FROM (SELECT i.*, step_id, true AS ran
+          FROM incomplete i JOIN step_runs USING (job_id, job_instance)
           UNION ALL
           SELECT i.*, step_id, false FROM incomplete i JOIN defined_steps USING (job_id))
     GROUP BY ALL

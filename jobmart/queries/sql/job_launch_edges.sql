@@ -2,7 +2,8 @@ WITH named AS (
     SELECT job_id, step_id,
            replace(unnest(regexp_extract_all(
                command,
-               '(?i)sp_start_job\]?[ \t\r\n]+(?:@job_name[ \t\r\n]*=[ \t\r\n]*)?N?''((?:[^'']|'''')*)''',
+               '(?i)sp_start_job\]?[ \t\r\n]+(?:@job_name[ \t\r\n]*=[ \t\r\n]*)?'
+               || 'N?''((?:[^'']|'''')*)''',
                1)), '''''', '''') AS child_name
     FROM defined_steps
 )

@@ -2,7 +2,8 @@ WITH RECURSIVE waits AS (
     SELECT e.job_id AS parent, e.child_job_id AS child,
            r.job_id IS NOT NULL AND e.step_id > coalesce(last_executed_step_id, 0) AS is_to_come,
            coalesce(sum(avg_duration_seconds), 0)::BIGINT AS from_start,
-           coalesce(sum(avg_duration_seconds) FILTER (b.step_id > coalesce(last_executed_step_id, 0)),
+           coalesce(sum(avg_duration_seconds)
+                        FILTER (b.step_id > coalesce(last_executed_step_id, 0)),
                     0)::BIGINT AS from_now
     FROM (SELECT DISTINCT job_id, step_id, child_job_id FROM job_launch_edges) e
     LEFT JOIN running_jobs r ON r.job_id = e.job_id

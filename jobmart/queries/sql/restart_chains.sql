@@ -5,7 +5,8 @@ WITH flagged AS (
 ), chained AS (
     SELECT *, sum(opens::INT) OVER (PARTITION BY job_id ORDER BY instance_id) AS chain FROM flagged
 )
-SELECT min(instance_id) AS first_instance_id, job_id, arg_min(start_time, instance_id) AS start_time,
+SELECT min(instance_id) AS first_instance_id, job_id,
+       arg_min(start_time, instance_id) AS start_time,
        arg_max(end_time, instance_id) AS end_time, count(*) AS attempts,
        sum(date_diff('second', start_time, end_time))::BIGINT AS worked_seconds,
        arg_max(run_status, instance_id) AS final_status

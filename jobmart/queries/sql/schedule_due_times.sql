@@ -8,7 +8,8 @@ WITH calendars AS (
                AS to_second,
            freq_subday_interval::BIGINT
                * CASE freq_subday_type WHEN 2 THEN 1 WHEN 4 THEN 60 WHEN 8 THEN 3600 END AS every,
-           unnest(generate_series(DATE '2024-04-01', DATE '2024-05-07', INTERVAL 1 DAY))::DATE AS due
+           unnest(generate_series(DATE '2024-04-01', DATE '2024-05-07', INTERVAL 1 DAY))::DATE
+               AS due
     FROM job_schedules s JOIN defined_jobs j ON j.job_id = upper(s.job_id)
     WHERE s.enabled = 1 AND j.enabled = 1
       AND least(active_start_date, active_end_date) >= 17530101
@@ -17,7 +18,8 @@ WITH calendars AS (
 ), fired AS (
     SELECT job_id, schedule_id, due,
            unnest(if(every IS NULL, [from_second],
-                     generate_series(from_second, greatest(from_second, to_second), every))) AS second
+                     generate_series(from_second, greatest(from_second, to_second), every)))
+               AS second
     FROM calendars
     WHERE due BETWEEN first_day AND last_day AND from_second + to_second IS NOT NULL
       AND coalesce(every, 1) > 0

@@ -39,6 +39,11 @@ def stream_activity_changes(spark: SparkSession, source: str) -> DataFrame:
     return _drained(spark, source, activity.stream_activity_changes)(activity.ACTIVITY_CHANGES)
 
 
+def stream_hourly_workload(spark: SparkSession, source: str) -> DataFrame:
+    """Count per hour and job category the runs that the captures show as running."""
+    return _drained(spark, source, activity.stream_hourly_workload)(activity.HOURLY_WORKLOAD)
+
+
 def stream_history_ingest(spark: SparkSession, source: str) -> DataFrame:
     """Land the log continuously, and report each day's deliveries."""
     stored = _drained(spark, source, history.stream_history_ingest)

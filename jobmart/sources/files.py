@@ -83,7 +83,9 @@ class Record:
         context, option = self._context, _hadoop(self._context, "Options$Rename")
         overwrite = context._gateway.new_array(option, 1)
         overwrite[0] = option.OVERWRITE
-        files = _hadoop(context, "FileContext").getFileContext(file_system.getUri(), file_system.getConf())
+        files = _hadoop(context, "FileContext").getFileContext(
+            file_system.getUri(), file_system.getConf()
+        )
         files.rename(draft, _hadoop(context, "Path")(self._location), overwrite)
 
     def _parse(self, location: str) -> dict[str, Any]:

@@ -5,18 +5,22 @@ from __future__ import annotations
 import tempfile
 from collections.abc import Callable
 from contextvars import ContextVar
-from functools import cache, wraps
+from functools import cache, partial, wraps
 from typing import ParamSpec, TypeVar
 from uuid import uuid4
+from weakref import WeakSet
 
 from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
+from jobmart.parallel import side_by_side
 from jobmart.sources.files import OwnFolder
 
 P = ParamSpec("P")
 R = TypeVar("R")
 
+# The frames that `materialize` returned, which it need not write again.
+_materialized: WeakSet[DataFrame] = WeakSet()
 # What `materialize` has written since the innermost `tidy` function was entered.
 _written: ContextVar[list[tuple[OwnFolder, str]] | None] = ContextVar("written", default=None)
 
@@ -32,12 +36,21 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage, lets several consumers share the work, and gives the planner a true
     size on which to choose its joins.
     """
+    if rows in _materialized:
+        return rows
     spark, name = rows.sparkSession, f"rows-{uuid4().hex}"
     folder = _application_folder(spark.sparkContext)
     if (written := _written.get()) is not None:
         written.append((folder, name))
     rows.write.parquet(f"{folder.location}/{name}")
-    return spark.read.schema(rows.schema).parquet(f"{folder.location}/{name}")
+    stored = spark.read.schema(rows.schema).parquet(f"{folder.location}/{name}")
+    _materialized.add(stored)
+    return stored
+
+
+def materialize_all(*frames: DataFrame) -> list[DataFrame]:
+    """Materialize independent frames side by side."""
+    return side_by_side(frames[0].sparkSession, *(partial(materialize, rows) for rows in frames))
 
 
 def tidy(function: Callable[P, R]) -> Callable[P, R]:

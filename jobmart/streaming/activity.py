@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from jobmart.functions.times import HOUR, as_instant, period_start
 from jobmart.operators import captures
+from jobmart.operators.activity import IS_OPEN
 from jobmart.plans.refresh import hidden_jobs, publish_captures
 from jobmart.sources.extracts import Extracts
 from jobmart.sources.frames import literal_rows
@@ -15,6 +17,7 @@ from jobmart.sources.scratch import materialize
 from jobmart.sources.tables import Table
 from jobmart.streaming.feeds import Feed
 
+_CAPTURE = "polled_at timestamp_ntz, session_id bigint"
 _RUN = "job_id string, start_execution_date timestamp_ntz"
 
 ACTIVITY_COPY = Layout(
@@ -44,6 +47,13 @@ OVERRUN_ALERTS = Layout(
     key=("job_id", "start_execution_date"),
     weekly_by="start_execution_date",
 )
+HOURLY_WORKLOAD = Layout(
+    "hourly_workload",
+    "hour_start timestamp_ntz, category_name string, runs_seen bigint, runs_begun bigint, "
+    "oldest_start timestamp_ntz",
+    key=("hour_start", "category_name"),
+    weekly_by="hour_start",
+)
 
 
 def stream_snapshots(feed: Feed, mart: Mart) -> StreamingQuery:
@@ -73,8 +83,9 @@ def stream_activity_upsert(feed: Feed, location: str) -> StreamingQuery:
     copy = Table(feed.spark, location, ACTIVITY_COPY)
 
     def upsert(portion: Extracts) -> None:
-        held = copy.read().selectExpr(*ACTIVITY_COPY.key, "polled_at AS held_since")
-        offered = captures.newest_activity(portion.polls).join(held, list(ACTIVITY_COPY.key), "left")
+        key = list(ACTIVITY_COPY.key)
+        held = copy.read().selectExpr(*key, "polled_at AS held_since")
+        offered = captures.newest_activity(portion.polls).join(held, key, "left")
         copy.merge(offered.where("held_since IS NULL OR polled_at > held_since"))
 
     return feed.start("polls", upsert, location, "activity_upsert")
@@ -90,7 +101,7 @@ def stream_activity_changes(feed: Feed, location: str) -> StreamingQuery:
 
     def compare(portion: Extracts) -> None:
         note = remembered.note()
-        last = literal_rows(feed.spark, [note] if note else [], "polled_at timestamp_ntz, session_id bigint")
+        last = literal_rows(feed.spark, [note] if note else [], _CAPTURE)
         arrived = captures.capture_sessions(portion.polls)
         if note:
             arrived = arrived.where(F.col("polled_at") > last.select("polled_at").scalar())
@@ -110,3 +121,30 @@ def stream_activity_changes(feed: Feed, location: str) -> StreamingQuery:
         remembered.replace(runs.where(F.col("position") == newest.position), note=list(newest[:2]))
 
     return feed.start("polls", compare, location, "activity_changes")
+
+
+def stream_hourly_workload(feed: Feed, location: str, lateness: str = "1 day") -> StreamingQuery:
+    """Count per hour and category the runs seen running, long before the log reports their end.
+
+    Captures, unlike log rows, come nearly in order. So the runs already counted are kept in
+    Spark's state store, and an hour is forgotten once captures are `lateness` past its start.
+    """
+    seen = (
+        feed.stream("polls")
+        .where(f"{IS_OPEN} AND session_id = current_session_id")
+        .select(*captures.OBSERVED_RUN, period_start("polled_at", HOUR).alias("hour_start"))
+        .withColumn("event_time", as_instant("hour_start"))
+        .withWatermark("event_time", lateness)
+        .dropDuplicates()
+    )
+    counts = (
+        seen.join(feed.extracts().jobs, "job_id")
+        .groupBy("event_time", "hour_start", "category_name")
+        .agg(
+            F.count("*").alias("runs_seen"),
+            F.expr("count_if(start_execution_date >= hour_start) AS runs_begun"),
+            F.min("start_execution_date").alias("oldest_start"),
+        )
+    )
+    workload = Table(feed.spark, location, HOURLY_WORKLOAD)
+    return feed.sink(counts, workload.merge, location, "hourly_workload")

@@ -37,7 +37,7 @@ FAILURE_BURSTS = Layout(
 
 
 def stream_failure_rates(feed: Feed, location: str) -> StreamingQuery:
-    """Keep each category's failure rate per sliding hour, recounting the hours a portion touches."""
+    """Keep each category's failure rate per sliding hour, recounting the hours with new rows."""
     stored, rates = (Table(feed.spark, location, t) for t in (ENDED_RUNS, FAILURE_RATES))
 
     def recount(portion: Extracts) -> None:
@@ -67,7 +67,7 @@ def stream_failure_bursts(
         new_rows = steps(decode(portion.job_history), FAILED, RETRIED)
         stored.add_new(new_rows.select(FAILED_STEPS.columns).distinct())
 
-        reach = earliest(new_rows.withColumn("reach", add_seconds("end_time", -unreported_reach)), "reach")
+        reach = earliest(new_rows, add_seconds("end_time", -unreported_reach))
         horizons = widened(reach, bursts.scan(), "first_failure", "last_failure")
         recent = since_horizon(stored.scan(), horizons, "end_time")
         bursts.merge(

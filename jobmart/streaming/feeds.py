@@ -1,9 +1,9 @@
 """Feeding an extract to a job, portion by portion.
 
-Log rows may come weeks late and repeats at any distance, so no watermark is safe and Spark's
-state store would grow for ever. The jobs keep their state in stored tables instead, where old
-weeks cost nothing. Each handles a portion so that handling it again changes nothing, which with
-the stream's checkpoint gives exactly-once results.
+Log rows may come weeks late and repeats at any distance, so no watermark is safe for them and
+Spark's state store would grow for ever. Jobs that must remember that long keep their state in
+stored tables, where old weeks cost nothing. Each handles a portion so that handling it again
+changes nothing, which with the stream's checkpoint gives exactly-once results.
 """
 
 from __future__ import annotations
@@ -32,20 +32,33 @@ class Feed:
     files_per_portion: int | None = None
     file_format: str = "parquet"
 
+    def extracts(self) -> Extracts:
+        """All extracts as they stand now."""
+        return read_sources(self.spark, self.source, self.file_format)
+
+    def stream(self, extract: str) -> DataFrame:
+        """One extract as a streaming DataFrame."""
+        options = (self.file_format, self.files_per_portion)
+        return stream_source(self.spark, self.source, extract, *options)
+
     def start(
         self, extract: str, handle: Callable[[Extracts], None], location: str, job: str
     ) -> StreamingQuery:
-        """Call `handle` with each new portion of one extract, beside the others as they are then."""
+        """Call `handle` with each new portion of one extract, and the others as they stand."""
 
-        @tidy
-        def on_portion(portion: DataFrame, _batch_id: int) -> None:
-            current = read_sources(self.spark, self.source, self.file_format)
-            handle(current.replacing(**{extract: portion}))
+        def on_portion(portion: DataFrame) -> None:
+            handle(self.extracts().replacing(**{extract: portion}))
 
-        rows = stream_source(self.spark, self.source, extract, self.file_format, self.files_per_portion)
+        return self.sink(self.stream(extract), on_portion, location, job)
+
+    def sink(
+        self, rows: DataFrame, handle: Callable[[DataFrame], None], location: str, job: str
+    ) -> StreamingQuery:
+        """Call `handle` with each batch of new or changed rows, checkpointing under `location`."""
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         return (
-            rows.writeStream.foreachBatch(on_portion)
+            rows.writeStream.outputMode("update")
+            .foreachBatch(lambda batch, _: tidy(handle)(batch))
             .option("checkpointLocation", f"{location}/checkpoints/{job}")
             .trigger(**trigger)
             .start()

@@ -9,8 +9,8 @@ from pyspark.sql.streaming import StreamingQuery
 from jobmart.codes import SUCCEEDED
 from jobmart.functions.times import HOUR, add_seconds, day_of
 from jobmart.operators import history
-from jobmart.operators.horizons import earliest, since_horizon, widened
-from jobmart.operators.log import decode, outcomes
+from jobmart.operators.horizons import earliest, since_horizon
+from jobmart.operators.log import decode
 from jobmart.plans.ingest import land_log
 from jobmart.plans.merge import merge_log_rows
 from jobmart.sources.extracts import Extracts
@@ -46,8 +46,10 @@ def stream_history_ingest(feed: Feed, location: str) -> StreamingQuery:
     return feed.start("job_history", land, location, "history_ingest")
 
 
-def delivery_report(history_log: DataFrame, quarantine: DataFrame, late_after: int = HOUR) -> DataFrame:
-    """Per day of delivery: the rows stored, quarantined and late, and the seconds of work stored."""
+def delivery_report(
+    history_log: DataFrame, quarantine: DataFrame, late_after: int = HOUR
+) -> DataFrame:
+    """Per day of delivery: the rows stored, quarantined and late, and the seconds they log."""
     rows = history_log.unionByName(quarantine.select("loaded_at"), allowMissingColumns=True)
     return rows.groupBy(day_of("loaded_at").alias("load_date")).agg(
         F.count("end_time").alias("stored_rows"),
@@ -69,14 +71,14 @@ def stream_run_assembly(feed: Feed, location: str) -> StreamingQuery:
         horizons = earliest(new_rows, "start_time")
         job_dim = history.job_dim(portion.jobs, portion.job_steps)
         runs = materialize(history.known_runs(since_horizon(log, horizons, "end_time"), job_dim))
-        reach = widened(horizons, outcomes(log), "start_time", "end_time")
-        assembled.merge(history.assembled_runs(since_horizon(log, reach, "start_time"), runs))
+        their_rows = since_horizon(log, earliest(runs, "start_time"), "start_time")
+        assembled.merge(history.assembled_runs(their_rows, runs))
 
     return feed.start("job_history", assemble, location, "run_assembly")
 
 
 def stream_step_baselines(feed: Feed, mart: Mart) -> StreamingQuery:
-    """Merge each portion into the mart's history tables, so estimates needn't wait for a rebuild."""
+    """Merge each portion into the history tables, so estimates needn't wait for a rebuild."""
 
     def merge(portion: Extracts) -> None:
         merge_log_rows(mart, portion)

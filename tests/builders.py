@@ -52,7 +52,9 @@ _DEFAULTS = {
 }
 
 
-def logged(job: str, step: int, start: datetime | str, seconds: int, status: int = 1, **more) -> dict:
+def logged(
+    job: str, step: int, start: datetime | str, seconds: int, status: int = 1, **more
+) -> dict:
     """A log row. It gets its `instance_id` from `with_ids` unless one is given."""
     start = datetime.fromisoformat(start) if isinstance(start, str) else start
     row = dict(
@@ -85,7 +87,9 @@ def defined(**step_counts: int) -> dict[str, list[dict]]:
     return dict(
         jobs=[dict(job_id=job, name=f"Job {job}") for job in step_counts],
         job_steps=[
-            dict(job_id=job, step_id=step + 1) for job, n in step_counts.items() for step in range(n)
+            dict(job_id=job, step_id=step + 1) for job, n in step_counts.items() for step in range(
+                n
+            )
         ],
     )
 

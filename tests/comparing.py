@@ -29,7 +29,7 @@ def expected_rows(source: str, name: str) -> pa.Table:
 
 
 def assert_same(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
-    """Assert equal column names, types and rows, in any row order. Doubles may differ by rounding."""
+    """Assert equal column names, types and rows, in any order and up to rounding."""
     actual, expected = _sorted(actual), _sorted(expected)
     assert _columns(actual) == _columns(expected), f"{_columns(actual)} != {_columns(expected)}"
     assert actual.num_rows == expected.num_rows, _differences(actual, expected)

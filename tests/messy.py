@@ -9,7 +9,7 @@ from __future__ import annotations
 from datetime import datetime, timedelta
 from random import Random
 
-from tests.builders import logged
+from tests.builders import clean_run, logged
 
 _JOBS = [f"{n:08X}-AAAA-BBBB-CCCC-DDDDEEEEFFFF" for n in range(10, 26)]
 _DEFINED_JOBS = _JOBS[:-2]
@@ -34,7 +34,14 @@ _LAUNCHES = [
     "EXEC sp_start_job @name -- '{}'",
     "sp_start_job'{}'",
 ]
-_MESSAGES = [None, "", "  Lock 12  on\tÄ.B7 \r\nretry 3", "lock 9 on Ä.b11", "lock 9 on ä.b1", "\n7"]
+_MESSAGES = [
+    None,
+    "",
+    "  Lock 12  on\tÄ.B7 \r\nretry 3",
+    "lock 9 on Ä.b11",
+    "lock 9 on ä.b1",
+    "\n7",
+]
 # A leap day's end, an hour that daylight saving skips, and the dates at which queries cut.
 _BUSY_TIMES = [
     datetime(2024, 2, 29, 23, 30),
@@ -57,7 +64,9 @@ _CAPTURES = [
 def messy_extracts(seed: int) -> dict[str, list[dict]]:
     """All nine extracts, the same for the same seed."""
     random = Random(seed)
-    step_ids = {job: random.choice([[1], [1, 2], [1, 2, 3], [1, 2, 3, 4], [2, 70]]) for job in _JOBS}
+    step_ids = {
+        job: random.choice([[1], [1, 2], [1, 2, 3], [1, 2, 3, 4], [2, 70]]) for job in _JOBS
+    }
     starts = {job: _run_starts(random) for job in _JOBS}
     tables = dict(
         jobs=[_job(random, job, index) for index, job in enumerate(_DEFINED_JOBS)],
@@ -65,7 +74,9 @@ def messy_extracts(seed: int) -> dict[str, list[dict]]:
         job_history=_log(random, starts, step_ids),
         job_schedules=[_schedule(random, number) for number in range(60)],
         job_activity=[
-            _activity(random, job, session, starts[job]) for job in _JOBS for session in (2, 4, 8, 9)
+            _activity(
+                random, job, session, starts[job]
+            ) for job in _JOBS for session in (2, 4, 8, 9)
         ],
         polls=_polls(random, starts),
         excluded_jobs=[dict(job_id=job) for job in (_JOBS[3], "GONE")],
@@ -115,7 +126,9 @@ def _step(random: Random, job: str, step: int) -> dict:
 
 def _run_starts(random: Random) -> list[datetime]:
     times = _BUSY_TIMES[: random.choice([2, 4, 5, 5, 5])]
-    return sorted(t + timedelta(seconds=30 * random.randrange(120)) for t in times for _ in range(6))
+    return sorted(
+        t + timedelta(seconds=30 * random.randrange(120)) for t in times for _ in range(6)
+    )
 
 
 def _log(random: Random, starts: dict, step_ids: dict) -> list[dict]:
@@ -123,6 +136,10 @@ def _log(random: Random, starts: dict, step_ids: dict) -> list[dict]:
     for job in _JOBS[:1] + _JOBS[2:]:
         for start in starts[job]:
             rows += _run(random, job, start, step_ids[job])
+    for day in range(24):
+        seconds = random.randrange(20, 30) * (1 if day < 10 else 40)
+        start = datetime(2024, 1, 5) + timedelta(day)
+        rows += clean_run(_JOBS[2], start, *[seconds] * len(step_ids[_JOBS[2]]))
     rows += [row | {"run_duration": 75} for row in random.sample(rows, 30)]
     for column, values in dict(
         run_date=(0, 20240230, 20241301, 17521231, 20230229, -20240101),
@@ -140,12 +157,16 @@ def _log(random: Random, starts: dict, step_ids: dict) -> list[dict]:
 
 def _run(random: Random, job: str, start: datetime, step_ids: list[int]) -> list[dict]:
     rows, elapsed = [], 0
-    steps = random.choice([step_ids] * 7 + [step_ids[1:], step_ids[1:], step_ids * 2, [*step_ids, 9]])
+    steps = random.choice(
+        [step_ids] * 7 + [step_ids[1:], step_ids[1:], step_ids * 2, [*step_ids, 9]]
+    )
     for step in steps:
-        for status in random.choice([[1]] * 14 + [[2, 1], [2, 2, 0], [4, 1], [0], [3]]):
+        statuses = random.choice([[1]] * 14 + [[2, 1], [2, 2, 0], [4, 1], [0], [3]])
+        for retry, status in enumerate(statuses):
             seconds = random.choice([0, 1, 29, 30, 30, 30, 60, 60, 300])
             details = dict(
                 step_name=random.choice(["work"] * 8 + ["Work", "work "]),
+                retries_attempted=retry,
                 sql_message_id=random.choice([0, 5, 7]),
                 message=random.choice(_MESSAGES),
             )

@@ -49,7 +49,10 @@ def test_progress_is_credited_from_the_last_steps_start(running, worked_profiles
         worked_case.activity("B", at(11, 59)),
     )
     etas = activity.eta_progress_adjusted(jobs, worked_profiles, moment(CLOCK))
-    assert rows_of(etas, "job_id", "remaining_seconds", "behind_seconds") == [("A", 0, 310), ("B", 1320, 0)]
+    assert rows_of(etas, "job_id", "remaining_seconds", "behind_seconds") == [
+        ("A", 0, 310),
+        ("B", 1320, 0),
+    ]
 
 
 def test_a_service_prefix_is_plain_text(spark):

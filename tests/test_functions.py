@@ -33,7 +33,10 @@ def test_packed_durations_have_no_capped_field(check):
 
 
 def test_packed_times_lack_leading_zeros(check):
-    cases = {(20200929, 5): datetime(2020, 9, 29, 0, 0, 5), (20240310, 23000): datetime(2024, 3, 10, 2, 30)}
+    cases = {
+        (20200929, 5): datetime(2020, 9, 29, 0, 0, 5),
+        (20240310, 23000): datetime(2024, 3, 10, 2, 30),
+    }
     check(packed.unpack_timestamp("d", "t"), "d int, t int", cases)
 
 

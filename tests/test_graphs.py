@@ -56,7 +56,9 @@ def test_shortest_paths(spark, avoid_origin):
 def test_a_hub_too_large_for_jumps_is_crossed_edge_by_edge(spark):
     edges = [(spoke, 0, 1) for spoke in range(1, 50)] + [(0, spoke, 1) for spoke in range(50, 100)]
     edges += [(99, 100, 1), (100, 101, 1)]
-    found = graphs.fewest_hops(frame(spark, [(1, 1)], "origin int, node int"), edge_frame(spark, edges))
+    found = graphs.fewest_hops(
+        frame(spark, [(1, 1)], "origin int, node int"), edge_frame(spark, edges)
+    )
     expected = {1: 0, 0: 1, 100: 3, 101: 4} | dict.fromkeys(range(50, 100), 2)
     assert dict(rows_of(found, "node", "hops")) == expected
 
@@ -99,7 +101,9 @@ def test_success_odds_equal_the_limit_of_the_transition_matrix(spark, tmp_path):
         for step in range(1, steps_per_job + 1)
     ]
     results = {(s["job_id"], s["step_id"]): random.choices([0, 1, 1, 2], k=6) for s in steps}
-    log = with_ids([logged(*step, "2024-01-01", 1, s) for step, seen in results.items() for s in seen])
+    log = with_ids(
+        [logged(*step, "2024-01-01", 1, s) for step, seen in results.items() for s in seen]
+    )
     source = write_extracts(tmp_path, job_steps=steps, job_history=log + log[:50])
 
     # State 0 is the good end; the last state stands for every bad one.

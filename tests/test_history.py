@@ -11,7 +11,12 @@ JOB_BASELINES = [("A", 2, 511, 0), ("B", 2, 1950, 0)]
 
 
 def test_jobs_without_steps_are_left_out(worked):
-    assert rows_of(worked.job_dim, "job_id", "step_count") == [("A", 3), ("B", 1), ("C", 2), ("E", 1)]
+    assert rows_of(worked.job_dim, "job_id", "step_count") == [
+        ("A", 3),
+        ("B", 1),
+        ("C", 2),
+        ("E", 1),
+    ]
 
 
 def test_only_successful_runs_of_known_jobs_are_numbered(worked):
@@ -71,6 +76,8 @@ def test_copies_order_and_events_logged_twice_change_nothing(worked, extracts_of
 
 
 def test_steps_are_told_apart_beyond_64(extracts_of):
-    steps = [logged("A", step, "2024-01-01", 0, instance_id=step) for step in (0, 1, 63, 64, 65, 129)]
+    steps = [
+        logged("A", step, "2024-01-01", 0, instance_id=step) for step in (0, 1, 63, 64, 65, 129)
+    ]
     wide = History(extracts_of(**defined(A=5), job_history=steps))
     assert rows_of(history.completed_step_counts(wide.step_runs), "step_execution_count") == [(5,)]

@@ -24,7 +24,9 @@ def assert_history_of(source, mart):
         assert_same(mart.spark.table(table.sql_name), expected)
 
 
-def test_a_stopped_rebuild_keeps_old_rows_and_resumes_at_the_failed_stage(spark, mart, worked, messy_source):
+def test_a_stopped_rebuild_keeps_old_rows_and_resumes_at_the_failed_stage(
+    spark, mart, worked, messy_source
+):
     rebuild_history(mart, worked.extracts)
     later_tables = (*mart.history_tables[2:], mart.job_profiles)
     old_rows = [rows_of(table.read()) for table in later_tables]
@@ -38,13 +40,17 @@ def test_a_stopped_rebuild_keeps_old_rows_and_resumes_at_the_failed_stage(spark,
     rebuild_history(mart, messy, resume=True)
     assert mart.job_runs.read().inputFiles() == run_files
     assert_history_of(messy_source, mart)
-    assert mart.quarantine.read().count() == expected_rows(messy_source, "history_quarantine").num_rows
+    assert mart.quarantine.read().count() == expected_rows(
+        messy_source, "history_quarantine"
+    ).num_rows
 
     with pytest.raises(ValueError, match="filled by rebuilds"):
         merge.merge_delivery(mart, messy, 1)
 
 
-def test_merges_equal_a_rebuild_despite_late_rows_new_definitions_and_a_stop(mart, extracts_of, tmp_path):
+def test_merges_equal_a_rebuild_despite_late_rows_new_definitions_and_a_stop(
+    mart, extracts_of, tmp_path
+):
     tables = messy_extracts(seed=2)
     log = tables["job_history"]
     early = [row for row in log if row["loaded_at"] < datetime(2024, 4, 2)]
@@ -64,7 +70,9 @@ def test_merges_equal_a_rebuild_despite_late_rows_new_definitions_and_a_stop(mar
     assert_history_of(write_extracts(tmp_path / "final", **final), mart)
 
 
-def test_a_merge_touches_only_recent_weeks_and_archiving_keeps_tables_in_step(mart, extracts_of, tmp_path):
+def test_a_merge_touches_only_recent_weeks_and_archiving_keeps_tables_in_step(
+    mart, extracts_of, tmp_path
+):
     jobs = defined(A=2, B=1)
     january = clean_run("A", datetime(2024, 1, 2), 10, 20) + clean_run("B", datetime(2024, 1, 2), 7)
     march = with_ids(clean_run("A", datetime(2024, 3, 5), 30, 40), first=100)
@@ -108,7 +116,9 @@ def test_a_new_export_replaces_the_old_one(spark, worked, extracts_of, tmp_path)
 
 
 def test_the_daily_cycle_goes_on_within_a_day(spark, extracts_of, tmp_path):
-    polls = [activity("A", at(7, 0), polled_at=at(hour, 0), current_session_id=2) for hour in (8, 9)]
+    polls = [
+        activity("A", at(7, 0), polled_at=at(hour, 0), current_session_id=2) for hour in (8, 9)
+    ]
     daily_cycle(spark, extracts_of(**TABLES, polls=polls[:1]), str(tmp_path))
     report = daily_cycle(spark, extracts_of(**TABLES, polls=polls), str(tmp_path))
     assert rows_of(report) == [(date(2020, 9, 29), 3, 0, 2, 1, 400, at(9, 0))]

@@ -14,7 +14,9 @@ _CSV = dict(header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTraili
 
 
 @pytest.mark.parametrize("file_format", ["orc", "json", "csv"])
-def test_every_format_keeps_quotes_line_breaks_nulls_and_times(spark, messy_source, tmp_path, file_format):
+def test_every_format_keeps_quotes_line_breaks_nulls_and_times(
+    spark, messy_source, tmp_path, file_format
+):
     original = read_sources(spark, messy_source).job_history
     writer = original.write.format(file_format).options(**_CSV if file_format == "csv" else {})
     writer.save(f"{tmp_path}/job_history.{file_format}")
@@ -36,7 +38,9 @@ def test_a_bad_schema_stops_the_job_before_anything_is_landed(spark, worked, tmp
     assert not list(tmp_path.iterdir())
 
 
-def test_every_row_is_accounted_for_and_a_second_run_replaces_the_first(spark, extracts_of, tmp_path):
+def test_every_row_is_accounted_for_and_a_second_run_replaces_the_first(
+    spark, extracts_of, tmp_path
+):
     impossible = LOG[0] | dict(instance_id=99, run_date=20200231, run_duration=-1, message="kept")
     log = [*LOG, LOG[0], LOG[0] | {"job_id": "a"}, impossible, impossible]
     extracts, target = extracts_of(**TABLES | {"job_history": log}), str(tmp_path)

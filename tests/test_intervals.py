@@ -35,7 +35,9 @@ def session(request):
 @example([("A", s) for s in (0, 3600, 3601, 360_000)], [("A", 3600, 0)] * 20 + [("A", 0, 360_000)])
 def test_points_meet_every_span_that_holds_them(session, points, spans):
     rows = [(job, id_, time(start), time(start + n)) for id_, (job, start, n) in enumerate(spans)]
-    span_frame = frame(session, rows, "job string, span int, start timestamp_ntz, end timestamp_ntz")
+    span_frame = frame(
+        session, rows, "job string, span int, start timestamp_ntz, end timestamp_ntz"
+    )
     joined = join_spans(point_frame(session, points), span_frame, ["job"], "at", "start", "end")
     assert rows_of(joined, "point", "span") == [
         (point, span)
@@ -53,7 +55,9 @@ def test_probes_find_the_first_event_in_reach(spark, probes, events):
     found = first_within(point_frame(spark, probes), event_frame, ["job"], "at", 60)
 
     def first(job, second):
-        reached = [(s, id_) for id_, (j, s) in enumerate(events) if j == job and 0 <= s - second <= 60]
+        reached = [
+            (s, id_) for id_, (j, s) in enumerate(events) if j == job and 0 <= s - second <= 60
+        ]
         return min(reached)[1] if reached else None
 
     assert rows_of(found, "point", "event.id") == [(n, first(*p)) for n, p in enumerate(probes)]

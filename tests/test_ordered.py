@@ -17,11 +17,18 @@ SCHEMA = "job string, time timestamp_ntz, id bigint, value int"
 
 def sample_rows():
     random = Random(7)
-    times = [datetime(2024, 3, 10) + timedelta(seconds=random.randrange(90) ** 3) for _ in range(400)]
+    times = [
+        datetime(2024, 3, 10) + timedelta(seconds=random.randrange(90) ** 3) for _ in range(400)
+    ]
     times += [datetime(1753, 1, 1), datetime(9999, 12, 31)]
     ids = random.sample(range(-(10**15), 10**15), len(times))
     return [
-        (random.choice(["hot"] * 60 + ["warm"] * 9 + ["cold"]), time, id_, random.choice([None, -3, 5, 8]))
+        (
+            random.choice(["hot"] * 60 + ["warm"] * 9 + ["cold"]),
+            time,
+            id_,
+            random.choice([None, -3, 5, 8]),
+        )
         for time, id_ in zip(times, ids)
     ]
 
@@ -55,7 +62,9 @@ def test_folds_equal_a_loop(request, session, order, descending):
         max_before=ordered.greatest("value", inclusive=False),
         min_so_far=ordered.least("value"),
     )
-    assert rows_of(folded, "id", "number", "sum_before", "max_before", "min_so_far") == sorted(expected)
+    assert rows_of(
+        folded, "id", "number", "sum_before", "max_before", "min_so_far"
+    ) == sorted(expected)
 
 
 def test_tied_rows_each_get_a_number(skewed_spark):
@@ -68,7 +77,9 @@ def test_a_hot_group_is_spread_over_the_tasks(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     numbered = ordered.running(session.range(60_000), [], ["id"], number=ordered.total(1))
-    tasks = numbered.groupBy(F.spark_partition_id()).agg(F.expr("count_if(number = id + 1) AS right"))
+    tasks = numbered.groupBy(F.spark_partition_id()).agg(
+        F.expr("count_if(number = id + 1) AS right")
+    )
     sizes = [row.right for row in tasks.collect()]
     assert sum(sizes) == 60_000
     assert max(sizes) < 60_000 / 4

@@ -47,8 +47,12 @@ def test_estimates_filter_at_the_scan_and_join_steps_by_time_bucket(spark, messy
     plan = plan_of(forecasts.active_job_etas(spark, messy_source), capsys, "formatted").splitlines()
     assert not any("message" in line for line in plan if line.startswith("ReadSchema"))
     pushed = [line for line in plan if line.startswith("PushedFilters")]
-    assert any("GreaterThan(step_id,0)" in line and "EqualTo(run_status,1)" in line for line in pushed)
-    assert any("job_id" in line and "bucket" in line for line in plan if line.startswith("Left keys"))
+    assert any(
+        "GreaterThan(step_id,0)" in line and "EqualTo(run_status,1)" in line for line in pushed
+    )
+    assert any(
+        "job_id" in line and "bucket" in line for line in plan if line.startswith("Left keys")
+    )
 
 
 def test_a_hot_key_is_split_even_between_aggregations_on_it(without_broadcasts, capsys):
@@ -56,7 +60,9 @@ def test_a_hot_key_is_split_even_between_aggregations_on_it(without_broadcasts,
         "if(id % 3 = 0, 0, id) AS job", "xxhash64(id) AS value"
     )
     greatest = rows.groupBy("job").agg(F.max("value").alias("greatest"))
-    lesser = lookup(rows, greatest, ["job"]).groupBy("job").agg(F.expr("count_if(value < greatest) AS n"))
+    lesser = lookup(rows, greatest, ["job"]).groupBy("job").agg(
+        F.expr("count_if(value < greatest) AS n")
+    )
     result = lesser.where("n > 0")
     assert result.collect() == [(0, 29_999)]
     assert "skew=true" in plan_of(result, capsys)
@@ -65,5 +71,7 @@ def test_a_hot_key_is_split_even_between_aggregations_on_it(without_broadcasts,
 def test_updates_skip_the_folders_of_weeks_before_their_horizon(spark, mart, messy_source, capsys):
     mart.history_log.replace(decode_history(read_sources(spark, messy_source).job_history))
     horizons = earliest(mart.history_log.read(), "start_time")
-    plan = plan_of(since_horizon(mart.history_log.scan(), horizons, "start_time"), capsys, "formatted")
+    plan = plan_of(
+        since_horizon(mart.history_log.scan(), horizons, "start_time"), capsys, "formatted"
+    )
     assert any("PartitionFilters" in line and ">= Subquery" in line for line in plan.splitlines())

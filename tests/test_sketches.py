@@ -18,13 +18,17 @@ def source(request, messy_source, data_dir):
 
 
 def test_percentiles_are_observed_durations_of_nearly_the_right_rank(spark, source):
-    log, jobs = (expected_rows(source, name).to_pandas() for name in ("decode_history", "defined_jobs"))
+    log, jobs = (
+        expected_rows(source, name).to_pandas() for name in ("decode_history", "defined_jobs")
+    )
     steps = log.query("step_id > 0 and run_status == 1").merge(jobs, on="job_id")
     weeks = steps.start_time.map(lambda time: time.date() - timedelta(time.weekday()))
     groups = dict(list(steps.groupby(["category_name", weeks]).duration_seconds))
 
     estimates = rows_of(approx_step_percentiles(spark, source))
-    assert {row[:2]: row[2] for row in estimates} == {key: len(group) for key, group in groups.items()}
+    assert {row[:2]: row[2] for row in estimates} == {
+        key: len(group) for key, group in groups.items()
+    }
     for category, week, n, *percentiles in estimates:
         seconds = groups[category, week].to_numpy()
         for quantile, value in zip((0.5, 0.9, 0.99), percentiles):

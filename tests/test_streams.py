@@ -87,16 +87,21 @@ def test_history_ingest(feed_with_a_stop, location, stored, messy_source):
         (failures.stream_failure_rates, failures.FAILURE_RATES, by_delivery()),
         (failures.stream_failure_bursts, failures.FAILURE_BURSTS, by_delivery()),
         (activity.stream_activity_upsert, activity.ACTIVITY_COPY, shuffled("polls")),
+        (activity.stream_hourly_workload, activity.HOURLY_WORKLOAD, by_capture()),
     ],
-    ids=["run_assembly", "failure_rates", "failure_bursts", "activity_upsert"],
+    ids=["run_assembly", "failure_rates", "failure_bursts", "activity_upsert", "hourly_workload"],
 )
-def test_streams_that_merge(feed_with_a_stop, location, stored, messy_source, job, layout, portions):
+def test_streams_that_merge(
+    feed_with_a_stop, location, stored, messy_source, job, layout, portions
+):
     feed_with_a_stop(job, location, portions, (layout.name, "merge"))
     assert_same(stored(layout), expected_rows(messy_source, job.__name__))
 
 
 def test_activity_changes(feed_with_a_stop, location, stored, messy_source):
-    feed_with_a_stop(activity.stream_activity_changes, location, by_capture(), ("open_runs", "replace"))
+    feed_with_a_stop(
+        activity.stream_activity_changes, location, by_capture(), ("open_runs", "replace")
+    )
     expected = expected_rows(messy_source, "stream_activity_changes")
     assert_same(stored(activity.ACTIVITY_CHANGES), expected)
 
@@ -108,7 +113,9 @@ def test_step_baselines(feed_with_a_stop, mart, messy_source):
 
 
 def test_snapshots(feed_with_a_stop, with_baselines, messy_source):
-    feed_with_a_stop(activity.stream_snapshots, with_baselines, by_capture(), ("refresh_log", "add_new"))
+    feed_with_a_stop(
+        activity.stream_snapshots, with_baselines, by_capture(), ("refresh_log", "add_new")
+    )
     assert_same(with_baselines.snapshots.read(), expected_rows(messy_source, "stream_snapshots"))
     captures = expected_rows(messy_source, "captures").select(["RefreshKey", "RefreshDate"])
     assert_same(with_baselines.refresh_log.read(), captures)
@@ -121,7 +128,9 @@ def test_overrun_alerts(feed_with_a_stop, with_baselines, messy_source):
     assert_same(alerts, expected_rows(messy_source, "stream_overrun_alerts"))
 
 
-def test_a_late_failure_joins_two_unreported_ones_to_a_later_burst(spark, tmp_path, location, stored):
+def test_a_late_failure_joins_two_unreported_ones_to_a_later_burst(
+    spark, tmp_path, location, stored
+):
     times = [datetime(2024, 1, 7, 22, 45) + timedelta(minutes=30 * n) for n in range(6)]
     rows = with_ids([logged("A", 1, time, 0, status=0) for time in times])
     source = write_extracts(tmp_path / "source", job_history=rows[:2] + rows[3:])

@@ -107,8 +107,14 @@ def test_merging_leaves_the_files_of_other_weeks_alone(filled, rows):
 
 
 def test_a_merge_stopped_while_publishing_is_seen_whole_and_finished_later(filled, rows):
-    table = filled(WEEKLY)
-    with patch.object(tables.files, "exists", side_effect=OSError), pytest.raises(OSError):
+    table, exists = filled(WEEKLY), tables.files.exists
+
+    def fail_on_weeks(context, location):
+        if "week=" in location:
+            raise OSError
+        return exists(context, location)
+
+    with patch.object(tables.files, "exists", fail_on_weeks), pytest.raises(OSError):
         table.merge(rows(thing(2, 2, "new")), stale=table.read().where("id = 3"))
     merged = [thing(1, 1), thing(2, 2, "new"), thing(4, 16)]
     assert rows_of(table.read()) == merged
