@@ -16,7 +16,7 @@ from jobmart.plans.export import export_history
 from jobmart.plans.history import History
 from jobmart.plans.ingest import ingest_sources, landed_sources
 from jobmart.plans.merge import merge_delivery
-from jobmart.plans.rebuild import rebuild_history
+from jobmart.plans.rebuild import STAGES, rebuild_history, reload_table
 from jobmart.plans.refresh import publish_captures, purge_snapshots, refresh_active
 from jobmart.plans.retention import archive_history
 from jobmart.queries.catalog import named_queries
@@ -57,6 +57,11 @@ def rebuild(spark: SparkSession, args: Namespace) -> None:
     rebuild_history(_mart(spark, args), _extracts(spark, args), args.resume)
 
 
+def reload(spark: SparkSession, args: Namespace) -> None:
+    """Run a single stage of the rebuild, on the stored tables of the stages before it."""
+    reload_table(_mart(spark, args), _extracts(spark, args), args.stage)
+
+
 def merge(spark: SparkSession, args: Namespace) -> None:
     """Merge one delivery of log rows into the history tables."""
     is_new = merge_delivery(_mart(spark, args), _extracts(spark, args), args.delivery)
@@ -132,6 +137,7 @@ _COMMANDS = {
     install: _MART,
     ingest: (*_SOURCE, "--target"),
     rebuild: (*_SOURCE, *_MART, "--resume"),
+    reload: ("stage", *_SOURCE, *_MART),
     merge: (*_SOURCE, *_MART, "--delivery"),
     refresh: (*_SOURCE, *_MART, "--clock"),
     backfill: (*_SOURCE, *_MART),
@@ -172,6 +178,7 @@ def _parser() -> argparse.ArgumentParser:
         "--save-to": dict(help="a new folder for the result"),
         "--rows": dict(type=int, default=50, help="how many rows to print"),
         "names": dict(nargs="*", help="job names"),
+        "stage": dict(choices=list(STAGES)),
         "job": dict(choices=[*_MART_STREAMS, *_FOLDER_STREAMS]),
         "name": dict(choices=sorted(named_queries()), metavar="name", help="%(choices)s"),
     }

@@ -25,10 +25,14 @@ class Fold:
     """An aggregate of `value` over the rows so far, and how to combine two parts of it."""
 
     value: Column
-    aggregate: Callable[[Column], Column]
+    aggregate: Callable[[Column | str], Column]
     combine: Callable[[Column, Column], Column]
     inclusive: bool
 
+    def over(self, window: WindowSpec) -> Column:
+        frame = window.rowsBetween(Window.unboundedPreceding, 0 if self.inclusive else -1)
+        return self.aggregate(self.value).over(frame)
+
 
 def total(value: Operand, inclusive: bool = True) -> Fold:
     """The sum so far, 0 before any value. `total(1)` numbers the rows from 1."""
@@ -67,33 +71,29 @@ def running(
         direction = F.desc if descending else F.asc
         return Window.partitionBy(*partition).orderBy(*map(direction, columns))
 
+    def folded(rows: DataFrame, partition: Sequence[str]) -> DataFrame:
+        window = along(partition, order)
+        return rows.withColumns({name: fold.over(window) for name, fold in folds.items()})
+
     rows = materialize(rows)
     hot = hot_groups(rows, keys)
     if hot.isEmpty():
-        group = along(keys, order)
-        return rows.withColumns({n: _so_far(f, group, F.lit(None)) for n, f in folds.items()})
+        alone = {name: fold.combine(F.lit(None), F.col(name)) for name, fold in folds.items()}
+        return folded(rows, keys).withColumns(alone)
 
-    sliced = _with_slices(rows, keys, order[0], hot)
-    slice_keys = [*keys, "_slice"]
+    sliced, slice_keys = _with_slices(rows, keys, order[0], hot), [*keys, "_slice"]
     earlier = along(keys, ["_slice"]).rowsBetween(Window.unboundedPreceding, -1)
     carried = (
         sliced.where("_width IS NOT NULL")
         .groupBy(*slice_keys)
-        .agg(*(f.aggregate(f.value).alias(n) for n, f in folds.items()))
-        .select(
-            *slice_keys,
-            *(f.aggregate(F.col(n)).over(earlier).alias(f"_in_{n}") for n, f in folds.items()),
-        )
+        .agg(*(fold.aggregate(fold.value).alias(name) for name, fold in folds.items()))
+        .withColumns({name: fold.aggregate(name).over(earlier) for name, fold in folds.items()})
+        .select(*slice_keys, F.struct(*folds).alias("_carried"))
     )
-    own_slice = along(slice_keys, order)
-    results = {n: _so_far(f, own_slice, F.col(f"_in_{n}")) for n, f in folds.items()}
-    folded = sliced.join(carried, slice_keys, "left").withColumns(results)
-    return folded.select(*rows.columns, *folds)
-
-
-def _so_far(fold: Fold, window: WindowSpec, carried_in: Column) -> Column:
-    frame = window.rowsBetween(Window.unboundedPreceding, 0 if fold.inclusive else -1)
-    return fold.combine(carried_in, fold.aggregate(fold.value).over(frame))
+    whole = {name: f.combine(F.col("_carried")[name], F.col(name)) for name, f in folds.items()}
+    # The window leaves the rows partitioned and sorted by slice, so the join doesn't move them.
+    joined = folded(sliced, slice_keys).join(carried, slice_keys, "left")
+    return joined.withColumns(whole).select(*rows.columns, *folds)
 
 
 def _with_slices(rows: DataFrame, keys: Sequence[str], lead: str, hot: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +23,8 @@ CYCLE_LOG = Layout(
     nullable=("view_remaining_seconds",),
 )
 
+_logger = logging.getLogger(__name__)
+
 
 def daily_cycle(
     spark: SparkSession, extracts: Extracts, location: str, database: str | None = None
@@ -50,6 +53,7 @@ def daily_cycle(
             continue
         publish_captures(mart, known)
         reports.merge(_report(mart, day, purged_rows))
+        _logger.info("finished the cycle of %s", day)
     return reports.read()
 
 

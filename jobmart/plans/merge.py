@@ -8,6 +8,7 @@ of the delivery, not the length of the history. Every step can be repeated after
 
 from __future__ import annotations
 
+import logging
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -44,6 +45,8 @@ BASELINE_CHANGES = Layout(
 
 _BEFORE_ANY_RUN = date(1753, 1, 1)
 
+_logger = logging.getLogger(__name__)
+
 
 def merge_delivery(mart: Mart, delivery: Extracts, number: int) -> bool:
     """Merge the log rows of a numbered delivery; False if that number was merged before."""
@@ -127,6 +130,7 @@ def _merge_runs(mart: Mart, job_dim: DataFrame, horizons: DataFrame) -> None:
         lambda: materialize(history.complete_runs(steps, job_dim)),
         lambda: weeks_in(outdated.select("week").union(runs.select(week_of("start_time")))),
     )
+    _logger.info("rewriting %d weeks of history", len(weeks))
 
     def splice(table: Table, rows: DataFrame) -> None:
         def spliced(stored: DataFrame) -> DataFrame:

@@ -16,22 +16,62 @@ from jobmart.sources.scratch import tidy
 
 PROGRESS = "rebuild"
 
+# Each stage's rows, from the extracts and the stored tables of the stages before it. Refreshes
+# read only `job_profiles`, which comes last, so they never see baselines of two different rebuilds.
+STAGES = {
+    "job_dim": lambda source, mart: history.job_dim(source.jobs, source.job_steps),
+    "job_runs": lambda source, mart: history.job_runs(
+        decode(source.job_history), mart.job_dim.read()
+    ),
+    "step_runs": lambda source, mart: history.step_runs(
+        decode(source.job_history), mart.job_runs.read()
+    ),
+    "complete_runs": lambda source, mart: history.complete_runs(
+        mart.step_runs.scan(), mart.job_dim.read()
+    ),
+    "step_baselines": lambda source, mart: history.step_baselines(
+        mart.step_runs.read(), mart.complete_runs.read()
+    ),
+    "job_baselines": lambda source, mart: history.job_baselines(
+        mart.job_runs.read(), mart.complete_runs.read()
+    ),
+    "job_profiles": lambda source, mart: baselines.stored_profiles(
+        mart.step_baselines.read(), mart.job_baselines.read()
+    ),
+}
+
 _logger = logging.getLogger(__name__)
 
 
-@tidy
 def rebuild_history(mart: Mart, extracts: Extracts, resume: bool = False) -> None:
-    """Replace the history tables in order, stopping at the first stage that fails.
+    """Replace the history tables in order, and the quarantine beside them.
 
-    A failed stage keeps its old rows. Finished stages are recorded, and `resume` goes on from the
-    first unfinished one; if the last rebuild was not cut short, it starts over. Refreshes read
-    `job_profiles`, which is replaced last, so they never see baselines of two different rebuilds.
+    The first stage to fail keeps its old rows and stops the job. Finished stages are recorded, and
+    `resume` goes on from the first unfinished one; after a whole rebuild, it starts over.
     """
-    side_by_side(
-        mart.spark,
-        lambda: _replace_tables(mart, extracts, resume),
-        lambda: mart.quarantine.replace(history_quarantine(extracts.job_history)),
-    )
+    progress = mart.record(PROGRESS)
+    finished = progress.read().get("finished", [])
+    if not resume or finished == list(STAGES):
+        finished = []
+    progress.update(finished=finished)
+
+    def run_stages() -> None:
+        for stage in list(STAGES)[len(finished) :]:
+            reload_table(mart, extracts, stage)
+            finished.append(stage)
+            progress.update(finished=finished)
+
+    def set_bad_rows_aside() -> None:
+        mart.quarantine.replace(history_quarantine(extracts.job_history))
+
+    side_by_side(mart.spark, run_stages, set_bad_rows_aside)
+
+
+@tidy
+def reload_table(mart: Mart, extracts: Extracts, stage: str) -> None:
+    """Run a single stage: check its rows and replace its table with them."""
+    _logger.info("reloading %s", stage)
+    getattr(mart, stage).replace(STAGES[stage](extracts, mart))
 
 
 def history_summary(mart: Mart) -> DataFrame:
@@ -49,36 +89,3 @@ def history_summary(mart: Mart) -> DataFrame:
     by_steps = mart.step_baselines.read().groupBy("job_id").agg(step_seconds)
     by_runs = mart.job_baselines.read().select("job_id", "average_duration_seconds")
     return summary.fillna(0).join(by_steps, "job_id", "left").join(by_runs, "job_id", "left")
-
-
-def _replace_tables(mart: Mart, extracts: Extracts, resume: bool) -> None:
-    log = decode(extracts.job_history)
-    stages = {
-        mart.job_dim: lambda: history.job_dim(extracts.jobs, extracts.job_steps),
-        mart.job_runs: lambda: history.job_runs(log, mart.job_dim.read()),
-        mart.step_runs: lambda: history.step_runs(log, mart.job_runs.read()),
-        mart.complete_runs: lambda: history.complete_runs(
-            mart.step_runs.scan(), mart.job_dim.read()
-        ),
-        mart.step_baselines: lambda: history.step_baselines(
-            mart.step_runs.read(), mart.complete_runs.read()
-        ),
-        mart.job_baselines: lambda: history.job_baselines(
-            mart.job_runs.read(), mart.complete_runs.read()
-        ),
-        mart.job_profiles: lambda: baselines.stored_profiles(
-            mart.step_baselines.read(), mart.job_baselines.read()
-        ),
-    }
-    progress = mart.record(PROGRESS)
-    finished = progress.read().get("finished", [])
-    if not resume or len(finished) == len(stages):
-        finished = []
-        progress.update(finished=finished)
-
-    for table, rows in stages.items():
-        if table.layout.name not in finished:
-            _logger.info("rebuilding %s", table.layout.name)
-            table.replace(rows())
-            finished.append(table.layout.name)
-            progress.update(finished=finished)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from dataclasses import replace
 from datetime import date
 
@@ -19,6 +20,8 @@ from jobmart.sources.tables import weeks_in
 
 HISTORY_ARCHIVE = replace(HISTORY_LOG, name="history_archive")
 
+_logger = logging.getLogger(__name__)
+
 
 def store_log(mart: Mart, job_history: DataFrame) -> None:
     """Add the decoded rows that are in neither the stored log nor the archive."""
@@ -38,6 +41,7 @@ def archive_history(mart: Mart, before: date) -> None:
     log, is_old = mart.history_log, F.col("end_time") < moment(before)
     old = log.scan().where(F.col("week") <= week_of(moment(before))).where(is_old)
     if weeks := weeks_in(old):
+        _logger.info("archiving rows of %d weeks", len(weeks))
         mart.table(HISTORY_ARCHIVE).add_new(old)
         log.replace_weeks(weeks, lambda stored: stored.where(~is_old))
 

@@ -8,6 +8,7 @@ changes nothing, which with the stream's checkpoint gives exactly-once results.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -17,6 +18,8 @@ from pyspark.sql.streaming import StreamingQuery
 from jobmart.sources.extracts import Extracts, read_sources, stream_source
 from jobmart.sources.scratch import tidy
 
+_logger = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -55,10 +58,16 @@ class Feed:
         self, rows: DataFrame, handle: Callable[[DataFrame], None], location: str, job: str
     ) -> StreamingQuery:
         """Call `handle` with each batch of new or changed rows, checkpointing under `location`."""
+
+        @tidy
+        def on_batch(batch: DataFrame, number: int) -> None:
+            _logger.info("%s: portion %d", job, number)
+            handle(batch)
+
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         return (
             rows.writeStream.outputMode("update")
-            .foreachBatch(lambda batch, _: tidy(handle)(batch))
+            .foreachBatch(on_batch)
             .option("checkpointLocation", f"{location}/checkpoints/{job}")
             .trigger(**trigger)
             .start()

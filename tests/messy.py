@@ -137,7 +137,7 @@ def _log(random: Random, starts: dict, step_ids: dict) -> list[dict]:
         for start in starts[job]:
             rows += _run(random, job, start, step_ids[job])
     for day in range(24):
-        seconds = random.randrange(20, 30) * (1 if day < 10 else 40)
+        seconds = random.randrange(20, 30) * (200 if day < 12 else 1)
         start = datetime(2024, 1, 5) + timedelta(day)
         rows += clean_run(_JOBS[2], start, *[seconds] * len(step_ids[_JOBS[2]]))
     rows += [row | {"run_duration": 75} for row in random.sample(rows, 30)]

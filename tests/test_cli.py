@@ -30,6 +30,7 @@ def test_a_day_in_the_life_of_a_mart(run, source, tmp_path):
     assert "job_history" in run("ingest", *raw, "--target", tmp_path / "landed")
     assert run("install", *mart).startswith("jobmart_")
     run("rebuild", *landed, *mart)
+    run("reload", "job_dim", *raw, *mart)
     run("exclude", *landed, *mart, "job b")
     assert run("refresh", *landed, *mart, "--clock", CLOCK) == "1\n"
     shown = run("dashboard", *mart)

@@ -73,6 +73,12 @@ def test_tied_rows_each_get_a_number(skewed_spark):
     assert rows_of(numbered) == [(n // 10, n + 1) for n in range(50)]
 
 
+def test_a_value_is_carried_across_slices_that_have_none(skewed_spark):
+    only_first = F.when(F.col("id") == 0, 7)
+    carried = ordered.running(skewed_spark.range(100), [], ["id"], last=ordered.least(only_first))
+    assert rows_of(carried, "last") == [(7,)] * 100
+
+
 def test_a_hot_group_is_spread_over_the_tasks(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
