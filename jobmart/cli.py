@@ -8,12 +8,12 @@ from argparse import Namespace
 from collections.abc import Sequence
 from datetime import date, datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from jobmart.operators.activity import exclusions_by_name
 from jobmart.plans.daily import daily_cycle
 from jobmart.plans.export import export_history
-from jobmart.plans.history import History
+from jobmart.plans.history import StoredHistory
 from jobmart.plans.ingest import ingest_sources, landed_sources
 from jobmart.plans.merge import merge_delivery
 from jobmart.plans.rebuild import STAGES, rebuild_history, reload_table
@@ -108,8 +108,8 @@ def archive(spark: SparkSession, args: Namespace) -> None:
 
 
 def export(spark: SparkSession, args: Namespace) -> None:
-    """Write the history as one flat data set, in a folder per day."""
-    export_history(History(_extracts(spark, args)), args.target)
+    """Write the mart's history as one flat data set, in a folder per day."""
+    export_history(StoredHistory(_extracts(spark, args), _mart(spark, args)), args.target)
 
 
 def stream(spark: SparkSession, args: Namespace) -> None:
@@ -124,12 +124,16 @@ def stream(spark: SparkSession, args: Namespace) -> None:
 
 
 def query(spark: SparkSession, args: Namespace) -> None:
-    """Run a named query on Parquet extracts, and print or save its result."""
-    result = named_queries()[args.name](spark, args.source)
-    if args.save_to:
-        result.write.parquet(args.save_to)
-    else:
-        result.show(args.rows, truncate=False)
+    """Run a named query on Parquet extracts alone, and print or save its result."""
+    _deliver(named_queries()[args.name](spark, args.source), args)
+
+
+def report(spark: SparkSession, args: Namespace) -> None:
+    """Run a named query on the history that a mart holds, instead of computing that anew."""
+    if args.name.startswith("stream_"):
+        raise SystemExit("a stream is not a report; see the commands `stream` and `query`")
+    stored = StoredHistory(_extracts(spark, args), _mart(spark, args))
+    _deliver(named_queries()[args.name](spark, stored), args)
 
 
 _SOURCE, _MART = ("--source", "--format"), ("--mart", "--database")
@@ -146,9 +150,10 @@ _COMMANDS = {
     dashboard: (*_MART, "--rows"),
     daily: (*_SOURCE, *_MART, "--rows"),
     archive: (*_MART, "--before"),
-    export: (*_SOURCE, "--target"),
+    export: (*_SOURCE, *_MART, "--target"),
     stream: ("job", *_SOURCE, *_MART, "--every", "--files-per-portion"),
     query: ("name", "--source", "--save-to", "--rows"),
+    report: ("name", *_SOURCE, *_MART, "--save-to", "--rows"),
 }
 
 
@@ -200,3 +205,10 @@ def _extracts(spark: SparkSession, args: Namespace) -> Extracts:
 
 def _mart(spark: SparkSession, args: Namespace) -> Mart:
     return ensure_mart(spark, args.mart, args.database)
+
+
+def _deliver(result: DataFrame, args: Namespace) -> None:
+    if args.save_to:
+        result.write.parquet(args.save_to)
+    else:
+        result.show(args.rows, truncate=False)

@@ -39,6 +39,7 @@ def enforce(rows: DataFrame, key: Sequence[str], required: Sequence[str], table:
     has_null = " OR ".join(["false", *(f"`{name}` IS NULL" for name in required)])
     doubtful = hashed.groupBy("_hash").agg(F.expr(f"sum(if({has_null}, 2, 1)) AS weight"))
     doubtful = doubtful.where("weight > 1")
+    # Sorted, this is one job; `isEmpty` would try the partitions a few at a time.
     if not doubtful.orderBy("_hash").take(1):
         return
     suspects = hashed.join(doubtful, "_hash", "left_semi")

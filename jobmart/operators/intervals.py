@@ -34,7 +34,8 @@ def join_spans(
     touched = F.sequence(period_number(start, width), period_number(end, width))
     spans = spans.join(widths, keys, "left").withColumn("bucket", F.explode_outer(touched))
     points = points.join(widths, keys, "left").withColumn("bucket", period_number(at, width))
-    pairs = points.drop("_width").join(spans.drop("_width"), [*keys, "bucket"])
+    # The planner can't know how much the buckets multiply the spans, so it must not broadcast them.
+    pairs = points.drop("_width").join(spans.drop("_width").hint("merge"), [*keys, "bucket"])
     return pairs.where(F.col(at).between(F.col(start), F.col(end)))
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from jobmart.operators import activity, baselines, captures, coverage, history, launches
 from jobmart.operators.log import decode
 from jobmart.sources.extracts import Extracts
+from jobmart.sources.mart import Mart
 from jobmart.sources.scratch import materialize
 
 
@@ -88,3 +89,18 @@ class History:
     @cached_property
     def launches(self) -> DataFrame:
         return launches.job_launch_edges(self.extracts.jobs, self.extracts.job_steps)
+
+
+class StoredHistory(History):
+    """The history as a mart holds it, so that analyses read its tables instead of the whole log."""
+
+    def __init__(self, extracts: Extracts, mart: Mart):
+        super().__init__(extracts)
+        self.job_dim = mart.job_dim.read()
+        self.job_runs = mart.job_runs.read()
+        self.step_runs = mart.step_runs.scan()
+        self.complete_runs = mart.complete_runs.scan()
+        self.complete_job_runs = self.of_complete_runs(self.job_runs)
+        self.step_baselines = mart.step_baselines.read()
+        self.job_baselines = mart.job_baselines.read()
+        self.profiles = mart.job_profiles.read()

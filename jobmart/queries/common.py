@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 
 from jobmart.plans.history import History
 from jobmart.parallel import side_by_side
-from jobmart.sources.extracts import read_sources
+from jobmart.sources.extracts import Extracts, read_sources
 from jobmart.sources.layouts import JOB_PROFILES
 from jobmart.sources.mart import Mart, ensure_mart
 from jobmart.sources.scratch import scratch_folder
@@ -21,10 +21,20 @@ CLOCK = datetime(2024, 4, 30, 5, 0, 20)
 MONTH_START = date(2024, 4, 1)
 NEXT_WEEK_START, NEXT_WEEK_END = date(2024, 5, 1), date(2024, 5, 7)
 
+# A folder of Parquet extracts, or a history over any extracts, such as a mart's `StoredHistory`.
+Source = str | History
 
-def open_history(spark: SparkSession, source: str, numbered: bool = True) -> History:
-    """The history of the extracts in a folder."""
-    return History(read_sources(spark, source), numbered)
+
+def open_history(spark: SparkSession, source: Source, numbered: bool = True) -> History:
+    """The history of the extracts in a folder, or the one given."""
+    return source if isinstance(source, History) else History(read_sources(spark, source), numbered)
+
+
+def open_extracts(spark: SparkSession, source: Source, verify: bool = False) -> Extracts:
+    """The extracts in a folder, or those of the history given."""
+    if isinstance(source, History):
+        return source.extracts
+    return read_sources(spark, source, verify=verify)
 
 
 def new_mart(spark: SparkSession) -> Mart:

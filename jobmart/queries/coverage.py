@@ -5,44 +5,44 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from jobmart.operators import coverage
-from jobmart.queries.common import open_history
+from jobmart.queries.common import Source, open_history
 
 
-def run_step_totals(spark: SparkSession, source: str) -> DataFrame:
+def run_step_totals(spark: SparkSession, source: Source) -> DataFrame:
     """The number and seconds of the step rows that start within each run."""
     return coverage.run_step_totals(open_history(spark, source).step_runs).drop("distinct_steps")
 
 
-def run_step_coverage(spark: SparkSession, source: str) -> DataFrame:
+def run_step_coverage(spark: SparkSession, source: Source) -> DataFrame:
     """Each run's executed steps and their time, beside the steps that its job defines."""
     return open_history(spark, source).run_step_coverage.selectExpr(
         "job_id", "name", "job_instance", "job_step_count", "executed_steps", "duration_seconds"
     )
 
 
-def complete_runs_strict(spark: SparkSession, source: str) -> DataFrame:
+def complete_runs_strict(spark: SparkSession, source: Source) -> DataFrame:
     """The runs with exactly as many executions as their job has steps."""
     return coverage.complete_runs_strict(open_history(spark, source).run_step_coverage)
 
 
-def step_baselines_strict(spark: SparkSession, source: str) -> DataFrame:
+def step_baselines_strict(spark: SparkSession, source: Source) -> DataFrame:
     """Step averages over the runs with exactly as many executions as steps."""
     history = open_history(spark, source, numbered=False)
     return coverage.step_baselines_strict(history.step_runs, history.run_step_coverage)
 
 
-def completeness_rule_diff(spark: SparkSession, source: str) -> DataFrame:
+def completeness_rule_diff(spark: SparkSession, source: Source) -> DataFrame:
     """The mart's rule for a complete run beside the strict one, run by run."""
     return coverage.completeness_rule_diff(open_history(spark, source).run_step_coverage)
 
 
-def step_attribution_audit(spark: SparkSession, source: str) -> DataFrame:
+def step_attribution_audit(spark: SparkSession, source: Source) -> DataFrame:
     """Per job, how many successful steps the rebuild drops or counts more than once."""
     history = open_history(spark, source, numbered=False)
     return coverage.step_attribution_audit(history.log, history.step_runs)
 
 
-def incomplete_run_gaps(spark: SparkSession, source: str) -> DataFrame:
+def incomplete_run_gaps(spark: SparkSession, source: Source) -> DataFrame:
     """Which steps are missing from, or foreign to, each run that the baselines leave out."""
     history = open_history(spark, source)
     return coverage.incomplete_run_gaps(

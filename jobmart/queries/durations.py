@@ -5,44 +5,44 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from jobmart.operators import durations, sketches
-from jobmart.queries.common import open_history
+from jobmart.queries.common import Source, open_history
 
 
-def duration_percentiles(spark: SparkSession, source: str) -> DataFrame:
+def duration_percentiles(spark: SparkSession, source: Source) -> DataFrame:
     """The exact spread of durations behind each job's and each step's average."""
     history = open_history(spark, source, numbered=False)
     runs, steps = map(history.of_complete_runs, (history.job_runs, history.step_runs))
     return durations.duration_percentiles(runs, steps)
 
 
-def rolling_step_baselines(spark: SparkSession, source: str) -> DataFrame:
+def rolling_step_baselines(spark: SparkSession, source: Source) -> DataFrame:
     """Each step's average over the last 28 days, for every day on which it ran."""
     history = open_history(spark, source, numbered=False)
     return durations.rolling_step_baselines(history.of_complete_runs(history.step_runs))
 
 
-def duration_outliers(spark: SparkSession, source: str) -> DataFrame:
+def duration_outliers(spark: SparkSession, source: Source) -> DataFrame:
     """The complete runs that were far slower or faster than is usual for their job."""
     return durations.duration_outliers(open_history(spark, source).complete_job_runs)
 
 
-def duration_trends(spark: SparkSession, source: str) -> DataFrame:
+def duration_trends(spark: SparkSession, source: Source) -> DataFrame:
     """How fast each job's duration is growing or shrinking."""
     return durations.duration_trends(open_history(spark, source, numbered=False).complete_job_runs)
 
 
-def duration_shifts(spark: SparkSession, source: str) -> DataFrame:
+def duration_shifts(spark: SparkSession, source: Source) -> DataFrame:
     """The jobs whose duration stepped up or down for good, and on which day."""
     return durations.duration_shifts(open_history(spark, source, numbered=False).complete_job_runs)
 
 
-def bottleneck_steps(spark: SparkSession, source: str) -> DataFrame:
+def bottleneck_steps(spark: SparkSession, source: Source) -> DataFrame:
     """The three steps that take most of each job's usual time."""
     history = open_history(spark, source)
     return durations.bottleneck_steps(history.step_baselines, history.extracts.job_steps)
 
 
-def approx_step_percentiles(spark: SparkSession, source: str) -> DataFrame:
+def approx_step_percentiles(spark: SparkSession, source: Source) -> DataFrame:
     """Estimated typical and tail step durations, per job category and week."""
     history = open_history(spark, source)
     return sketches.approx_step_percentiles(history.log, history.extracts.jobs)

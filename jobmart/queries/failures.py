@@ -5,53 +5,52 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from jobmart.operators import attempts, failures, sketches
-from jobmart.queries.common import open_history
-from jobmart.sources.extracts import read_sources
+from jobmart.queries.common import Source, open_extracts, open_history
 
 
-def run_attempts(spark: SparkSession, source: str) -> DataFrame:
+def run_attempts(spark: SparkSession, source: Source) -> DataFrame:
     """Every run, failed and cancelled ones too, with the step rows that log order gives it."""
     return attempts.run_attempts(open_history(spark, source).log)
 
 
-def restart_chains(spark: SparkSession, source: str) -> DataFrame:
+def restart_chains(spark: SparkSession, source: Source) -> DataFrame:
     """Each failed run stitched together with its restarts from a middle step."""
     history = open_history(spark, source)
     return attempts.restart_chains(attempts.run_attempts(history.log), history.extracts.jobs)
 
 
-def failure_streaks(spark: SparkSession, source: str) -> DataFrame:
+def failure_streaks(spark: SparkSession, source: Source) -> DataFrame:
     """Each job's stretches of failed runs, and how long recovery took."""
     return attempts.failure_streaks(open_history(spark, source).log)
 
 
-def overlapping_runs(spark: SparkSession, source: str) -> DataFrame:
+def overlapping_runs(spark: SparkSession, source: Source) -> DataFrame:
     """The runs that start before, or just as, an earlier run of the same job ends."""
     return attempts.overlapping_runs(open_history(spark, source).log)
 
 
-def retry_payoff(spark: SparkSession, source: str) -> DataFrame:
+def retry_payoff(spark: SparkSession, source: Source) -> DataFrame:
     """How often each step's first, second and later retries rescue it, and at what cost."""
     history = open_history(spark, source)
     return failures.retry_payoff(history.log, history.extracts.job_steps)
 
 
-def step_failure_costs(spark: SparkSession, source: str) -> DataFrame:
+def step_failure_costs(spark: SparkSession, source: Source) -> DataFrame:
     """Which steps fail or retry, how much time that wastes, and their usual error."""
     return failures.step_failure_costs(open_history(spark, source).log)
 
 
-def error_signatures(spark: SparkSession, source: str) -> DataFrame:
+def error_signatures(spark: SparkSession, source: Source) -> DataFrame:
     """The messages of failed steps, grouped into recurring errors."""
-    return failures.error_signatures(read_sources(spark, source).job_history)
+    return failures.error_signatures(open_extracts(spark, source).job_history)
 
 
-def approx_frequent_errors(spark: SparkSession, source: str) -> DataFrame:
+def approx_frequent_errors(spark: SparkSession, source: Source) -> DataFrame:
     """The few errors that make up most failures, found without a count for every message."""
-    return sketches.approx_frequent_errors(read_sources(spark, source).job_history)
+    return sketches.approx_frequent_errors(open_extracts(spark, source).job_history)
 
 
-def reliability_rollup(spark: SparkSession, source: str) -> DataFrame:
+def reliability_rollup(spark: SparkSession, source: Source) -> DataFrame:
     """Runs, failures and run time by job category and month, with subtotals."""
     history = open_history(spark, source)
     return failures.reliability_rollup(history.log, history.extracts.jobs)

@@ -8,48 +8,49 @@ from pyspark.sql import DataFrame, SparkSession
 
 from jobmart.functions.times import moment
 from jobmart.operators import activity, backtests
-from jobmart.queries.common import CLOCK, open_history
-from jobmart.sources.extracts import read_sources
+from jobmart.queries.common import CLOCK, Source, open_extracts, open_history
 
 MORNING_DEADLINE = CLOCK.replace(hour=6, minute=0, second=0)
 
 
-def open_activity(spark: SparkSession, source: str) -> DataFrame:
+def open_activity(spark: SparkSession, source: Source) -> DataFrame:
     """The started and unfinished runs of the scheduler's latest session, excluded jobs too."""
-    extracts = read_sources(spark, source)
+    extracts = open_extracts(spark, source)
     return activity.open_activity(extracts.job_activity, extracts.sessions)
 
 
-def running_jobs(spark: SparkSession, source: str) -> DataFrame:
+def running_jobs(spark: SparkSession, source: Source) -> DataFrame:
     """The jobs running now, without those kept off the dashboard."""
     return open_history(spark, source).running_jobs
 
 
-def remaining_seconds(spark: SparkSession, source: str) -> DataFrame:
+def remaining_seconds(spark: SparkSession, source: Source) -> DataFrame:
     """The usual time of each running job's steps after its last executed one."""
     history = open_history(spark, source)
     return activity.remaining_seconds(history.running_jobs, history.profiles)
 
 
-def active_job_etas(spark: SparkSession, source: str, clock: datetime = CLOCK) -> DataFrame:
+def active_job_etas(spark: SparkSession, source: Source, clock: datetime = CLOCK) -> DataFrame:
     """When each running job will finish, going by the usual durations of its remaining steps."""
     history = open_history(spark, source)
     return activity.active_job_etas(history.running_jobs, history.profiles, moment(clock))
 
 
-def eta_from_job_average(spark: SparkSession, source: str) -> DataFrame:
+def eta_from_job_average(spark: SparkSession, source: Source) -> DataFrame:
     """Each running job's start plus its usual whole duration."""
     history = open_history(spark, source)
     return activity.eta_from_job_average(history.running_jobs, history.profiles)
 
 
-def eta_progress_adjusted(spark: SparkSession, source: str, clock: datetime = CLOCK) -> DataFrame:
+def eta_progress_adjusted(
+    spark: SparkSession, source: Source, clock: datetime = CLOCK
+) -> DataFrame:
     """Each running job's finish, with credit for the time already spent in its current step."""
     history = open_history(spark, source)
     return activity.eta_progress_adjusted(history.running_jobs, history.profiles, moment(clock))
 
 
-def overdue_running_jobs(spark: SparkSession, source: str, clock: datetime = CLOCK) -> DataFrame:
+def overdue_running_jobs(spark: SparkSession, source: Source, clock: datetime = CLOCK) -> DataFrame:
     """The running jobs that have already taken longer than 95 percent of their complete runs."""
     history = open_history(spark, source, numbered=False)
     return backtests.overdue_running_jobs(
@@ -58,7 +59,10 @@ def overdue_running_jobs(spark: SparkSession, source: str, clock: datetime = CLO
 
 
 def deadline_odds(
-    spark: SparkSession, source: str, clock: datetime = CLOCK, deadline: datetime = MORNING_DEADLINE
+    spark: SparkSession,
+    source: Source,
+    clock: datetime = CLOCK,
+    deadline: datetime = MORNING_DEADLINE,
 ) -> DataFrame:
     """Each running job's chance to finish by a deadline, given how long it has already run."""
     history = open_history(spark, source, numbered=False)
@@ -66,17 +70,17 @@ def deadline_odds(
     return backtests.deadline_odds(running, runs, moment(clock), moment(deadline))
 
 
-def eta_backtest(spark: SparkSession, source: str) -> DataFrame:
+def eta_backtest(spark: SparkSession, source: Source) -> DataFrame:
     """Both finish forecasts of every capture, scored per job against the real ends."""
     history = open_history(spark, source)
     return backtests.eta_backtest(history.capture_estimates, history.log)
 
 
-def eta_drift(spark: SparkSession, source: str) -> DataFrame:
+def eta_drift(spark: SparkSession, source: Source) -> DataFrame:
     """How each run's estimated finish moved from capture to capture."""
     return backtests.eta_drift(open_history(spark, source).capture_estimates)
 
 
-def walk_forward_error(spark: SparkSession, source: str) -> DataFrame:
+def walk_forward_error(spark: SparkSession, source: Source) -> DataFrame:
     """The job-average forecast replayed over the history, each run from the runs before it."""
     return backtests.walk_forward_error(open_history(spark, source).complete_job_runs)

@@ -8,32 +8,31 @@ from pyspark.sql import DataFrame, SparkSession
 
 from jobmart.functions.times import moment
 from jobmart.operators import launches, step_flows
-from jobmart.queries.common import CLOCK, open_history
-from jobmart.sources.extracts import read_sources
+from jobmart.queries.common import CLOCK, Source, open_extracts, open_history
 
 
-def job_launch_edges(spark: SparkSession, source: str) -> DataFrame:
+def job_launch_edges(spark: SparkSession, source: Source) -> DataFrame:
     """Which job starts which, by the step commands, with the names that no job has."""
     return open_history(spark, source).launches
 
 
-def launch_closure(spark: SparkSession, source: str) -> DataFrame:
+def launch_closure(spark: SparkSession, source: Source) -> DataFrame:
     """Every job that a job starts, directly or through others: what its failure affects."""
     return launches.launch_closure(open_history(spark, source).launches)
 
 
-def launch_families(spark: SparkSession, source: str) -> DataFrame:
+def launch_families(spark: SparkSession, source: Source) -> DataFrame:
     """The families of jobs tied together by launches, which must be moved or paused together."""
     history = open_history(spark, source)
     return launches.launch_families(history.launches, history.extracts.jobs)
 
 
-def launch_cycles(spark: SparkSession, source: str) -> DataFrame:
+def launch_cycles(spark: SparkSession, source: Source) -> DataFrame:
     """The groups of jobs that can start each other in an endless loop."""
     return launches.launch_cycles(open_history(spark, source).launches)
 
 
-def launch_chain_etas(spark: SparkSession, source: str, clock: datetime = CLOCK) -> DataFrame:
+def launch_chain_etas(spark: SparkSession, source: Source, clock: datetime = CLOCK) -> DataFrame:
     """When the jobs that each running job has yet to launch will start and finish."""
     history = open_history(spark, source)
     return launches.launch_chain_etas(
@@ -41,25 +40,25 @@ def launch_chain_etas(spark: SparkSession, source: str, clock: datetime = CLOCK)
     )
 
 
-def launch_run_links(spark: SparkSession, source: str) -> DataFrame:
+def launch_run_links(spark: SparkSession, source: Source) -> DataFrame:
     """Each executed launch step with the run of the child job that it started, if any."""
     history = open_history(spark, source)
     return launches.launch_run_links(history.log, history.launches)
 
 
-def launch_cascades(spark: SparkSession, source: str) -> DataFrame:
+def launch_cascades(spark: SparkSession, source: Source) -> DataFrame:
     """Each real chain of launched runs, from its first run to its last end."""
     history = open_history(spark, source)
     return launches.launch_cascades(history.log, history.launches)
 
 
-def step_flow_reachability(spark: SparkSession, source: str) -> DataFrame:
+def step_flow_reachability(spark: SparkSession, source: Source) -> DataFrame:
     """Dead steps, loops, and the steps that a clean run never executes."""
-    extracts = read_sources(spark, source)
+    extracts = open_extracts(spark, source)
     return step_flows.step_flow_reachability(extracts.jobs, extracts.job_steps)
 
 
-def success_path_etas(spark: SparkSession, source: str) -> DataFrame:
+def success_path_etas(spark: SparkSession, source: Source) -> DataFrame:
     """Each running job's remaining time, over the steps that its branches will really run."""
     history = open_history(spark, source)
     jobs, job_steps = history.extracts.jobs, history.extracts.job_steps
@@ -68,7 +67,7 @@ def success_path_etas(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def step_flow_success_odds(spark: SparkSession, source: str) -> DataFrame:
+def step_flow_success_odds(spark: SparkSession, source: Source) -> DataFrame:
     """The chance that a run now at a given step ends well."""
     history = open_history(spark, source)
     return step_flows.step_flow_success_odds(history.log, history.extracts.job_steps)

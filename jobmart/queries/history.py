@@ -11,16 +11,15 @@ from pyspark.sql import functions as F
 from jobmart.operators import drilldown
 from jobmart.operators import history as stages
 from jobmart.plans import export, rebuild, retention
-from jobmart.queries.common import new_mart, open_history
+from jobmart.queries.common import Source, new_mart, open_extracts, open_history
 from jobmart.sources import layouts
-from jobmart.sources.extracts import read_sources
 from jobmart.sources.layouts import Layout
 from jobmart.sources.mart import ensure_mart
 from jobmart.sources.scratch import scratch_folder
 from jobmart.sources.tables import Table
 
 
-def install_mart(spark: SparkSession, source: str) -> DataFrame:
+def install_mart(spark: SparkSession, source: Source) -> DataFrame:
     """Install a mart, load its jobs and exclusions, install again, and list its nine tables."""
     history, mart = open_history(spark, source), new_mart(spark)
     mart.job_dim.replace(history.job_dim)
@@ -39,55 +38,55 @@ def install_mart(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def rebuild_history(spark: SparkSession, source: str) -> DataFrame:
+def rebuild_history(spark: SparkSession, source: Source) -> DataFrame:
     """Rebuild all six history tables from the whole log, and summarise them per job."""
     mart = new_mart(spark)
-    rebuild.rebuild_history(mart, read_sources(spark, source))
+    rebuild.rebuild_history(mart, open_extracts(spark, source))
     return rebuild.history_summary(mart)
 
 
-def job_dim(spark: SparkSession, source: str) -> DataFrame:
+def job_dim(spark: SparkSession, source: Source) -> DataFrame:
     """Load the job table: every job that has steps, with their number."""
     return _load(layouts.JOB_DIM, open_history(spark, source).job_dim)
 
 
-def job_runs(spark: SparkSession, source: str) -> DataFrame:
+def job_runs(spark: SparkSession, source: Source) -> DataFrame:
     """Load the run table: each job's successful runs, numbered in time order."""
     history = open_history(spark, source)
     return _load(layouts.JOB_RUNS, stages.job_runs(history.log, history.job_dim))
 
 
-def step_runs(spark: SparkSession, source: str) -> DataFrame:
+def step_runs(spark: SparkSession, source: Source) -> DataFrame:
     """Load the step table: each successful step, in every run during which it started."""
     history = open_history(spark, source)
     return _load(layouts.STEP_RUNS, stages.step_runs(history.log, history.job_runs))
 
 
-def completed_step_counts(spark: SparkSession, source: str) -> DataFrame:
+def completed_step_counts(spark: SparkSession, source: Source) -> DataFrame:
     """The number of different steps that succeeded in each run."""
     return stages.completed_step_counts(open_history(spark, source).step_runs).drop("week")
 
 
-def complete_runs(spark: SparkSession, source: str) -> DataFrame:
+def complete_runs(spark: SparkSession, source: Source) -> DataFrame:
     """Load the list of runs in which as many different steps succeeded as the job has."""
     history = open_history(spark, source)
     steps = stages.step_runs(history.log, history.job_runs)
     return _load(layouts.COMPLETE_RUNS, stages.complete_runs(steps, history.job_dim))
 
 
-def step_baselines(spark: SparkSession, source: str) -> DataFrame:
+def step_baselines(spark: SparkSession, source: Source) -> DataFrame:
     """Load each step's usual duration, averaged over its job's complete runs."""
     return _load(layouts.STEP_BASELINES, open_history(spark, source).step_baselines)
 
 
-def job_baselines(spark: SparkSession, source: str) -> DataFrame:
+def job_baselines(spark: SparkSession, source: Source) -> DataFrame:
     """Load each job's usual duration and retries, averaged over its complete runs."""
     return _load(layouts.JOB_BASELINES, open_history(spark, source).job_baselines)
 
 
 def job_drilldown(
     spark: SparkSession,
-    source: str,
+    source: Source,
     job_id: str | None = None,
     stage: str = "step_runs",
     by: tuple[str, ...] = ("start_time", "job_instance", "step_id"),
@@ -99,7 +98,7 @@ def job_drilldown(
 
 
 def history_retention(
-    spark: SparkSession, source: str, before: date = date(2024, 3, 1)
+    spark: SparkSession, source: Source, before: date = date(2024, 3, 1)
 ) -> DataFrame:
     """Store the log, archive its old rows, and map old run numbers to the new ones."""
     history, mart = open_history(spark, source), new_mart(spark)
@@ -109,7 +108,7 @@ def history_retention(
     return retention.run_number_map(mart)
 
 
-def history_report_export(spark: SparkSession, source: str) -> DataFrame:
+def history_report_export(spark: SparkSession, source: Source) -> DataFrame:
     """Export the history as one flat data set, in a folder per day, and read it back."""
     target = scratch_folder(spark, "export")
     export.export_history(open_history(spark, source), target)

@@ -8,11 +8,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from jobmart.operators import load, schedules, sketches
 from jobmart.operators.log import once
-from jobmart.queries.common import CLOCK, MONTH_START, NEXT_WEEK_END, NEXT_WEEK_START, open_history
-from jobmart.sources.extracts import read_sources
-
-
-def within_schedule(spark: SparkSession, source: str) -> DataFrame:
+from jobmart.queries.common import (
+    CLOCK,
+    MONTH_START,
+    NEXT_WEEK_END,
+    NEXT_WEEK_START,
+    Source,
+    open_extracts,
+    open_history,
+)
+
+
+def within_schedule(spark: SparkSession, source: Source) -> DataFrame:
     """The log rows that started inside an enabled weekly schedule of their job."""
     history = open_history(spark, source)
     inside = schedules.within_schedule(history.log, history.extracts.job_schedules)
@@ -20,15 +27,15 @@ def within_schedule(spark: SparkSession, source: str) -> DataFrame:
 
 
 def schedule_due_times(
-    spark: SparkSession, source: str, first: date = MONTH_START, last: date = NEXT_WEEK_END
+    spark: SparkSession, source: Source, first: date = MONTH_START, last: date = NEXT_WEEK_END
 ) -> DataFrame:
     """The moments at which each job is due, from the first day to the last."""
-    extracts = read_sources(spark, source)
+    extracts = open_extracts(spark, source)
     return schedules.schedule_due_times(extracts.job_schedules, extracts.jobs, first, last)
 
 
 def schedule_adherence(
-    spark: SparkSession, source: str, first: date = MONTH_START, today: date = CLOCK.date()
+    spark: SparkSession, source: Source, first: date = MONTH_START, today: date = CLOCK.date()
 ) -> DataFrame:
     """For every due moment before today, whether the job started, was busy, or missed it."""
     due_times = schedule_due_times(spark, source, first, today - timedelta(1))
@@ -36,26 +43,26 @@ def schedule_adherence(
 
 
 def planned_load(
-    spark: SparkSession, source: str, first: date = NEXT_WEEK_START, last: date = NEXT_WEEK_END
+    spark: SparkSession, source: Source, first: date = NEXT_WEEK_START, last: date = NEXT_WEEK_END
 ) -> DataFrame:
     """The coming week's load, hour by hour, from the calendars and the usual job durations."""
     due_times = schedule_due_times(spark, source, first, last)
     return load.planned_load(due_times, open_history(spark, source).job_baselines, first, last)
 
 
-def concurrency_by_hour(spark: SparkSession, source: str) -> DataFrame:
+def concurrency_by_hour(spark: SparkSession, source: Source) -> DataFrame:
     """How many jobs ran at once, hour by hour."""
     return load.concurrency_by_hour(open_history(spark, source).log)
 
 
-def database_contention(spark: SparkSession, source: str) -> DataFrame:
+def database_contention(spark: SparkSession, source: Source) -> DataFrame:
     """For each step attempt, the other jobs' steps already working on the same database."""
     history = open_history(spark, source)
     return load.database_contention(history.log, history.extracts.job_steps)
 
 
 def maintenance_windows(
-    spark: SparkSession, source: str, clock: datetime = CLOCK, weeks: int = 8
+    spark: SparkSession, source: Source, clock: datetime = CLOCK, weeks: int = 8
 ) -> DataFrame:
     """Each database's quietest four hours of the week, going by the recent weeks."""
     history = open_history(spark, source)
@@ -63,6 +70,6 @@ def maintenance_windows(
     return load.maintenance_windows(history.log, history.extracts.job_steps, since)
 
 
-def approx_active_jobs(spark: SparkSession, source: str) -> DataFrame:
+def approx_active_jobs(spark: SparkSession, source: Source) -> DataFrame:
     """About how many different jobs were at work each day, and in the past week and four weeks."""
     return sketches.approx_active_jobs(open_history(spark, source).log)

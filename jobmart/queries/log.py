@@ -8,71 +8,69 @@ from pyspark.sql import DataFrame, SparkSession
 
 from jobmart.operators import audits, constraints, drilldown, log
 from jobmart.plans import ingest
-from jobmart.queries.common import CLOCK, open_history
-from jobmart.sources.extracts import read_sources
+from jobmart.queries.common import CLOCK, Source, open_extracts, open_history
 from jobmart.sources.layouts import QUARANTINE
 from jobmart.sources.scratch import scratch_folder
 from jobmart.sources.tables import Table
 
 
-def ingest_sources(spark: SparkSession, source: str) -> DataFrame:
+def ingest_sources(spark: SparkSession, source: Source) -> DataFrame:
     """Land the nine extracts as clean tables, and count what was read, dropped and kept."""
-    extracts = read_sources(spark, source, verify=True)
+    extracts = open_extracts(spark, source, verify=True)
     return ingest.ingest_sources(spark, extracts, scratch_folder(spark, "landed"))
 
 
-def decode_history(spark: SparkSession, source: str) -> DataFrame:
+def decode_history(spark: SparkSession, source: Source) -> DataFrame:
     """Every valid log row once, with real times in place of the packed ones."""
-    return log.decode_history(read_sources(spark, source).job_history)
+    return log.decode_history(open_extracts(spark, source).job_history)
 
 
-def history_quarantine(spark: SparkSession, source: str) -> DataFrame:
+def history_quarantine(spark: SparkSession, source: Source) -> DataFrame:
     """Set the undecodable log rows aside, and list them with their reasons."""
     quarantine = Table(spark, scratch_folder(spark, "landed"), QUARANTINE)
-    quarantine.replace(log.history_quarantine(read_sources(spark, source).job_history))
+    quarantine.replace(log.history_quarantine(open_extracts(spark, source).job_history))
     packed = ("run_date", "run_time", "run_duration")
     return quarantine.read().select("instance_id", "job_id", "step_id", *packed, "reason")
 
 
-def successful_outcomes(spark: SparkSession, source: str) -> DataFrame:
+def successful_outcomes(spark: SparkSession, source: Source) -> DataFrame:
     """The decoded outcome row of every successful run, also of jobs no longer defined."""
     return log.successful_outcomes(open_history(spark, source).log)
 
 
-def successful_steps(spark: SparkSession, source: str) -> DataFrame:
+def successful_steps(spark: SparkSession, source: Source) -> DataFrame:
     """Every successful step execution, before it is given to a run."""
     return log.successful_steps(open_history(spark, source).log)
 
 
-def constraint_violations(spark: SparkSession, source: str) -> DataFrame:
+def constraint_violations(spark: SparkSession, source: Source) -> DataFrame:
     """The repeated keys and nulls that loading the step rows as delivered would cause."""
     return constraints.constraint_violations(
-        log.unchecked_steps(read_sources(spark, source).job_history),
+        log.unchecked_steps(open_extracts(spark, source).job_history),
         key=["job_id", "step_id", "run_date", "run_time"],
         required=["start_time", "duration_seconds"],
     )
 
 
-def job_history_detail(spark: SparkSession, source: str, job_id: str | None = None) -> DataFrame:
+def job_history_detail(spark: SparkSession, source: Source, job_id: str | None = None) -> DataFrame:
     """One job's whole decoded log; by default that of the job with the most rows."""
     rows = open_history(spark, source).log
-    return drilldown.job_history_detail(
-        rows, job_id or drilldown.busiest_job(log.once(rows, "job_id"))
-    )
+    job_id = job_id or drilldown.busiest_job(log.once(rows, "job_id"))
+    return drilldown.job_history_detail(rows, job_id)
 
 
-def step_name_versions(spark: SparkSession, source: str) -> DataFrame:
+def step_name_versions(spark: SparkSession, source: Source) -> DataFrame:
     """How each step was named over time."""
     return audits.step_name_versions(open_history(spark, source).log)
 
 
-def activity_log_check(spark: SparkSession, source: str) -> DataFrame:
+def activity_log_check(spark: SparkSession, source: Source) -> DataFrame:
     """Whether each run that the activity table shows as ended has a matching outcome row."""
     history = open_history(spark, source)
     return audits.activity_log_check(history.extracts.job_activity, history.log)
 
 
-def abandoned_runs(spark: SparkSession, source: str) -> DataFrame:
+def abandoned_runs(spark: SparkSession, source: Source) -> DataFrame:
     """The runs that a scheduler stop cut off, and the finished work that each had logged."""
     history = open_history(spark, source)
     return audits.abandoned_runs(
@@ -81,7 +79,7 @@ def abandoned_runs(spark: SparkSession, source: str) -> DataFrame:
 
 
 def stale_jobs(
-    spark: SparkSession, source: str, clock: datetime = CLOCK, days: int = 14
+    spark: SparkSession, source: Source, clock: datetime = CLOCK, days: int = 14
 ) -> DataFrame:
     """The enabled jobs that have not succeeded for two weeks, and why."""
     history = open_history(spark, source)

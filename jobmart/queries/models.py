@@ -16,7 +16,7 @@ from jobmart.models import (
     root_causes,
 )
 from jobmart.models.store import StoredModel
-from jobmart.queries.common import LOG_START, NEXT_WEEK_START, open_history
+from jobmart.queries.common import LOG_START, NEXT_WEEK_START, Source, open_history
 from jobmart.sources.scratch import scratch_folder
 
 TRAINING_CUTOFF = datetime(2024, 4, 1)
@@ -24,7 +24,7 @@ FORECAST_WEEK = datetime(2024, 4, 22)
 
 
 def duration_model(
-    spark: SparkSession, source: str, cutoff: datetime = TRAINING_CUTOFF
+    spark: SparkSession, source: Source, cutoff: datetime = TRAINING_CUTOFF
 ) -> DataFrame:
     """Each later run's duration, predicted at its start, beside its job's plain average."""
     runs, model = open_history(spark, source).complete_job_runs, _new_model(spark)
@@ -33,7 +33,7 @@ def duration_model(
 
 
 def duration_interval_model(
-    spark: SparkSession, source: str, cutoff: datetime = TRAINING_CUTOFF
+    spark: SparkSession, source: Source, cutoff: datetime = TRAINING_CUTOFF
 ) -> DataFrame:
     """For each later run, a range in which its duration falls four times out of five."""
     runs, model = open_history(spark, source).complete_job_runs, _new_model(spark)
@@ -44,7 +44,7 @@ def duration_interval_model(
 
 
 def remaining_time_model(
-    spark: SparkSession, source: str, cutoff: datetime = TRAINING_CUTOFF
+    spark: SparkSession, source: Source, cutoff: datetime = TRAINING_CUTOFF
 ) -> DataFrame:
     """Each later run's time left at every step's start, beside the sum of step averages."""
     history = open_history(spark, source)
@@ -58,7 +58,7 @@ def remaining_time_model(
 
 
 def failure_risk_model(
-    spark: SparkSession, source: str, cutoff: datetime = TRAINING_CUTOFF
+    spark: SparkSession, source: Source, cutoff: datetime = TRAINING_CUTOFF
 ) -> DataFrame:
     """Each later run's chance to fail, as known at its start."""
     model = _new_model(spark)
@@ -67,20 +67,23 @@ def failure_risk_model(
     return failure_risk.predict_failure_risk(features, cutoff, model)
 
 
-def job_profile_clusters(spark: SparkSession, source: str) -> DataFrame:
+def job_profile_clusters(spark: SparkSession, source: Source) -> DataFrame:
     """Five groups of jobs that behave alike in frequency, length, spread and failures."""
     return clusters.job_profile_clusters(open_history(spark, source).log)
 
 
 def hourly_load_forecast(
-    spark: SparkSession, source: str, since: datetime = LOG_START, cutoff: datetime = FORECAST_WEEK
+    spark: SparkSession,
+    source: Source,
+    since: datetime = LOG_START,
+    cutoff: datetime = FORECAST_WEEK,
 ) -> DataFrame:
     """How many runs each category will start per hour in the week from the cut-off."""
     history = open_history(spark, source)
     return load_forecast.hourly_load_forecast(history.log, history.extracts.jobs, since, cutoff)
 
 
-def failure_root_causes(spark: SparkSession, source: str) -> DataFrame:
+def failure_root_causes(spark: SparkSession, source: Source) -> DataFrame:
     """Failures and slowdowns grouped into incidents, with their likely causes ranked."""
     history = open_history(spark, source)
     extracts = history.extracts
@@ -90,7 +93,7 @@ def failure_root_causes(spark: SparkSession, source: str) -> DataFrame:
 
 
 def schedule_rebalance(
-    spark: SparkSession, source: str, week_from: date = NEXT_WEEK_START
+    spark: SparkSession, source: Source, week_from: date = NEXT_WEEK_START
 ) -> DataFrame:
     """New start times that flatten the peak and database contention, keeping chains on time."""
     return rebalance.schedule_rebalance(open_history(spark, source), week_from)

@@ -10,8 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from jobmart.operators import activity, dashboard
 from jobmart.plans import daily, refresh
 from jobmart.plans.history import History
-from jobmart.queries.common import CLOCK, mart_with_baselines, new_mart, open_history
-from jobmart.sources.extracts import read_sources
+from jobmart.queries.common import (
+    CLOCK,
+    Source,
+    mart_with_baselines,
+    new_mart,
+    open_extracts,
+    open_history,
+)
 from jobmart.sources.mart import Mart
 from jobmart.sources.scratch import scratch_folder
 
@@ -21,7 +27,7 @@ HOUSEKEEPING = ("Queue Health Sweep", "Log Trim Nightly", "Baseline Rebuild", "R
 
 def refresh_active(
     spark: SparkSession,
-    source: str,
+    source: Source,
     clocks: Sequence[datetime] = (CLOCK, CLOCK + timedelta(seconds=70)),
 ) -> DataFrame:
     """Publish a snapshot of the running jobs at each clock value, and list all their rows."""
@@ -32,12 +38,12 @@ def refresh_active(
     return mart.snapshots.read().join(mart.refresh_log.read(), "RefreshKey")
 
 
-def backfill_snapshots(spark: SparkSession, source: str) -> DataFrame:
+def backfill_snapshots(spark: SparkSession, source: Source) -> DataFrame:
     """Publish snapshots for a whole archive of captures in one job, and report each refresh."""
     return refresh.refresh_summary(_backfilled(spark, open_history(spark, source)))
 
 
-def current_active_jobs(spark: SparkSession, source: str) -> DataFrame:
+def current_active_jobs(spark: SparkSession, source: Source) -> DataFrame:
     """The dashboard's main view: the newest published snapshot, with job names."""
     history = open_history(spark, source)
     mart = _backfilled(spark, history)
@@ -45,36 +51,36 @@ def current_active_jobs(spark: SparkSession, source: str) -> DataFrame:
     return mart.view("current_active_jobs")
 
 
-def last_refresh(spark: SparkSession, source: str) -> DataFrame:
+def last_refresh(spark: SparkSession, source: Source) -> DataFrame:
     """The dashboard's freshness stamp, once every capture is published. It needs no baselines."""
     mart = new_mart(spark)
-    refresh.publish_captures(mart, read_sources(spark, source))
+    refresh.publish_captures(mart, open_extracts(spark, source))
     return mart.view("last_refresh")
 
 
-def service_status(spark: SparkSession, source: str, prefix: str = "Scheduler") -> DataFrame:
+def service_status(spark: SparkSession, source: Source, prefix: str = "Scheduler") -> DataFrame:
     """The dashboard's status light: the state of each scheduler service."""
-    return dashboard.service_status(read_sources(spark, source).services, prefix)
+    return dashboard.service_status(open_extracts(spark, source).services, prefix)
 
 
-def expired_snapshots(spark: SparkSession, source: str, today: date = CLOCK.date()) -> DataFrame:
+def expired_snapshots(spark: SparkSession, source: Source, today: date = CLOCK.date()) -> DataFrame:
     """The snapshot rows that a purge would delete today."""
     mart = _backfilled(spark, open_history(spark, source))
     return dashboard.expired_snapshots(mart.snapshots.read(), mart.refresh_log.read(), today)
 
 
 def exclusions_by_name(
-    spark: SparkSession, source: str, names: Sequence[str] = HOUSEKEEPING
+    spark: SparkSession, source: Source, names: Sequence[str] = HOUSEKEEPING
 ) -> DataFrame:
     """Reload the mart's list of jobs kept off the dashboard from a list of job names."""
     excluded = new_mart(spark).excluded_jobs
-    excluded.replace(activity.exclusions_by_name(read_sources(spark, source).jobs, names))
+    excluded.replace(activity.exclusions_by_name(open_extracts(spark, source).jobs, names))
     return excluded.read()
 
 
-def daily_cycle(spark: SparkSession, source: str) -> DataFrame:
+def daily_cycle(spark: SparkSession, source: Source) -> DataFrame:
     """Operate a mart through every day of the captures, and report how each day ended."""
-    return daily.daily_cycle(spark, read_sources(spark, source), scratch_folder(spark, "mart"))
+    return daily.daily_cycle(spark, open_extracts(spark, source), scratch_folder(spark, "mart"))
 
 
 def _backfilled(spark: SparkSession, history: History) -> Mart:

@@ -36,6 +36,10 @@ def test_a_day_in_the_life_of_a_mart(run, source, tmp_path):
     shown = run("dashboard", *mart)
     assert "Job A" in shown and "2020-09-29 12:06:00" in shown and "Job B" not in shown
 
+    assert "1400" in run("report", "bottleneck_steps", *landed, *mart)
+    run("export", *landed, *mart, "--target", tmp_path / "export")
+    assert (tmp_path / "export/history_report/run_day=2020-09-28").is_dir()
+
     run("stream", "snapshots", *raw, *mart)
     shown = run("dashboard", *mart)
     assert "Job C" in shown and "2020-09-29 13:05:00" in shown and "Job A" not in shown

@@ -7,8 +7,9 @@ import pytest
 
 from jobmart.plans import export, merge, retention
 from jobmart.plans.daily import daily_cycle
-from jobmart.plans.history import History
+from jobmart.plans.history import History, StoredHistory
 from jobmart.plans.rebuild import rebuild_history
+from jobmart.queries.catalog import named_queries
 from jobmart.sources.extracts import read_sources
 from tests.builders import clean_run, defined, with_ids, write_extracts
 from tests.comparing import assert_same, expected_rows, rows_of
@@ -44,6 +45,11 @@ def test_a_stopped_rebuild_keeps_old_rows_and_resumes_at_the_failed_stage(
         messy_source, "history_quarantine"
     ).num_rows
 
+    without_log = messy.replacing(job_history=messy.job_history.limit(0))
+    for name in ("active_job_etas", "walk_forward_error", "completeness_rule_diff"):
+        from_mart = named_queries()[name](spark, StoredHistory(without_log, mart))
+        assert_same(from_mart, expected_rows(messy_source, name))
+
     with pytest.raises(ValueError, match="filled by rebuilds"):
         merge.merge_delivery(mart, messy, 1)
 
