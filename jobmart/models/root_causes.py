@@ -77,9 +77,10 @@ def failure_root_causes(
     evidence = evidence.drop("since", "trigger", "first_symptom").distinct()
     causes = _weighed(evidence, ["incident_id", *_CAUSE])
     ranked = ordered.running(
-        causes.withColumn("doubt", F.round(F.col("score") * -1e6).cast("bigint")),
+        causes.withColumn("score", F.round("score", 6)),
         ["incident_id"],
-        ["doubt", *_CAUSE],
+        ["score", *_CAUSE],
+        descending=True,
         cause_rank=ordered.total(1),
     )
     measures = ("troubled_hours", "exposed_hours", "expected_hours", "score")

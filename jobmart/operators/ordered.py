@@ -8,17 +8,20 @@ folds of this kind.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from jobmart.functions.numbers import Operand, int_div, operand, or_zero
-from jobmart.functions.times import to_seconds
-from jobmart.operators.skew import hot_groups
+from jobmart.functions.numbers import Operand, operand, or_zero
+from jobmart.operators.skew import hot_group_rows, hot_groups
 from jobmart.sources.scratch import materialize
 
+# Slices reach their tasks by hash, which evens out only if each task gets several.
+_SLICES_PER_TASK = 4
+
 
 @dataclass(frozen=True)
 class Fold:
@@ -59,57 +62,66 @@ def running(
 ) -> DataFrame:
     """Add one column per fold, computed within each group of `keys` along `order`.
 
-    The first order column is a wall-clock time or a whole number, and is never null. Rows tied
-    on the whole order follow each other in any sequence. Without keys, all rows are one group.
-    The input is computed when this is called, to find the groups that need slicing.
+    Rows tied on the whole order follow each other in any sequence. Without keys, all rows are one
+    group. The input is computed when this is called, to find the groups that need slicing.
     """
     if not keys:
         one_group = rows.withColumn("_all", F.lit(0))
         return running(one_group, ["_all"], order, descending=descending, **folds).drop("_all")
 
-    def along(partition: Sequence[str], columns: Sequence[str]) -> WindowSpec:
-        direction = F.desc if descending else F.asc
-        return Window.partitionBy(*partition).orderBy(*map(direction, columns))
-
-    def folded(rows: DataFrame, partition: Sequence[str]) -> DataFrame:
-        window = along(partition, order)
-        return rows.withColumns({name: fold.over(window) for name, fold in folds.items()})
-
+    keys, sort = list(keys), [F.desc(name) if descending else F.asc(name) for name in order]
     rows = materialize(rows)
     hot = hot_groups(rows, keys)
     if hot.isEmpty():
-        alone = {name: fold.combine(F.lit(None), F.col(name)) for name, fold in folds.items()}
-        return folded(rows, keys).withColumns(alone)
-
-    sliced, slice_keys = _with_slices(rows, keys, order[0], hot), [*keys, "_slice"]
-    earlier = along(keys, ["_slice"]).rowsBetween(Window.unboundedPreceding, -1)
-    carried = (
-        sliced.where("_width IS NOT NULL")
-        .groupBy(*slice_keys)
-        .agg(*(fold.aggregate(fold.value).alias(name) for name, fold in folds.items()))
-        .withColumns({name: fold.aggregate(name).over(earlier) for name, fold in folds.items()})
-        .select(*slice_keys, F.struct(*folds).alias("_carried"))
-    )
-    whole = {name: f.combine(F.col("_carried")[name], F.col(name)) for name, f in folds.items()}
-    # The window leaves the rows partitioned and sorted by slice, so the join doesn't move them.
-    joined = folded(sliced, slice_keys).join(carried, slice_keys, "left")
-    return joined.withColumns(whole).select(*rows.columns, *folds)
+        return _folded(rows, keys, sort, folds)
 
+    hot = F.broadcast(materialize(hot))
+    sliced = _sliced(rows, hot, keys, sort)
+    in_slices = _folded(sliced, [*keys, "_slice"], sort, folds, _carried(sliced, keys, folds))
+    whole = _folded(rows.join(hot, keys, "left_anti"), keys, sort, folds)
+    return whole.unionByName(in_slices.drop("_slice")).select(*rows.columns, *folds)
 
-def _with_slices(rows: DataFrame, keys: Sequence[str], lead: str, hot: DataFrame) -> DataFrame:
-    """Add `_slice`, which rises with the leading order column and is 0 outside hot groups.
 
-    A hot group of n rows gets about sqrt(n) slices, which keeps both the slices and their list
-    short. The width comes from the middle half of the rows, so stray dates don't stretch it.
+def _folded(
+    rows: DataFrame,
+    partition: list[str],
+    sort: list[Column],
+    folds: dict[str, Fold],
+    carried: DataFrame | None = None,
+) -> DataFrame:
+    """Fold within each partition, starting from what is `carried` into it, if anything."""
+    window = Window.partitionBy(*partition).orderBy(*sort)
+    rows = rows.withColumns({name: fold.over(window) for name, fold in folds.items()})
+    if carried is None:
+        start = dict.fromkeys(folds, F.lit(None))
+    else:
+        # The window leaves the rows partitioned and sorted, so this join doesn't move them.
+        rows = rows.join(carried, partition, "left")
+        start = {name: F.col("_carried")[name] for name in folds}
+    totals = {name: fold.combine(start[name], F.col(name)) for name, fold in folds.items()}
+    return rows.withColumns(totals).drop("_carried")
+
+
+def _sliced(rows: DataFrame, hot: DataFrame, keys: list[str], sort: list[Column]) -> DataFrame:
+    """The hot groups' rows in even ranges along the order, numbered as `_slice`.
+
+    The ranges come from the data, so they stay even through bursts, stray dates and mass ties.
+    They are stored, because both of their readers must see the same ones.
     """
-    position = to_seconds(lead) if dict(rows.dtypes)[lead] == "timestamp_ntz" else F.col(lead)
-    quartiles = F.percentile_approx(position.cast("double"), [0.25, 0.75], 100)
-    width = F.ceil((quartiles[1] - quartiles[0]) / F.sqrt(F.count("*")))
-    widths = (
-        rows.join(F.broadcast(hot), list(keys), "left_semi")
-        .groupBy(*keys)
-        .agg(F.greatest(width, F.lit(1)).alias("_width"))
+    spark = rows.sparkSession
+    wanted = math.ceil(hot.agg(F.sum("group_rows")).first()[0] / hot_group_rows(spark))
+    slices = min(wanted, _SLICES_PER_TASK * int(spark.conf.get("spark.sql.shuffle.partitions")))
+    hot_rows = rows.join(hot, keys, "left_semi")
+    ranges = hot_rows.repartitionByRange(slices, *keys, *sort, F.hash(*rows.columns))
+    return materialize(ranges.withColumn("_slice", F.spark_partition_id()))
+
+
+def _carried(sliced: DataFrame, keys: list[str], folds: dict[str, Fold]) -> DataFrame:
+    """For each slice of a group, every fold over the slices before it."""
+    earlier = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        sliced.groupBy(*keys, "_slice")
+        .agg(*(fold.aggregate(fold.value).alias(name) for name, fold in folds.items()))
+        .withColumns({name: fold.aggregate(name).over(earlier) for name, fold in folds.items()})
+        .select(*keys, "_slice", F.struct(*folds).alias("_carried"))
     )
-    # Stored, because both readers of the slices must see the same approximate widths.
-    with_width = rows.join(F.broadcast(materialize(widths)), list(keys), "left")
-    return with_width.withColumn("_slice", or_zero(int_div(position, "_width")))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Session setting: the number of rows from which a group is split over several tasks.
@@ -13,6 +13,11 @@ _DEFAULT_HOT_GROUP_ROWS = "20000"
 _MOST_HOT_GROUPS = 100_000
 
 
+def hot_group_rows(spark: SparkSession) -> int:
+    """The number of rows from which a group is hot in this session."""
+    return int(spark.conf.get(HOT_GROUP_ROWS, _DEFAULT_HOT_GROUP_ROWS))
+
+
 def hot_groups(rows: DataFrame, keys: Sequence[str], *measures: Column) -> DataFrame:
     """The groups too large for one task, with their `group_rows` and any other measures.
 
@@ -20,9 +25,8 @@ def hot_groups(rows: DataFrame, keys: Sequence[str], *measures: Column) -> DataF
     that misses the list holds under a 100,000th of the rows and is processed whole, so the list
     decides how work is spread and never which rows come out.
     """
-    threshold = int(rows.sparkSession.conf.get(HOT_GROUP_ROWS, _DEFAULT_HOT_GROUP_ROWS))
     sizes = rows.groupBy(*keys).agg(F.count("*").alias("group_rows"), *measures)
-    large = sizes.where(f"group_rows >= {threshold}")
+    large = sizes.where(f"group_rows >= {hot_group_rows(rows.sparkSession)}")
     return large.orderBy(F.desc("group_rows"), *keys).limit(_MOST_HOT_GROUPS)
 
 

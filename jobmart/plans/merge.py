@@ -22,7 +22,6 @@ from jobmart.operators.history import RUN
 from jobmart.operators.horizons import earliest, since_horizon, widened
 from jobmart.operators.log import outcomes
 from jobmart.operators.skew import lookup
-from jobmart.plans import rebuild
 from jobmart.plans.ingest import land_log
 from jobmart.parallel import side_by_side
 from jobmart.sources.extracts import Extracts
@@ -72,7 +71,7 @@ def baseline_changes(mart: Mart) -> DataFrame:
 @tidy
 def merge_log_rows(mart: Mart, delivery: Extracts) -> None:
     """Bring the history tables to what a rebuild on all rows delivered so far would give."""
-    require_stored_log(mart)
+    mart.fill_by("merges")
     new_rows, job_dim = side_by_side(
         mart.spark,
         lambda: land_log(delivery.job_history, mart.history_log, mart.quarantine),
@@ -95,12 +94,6 @@ def recompute_history(mart: Mart) -> None:
     _merge_baselines(mart, horizons)
 
 
-def require_stored_log(mart: Mart) -> None:
-    """Refuse a mart whose history comes from rebuilds, as those read the log but don't keep it."""
-    if mart.record(rebuild.PROGRESS).read():
-        raise ValueError(f"the mart at {mart.location} is filled by rebuilds and keeps no log")
-
-
 def _horizons(mart: Mart, new_rows: DataFrame, job_dim: DataFrame) -> DataFrame:
     """The Monday from which to recompute each job with new successes or another step count."""
     touched = earliest(new_rows.where(F.col("run_status") == SUCCEEDED), "start_time")

@@ -14,8 +14,6 @@ from jobmart.sources.extracts import Extracts
 from jobmart.sources.mart import Mart
 from jobmart.sources.scratch import tidy
 
-PROGRESS = "rebuild"
-
 # Each stage's rows, from the extracts and the stored tables of the stages before it. Refreshes
 # read only `job_profiles`, which comes last, so they never see baselines of two different rebuilds.
 STAGES = {
@@ -49,7 +47,8 @@ def rebuild_history(mart: Mart, extracts: Extracts, resume: bool = False) -> Non
     The first stage to fail keeps its old rows and stops the job. Finished stages are recorded, and
     `resume` goes on from the first unfinished one; after a whole rebuild, it starts over.
     """
-    progress = mart.record(PROGRESS)
+    mart.fill_by("rebuilds")
+    progress = mart.record("rebuild")
     finished = progress.read().get("finished", [])
     if not resume or finished == list(STAGES):
         finished = []

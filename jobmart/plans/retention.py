@@ -37,7 +37,7 @@ def archive_history(mart: Mart, before: date) -> None:
     stop and a repeat neither lose nor double any. Where merges have filled the later history
     tables, which carry the run numbers too, those are reloaded as well.
     """
-    merge.require_stored_log(mart)
+    mart.fill_by("merges")
     log, is_old = mart.history_log, F.col("end_time") < moment(before)
     old = log.scan().where(F.col("week") <= week_of(moment(before))).where(is_old)
     if weeks := weeks_in(old):

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -70,6 +71,18 @@ class Mart:
         """A job's lasting record of its progress."""
         return files.Record(self.spark.sparkContext, f"{self.location}/{name}.json")
 
+    def fill_by(self, method: Literal["rebuilds", "merges"]) -> None:
+        """Settle how the history tables are filled, and refuse the other way from then on.
+
+        Merges build on a stored log and on sums that rebuilds neither keep nor update.
+        """
+        record = self.record("mart")
+        settled = record.read().get("filled_by")
+        if settled is None:
+            record.update(filled_by=method)
+        elif settled != method:
+            raise ValueError(f"the mart at {self.location} is filled by {settled}, not {method}")
+
     def view(self, name: str) -> DataFrame:
         """A dashboard view: 'current_active_jobs' or 'last_refresh'."""
         return self.spark.table(f"{self.database}.{name}")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from jobmart.operators import ordered
 from jobmart.operators.quantiles import exact_percentiles
+from jobmart.operators.skew import HOT_GROUP_ROWS
 from tests.builders import frame
 from tests.comparing import rows_of
 
@@ -79,14 +80,15 @@ def test_a_value_is_carried_across_slices_that_have_none(skewed_spark):
     assert rows_of(carried, "last") == [(7,)] * 100
 
 
-def test_a_hot_group_is_spread_over_the_tasks(spark):
+@pytest.mark.parametrize("lead", ["id", "if(id < 50000, 0, id)"], ids=["even", "mass_tie"])
+def test_a_hot_group_is_spread_over_the_tasks(spark, lead):
     session = spark.newSession()
+    session.conf.set(HOT_GROUP_ROWS, "1000")
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    numbered = ordered.running(session.range(60_000), [], ["id"], number=ordered.total(1))
-    tasks = numbered.groupBy(F.spark_partition_id()).agg(
-        F.expr("count_if(number = id + 1) AS right")
-    )
-    sizes = [row.right for row in tasks.collect()]
+    rows = session.range(60_000).selectExpr("id", f"{lead} AS lead")
+    numbered = ordered.running(rows, [], ["lead", "id"], number=ordered.total(1))
+    tasks = numbered.groupBy(F.spark_partition_id()).agg(F.expr("count_if(number = id + 1)"))
+    sizes = [right for _, right in tasks.collect()]
     assert sum(sizes) == 60_000
     assert max(sizes) < 60_000 / 4
 
