@@ -6,32 +6,37 @@ shared folder, so plans stay short and a lost executor costs part of one pass.
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobmart.operators.skew import lookup
 from jobmart.parallel import side_by_side
 from jobmart.sources.scratch import materialize, materialize_all, tidy
 
-# Edges are joined into jumps twice as long while that yields at most this many rows per edge.
-_JUMP_GROWTH = 4
+# Jumps span up to 2^20 edges; longer paths take several.
+_JUMP_LEVELS = 20
 
 
+@tidy
 def shortest_paths(seeds: DataFrame, edges: DataFrame, avoid_origin: bool = False) -> DataFrame:
     """The least `cost` from each `origin` to every `node` it reaches.
 
     Paths begin as the `seeds` rows (origin, node, cost) and grow by edges, each adding its
     `weight`, which is not negative. With `avoid_origin`, no path enters its own origin.
     """
-    best = _spread(
+    seeds, edges = materialize_all(
         seeds.selectExpr("origin", "node", "CAST(cost AS BIGINT) AS value"),
         edges.selectExpr("src", "dst", "CAST(weight AS BIGINT) AS weight"),
-        lambda value, weight: value + weight,
-        avoid_origin,
     )
+    best = _spread(seeds, edges, "value + weight")
+    if avoid_origin:
+        # A jump may hide a return to the origin, so origins that have one are redone edge by edge.
+        returning = best.where("origin = node").select("origin")
+        their_seeds = lookup(seeds, returning, ["origin"], "left_semi")
+        redone = _spread(their_seeds, edges, "value + weight", "origin != node", jump_levels=0)
+        best = lookup(best, returning, ["origin"], "left_anti").unionByName(redone)
     return best.withColumnRenamed("value", "cost")
 
 
@@ -85,33 +90,34 @@ def loops(edges: DataFrame) -> DataFrame:
 def _spread(
     seeds: DataFrame,
     edges: DataFrame,
-    extend: Callable[[Column, Column], Column],
-    avoid_origin: bool = False,
+    passed_on: str,
+    allowed: str = "true",
+    jump_levels: int = _JUMP_LEVELS,
 ) -> DataFrame:
-    """Pass values along edges, keeping the least `value` per `origin` and `node`.
+    """Pass values along edges, keeping the least `value` per `origin` and `node` that is `allowed`.
 
-    Pass k jumps exactly 2^k edges, so a chain takes a logarithmic number of passes. Where hubs
-    would make the jumps too many, or a jump could cross a forbidden origin, the newest values go
-    on by single edges instead.
+    `passed_on` is the expression that an edge makes of a value. Each pass also adds jumps twice as
+    long as the last, so a chain takes a logarithmic number of passes.
     """
 
-    def allowed(rows: DataFrame) -> DataFrame:
-        return rows.where("origin != node") if avoid_origin else rows
-
-    def advance(best: DataFrame, sources: DataFrame, links: DataFrame) -> tuple[DataFrame, bool]:
-        moved = lookup(sources.withColumnRenamed("node", "src"), links, ["src"])
-        moved = moved.select("origin", "dst", extend(F.col("value"), F.col("weight")))
-        best = _keep_least(best, allowed(moved.toDF("origin", "node", "value")))
+    def advance(best: DataFrame, links: DataFrame) -> tuple[DataFrame, bool]:
+        moved = lookup(best.where("fresh").withColumnRenamed("node", "src"), links, ["src"])
+        offered = moved.selectExpr("origin", "dst AS node", f"{passed_on} AS value")
+        best = _keep_least(best, offered.where(allowed))
         return best, not best.where("fresh").isEmpty()
 
-    best, edges = materialize_all(allowed(seeds).withColumn("fresh", F.lit(True)), edges)
-    jumps, changed = None if avoid_origin else edges, True
-    while changed and jumps is not None:
+    seeds, edges = materialize_all(seeds, edges)
+    best, changed = seeds.where(allowed).withColumn("fresh", F.lit(True)), True
+    links = jumps = edges
+    for _ in range(jump_levels):
         (best, changed), jumps = side_by_side(
-            edges.sparkSession, partial(advance, best, best, jumps), partial(_doubled, jumps, edges)
+            edges.sparkSession, partial(advance, best, links), partial(_doubled, jumps)
         )
+        links = links.union(jumps)
+        if not changed:
+            break
     while changed:
-        best, changed = advance(best, best.where("fresh"), edges)
+        best, changed = advance(best, links)
     return best.drop("fresh")
 
 
@@ -123,14 +129,13 @@ def _keep_least(known: DataFrame, offered: DataFrame) -> DataFrame:
     return materialize(rows.groupBy("origin", "node").agg(F.min("value").alias("value"), fresh))
 
 
-def _doubled(jumps: DataFrame, edges: DataFrame) -> DataFrame | None:
-    """The cheapest way to make two jumps in a row; None if the ways far outnumber the edges."""
-    ends = jumps.selectExpr("stack(2, dst, 1D, 0D, src, 0D, 1D) AS (node, arrives, leaves)")
-    ways = ends.groupBy("node").agg(F.expr("sum(arrives) * sum(leaves) AS excess")).drop("node")
-    excess = ways.union(edges.select(F.lit(-_JUMP_GROWTH))).agg(F.sum("excess")).first()[0]
-    if excess is None or excess > 0:
-        return None
-    pairs = jumps.toDF("src", "via", "first").join(jumps.toDF("via", "dst", "second"), "via")
+def _doubled(jumps: DataFrame) -> DataFrame:
+    """The cheapest way to make two jumps in a row, except across hubs, where ways multiply."""
+    ends = jumps.selectExpr("stack(2, dst, 1D, 0D, src, 0D, 1D) AS (via, arrives, leaves)")
+    is_hub = F.expr("sum(arrives) * sum(leaves) > count(*) AS is_hub")
+    hubs = ends.groupBy("via").agg(is_hub).where("is_hub")
+    arriving = lookup(jumps.toDF("src", "via", "first"), hubs, ["via"], "left_anti")
+    pairs = lookup(arriving, jumps.toDF("via", "dst", "second"), ["via"]).where("src != dst")
     return materialize(pairs.groupBy("src", "dst").agg(F.expr("min(first + second) AS weight")))
 
 
@@ -160,7 +165,7 @@ def _colours(edges: DataFrame) -> DataFrame:
             "0 AS origin", f"{tagged('id')} AS node", "id AS value"
         ),
         directed.selectExpr(f"{tagged('a')} AS src", f"{tagged('b')} AS dst", "0L AS weight"),
-        lambda value, weight: value,
+        "value",
     )
     return least.groupBy(F.col("node.id").alias("node")).agg(
         F.expr("min(value) FILTER (WHERE node.forward) AS up"),

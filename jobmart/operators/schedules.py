@@ -22,9 +22,9 @@ def within_schedule(
     rows: DataFrame, job_schedules: DataFrame, day: str = "run_date", time: str = "run_time"
 ) -> DataFrame:
     """The rows whose packed day and time fall in an enabled every-week schedule of their job."""
-    weekly = job_schedules.where(
-        f"enabled = 1 AND freq_type = {WEEKLY} AND freq_recurrence_factor = 1"
-    )
+    every_week = f"enabled = 1 AND freq_type = {WEEKLY} AND freq_recurrence_factor = 1"
+    ranges = ("active_start_date", "active_end_date", "active_start_time", "active_end_time")
+    weekly = job_schedules.where(every_week).select("job_id", "freq_interval", *ranges).distinct()
     in_ranges = F.expr(
         f"`{day}` BETWEEN active_start_date AND active_end_date "
         f"AND `{time}` BETWEEN active_start_time AND active_end_time"

@@ -53,16 +53,6 @@ def test_shortest_paths(spark, avoid_origin):
     ]
 
 
-def test_a_hub_too_large_for_jumps_is_crossed_edge_by_edge(spark):
-    edges = [(spoke, 0, 1) for spoke in range(1, 50)] + [(0, spoke, 1) for spoke in range(50, 100)]
-    edges += [(99, 100, 1), (100, 101, 1)]
-    found = graphs.fewest_hops(
-        frame(spark, [(1, 1)], "origin int, node int"), edge_frame(spark, edges)
-    )
-    expected = {1: 0, 0: 1, 100: 3, 101: 4} | dict.fromkeys(range(50, 100), 2)
-    assert dict(rows_of(found, "node", "hops")) == expected
-
-
 def test_a_long_chain_takes_few_passes(spark):
     chain = edge_frame(spark, [(n, n + 1, 1) for n in range(500)])
     with patch.object(graphs, "_keep_least", wraps=graphs._keep_least) as passes:
@@ -71,6 +61,17 @@ def test_a_long_chain_takes_few_passes(spark):
     assert passes.call_count <= 10
 
 
+def test_a_long_chain_with_a_hub_in_it_takes_few_passes(spark):
+    edges = [(n, n + 1, 1) for n in range(500)]
+    edges += [edge for n in range(50) for edge in ((1000 + n, 100, 1), (100, 2000 + n, 1))]
+    seed = frame(spark, [(0, 0)], "origin int, node int")
+    with patch.object(graphs, "_keep_least", wraps=graphs._keep_least) as passes:
+        found = graphs.fewest_hops(seed, edge_frame(spark, edges))
+    spokes = [(2000 + n, 101) for n in range(50)]
+    assert rows_of(found, "node", "hops") == [(n, n) for n in range(501)] + spokes
+    assert passes.call_count <= 16
+
+
 def test_connected_components(spark):
     edges = tangle()
     linked = cheapest(edges + [(dst, src, weight) for src, dst, weight in edges]) < math.inf
