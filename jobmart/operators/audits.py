@@ -14,6 +14,7 @@ from jobmart.operators import ordered
 from jobmart.operators.activity import IS_OPEN
 from jobmart.operators.log import once, outcomes, steps
 from jobmart.operators.skew import lookup
+from jobmart.sources.scratch import materialize
 
 _STEP = ["job_id", "step_id"]
 _ACTIVITY = ["session_id", "job_id"]
@@ -21,37 +22,17 @@ _ACTIVITY = ["session_id", "job_id"]
 
 def step_name_versions(log: DataFrame) -> DataFrame:
     """How each step was named over time: one row per unbroken stretch under one name."""
-    order = ["start_time", "instance_id"]
-    rows = ordered.running(
-        once(steps(log), *_STEP, "start_time", "step_name"),
-        _STEP,
-        order,
-        position=ordered.total(1),
-        previous=ordered.greatest(F.struct(*order, "step_name"), inclusive=False),
-    )
-    # A row that brings a new name opens a version; the position after the last row closes them.
-    opens = F.expr("NOT (previous.step_name <=> step_name)")
-    opening = F.when(opens, F.struct("position", "step_name", "start_time"))
-    marks = (
-        rows.withColumn("opening", F.explode(F.array_distinct(F.array(opening, F.lit(None)))))
-        .groupBy(*_STEP, "opening")
-        .agg(F.coalesce("opening.position", F.max("position") + 1).alias("position"))
-    )
-    versions = ordered.running(
-        marks,
-        _STEP,
-        ["position"],
-        version=ordered.total(1, inclusive=False),
-        opened=ordered.greatest("opening", inclusive=False),
-    )
-    return versions.where("opened IS NOT NULL").selectExpr(
-        *_STEP,
-        "CAST(version AS INT) AS version",
-        "opened.step_name",
-        "opened.start_time AS valid_from",
-        "opening.start_time AS valid_to",
-        "position - opened.position AS log_rows",
+    named = [*_STEP, "step_name"]
+    by_name = materialize(
+        once(steps(log), *named, "start_time")
+        .groupBy(*named)
+        .agg(F.min("start_time").alias("valid_from"), F.count("*").alias("log_rows"))
     )
+    # Only the few steps that had several names need their rows put in order.
+    renamed = materialize(by_name.groupBy(*_STEP).count().where("count > 1"))
+    steady = lookup(by_name, renamed, _STEP, "left_anti").withColumn("version", F.lit(1))
+    versions = _stretches(lookup(steps(log), renamed, _STEP, "left_semi"))
+    return versions.unionByName(steady, allowMissingColumns=True)
 
 
 def activity_log_check(job_activity: DataFrame, log: DataFrame) -> DataFrame:
@@ -119,3 +100,37 @@ def _next_starts(activity: DataFrame, sessions: DataFrame) -> DataFrame:
         ids, [], ["session_id"], descending=True, next=ordered.least(started, inclusive=False)
     )
     return following.selectExpr("session_id", "next.agent_start_date AS restarted_at").dropna()
+
+
+def _stretches(step_rows: DataFrame) -> DataFrame:
+    order = ["start_time", "instance_id"]
+    rows = ordered.running(
+        once(step_rows, *_STEP, "start_time", "step_name"),
+        _STEP,
+        order,
+        position=ordered.total(1),
+        previous=ordered.greatest(F.struct(*order, "step_name"), inclusive=False),
+    )
+    # A row that brings a new name opens a version; the position after the last row closes them.
+    opens = F.expr("NOT (previous.step_name <=> step_name)")
+    opening = F.when(opens, F.struct("position", "step_name", "start_time"))
+    marks = (
+        rows.withColumn("opening", F.explode(F.array_distinct(F.array(opening, F.lit(None)))))
+        .groupBy(*_STEP, "opening")
+        .agg(F.coalesce("opening.position", F.max("position") + 1).alias("position"))
+    )
+    versions = ordered.running(
+        marks,
+        _STEP,
+        ["position"],
+        version=ordered.total(1, inclusive=False),
+        opened=ordered.greatest("opening", inclusive=False),
+    )
+    return versions.where("opened IS NOT NULL").selectExpr(
+        *_STEP,
+        "CAST(version AS INT) AS version",
+        "opened.step_name",
+        "opened.start_time AS valid_from",
+        "opening.start_time AS valid_to",
+        "position - opened.position AS log_rows",
+    )

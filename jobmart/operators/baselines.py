@@ -11,39 +11,30 @@ from pyspark.sql import functions as F
 
 from jobmart.codes import OUTCOME
 from jobmart.functions.numbers import whole_mean
+from jobmart.functions.times import WEEK, period_start
 from jobmart.operators.intervals import join_spans
 from jobmart.operators.log import outcomes, steps, successful_outcomes, successful_steps
 from jobmart.sources.layouts import JOB_BASELINES, STEP_BASELINES
 
 
+def weekly_totals(log: DataFrame) -> DataFrame:
+    """Sums of `executions`, `seconds` and `retries` per job, `run_week`, `step_count` and step.
+
+    Step 0 stands for the runs themselves. `step_count` is the number of different steps in those
+    runs, so the sums stay valid when a job's definition changes.
+    """
+    sums = (F.sum(name).alias(name) for name in ("executions", "seconds", "retries"))
+    run_week = period_start("run_start", WEEK).alias("run_week")
+    return _run_totals(log).groupBy("job_id", run_week, "step_count", "step_id").agg(*sums)
+
+
 def usual_durations(log: DataFrame, job_dim: DataFrame) -> DataFrame:
     """The `mean_durations` of complete runs: for each step, and under step 0 for the whole job."""
-    runs = successful_outcomes(log).selectExpr(
-        "job_id",
-        "instance_id AS run_id",
-        "start_time AS run_start",
-        "end_time AS run_end",
-        "CAST(duration_seconds AS BIGINT) AS run_seconds",
-        "retries_attempted AS run_retries",
-    )
-    run = ["job_id", "run_id", "run_seconds", "run_retries"]
-    # A run's list has one entry per step and time bucket, however often the step repeats.
-    outlines = (
-        join_spans(successful_steps(log), runs, ["job_id"], "start_time", "run_start", "run_end")
-        .groupBy(*run, "bucket", "step_id")
-        .agg(F.count("*").alias("executions"), F.sum("duration_seconds").alias("seconds"))
-        .groupBy(*run)
-        .agg(F.collect_list(F.struct("step_id", "executions", "seconds")).alias("steps"))
-    )
-    whole_run = f"struct({OUTCOME} AS step_id, 1L AS executions, run_seconds AS seconds)"
-    # Summing by the number of different steps first leaves few rows to hold against `job_dim`.
-    totals = (
-        outlines.withColumn("step_count", F.size(F.array_distinct("steps.step_id")))
-        .selectExpr(
-            "job_id", "step_count", "run_retries", f"inline(array_append(steps, {whole_run}))"
-        )
-        .withColumn("retries", F.expr(f"if(step_id = {OUTCOME}, run_retries, NULL)"))
-    )
+    return complete_means(_run_totals(log), job_dim)
+
+
+def complete_means(totals: DataFrame, job_dim: DataFrame) -> DataFrame:
+    """The `mean_durations` of those totals whose `step_count` is their job's present one."""
     means = mean_durations(totals, "step_count")
     return means.join(job_dim, ["job_id", "step_count"], "left_semi").drop("step_count")
 
@@ -89,3 +80,29 @@ def stored_profiles(step_baselines: DataFrame, job_baselines: DataFrame) -> Data
         "job_id", F.lit(OUTCOME), "execution_count", "average_duration_seconds"
     )
     return profiles(step_baselines.select(STEP_BASELINES.columns).union(jobs))
+
+
+def _run_totals(log: DataFrame) -> DataFrame:
+    runs = successful_outcomes(log).selectExpr(
+        "job_id",
+        "instance_id AS run_id",
+        "start_time AS run_start",
+        "end_time AS run_end",
+        "CAST(duration_seconds AS BIGINT) AS run_seconds",
+        "retries_attempted AS run_retries",
+    )
+    run = ["job_id", "run_id", "run_start", "run_seconds", "run_retries"]
+    # A run's list has one entry per step and time bucket, however often the step repeats.
+    outlines = (
+        join_spans(successful_steps(log), runs, ["job_id"], "start_time", "run_start", "run_end")
+        .groupBy(*run, "bucket", "step_id")
+        .agg(F.count("*").alias("executions"), F.sum("duration_seconds").alias("seconds"))
+        .groupBy(*run)
+        .agg(F.collect_list(F.struct("step_id", "executions", "seconds")).alias("steps"))
+    )
+    whole_run = f"struct({OUTCOME} AS step_id, 1L AS executions, run_seconds AS seconds)"
+    return (
+        outlines.withColumn("step_count", F.size(F.array_distinct("steps.step_id")))
+        .selectExpr(*run, "step_count", f"inline(array_append(steps, {whole_run}))")
+        .withColumn("retries", F.expr(f"if(step_id = {OUTCOME}, run_retries, 0)"))
+    )

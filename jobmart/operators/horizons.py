@@ -9,7 +9,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jobmart.functions.times import week_of
+from jobmart.codes import SUCCEEDED
+from jobmart.functions.times import WEEK, period_start, week_of
+from jobmart.operators.log import outcomes
 from jobmart.operators.skew import lookup
 from jobmart.sources.scratch import materialize
 
@@ -33,3 +35,14 @@ def widened(horizons: DataFrame, stored: DataFrame, start: str, end: str) -> Dat
     """Horizons moved back to the start of every stored span that ends at or after them."""
     reached = since_horizon(stored, horizons, end).select("job_id", F.col(start).alias("horizon"))
     return earliest(horizons.union(reached), "horizon")
+
+
+def run_week_horizons(new_successes: DataFrame, stored_log: DataFrame) -> DataFrame:
+    """The start of the week in which each job's first run that new rows can affect began.
+
+    A new row can only affect runs that end at or after its start.
+    """
+    touched = earliest(new_successes, "start_time")
+    reached = since_horizon(outcomes(stored_log, SUCCEEDED), touched, "end_time")
+    starts = touched.union(reached.select("job_id", "start_time"))
+    return earliest(starts, period_start("horizon", WEEK))

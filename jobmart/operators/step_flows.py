@@ -13,6 +13,7 @@ from jobmart.functions.numbers import or_zero
 from jobmart.operators import graphs
 from jobmart.operators.log import once
 from jobmart.operators.skew import lookup
+from jobmart.parallel import side_by_side
 from jobmart.sources.scratch import materialize, tidy
 
 _STEP = ["job_id", "step_id"]
@@ -47,27 +48,14 @@ def step_flow_reachability(jobs: DataFrame, job_steps: DataFrame) -> DataFrame:
     """For each step: how far it is from the start, if a clean run takes it, and if it loops."""
     steps = lookup(job_steps, jobs.select("job_id", "start_step_id"), ["job_id"])
     links = step_links(steps)
-
-    # Two copies of the graph are searched at once; the `clean` one has only the success links.
-    copies = F.explode(F.lit([False, True]))
-    starts = steps.where("step_id = start_step_id").withColumn("clean", copies)
-    followed = links.withColumn("clean", copies).where("on_success OR NOT clean")
-    reached = (
-        graphs.fewest_hops(_seeds(starts, "clean"), _edges(followed, "clean"))
-        .groupBy("node.job_id", "node.step_id")
-        .agg(F.min("hops").alias("min_hops"), F.bool_or("node.clean").alias("on_success_path"))
+    starts = steps.where("step_id = start_step_id")
+    reached, looping = side_by_side(
+        jobs.sparkSession, lambda: _reached_from(starts, links), lambda: _looping(links)
     )
-
-    # Every loop needs a link back, and stays within the span of its job's links back.
-    spans = links.where("target <= step_id").groupBy("job_id")
-    spans = spans.agg(F.min("target").alias("low"), F.max("step_id").alias("high"))
-    inside = F.expr("least(step_id, target) >= low AND greatest(step_id, target) <= high")
-    looping = graphs.loops(_edges(lookup(links, spans, ["job_id"], condition=inside)))
-
     return (
         steps.select(*_STEP)
         .join(reached, _STEP, "left")
-        .join(looping.selectExpr("node.*", "true AS in_loop"), _STEP, "left")
+        .join(looping.withColumn("in_loop", F.lit(True)), _STEP, "left")
         .fillna(False)
     )
 
@@ -77,17 +65,13 @@ def success_path_etas(
 ) -> DataFrame:
     """Each running job's time left, over the steps that its success links will really visit."""
     running = materialize(running.select("job_id", "last_executed_step_id"))
-    steps = lookup(job_steps, running, ["job_id"])
-    links = step_links(steps).where("on_success")
-
-    not_begun = lookup(steps.where("last_executed_step_id IS NULL"), jobs, ["job_id"])
-    under_way = lookup(links, running, ["job_id"]).where("step_id = last_executed_step_id")
-    next_steps = not_begun.where("step_id = start_step_id").select(*_STEP)
-    next_steps = next_steps.union(under_way.select("job_id", "target"))
+    to_come, usual = side_by_side(
+        jobs.sparkSession,
+        lambda: _steps_to_come(running, jobs, job_steps),
+        lambda: materialize(step_baselines),
+    )
     paths = (
-        graphs.fewest_hops(_seeds(next_steps), _edges(links))
-        .select("node.*")
-        .join(step_baselines, _STEP, "left")
+        to_come.join(usual, _STEP, "left")
         .groupBy("job_id")
         .agg(
             F.count("*").alias("steps_left"),
@@ -113,6 +97,36 @@ def step_flow_success_odds(log: DataFrame, job_steps: DataFrame) -> DataFrame:
     return chances.join(_chances_to_end_well(moves), _STEP, "left").fillna(0.0, "run_chance")
 
 
+def _reached_from(starts: DataFrame, links: DataFrame) -> DataFrame:
+    # Two copies of the graph are searched at once; the `clean` one has only the success links.
+    copies = F.explode(F.lit([False, True]))
+    seeds = _seeds(starts.withColumn("clean", copies), "clean")
+    followed = links.withColumn("clean", copies).where("on_success OR NOT clean")
+    return (
+        graphs.fewest_hops(seeds, _edges(followed, "clean"))
+        .groupBy("node.job_id", "node.step_id")
+        .agg(F.min("hops").alias("min_hops"), F.bool_or("node.clean").alias("on_success_path"))
+    )
+
+
+def _looping(links: DataFrame) -> DataFrame:
+    # Every loop needs a link back, and stays within the span of its job's links back.
+    spans = links.where("target <= step_id").groupBy("job_id")
+    spans = spans.agg(F.min("target").alias("low"), F.max("step_id").alias("high"))
+    inside = F.expr("least(step_id, target) >= low AND greatest(step_id, target) <= high")
+    return graphs.loops(_edges(lookup(links, spans, ["job_id"], condition=inside))).select("node.*")
+
+
+def _steps_to_come(running: DataFrame, jobs: DataFrame, job_steps: DataFrame) -> DataFrame:
+    steps = lookup(job_steps, running, ["job_id"])
+    links = step_links(steps).where("on_success")
+    not_begun = lookup(steps.where("last_executed_step_id IS NULL"), jobs, ["job_id"])
+    under_way = lookup(links, running, ["job_id"]).where("step_id = last_executed_step_id")
+    next_steps = not_begun.where("step_id = start_step_id").select(*_STEP)
+    next_steps = next_steps.union(under_way.select("job_id", "target"))
+    return graphs.fewest_hops(_seeds(next_steps), _edges(links)).select("node.*")
+
+
 @tidy
 def _chances_to_end_well(moves: DataFrame) -> DataFrame:
     """Solve the absorbing Markov chain exactly, by bypassing steps until all moves are ends.

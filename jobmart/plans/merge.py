@@ -2,8 +2,8 @@
 
 A new row can only affect its job's runs that end at or after its start. So each touched job is
 recomputed from the week in which the first such run began. Run numbers go on from the earlier
-weeks, and baselines come from sums kept per job and week. The work follows the size and lateness
-of the delivery, not the length of the history. Every step can be repeated after a stop.
+weeks, and baselines come from sums kept per job and week. Those sums are all that is read of
+the weeks that a delivery does not reach. Every step can be repeated after a stop.
 """
 
 from __future__ import annotations
@@ -16,14 +16,14 @@ from pyspark.sql import functions as F
 
 from jobmart.codes import OUTCOME, SUCCEEDED
 from jobmart.functions.numbers import or_zero
-from jobmart.functions.times import WEEK, moment, period_start, week_of
+from jobmart.functions.times import moment, week_of
 from jobmart.operators import baselines, history
 from jobmart.operators.history import RUN
-from jobmart.operators.horizons import earliest, since_horizon, widened
+from jobmart.operators.horizons import earliest, run_week_horizons, since_horizon
 from jobmart.operators.log import outcomes
 from jobmart.operators.skew import lookup
-from jobmart.plans.ingest import land_log
 from jobmart.parallel import side_by_side
+from jobmart.plans.ingest import land_log
 from jobmart.sources.extracts import Extracts
 from jobmart.sources.layouts import JOB_BASELINES, Layout
 from jobmart.sources.mart import Mart
@@ -94,16 +94,31 @@ def recompute_history(mart: Mart) -> None:
     _merge_baselines(mart, horizons)
 
 
+def replace_baselines(mart: Mart, jobs: DataFrame, means: DataFrame) -> None:
+    """Give the listed jobs the baselines of these mean durations, or none; others keep theirs."""
+    means = materialize(means)
+
+    def splice(table: Table, rows: DataFrame) -> None:
+        kept = table.read().join(jobs, "job_id", "left_anti")
+        table.replace(kept.unionByName(rows).hint("rebalance"))
+
+    side_by_side(
+        mart.spark,
+        lambda: splice(mart.step_baselines, baselines.of_steps(means)),
+        lambda: splice(mart.job_baselines, baselines.of_jobs(means)),
+        lambda: splice(mart.job_profiles, baselines.profiles(means)),
+    )
+
+
 def _horizons(mart: Mart, new_rows: DataFrame, job_dim: DataFrame) -> DataFrame:
     """The Monday from which to recompute each job with new successes or another step count."""
-    touched = earliest(new_rows.where(F.col("run_status") == SUCCEEDED), "start_time")
-    runs = outcomes(mart.history_log.scan(), SUCCEEDED)
-    touched = widened(touched, runs, "start_time", "end_time")
+    successes = new_rows.where(F.col("run_status") == SUCCEEDED)
+    touched = run_week_horizons(successes, mart.history_log.scan())
 
     stored = mart.job_dim.read().selectExpr("job_id", "step_count AS stored_count")
     redefined = job_dim.join(stored, "job_id", "full").where("NOT (step_count <=> stored_count)")
     both = touched.union(redefined.select("job_id", moment(_BEFORE_ANY_RUN)))
-    return earliest(both, period_start("horizon", WEEK))
+    return earliest(both, "horizon")
 
 
 def _merge_runs(mart: Mart, job_dim: DataFrame, horizons: DataFrame) -> None:
@@ -160,14 +175,4 @@ def _weekly_totals(runs: DataFrame, steps: DataFrame, complete: DataFrame) -> Da
 
 def _merge_baselines(mart: Mart, horizons: DataFrame) -> None:
     totals = mart.table(WEEKLY_TOTALS).read().join(horizons, "job_id", "left_semi")
-    means = materialize(baselines.mean_durations(totals.where("executions > 0")))
-
-    def splice(table: Table, rows: DataFrame) -> None:
-        table.replace(table.read().join(horizons, "job_id", "left_anti").unionByName(rows))
-
-    side_by_side(
-        mart.spark,
-        lambda: splice(mart.step_baselines, baselines.of_steps(means)),
-        lambda: splice(mart.job_baselines, baselines.of_jobs(means)),
-        lambda: splice(mart.job_profiles, baselines.profiles(means)),
-    )
+    replace_baselines(mart, horizons, baselines.mean_durations(totals.where("executions > 0")))

@@ -7,6 +7,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from jobmart.sources import files
 from jobmart.sources.layouts import EXTRACTS
 
 _FORMAT_OPTIONS = {
@@ -90,6 +91,8 @@ def stream_source(
     files_per_portion: int | None = None,
 ) -> DataFrame:
     """One extract as a stream of its files, oldest first; by default all waiting files at once."""
+    if not files.exists(spark.sparkContext, f"{location}/{name}.{file_format}"):
+        raise FileNotFoundError(f"there is no {name}.{file_format} in {location}")
     reader = spark.readStream.format(file_format).options(**_FORMAT_OPTIONS[file_format])
     if files_per_portion:
         reader = reader.option("maxFilesPerTrigger", files_per_portion)

@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from jobmart.codes import SUCCEEDED
 from jobmart.functions.times import HOUR, add_seconds, day_of
-from jobmart.operators import history
-from jobmart.operators.horizons import earliest, since_horizon
+from jobmart.operators import baselines, history
+from jobmart.operators.horizons import earliest, run_week_horizons, since_horizon
 from jobmart.operators.log import decode
 from jobmart.plans.ingest import land_log
-from jobmart.plans.merge import merge_log_rows
+from jobmart.plans.merge import replace_baselines
 from jobmart.sources.extracts import Extracts
 from jobmart.sources.layouts import HISTORY_LOG, QUARANTINE, Layout
 from jobmart.sources.mart import Mart
@@ -20,8 +22,8 @@ from jobmart.sources.scratch import materialize
 from jobmart.sources.tables import Table
 from jobmart.streaming.feeds import Feed
 
-SUCCESSFUL_ROWS = Layout(
-    "successful_rows",
+ASSEMBLY_LOG = Layout(
+    "assembly_log",
     "instance_id bigint, job_id string, step_id int, start_time timestamp_ntz, "
     "end_time timestamp_ntz, duration_seconds int, run_status int, retries_attempted int",
     key=("instance_id",),
@@ -34,6 +36,14 @@ ASSEMBLED_RUNS = Layout(
     key=("instance_id",),
     weekly_by="end_time",
 )
+BASELINE_LOG = replace(ASSEMBLY_LOG, name="baseline_log")
+BASELINE_TOTALS = Layout(
+    "baseline_totals",
+    "job_id string, run_week timestamp_ntz, step_count int, step_id int, executions bigint, "
+    "seconds bigint, retries bigint",
+    key=("job_id", "run_week", "step_count", "step_id"),
+    weekly_by="run_week",
+)
 
 
 def stream_history_ingest(feed: Feed, location: str) -> StreamingQuery:
@@ -61,14 +71,11 @@ def delivery_report(
 
 def stream_run_assembly(feed: Feed, location: str) -> StreamingQuery:
     """Keep one row per successful run with its steps so far, in whichever order they arrive."""
-    stored, assembled = (Table(feed.spark, location, t) for t in (SUCCESSFUL_ROWS, ASSEMBLED_RUNS))
+    stored, assembled = (Table(feed.spark, location, t) for t in (ASSEMBLY_LOG, ASSEMBLED_RUNS))
 
     def assemble(portion: Extracts) -> None:
-        new_rows = decode(portion.job_history).where(F.col("run_status") == SUCCEEDED)
-        stored.add_new(new_rows.select(SUCCESSFUL_ROWS.columns).distinct())
-
+        horizons = earliest(_store_successes(portion, stored), "start_time")
         log = stored.scan()
-        horizons = earliest(new_rows, "start_time")
         job_dim = history.job_dim(portion.jobs, portion.job_steps)
         runs = materialize(history.known_runs(since_horizon(log, horizons, "end_time"), job_dim))
         their_rows = since_horizon(log, earliest(runs, "start_time"), "start_time")
@@ -78,9 +85,29 @@ def stream_run_assembly(feed: Feed, location: str) -> StreamingQuery:
 
 
 def stream_step_baselines(feed: Feed, mart: Mart) -> StreamingQuery:
-    """Merge each portion into the history tables, so estimates needn't wait for a rebuild."""
+    """Keep the mart's baselines current, so that estimates needn't wait for the next rebuild.
+
+    A late row can make a run complete or incomplete, so a running mean won't do. Sums are kept per
+    job and week instead, and the weeks that a portion can affect are summed again.
+    """
+    stored, totals = mart.table(BASELINE_LOG), mart.table(BASELINE_TOTALS)
+
+    def update(portion: Extracts) -> None:
+        successes = _store_successes(portion, stored)
+        horizons = run_week_horizons(successes, stored.scan())
+        totals.merge(
+            baselines.weekly_totals(since_horizon(stored.scan(), horizons, "start_time")),
+            stale=since_horizon(totals.scan(), horizons, "run_week"),
+        )
+        their_totals = totals.read().join(horizons, "job_id", "left_semi")
+        job_dim = history.job_dim(portion.jobs, portion.job_steps)
+        replace_baselines(mart, horizons, baselines.complete_means(their_totals, job_dim))
+
+    return feed.start("job_history", update, mart.location, "step_baselines")
 
-    def merge(portion: Extracts) -> None:
-        merge_log_rows(mart, portion)
 
-    return feed.start("job_history", merge, mart.location, "step_baselines")
+def _store_successes(portion: Extracts, stored: Table) -> DataFrame:
+    """Add a portion's successful rows to a table, and return them."""
+    successes = decode(portion.job_history).where(F.col("run_status") == SUCCEEDED)
+    stored.add_new(successes.select(stored.layout.columns).distinct())
+    return successes

@@ -14,7 +14,7 @@ from jobmart.sources.layouts import HISTORY_LOG, QUARANTINE
 from jobmart.sources.tables import Table
 from jobmart.streaming import activity, failures, history
 from jobmart.streaming.feeds import Feed
-from tests.builders import add_file, logged, with_ids, write_extracts
+from tests.builders import add_file, clean_run, defined, logged, with_ids, write_extracts
 from tests.comparing import assert_same, expected_rows, rows_of
 from tests.messy import messy_extracts
 from tests.stops import stop_at
@@ -107,9 +107,22 @@ def test_activity_changes(feed_with_a_stop, location, stored, messy_source):
 
 
 def test_step_baselines(feed_with_a_stop, mart, messy_source):
-    stop = ("history_quarantine", "add_new")
+    stop = ("step_baselines", "replace")
     feed_with_a_stop(history.stream_step_baselines, mart, by_delivery(), stop)
     assert_same(mart.step_baselines.read(), expected_rows(messy_source, "step_baselines"))
+    assert_same(mart.job_baselines.read(), expected_rows(messy_source, "job_baselines"))
+
+
+def test_late_steps_complete_a_run_and_then_spoil_it(spark, mart, tmp_path):
+    sunday_night = datetime(2024, 1, 7, 23, 59)
+    first, second, outcome = with_ids(clean_run("A", sunday_night, 120, 30))
+    foreign = second | dict(instance_id=9, step_id=3)
+    source = write_extracts(tmp_path / "source", **defined(A=2), job_history=[outcome])
+
+    for row, baselines in (first, []), (second, [("A", 1, 1, 120), ("A", 2, 1, 30)]), (foreign, []):
+        add_file(source, "job_history", [row])
+        history.stream_step_baselines(Feed(spark, source), mart).awaitTermination()
+        assert rows_of(spark.table(mart.step_baselines.sql_name)) == baselines
 
 
 def test_snapshots(feed_with_a_stop, with_baselines, messy_source):
