@@ -5,6 +5,7 @@ that the job and all it launches work on. The plan seeks a low sum of squared lo
 measured against its own size. In every pass, all schedules at once weigh a few other start times,
 and move with a chance that grows with their gain. That chance keeps a crowd from jumping into the
 same gap (Berenbrink et al., 2006), so the passes needed don't grow with the number of schedules.
+A pass that makes things worse all the same is undone, and the later ones move fewer schedules.
 """
 
 from __future__ import annotations
@@ -22,17 +23,15 @@ from jobmart.operators.launches import launch_waits
 from jobmart.operators.schedules import due_days, firing_seconds
 from jobmart.operators.skew import lookup
 from jobmart.plans.history import History
-from jobmart.sources.scratch import materialize
+from jobmart.sources.scratch import materialize, tidy
 
 SLOT = 15 * MINUTE
 _WEEK_SLOTS = WEEK // SLOT
 _SCHEDULER = "scheduler"
 _CELL = ["resource", "slot"]
-_OFFERS_PER_PASS = 3
+_OFFERS_PER_PASS = 6
 # A move must cut the load that a schedule meets by this share to be worth the trouble.
 _MIN_GAIN = 0.1
-# The chance to move to a place where the schedule would meet no load at all.
-_EAGERNESS = 0.5
 
 
 @dataclass(frozen=True)
@@ -47,6 +46,7 @@ class Limits:
     finish_by: int = 7 * HOUR
 
 
+@tidy
 def schedule_rebalance(
     history: History, week_from: date, limits: Limits = Limits(), passes: int = 6
 ) -> DataFrame:
@@ -57,21 +57,23 @@ def schedule_rebalance(
     the contention, which is the work active on a database as the average step there sees it.
     """
     source = history.extracts
-    days = materialize(
-        due_days(source.job_schedules, source.jobs, week_from, week_from + timedelta(6))
-    )
+    week_to = week_from + timedelta(6)
+    days = materialize(due_days(source.job_schedules, source.jobs, week_from, week_to))
     spans = _chain_spans(history, days.select("job_id").distinct())
     demand = _demand(days, spans)
     plan = materialize(_movable(days, spans, limits).withColumn("shift", F.lit(0).cast("bigint")))
 
     load = _load(demand, plan)
     before = after = _effect(load)
+    eagerness = 1.0
     for attempt in range(passes if before.cost else 0):
-        trial = _improved(plan, demand, load, attempt)
+        trial = _improved(plan, demand, load, attempt, eagerness)
         trial_load = _load(demand, trial)
         effect = _effect(trial_load)
         if effect.cost < after.cost and effect.peak <= before.peak:
             plan, load, after = trial, trial_load, effect
+        else:
+            eagerness /= 2
 
     return plan.withColumn("new_second", F.expr(f"from_second + shift * {SLOT}")).select(
         "schedule_id",
@@ -172,7 +174,9 @@ def _effect(load: DataFrame) -> Row:
     return effect.fillna(0.0).first()
 
 
-def _improved(plan: DataFrame, demand: DataFrame, load: DataFrame, attempt: int) -> DataFrame:
+def _improved(
+    plan: DataFrame, demand: DataFrame, load: DataFrame, attempt: int, eagerness: float
+) -> DataFrame:
     """The plan after each schedule has weighed a few other shifts against its present one."""
 
     def draw(purpose: int, below: Column) -> Column:
@@ -199,7 +203,7 @@ def _improved(plan: DataFrame, demand: DataFrame, load: DataFrame, attempt: int)
         )
     )
     luck = draw(_OFFERS_PER_PASS, F.lit(1000)) / 1000
-    moves = (F.col("gain") > _MIN_GAIN) & (luck < F.col("gain") * _EAGERNESS)
+    moves = (F.col("gain") > _MIN_GAIN) & (luck < F.col("gain") * eagerness)
     shift = F.when(moves, F.col("offer")).otherwise(F.col("shift"))
     return materialize(
         plan.join(best, "schedule_id", "left").withColumn("shift", shift).select(plan.columns)

@@ -27,6 +27,8 @@ def join_spans(
     then meets about as many spans as overlap it, however often they occur.
     """
     keys = list(keys)
+    # The join implies this filter. Stating it lets the widths reuse the join's work on the spans.
+    spans = spans.where(" AND ".join(f"`{name}` IS NOT NULL" for name in (*keys, start, end)))
     mean_length = F.ceil(F.avg(seconds_between(start, end) + 1)).alias("_width")
     widths = F.broadcast(hot_groups(spans, keys, mean_length).drop("group_rows"))
     width = F.coalesce("_width", F.lit(HOUR))
