@@ -55,7 +55,7 @@ def fit_duration_model(runs: DataFrame, cutoff: datetime, model: StoredModel) ->
 
 
 def run_features(runs: DataFrame, model: StoredModel) -> DataFrame:
-    """Each run with what its job's past leads to be `expected`, and the grounds to correct that."""
+    """Each run with the length `expected` from its job's past, and the features that correct it."""
     cutoff = datetime.fromisoformat(model.recall("cutoff"))
     effect = F.lit(model.recall("weekday_effects"))[F.weekday(day_of("start_time"))]
     rows = runs.select(*RUN, "start_time", "end_time", "duration_seconds", effect.alias("effect"))

@@ -211,5 +211,5 @@ def _improved(
 
 
 def _later_slot(slots: str) -> Column:
-    """`slot` moved on by so many; the week wraps round, so no load is lost at its ends."""
+    """`slot` moved on by so many; the week wraps around, so no load is lost at its ends."""
     return F.expr(f"pmod(slot + {slots}, {_WEEK_SLOTS})")

@@ -41,7 +41,7 @@ def failure_root_causes(
     sessions: DataFrame,
     min_score: float = 5.0,
 ) -> DataFrame:
-    """One row per incident and suspected cause, most likely first.
+    """One row per incident and suspected cause; the most likely has `cause_rank` 1.
 
     `incident_id` is the log id of the incident's first symptom. Of the `exposed_hours`,
     `troubled_hours` went wrong where `expected_hours` would be usual. `score` is the log of how

@@ -92,7 +92,7 @@ def _run_totals(log: DataFrame) -> DataFrame:
         "retries_attempted AS run_retries",
     )
     run = ["job_id", "run_id", "run_start", "run_seconds", "run_retries"]
-    # A run's list has one entry per step and time bucket, however often the step repeats.
+    # A run's list is bounded: it has one entry per step and time bucket, whatever the rows in it.
     outlines = (
         join_spans(successful_steps(log), runs, ["job_id"], "start_time", "run_start", "run_end")
         .groupBy(*run, "bucket", "step_id")

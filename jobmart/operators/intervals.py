@@ -16,6 +16,9 @@ from jobmart.functions.numbers import int_div
 from jobmart.functions.times import HOUR, period_number, seconds_between, to_seconds
 from jobmart.operators.skew import hot_groups, lookup
 
+# However brief a hot group's spans are on average, its longest is cut into about this many at most.
+_BUCKETS_PER_SPAN = 10_000
+
 
 def join_spans(
     points: DataFrame, spans: DataFrame, keys: Sequence[str], at: str, start: str, end: str
@@ -29,8 +32,9 @@ def join_spans(
     keys = list(keys)
     # The join implies this filter. Stating it lets the widths reuse the join's work on the spans.
     spans = spans.where(" AND ".join(f"`{name}` IS NOT NULL" for name in (*keys, start, end)))
-    mean_length = F.ceil(F.avg(seconds_between(start, end) + 1)).alias("_width")
-    widths = F.broadcast(hot_groups(spans, keys, mean_length).drop("group_rows"))
+    length = seconds_between(start, end) + 1
+    own_width = F.ceil(F.greatest(F.avg(length), F.max(length) / _BUCKETS_PER_SPAN))
+    widths = F.broadcast(hot_groups(spans, keys, own_width.alias("_width")).drop("group_rows"))
     width = F.coalesce("_width", F.lit(HOUR))
 
     touched = F.sequence(period_number(start, width), period_number(end, width))

@@ -15,7 +15,7 @@ from jobmart.functions.times import moment, round_to_minute
 from jobmart.operators import activity, captures, dashboard
 from jobmart.sources.extracts import Extracts
 from jobmart.sources.frames import literal_rows
-from jobmart.sources.layouts import REFRESH_KEYS
+from jobmart.sources.layouts import REFRESH_KEYS, SNAPSHOTS
 from jobmart.sources.mart import Mart
 from jobmart.sources.scratch import materialize, tidy
 
@@ -30,11 +30,13 @@ def refresh_active(mart: Mart, extracts: Extracts, clock: datetime) -> int:
 @tidy
 def append_snapshot(mart: Mart, extracts: Extracts, clock: datetime) -> int:
     """Store the running jobs' estimates under a new key, still unpublished, and return the key."""
-    key = _last_key(mart) + 1
-    mart.refresh_keys.add_new(literal_rows(mart.spark, [(key, None)], REFRESH_KEYS.schema))
-    hidden = hidden_jobs(mart, extracts)
-    running = activity.running_jobs(extracts.job_activity, extracts.sessions, hidden)
-    estimates = activity.active_job_etas(running, mart.job_profiles.read(), moment(clock))
+
+    def estimate() -> DataFrame:
+        hidden, profiles = hidden_jobs(mart, extracts), mart.job_profiles.read()
+        running = activity.running_jobs(extracts.job_activity, extracts.sessions, hidden)
+        return materialize(activity.active_job_etas(running, profiles, moment(clock)))
+
+    key, estimates = side_by_side(mart.spark, lambda: _claim_key(mart), estimate)
     mart.snapshots.append(estimates.withColumn("RefreshKey", F.lit(key)))
     return key
 
@@ -51,9 +53,10 @@ def publish_captures(mart: Mart, extracts: Extracts) -> None:
     A capture keeps the key it was first given. So repeating the call, also after a stop at any
     point, publishes just what is still missing.
     """
-    pending = _claim_keys(mart, extracts.polls)
+    pending = _claim_capture_keys(mart, extracts.polls)
     hidden, profiles = hidden_jobs(mart, extracts), mart.job_profiles.read()
-    mart.snapshots.append(captures.capture_estimates(extracts.polls, pending, hidden, profiles))
+    estimates = captures.capture_estimates(extracts.polls, pending, hidden, profiles)
+    mart.snapshots.append(materialize(estimates.select(SNAPSHOTS.columns)))
     _publish(mart, pending)
 
 
@@ -79,7 +82,13 @@ def hidden_jobs(mart: Mart, extracts: Extracts) -> DataFrame:
     return extracts.excluded_jobs.union(mart.excluded_jobs.read())
 
 
-def _claim_keys(mart: Mart, polls: DataFrame) -> DataFrame:
+def _claim_key(mart: Mart) -> int:
+    key = _last_key(mart) + 1
+    mart.refresh_keys.add_new(literal_rows(mart.spark, [(key, None)], REFRESH_KEYS.schema))
+    return key
+
+
+def _claim_capture_keys(mart: Mart, polls: DataFrame) -> DataFrame:
     """The captures not yet published, with their keys; new ones take the next, oldest first."""
     found = materialize(captures.capture_sessions(polls))
     new = captures.number_captures(found.join(mart.refresh_keys.read(), "polled_at", "left_anti"))

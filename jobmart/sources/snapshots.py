@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from jobmart.operators.constraints import enforce
 from jobmart.sources import files
 from jobmart.sources.layouts import SNAPSHOTS
-from jobmart.sources.scratch import materialize
 
 _PARTITIONS_PER_STATEMENT = 500
 
@@ -47,8 +46,11 @@ class SnapshotTable:
         return partitions.select(key.alias("RefreshKey"))
 
     def append(self, rows: DataFrame) -> None:
-        """Check and store snapshots. Earlier ones stay; a retry replaces only its own keys."""
-        rows = materialize(rows.select(SNAPSHOTS.columns))
+        """Check and store snapshots. Earlier ones stay; a retry replaces only its own keys.
+
+        The rows are read twice, so they should be materialized.
+        """
+        rows = rows.select(SNAPSHOTS.columns)
         enforce(rows, SNAPSHOTS.key, SNAPSHOTS.required, SNAPSHOTS.name)
         writer = rows.hint("rebalance", "RefreshKey").write.partitionBy("RefreshKey")
         writer.option("partitionOverwriteMode", "dynamic").parquet(self._folder, mode="overwrite")

@@ -158,9 +158,8 @@ class Table:
     def _shaped(self, rows: DataFrame) -> DataFrame:
         columns = [f"CAST(`{name}` AS {kind}) `{name}`" for name, kind in self.layout.types.items()]
         if self.layout.weekly_by:
-            return rows.withColumn("week", week_of(self.layout.weekly_by)).selectExpr(
-                *columns, "week"
-            )
+            rows = rows.withColumn("week", week_of(self.layout.weekly_by))
+            columns.append("week")
         return rows.selectExpr(*columns)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
