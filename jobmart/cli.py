@@ -39,6 +39,7 @@ _FOLDER_STREAMS = {
     "failure_bursts": failures.stream_failure_bursts,
     "activity_upsert": activity.stream_activity_upsert,
     "activity_changes": activity.stream_activity_changes,
+    "hourly_workload": activity.stream_hourly_workload,
 }
 
 

@@ -3,6 +3,8 @@
 import pytest
 
 from jobmart.cli import main
+from jobmart.sources.tables import Table
+from jobmart.streaming.activity import HOURLY_WORKLOAD
 from tests.builders import write_extracts
 from tests.comparing import rows_of
 from tests.worked_case import CLOCK, TABLES, activity, at
@@ -48,6 +50,27 @@ def test_a_day_in_the_life_of_a_mart(run, source, tmp_path):
     assert "Job C" not in run("dashboard", *mart)
 
 
+def test_a_mart_fed_by_deliveries(run, source, tmp_path):
+    raw, mart = ("--source", source), ("--mart", tmp_path / "mart")
+
+    assert run("merge", *raw, *mart, "--delivery", 1) == "merged\n"
+    assert run("merge", *raw, *mart, "--delivery", 1) == "merged before\n"
+    run("backfill", *raw, *mart)
+    assert "Job C" in run("dashboard", *mart)
+
+    run("archive", *mart, "--before", "2020-09-29")
+    kept = run("report", "bottleneck_steps", *raw, *mart)
+    assert "|B " in kept and "|A " not in kept
+
+
+def test_the_daily_cycle_and_a_stream_share_a_folder(spark, run, source, tmp_path):
+    location = str(tmp_path / "mart")
+    assert "2020-09-29 13:05:00" in run("daily", "--source", source, "--mart", location)
+    run("stream", "hourly_workload", "--source", source, "--mart", location)
+    workload = Table(spark, location, HOURLY_WORKLOAD).read()
+    assert rows_of(workload) == [(at(13, 0), "Loads", 1, 1, at(13, 0))]
+
+
 def test_a_named_query_can_be_saved(spark, run, source, tmp_path):
     run("query", "running_jobs", "--source", source, "--save-to", tmp_path / "result")
     saved = spark.read.parquet(str(tmp_path / "result"))
