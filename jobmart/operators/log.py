@@ -9,6 +9,8 @@ cannot change its result.
 from __future__ import annotations
 
 from datetime import date
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,7 +33,7 @@ def decode(job_history: DataFrame) -> DataFrame:
         "start_time": F.coalesce(unpack_timestamp("run_date", "run_time"), moment(date.min)),
         "duration_seconds": or_zero(unpack_seconds("run_duration")),
     }
-    valid = job_history.where(_defect().isNull()).withColumns(decoded)
+    valid = job_history.where(reduce(and_, _checks().values())).withColumns(decoded)
     return valid.withColumn("end_time", add_seconds("start_time", "duration_seconds"))
 
 
@@ -51,7 +53,8 @@ def decode_history(job_history: DataFrame) -> DataFrame:
 
 def history_quarantine(job_history: DataFrame) -> DataFrame:
     """Every undecodable log row once and whole, with the first `reason` that applies."""
-    return job_history.withColumn("reason", _defect()).where("reason IS NOT NULL").distinct()
+    reasons = (F.when(~met.eqNullSafe(True), reason) for reason, met in _checks().items())
+    return job_history.withColumn("reason", F.coalesce(*reasons)).dropna(subset="reason").distinct()
 
 
 def outcomes(log: DataFrame, *statuses: int) -> DataFrame:
@@ -100,9 +103,10 @@ def _with_status(rows: DataFrame, statuses: tuple[int, ...]) -> DataFrame:
     return rows.where(F.col("run_status").isin(*statuses)) if statuses else rows
 
 
-def _defect() -> Column:
-    return (
-        F.when(~is_date("run_date"), "bad_date")
-        .when(~is_time("run_time"), "bad_time")
-        .when(F.col("run_duration") < 0, "negative_duration")
-    )
+def _checks() -> dict[str, Column]:
+    """What a valid row satisfies, by the reason given if it doesn't. A null satisfies none."""
+    return {
+        "bad_date": is_date("run_date"),
+        "bad_time": is_time("run_time"),
+        "negative_duration": F.col("run_duration") >= 0,
+    }

@@ -1,8 +1,9 @@
-"""Reading the extracts in every format, and landing them."""
+"""Reading the extracts in every format, and landing them. Damaged rows here are made up."""
 
 import pytest
 from pyspark.sql import functions as F
 
+from jobmart.operators.log import decode_history, history_quarantine
 from jobmart.plans.ingest import ingest_sources, landed_sources
 from jobmart.sources.extracts import SchemaMismatch, read_sources
 from jobmart.sources.layouts import QUARANTINE
@@ -23,6 +24,14 @@ def test_every_format_keeps_quotes_line_breaks_nulls_and_times(
     assert_same(read_sources(spark, str(tmp_path), file_format, verify=True).job_history, original)
 
 
+def test_a_missing_packed_value_is_undecodable(extracts_of):
+    packed = ("run_date", "run_time", "run_duration")
+    blanked = [row | {name: None} for row, name in zip(LOG, packed)]
+    log = extracts_of(job_history=[*blanked, LOG[3]]).job_history
+    assert rows_of(decode_history(log), "instance_id") == [(4,)]
+    assert rows_of(history_quarantine(log), "instance_id") == [(1,), (2,), (3,)]
+
+
 def test_a_missing_or_mistyped_column_is_named(spark, worked, tmp_path):
     damaged = worked.extracts.jobs.drop("name").withColumn("enabled", F.lit("yes"))
     damaged.write.parquet(f"{tmp_path}/jobs.parquet")
