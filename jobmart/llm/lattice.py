@@ -17,7 +17,7 @@ _UNKNOWN_PENALTY = 10.0
 
 # `best[n]` is the best path through the first n characters. Edges come sorted by where they end, so
 # the path that an edge continues is final, and the one that it challenges is the last of the list.
-_VITERBI = """
+VITERBI = """
 aggregate(
   edges,
   array(named_struct('score', 0D, 'ids', CAST(array() AS array<int>))),
@@ -33,13 +33,31 @@ aggregate(
   best -> element_at(best, -1).ids)
 """
 
+# `stops[n]` is where the piece that starts at n ends, or -1. Each step takes the best edge that
+# covers exactly two neighbouring pieces, the leftmost on a tie.
+MERGES = """
+aggregate(
+  sequence(1, element_at(edges, -1).stop),
+  sequence(1, element_at(edges, -1).stop),
+  (stops, step) -> aggregate(
+    edges,
+    nullif(edges[0], edges[0]),
+    (best, edge) -> if(
+      get(stops, stops[edge.start]) = edge.stop AND (best IS NULL OR edge.score > best.score),
+      edge,
+      best),
+    best -> transform(stops, (stop, n) ->
+      CASE n WHEN best.start THEN best.stop WHEN stops[best.start] THEN -1 ELSE stop END)),
+  stops -> filter(edges, edge -> stops[edge.start] = edge.stop).id)
+"""
+
 
-def segment(words: DataFrame, keys: list[str], model: PieceModel) -> DataFrame:
-    """The `keys` of each row, which identify it, and the `ids` of its non-empty `word`.
+def segment(words: DataFrame, keys: list[str], model: PieceModel, fold: str) -> DataFrame:
+    """The `keys` of each row, which identify it, and the `ids` of its `word`, if it has one.
 
-    The pieces have the highest sum of scores; of equally good ways, the one whose last piece is
-    longest wins. A character without a piece is spelled in bytes. If the rows are partitioned by
-    some of the keys, no edge is shuffled.
+    With the fold `VITERBI` the pieces have the highest sum of scores; of equally good ways, the
+    one whose last piece is longest wins. A character without a piece is spelled in bytes. If the
+    rows are partitioned by some of the keys, no edge is shuffled.
     """
     spark, longest = words.sparkSession, max(map(len, model.pieces))
     ids, scores = zip(*model.pieces.values())
@@ -62,7 +80,7 @@ def segment(words: DataFrame, keys: list[str], model: PieceModel) -> DataFrame:
     )
     edges = substrings.join(pieces, "piece", "left").where("id IS NOT NULL OR size = 1")
     lattices = edges.groupBy(*keys).agg(F.sort_array(F.collect_list(edge)).alias("edges"))
-    paths = lattices.select(*keys, F.expr(_VITERBI).alias("path"))
+    paths = lattices.select(*keys, F.expr(fold).alias("path"))
     spelled = F.flatten(F.transform("path", lambda step: _ids_of(step, model.byte_ids)))
     ids = F.when(F.array_min("path") < 0, spelled).otherwise(F.col("path"))
     return paths.select(*keys, ids.alias("ids"))

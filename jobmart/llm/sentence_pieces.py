@@ -28,7 +28,7 @@ from jobmart.llm.batches import (
     map_batches,
     positions_in,
 )
-from jobmart.llm.lattice import segment
+from jobmart.llm.lattice import VITERBI, segment
 from jobmart.llm.piece_models import PieceModel
 from jobmart.llm.stages import stored
 from jobmart.llm.word_counts import count_words, most_used
@@ -37,6 +37,7 @@ from jobmart.sources.scratch import tidy
 
 # A lattice takes about 30 edges per word, which a task sorts.
 _TASK_WORDS = 40_000
+_ROW = ["owner", "content"]
 
 
 class WordCutter:
@@ -85,13 +86,18 @@ class WordIndex:
 
 
 def encode(
-    docs: DataFrame, model: PieceModel, held_words: int = 1_000_000, longest_word: int = 1024
+    docs: DataFrame,
+    model: PieceModel,
+    fold: str = VITERBI,
+    held_words: int = 1_000_000,
+    longest_word: int = 1024,
 ) -> DataFrame:
     """For each row, its `doc_id`, the `ids` of its text, and that text's CRC-32 as `text_crc32`.
 
-    The pieces are those with the highest sum of scores. That is what the SentencePiece library
-    gives for a unigram model. With a BPE model it reads the same vocabulary, and may choose other
-    pieces for the same text. Texts are not normalised, so `decoded` restores them exactly.
+    The pieces are those with the highest sum of scores, which is what the SentencePiece library
+    gives for a unigram model. For a BPE model the library merges in order instead, and may pick
+    other pieces of the same vocabulary; `fold=MERGES` gives those. Texts are not normalised, so
+    `decoded` restores them exactly.
 
     A stretch of over `longest_word` characters without a possible cut is cut at that length, where
     a piece then ends. A null or empty text has no ids. Repeated rows and rows without an id are
@@ -100,19 +106,21 @@ def encode(
     if len(model.byte_ids) != 256:
         raise ValueError("the model must be able to spell unknown characters in bytes")
     docs, cutter = id_and_text(docs), WordCutter(model, longest_word)
-    held = _frequent_words(docs, model, cutter, held_words)
-
-    outline = partial(_outline, cutter, WordIndex(held["word"].combine_chunks()))
-    layout = "doc_id long, text_crc32 long, codes binary, rare array<binary>"
-    outlines = map_batches(docs, outline, layout)
-    outlines = stored(outlines.withColumn("row", F.monotonically_increasing_id()))
-    tasks = _tasks(outlines, outlines.agg(F.sum(F.size("rare"))).first()[0] or 0)
-
-    rare = outlines.select("row", "rare").repartition(tasks, "row")
-    rare = rare.select("row", F.posexplode("rare")).selectExpr("row", "pos", "string(col) AS word")
-    in_order = F.sort_array(F.collect_list(F.struct("pos", "ids")))["ids"]
-    segmented = segment(rare, ["row", "pos"], model).groupBy("row").agg(in_order.alias("rare_ids"))
-    complete = outlines.drop("rare").repartition(tasks, "row").join(segmented, "row", "left")
+    held, rare_uses = _frequent_words(count_words(docs, cutter), model, fold, held_words)
+    index, tasks = WordIndex(held["word"].combine_chunks()), _tasks(docs, rare_uses)
+    # Rows with the same id and text have the same rare words, and may share them.
+    docs = docs.selectExpr("*", "coalesce(doc_id, 0) AS owner", "xxhash64(text) AS content")
+
+    layout = "owner long, content long, rare array<binary>"
+    rare = map_batches(docs, partial(_rare_words, cutter, index), layout)
+    rare = rare.repartition(tasks, *_ROW).distinct()
+    rare = rare.select(*_ROW, F.posexplode_outer("rare")).withColumn("word", F.expr("string(col)"))
+    in_order = F.sort_array(F.collect_list(F.struct("pos", "ids")))["ids"].alias("rare_ids")
+    segmented = segment(rare, [*_ROW, "pos"], model, fold).groupBy(*_ROW).agg(in_order)
+
+    layout = "owner long, content long, doc_id long, text_crc32 long, codes binary"
+    outlines = map_batches(docs, partial(_outline, cutter, index), layout)
+    complete = outlines.repartition(tasks, *_ROW).join(segmented, _ROW, "left")
     fill = partial(_fill, held["ids"].combine_chunks())
     schema = "doc_id long, ids array<int>, text_crc32 long"
     return map_batches(complete, fill, schema, "codes", 1 << 20)
@@ -131,33 +139,41 @@ def decoded(ids: Column, model: PieceModel) -> Column:
 
 
 @tidy
-def _frequent_words(docs: DataFrame, model: PieceModel, cutter: WordCutter, most: int) -> pa.Table:
-    """At most so many short words, the most frequent first: `word` and `ids`."""
-    counts = stored(count_words(docs, cutter).where("uses > 1 AND length(word) <= 32"))
-    words = most_used(counts, most).selectExpr("word AS spelling", "uses", "string(word) AS word")
+def _frequent_words(
+    counts: DataFrame, model: PieceModel, fold: str, most: int
+) -> tuple[pa.Table, int]:
+    """At most so many short words with their `ids`, most used first; and the uses of all others."""
+    counts = stored(counts)
+    words = most_used(counts.where("uses > 1 AND length(word) <= 32"), most)
+    words = words.selectExpr("word AS spelling", "uses", "string(word) AS word")
     words = words.repartition(_tasks(words, words.count()), "spelling")
-    held = segment(words, ["spelling", "uses"], model).toDF("word", "uses", "ids")
-    return held.toArrow().sort_by([("uses", "descending")])
+    held = stored(segment(words, ["spelling", "uses"], model, fold).toDF("word", "uses", "ids"))
+    total, covered = (rows.agg(F.sum("uses")).first()[0] or 0 for rows in (counts, held))
+    return held.toArrow().sort_by([("uses", "descending")]), total - covered
 
 
 def _tasks(rows: DataFrame, words: int) -> int:
     return max(rows.sparkSession.sparkContext.defaultParallelism, words // _TASK_WORDS)
 
 
+def _rare_words(cutter: WordCutter, held: WordIndex, batch: pa.RecordBatch) -> Columns:
+    words = cutter(batch["text"])
+    places = np.flatnonzero((held.places(words.distinct) < 0)[words.codes])
+    rare = lists(words.distinct.take(words.codes[places]), np.searchsorted(places, words.bounds))
+    return {"owner": batch["owner"], "content": batch["content"], "rare": rare}
+
+
 def _outline(cutter: WordCutter, held: WordIndex, batch: pa.RecordBatch) -> Columns:
-    """Texts as `codes`: each word's place among the held ones from 1, or 0 if it is `rare`.
+    """Texts as `codes`: each word's place among the held ones from 1, or 0 if it is rare.
 
     The codes' first bytes are compressed together, then their second ones, and so on.
     """
     words, compress = cutter(batch["text"]), zstandard.ZstdCompressor(1).compress
     codes = (held.places(words.distinct) + 1).astype("<u4")[words.codes]
     planes = codes.view(np.uint8).reshape(-1, 4).T
-    rare = words.distinct.take(words.codes[codes == 0])
-    return {
-        "doc_id": batch["doc_id"],
+    return dict(zip(batch.schema.names, batch.columns)) | {
         "text_crc32": [zlib.crc32(text.as_buffer()) for text in batch["text"]],
         "codes": [compress(planes[:, a:b].tobytes()) for a, b in pairwise(words.bounds)],
-        "rare": lists(rare, bounds_of(codes == 0)[words.bounds]),
     }
 
 
