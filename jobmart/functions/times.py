@@ -57,11 +57,6 @@ def period_start(time: Operand, seconds: int) -> Column:
     return from_seconds(period_number(time, seconds) * seconds)
 
 
-def as_instant(time: Operand) -> Column:
-    """A wall-clock time read as UTC, for watermarks, which accept no other type."""
-    return F.timestamp_seconds(seconds_between(moment(date(1970, 1, 1)), time))
-
-
 def whole_second(time: Operand) -> Column:
     """A time without its fraction of a second."""
     return from_seconds(to_seconds(time))

@@ -1,4 +1,4 @@
-SELECT hour_start, category_name, count(*) AS runs_seen,
+SELECT hour_start, coalesce(category_name, '(unknown job)') AS category_name, count(*) AS runs_seen,
        count(*) FILTER (start_execution_date >= hour_start) AS runs_begun,
        min(start_execution_date) AS oldest_start
 FROM (
@@ -8,5 +8,5 @@ FROM (
     WHERE session_id = current_session_id
       AND start_execution_date IS NOT NULL AND stop_execution_date IS NULL
 )
-JOIN defined_jobs USING (job_id)
+LEFT JOIN defined_jobs USING (job_id)
 GROUP BY ALL

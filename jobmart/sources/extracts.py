@@ -59,6 +59,11 @@ class Extracts:
         setattr(self, name, rows)
         return rows
 
+    def check(self, *names: str) -> None:
+        """Open these extracts now, so that a fault in one shows before anything is written."""
+        for name in names:
+            getattr(self, name)
+
     def replacing(self, **frames: DataFrame) -> Extracts:
         """These extracts, with other rows for the tables named."""
         return Extracts(lambda name: frames[name] if name in frames else getattr(self, name))

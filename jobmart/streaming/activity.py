@@ -2,19 +2,23 @@
 
 from __future__ import annotations
 
+import logging
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from jobmart.functions.times import HOUR, as_instant, period_start
+from jobmart.functions.times import HOUR, period_start
 from jobmart.operators import captures
 from jobmart.operators.activity import IS_OPEN
+from jobmart.operators.skew import lookup
 from jobmart.plans.refresh import hidden_jobs, publish_captures
 from jobmart.sources.extracts import Extracts
 from jobmart.sources.frames import literal_rows
 from jobmart.sources.layouts import Layout
 from jobmart.sources.mart import Mart
 from jobmart.sources.scratch import materialize
-from jobmart.sources.tables import Table
+from jobmart.sources.tables import Table, in_weeks, weeks_in
 from jobmart.streaming.feeds import Feed
 
 _CAPTURE = "polled_at timestamp_ntz, session_id bigint"
@@ -47,6 +51,12 @@ OVERRUN_ALERTS = Layout(
     key=("job_id", "start_execution_date"),
     weekly_by="start_execution_date",
 )
+SEEN_RUNS = Layout(
+    "seen_runs",
+    f"hour_start timestamp_ntz, {_RUN}",
+    key=("hour_start", "job_id", "start_execution_date"),
+    weekly_by="hour_start",
+)
 HOURLY_WORKLOAD = Layout(
     "hourly_workload",
     "hour_start timestamp_ntz, category_name string, runs_seen bigint, runs_begun bigint, "
@@ -54,6 +64,9 @@ HOURLY_WORKLOAD = Layout(
     key=("hour_start", "category_name"),
     weekly_by="hour_start",
 )
+UNKNOWN_CATEGORY = "(unknown job)"
+
+_logger = logging.getLogger(__name__)
 
 
 def stream_snapshots(feed: Feed, mart: Mart) -> StreamingQuery:
@@ -95,7 +108,7 @@ def stream_activity_changes(feed: Feed, location: str) -> StreamingQuery:
     """Turn successive captures into events: a run started, advanced, ended or was lost.
 
     The newest capture's open runs are stored, with its time and session as the table's note, to
-    be compared with the next. A capture that is no newer than that one has been handled.
+    be compared with the next. A capture that is no newer than that one is logged and skipped.
     """
     events, remembered = (Table(feed.spark, location, t) for t in (ACTIVITY_CHANGES, OPEN_RUNS))
 
@@ -104,7 +117,10 @@ def stream_activity_changes(feed: Feed, location: str) -> StreamingQuery:
         last = literal_rows(feed.spark, [note] if note else [], _CAPTURE)
         arrived = captures.capture_sessions(portion.polls)
         if note:
-            arrived = arrived.where(F.col("polled_at") > last.select("polled_at").scalar())
+            is_newer = F.col("polled_at") > last.select("polled_at").scalar()
+            if skipped := arrived.where(~is_newer).count():
+                _logger.warning("skipping %d captures that are not newer than %s", skipped, note[0])
+            arrived = arrived.where(is_newer)
         arrived = materialize(captures.number_captures(arrived))
         newest = arrived.orderBy(F.desc("position"))
         newest = newest.selectExpr("CAST(polled_at AS STRING)", "session_id", "position").first()
@@ -123,28 +139,34 @@ def stream_activity_changes(feed: Feed, location: str) -> StreamingQuery:
     return feed.start("polls", compare, location, "activity_changes")
 
 
-def stream_hourly_workload(feed: Feed, location: str, lateness: str = "1 day") -> StreamingQuery:
+def stream_hourly_workload(feed: Feed, location: str) -> StreamingQuery:
     """Count per hour and category the runs seen running, long before the log reports their end.
 
-    Captures, unlike log rows, come nearly in order. So the runs already counted are kept in
-    Spark's state store, and an hour is forgotten once captures are `lateness` past its start.
+    The runs seen in each hour are stored, and the hours that a portion touches are counted again.
+    So captures may come in any order. A job that `jobs` lacks counts under `UNKNOWN_CATEGORY`.
     """
-    seen = (
-        feed.stream("polls")
-        .where(f"{IS_OPEN} AND session_id = current_session_id")
-        .select(*captures.OBSERVED_RUN, period_start("polled_at", HOUR).alias("hour_start"))
-        .withColumn("event_time", as_instant("hour_start"))
-        .withWatermark("event_time", lateness)
-        .dropDuplicates()
-    )
-    counts = (
-        seen.join(feed.extracts().jobs, "job_id")
-        .groupBy("event_time", "hour_start", "category_name")
-        .agg(
-            F.count("*").alias("runs_seen"),
-            F.expr("count_if(start_execution_date >= hour_start) AS runs_begun"),
-            F.min("start_execution_date").alias("oldest_start"),
+    seen, workload = (Table(feed.spark, location, t) for t in (SEEN_RUNS, HOURLY_WORKLOAD))
+
+    def recount(portion: Extracts) -> None:
+        running = portion.polls.where(f"{IS_OPEN} AND session_id = current_session_id")
+        running = running.withColumn("hour_start", period_start("polled_at", HOUR))
+        running = materialize(running.select(SEEN_RUNS.columns).distinct())
+        seen.add_new(running)
+        hours, weeks = running.select("hour_start").distinct(), weeks_in(running, "hour_start")
+
+        def touched(table: Table) -> DataFrame:
+            return lookup(table.scan().where(in_weeks(weeks)), hours, ["hour_start"], "left_semi")
+
+        category = F.coalesce("category_name", F.lit(UNKNOWN_CATEGORY)).alias("category_name")
+        counts = (
+            lookup(touched(seen), portion.jobs, ["job_id"], "left")
+            .groupBy("hour_start", category)
+            .agg(
+                F.count("*").alias("runs_seen"),
+                F.expr("count_if(start_execution_date >= hour_start) AS runs_begun"),
+                F.min("start_execution_date").alias("oldest_start"),
+            )
         )
-    )
-    workload = Table(feed.spark, location, HOURLY_WORKLOAD)
-    return feed.sink(counts, workload.merge, location, "hourly_workload")
+        workload.merge(counts, stale=touched(workload))
+
+    return feed.start("polls", recount, location, "hourly_workload")

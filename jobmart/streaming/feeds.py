@@ -49,25 +49,18 @@ class Feed:
     ) -> StreamingQuery:
         """Call `handle` with each new portion of one extract, and the others as they stand."""
 
-        def on_portion(portion: DataFrame) -> None:
-            handle(self.extracts().replacing(**{extract: portion}))
-
-        return self.sink(self.stream(extract), on_portion, location, job)
-
-    def sink(
-        self, rows: DataFrame, handle: Callable[[DataFrame], None], location: str, job: str
-    ) -> StreamingQuery:
-        """Call `handle` with each batch of new or changed rows, checkpointing under `location`."""
-
         @tidy
-        def on_batch(batch: DataFrame, number: int) -> None:
+        def on_portion(portion: DataFrame, number: int) -> None:
             _logger.info("%s: portion %d", job, number)
-            handle(batch)
+            extracts = self.extracts()
+            # A portion has the declared columns whatever its files hold, so those are checked.
+            extracts.check(extract)
+            handle(extracts.replacing(**{extract: portion}))
 
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         return (
-            rows.writeStream.outputMode("update")
-            .foreachBatch(on_batch)
+            self.stream(extract)
+            .writeStream.foreachBatch(on_portion)
             .option("checkpointLocation", f"{location}/checkpoints/{job}")
             .trigger(**trigger)
             .start()

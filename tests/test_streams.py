@@ -87,7 +87,7 @@ def test_history_ingest(feed_with_a_stop, location, stored, messy_source):
         (failures.stream_failure_rates, failures.FAILURE_RATES, by_delivery()),
         (failures.stream_failure_bursts, failures.FAILURE_BURSTS, by_delivery()),
         (activity.stream_activity_upsert, activity.ACTIVITY_COPY, shuffled("polls")),
-        (activity.stream_hourly_workload, activity.HOURLY_WORKLOAD, by_capture()),
+        (activity.stream_hourly_workload, activity.HOURLY_WORKLOAD, shuffled("polls")),
     ],
     ids=["run_assembly", "failure_rates", "failure_bursts", "activity_upsert", "hourly_workload"],
 )
@@ -98,6 +98,21 @@ def test_streams_that_merge(
     assert_same(stored(layout), expected_rows(messy_source, job.__name__))
 
 
+def test_the_workload_counts_captures_that_come_weeks_late_and_unknown_jobs(
+    spark, tmp_path, location, stored
+):
+    source = write_extracts(tmp_path / "source", **defined(A=1))
+    new, old = datetime(2024, 4, 30, 5), datetime(2024, 4, 2, 5)
+    for job, time in ("A", new), ("GONE", old):
+        run = dict(job_id=job, session_id=1, current_session_id=1, start_execution_date=time)
+        add_file(source, "polls", [run | dict(polled_at=time)])
+        activity.stream_hourly_workload(Feed(spark, source), location).awaitTermination()
+    assert rows_of(stored(activity.HOURLY_WORKLOAD)) == [
+        (old, activity.UNKNOWN_CATEGORY, 1, 1, old),
+        (new, "Loads", 1, 1, new),
+    ]
+
+
 def test_activity_changes(feed_with_a_stop, location, stored, messy_source):
     feed_with_a_stop(
         activity.stream_activity_changes, location, by_capture(), ("open_runs", "replace")
