@@ -107,21 +107,23 @@ def database_contention(log: DataFrame, job_steps: DataFrame) -> DataFrame:
 
 
 def maintenance_windows(
-    log: DataFrame, job_steps: DataFrame, since: datetime, hours: int = 4
+    log: DataFrame, job_steps: DataFrame, since: datetime | None = None, hours: int = 4
 ) -> DataFrame:
     """For each database in use, the hours of the week in which steps have worked on it least.
 
     The window opens on `weekday` (Monday is 0) at `start_hour`; `busy_seconds` is the work that
-    fell into it since the given time. Of equally quiet windows, the one with the quietest hours
-    before and after it wins, and then the earliest.
+    fell into it, over the whole log or `since` a given time. Of equally quiet windows, the one with
+    the quietest hours before and after it wins, and then the earliest.
     """
     step, week_hours = ["job_id", "step_id"], WEEK // HOUR
-    recent = steps(log).where(f"run_status != {IN_PROGRESS} AND duration_seconds > 0")
-    recent = recent.where(F.col("start_time") >= moment(since))
-    recent = once(recent, *step, "start_time", "end_time")
+    attempts = steps(log).where(f"run_status != {IN_PROGRESS} AND duration_seconds > 0")
+    if since:
+        attempts = attempts.withColumn("start_time", F.greatest("start_time", moment(since)))
+        attempts = attempts.where("end_time > start_time")
+    attempts = once(attempts, *step, "start_time", "end_time")
     held = f"least(ends, (hour + 1) * {HOUR}) - greatest(begins, hour * {HOUR})"
     weekly = (
-        lookup(recent, job_steps.dropna(subset="database_name"), step)
+        lookup(attempts, job_steps.dropna(subset="database_name"), step)
         .withColumns({"begins": to_seconds("start_time"), "ends": to_seconds("end_time")})
         .selectExpr("*", f"explode(sequence(begins div {HOUR}, (ends - 1) div {HOUR})) AS hour")
         .groupBy("database_name", F.expr(f"hour % {week_hours} AS hour"))

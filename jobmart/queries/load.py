@@ -62,11 +62,10 @@ def database_contention(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def maintenance_windows(
-    spark: SparkSession, source: Source, clock: datetime = CLOCK, weeks: int = 8
+    spark: SparkSession, source: Source, since: datetime | None = None
 ) -> DataFrame:
-    """Each database's quietest four hours of the week, going by the recent weeks."""
+    """Each database's quietest four hours of the week, by default going by the whole log."""
     history = open_history(spark, source)
-    since = clock - timedelta(weeks=weeks)
     return load.maintenance_windows(history.log, history.extracts.job_steps, since)
 
 

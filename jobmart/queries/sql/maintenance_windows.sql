@@ -3,7 +3,6 @@ WITH pieces AS (
            unnest(range(date_trunc('hour', start_time), end_time, INTERVAL 1 HOUR)) AS hour_start
     FROM decode_history JOIN defined_steps USING (job_id, step_id)
     WHERE step_id > 0 AND run_status <> 4 AND duration_seconds > 0 AND database_name IS NOT NULL
-      AND start_time >= TIMESTAMP '2024-04-30 05:00:20' - INTERVAL 8 WEEK
 ), weekly AS (
     SELECT database_name, (isodow(hour_start) - 1) * 24 + hour(hour_start) AS week_hour,
            sum(date_diff('second', greatest(start_time, hour_start),
