@@ -133,7 +133,7 @@ def _recurs_on_day() -> Column:
     days = F.datediff(day, first_day)
     weeks = int_div(days + F.dayofweek(first_day) - 1, 7)
     months = (F.year(day) - F.year(first_day)) * 12 + F.month(day) - F.month(first_day)
-    on_weekday = has_weekday("freq_interval", day)
+    on_weekday = (F.col("freq_interval") >= 1) & has_weekday("freq_interval", day)
     on_month_day = F.dayofmonth(day) == F.col("freq_interval")
     return (
         F.when(kind == ONCE, days == 0)

@@ -26,7 +26,8 @@ WITH calendars AS (
       AND CASE freq_type
           WHEN 1 THEN due = first_day
           WHEN 4 THEN freq_interval > 0 AND (due - first_day) % greatest(freq_interval, 1) = 0
-          WHEN 8 THEN freq_recurrence_factor > 0 AND freq_interval & (1 << dayofweek(due)) <> 0
+          WHEN 8 THEN least(freq_recurrence_factor, freq_interval) > 0
+              AND freq_interval & (1 << dayofweek(due)) <> 0
               AND (due - first_day - dayofweek(due) + dayofweek(first_day)) // 7
                   % greatest(freq_recurrence_factor, 1) = 0
           WHEN 16 THEN freq_recurrence_factor > 0 AND day(due) = freq_interval
