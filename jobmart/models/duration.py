@@ -60,7 +60,6 @@ def run_features(runs: DataFrame, model: StoredModel) -> DataFrame:
     effect = F.lit(model.recall("weekday_effects"))[F.weekday(day_of("start_time"))]
     rows = runs.select(*RUN, "start_time", "end_time", "duration_seconds", effect.alias("effect"))
     plain = F.expr("log1p(duration_seconds) - effect")
-    fadings = {days: Fading(days, cutoff) for days in _DRIFT_DAYS}
     past = with_track_record(
         rows,
         n=ordered.total(1),
@@ -70,13 +69,13 @@ def run_features(runs: DataFrame, model: StoredModel) -> DataFrame:
         products=ordered.total(plain * F.col("effect")),
         training_runs=ordered.total(is_training(cutoff).cast("int")),
         training_seconds=ordered.total(F.when(is_training(cutoff), F.col("duration_seconds"))),
-        **{f"n_{days}d": fading.total(1) for days, fading in fadings.items()},
-        **{f"plain_{days}d": fading.total(plain) for days, fading in fadings.items()},
+        **{f"n_{days}d": Fading(1, days) for days in _DRIFT_DAYS},
+        **{f"plain_{days}d": Fading(plain, days) for days in _DRIFT_DAYS},
     ).selectExpr("*", "try_divide(plain, n) AS level", "try_divide(effects, n) AS usual_effect")
 
     # The 1 in each divisor shrinks what rests on few runs towards no correction.
     def drift(days: int) -> Column:
-        total, weight = (fadings[days].at_start(f"{name}_{days}d") for name in ("plain", "n"))
+        total, weight = F.col(f"plain_{days}d"), F.col(f"n_{days}d")
         return ((total - weight * F.col("level")) / (weight + 1)).alias(f"drift_{days}d")
 
     sensitivity = "(products - effects * level) / (effect_squares - effects * usual_effect + 1)"

@@ -24,25 +24,19 @@ _PRIOR_RUNS = 10
 _MAX_LOG_ODDS = 10.0
 
 
-def risk_features(log: DataFrame, cutoff: datetime) -> DataFrame:
+def risk_features(log: DataFrame) -> DataFrame:
     """Every run that failed or succeeded, with its job's record up to its start."""
     failed = (F.col("run_status") == FAILED).cast("int").alias("failed")
     runs = once(outcomes(log, FAILED, SUCCEEDED), "job_id", "start_time", "end_time", failed)
-    fadings = {
-        f"{name}_{days}d": (Fading(days, cutoff), value)
-        for days in _RECENT_DAYS
-        for name, value in (("runs", 1), ("failures", "failed"))
-    }
     past = with_track_record(
         runs,
         runs=ordered.total(1),
         failures=ordered.total("failed"),
         latest=ordered.greatest(F.struct("end_time", "instance_id", "failed")),
-        **{name: fading.total(value) for name, (fading, value) in fadings.items()},
-    )
-    return materialize(
-        past.withColumns({name: f.at_start(name) for name, (f, _) in fadings.items()})
+        **{f"runs_{days}d": Fading(1, days) for days in _RECENT_DAYS},
+        **{f"failures_{days}d": Fading("failed", days) for days in _RECENT_DAYS},
     )
+    return materialize(past)
 
 
 def fit_failure_risk(features: DataFrame, cutoff: datetime, model: StoredModel) -> None:

@@ -6,51 +6,84 @@ gives them all, and no run can see itself or the future.
 
 from __future__ import annotations
 
-from dataclasses import replace
-from datetime import datetime
+from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from jobmart.functions.numbers import Operand, operand
-from jobmart.functions.times import DAY, moment, seconds_between
+from jobmart.functions.numbers import Operand, operand, or_zero
+from jobmart.functions.times import DAY, period_number, to_seconds
 from jobmart.operators import ordered
 from jobmart.operators.ordered import Fold
+from jobmart.sources.scratch import materialize
 
-# Keeps weights within the range of a double, however far a run lies from the landmark.
-_MAX_EXPONENT = 300.0
-
-
-def with_track_record(runs: DataFrame, /, **folds: Fold) -> DataFrame:
-    """Add each fold, taken over the job's runs that ended strictly before this one started."""
-    events = runs.selectExpr("*", "stack(2, start_time, false, end_time, true) AS (_time, _ended)")
-    at_ends = {n: replace(f, value=F.when(F.col("_ended"), f.value)) for n, f in folds.items()}
-    known = ordered.running(events, ["job_id"], ["_time", "_ended"], **at_ends)
-    return known.where("NOT _ended").drop("_time", "_ended")
+# Within a period, a weight that grows by e each day stays well inside the range of a double.
+_PERIOD_DAYS = 364
 
 
+@dataclass(frozen=True)
 class Fading:
-    """Sums in which a run's weight falls by a factor of e every so many days.
+    """A sum of `value` in which a run's weight falls by a factor of e every so many `days`.
 
-    Weights grow forward from a fixed landmark and are scaled back when read (Cormode et al.,
-    2009), which makes a fading sum a plain running total.
+    Weights grow forward from a landmark and are scaled back when read (Cormode et al., 2009),
+    which makes a fading sum a plain running total. Each period has its own landmark, and starts
+    with what is left of the periods before it.
     """
 
-    def __init__(self, days: int, landmark: datetime):
-        self._seconds = days * DAY
-        self._landmark = landmark
-
-    def total(self, value: Operand) -> Fold:
-        """The fold to pass to `with_track_record`."""
-        return ordered.total(operand(value) * self._weight("end_time"))
-
-    def at_start(self, name: str) -> Column:
-        """That fold's sum as it stood when the run started."""
-        return F.col(name) / self._weight("start_time")
-
-    def _weight(self, time: str) -> Column:
-        exponent = seconds_between(moment(self._landmark), time) / self._seconds
-        return F.exp(clamp(exponent, -_MAX_EXPONENT, _MAX_EXPONENT))
+    value: Operand
+    days: int
+
+    def weight(self, time: str) -> Column:
+        return F.exp(to_seconds(time) % (_PERIOD_DAYS * DAY) / (self.days * DAY))
+
+    def left_of(self, earlier: Column) -> Column:
+        """The sum of a list of (`_period`, `total`), faded to the landmark of this row's period."""
+
+        def add(total: Column, past: Column) -> Column:
+            age = (F.col("_period") - past["_period"]) * _PERIOD_DAYS
+            return total + or_zero(past["total"]) * F.exp(-age / self.days)
+
+        return F.aggregate(earlier, F.lit(0.0), add)
+
+
+def with_track_record(runs: DataFrame, /, **features: Fold | Fading) -> DataFrame:
+    """Add each feature, taken over the job's runs that ended strictly before this one started."""
+    fadings = {name: f for name, f in features.items() if isinstance(f, Fading)}
+    folds = features | {
+        name: ordered.total(operand(f.value) * f.weight("_time")) for name, f in fadings.items()
+    }
+    events = (
+        materialize(runs)
+        .selectExpr("*", "stack(2, start_time, false, end_time, true) AS (_time, _ended)")
+        .withColumn("_period", period_number("_time", _PERIOD_DAYS * DAY))
+        .withColumns({f"_{name}": F.when(F.col("_ended"), f.value) for name, f in folds.items()})
+    )
+    known = ordered.running(
+        events.unionByName(_brought_forward(events, folds, fadings), allowMissingColumns=True),
+        ["job_id", "_period"],
+        ["_time", "_ended"],
+        **{name: replace(fold, value=F.col(f"_{name}")) for name, fold in folds.items()},
+    )
+    scaled_back = {name: F.col(name) / f.weight("_time") for name, f in fadings.items()}
+    return known.where("NOT _ended").withColumns(scaled_back).select(*runs.columns, *features)
+
+
+def _brought_forward(
+    events: DataFrame, folds: dict[str, Fold], fadings: dict[str, Fading]
+) -> DataFrame:
+    """Per job and period, one event for all earlier periods. Having no time, it comes first."""
+    earlier = Window.partitionBy("job_id").orderBy("_period")
+    earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
+
+    def carried(name: str) -> Column:
+        if name not in fadings:
+            return folds[name].aggregate(name).over(earlier)
+        past = F.collect_list(F.struct("_period", F.col(name).alias("total"))).over(earlier)
+        return fadings[name].left_of(past)
+
+    totals = (fold.aggregate(f"_{name}").alias(name) for name, fold in folds.items())
+    periods = events.groupBy("job_id", "_period").agg(*totals)
+    return periods.select("job_id", "_period", *(carried(n).alias(f"_{n}") for n in folds))
 
 
 def clamp(value: Column, low: float, high: float) -> Column:

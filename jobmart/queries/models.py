@@ -62,7 +62,7 @@ def failure_risk_model(
 ) -> DataFrame:
     """Each later run's chance to fail, as known at its start."""
     model = _new_model(spark)
-    features = failure_risk.risk_features(open_history(spark, source).log, cutoff)
+    features = failure_risk.risk_features(open_history(spark, source).log)
     failure_risk.fit_failure_risk(features, cutoff, model)
     return failure_risk.predict_failure_risk(features, cutoff, model)
 
