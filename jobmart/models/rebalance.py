@@ -30,6 +30,7 @@ _WEEK_SLOTS = WEEK // SLOT
 _SCHEDULER = "scheduler"
 _CELL = ["resource", "slot"]
 _OFFERS_PER_PASS = 6
+_PATIENCE = 3
 # A move must cut the load that a schedule meets by this share to be worth the trouble.
 _MIN_GAIN = 0.1
 
@@ -48,13 +49,16 @@ class Limits:
 
 @tidy
 def schedule_rebalance(
-    history: History, week_from: date, limits: Limits = Limits(), passes: int = 6
+    history: History, week_from: date, limits: Limits = Limits(), least_gain: float = 0.01
 ) -> DataFrame:
     """One row per once-a-day schedule that fires in the week, of a job with baselines.
 
     It has the present and proposed start as packed times, the chain's length and its slack to
     the deadline. Every row also shows the whole plan's effect: the most runs active in a slot, and
     the contention, which is the work active on a database as the average step there sees it.
+
+    The search ends once three passes in a row have together lowered the cost by a share of less
+    than `least_gain`.
     """
     source = history.extracts
     week_to = week_from + timedelta(6)
@@ -65,15 +69,16 @@ def schedule_rebalance(
 
     load = _load(demand, plan)
     before = after = _effect(load)
-    eagerness = 1.0
-    for attempt in range(passes if before.cost else 0):
-        trial = _improved(plan, demand, load, attempt, eagerness)
+    eagerness, costs = 1.0, [before.cost]
+    while before.cost and still_gaining(costs, least_gain):
+        trial = _improved(plan, demand, load, len(costs) - 1, eagerness)
         trial_load = _load(demand, trial)
         effect = _effect(trial_load)
         if effect.cost < after.cost and effect.peak <= before.peak:
             plan, load, after = trial, trial_load, effect
         else:
             eagerness /= 2
+        costs.append(after.cost)
 
     return plan.withColumn("new_second", F.expr(f"from_second + shift * {SLOT}")).select(
         "schedule_id",
@@ -90,6 +95,11 @@ def schedule_rebalance(
     )
 
 
+def still_gaining(costs: list[float], least_gain: float) -> bool:
+    """Whether the latest passes have lowered the cost enough to go on."""
+    return len(costs) <= _PATIENCE or costs[-1] < costs[-1 - _PATIENCE] * (1 - least_gain)
+
+
 def _chain_spans(history: History, scheduled: DataFrame) -> DataFrame:
     """For each scheduled job, from which second to which its chain usually holds each resource."""
     profiles = materialize(history.profiles)

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from jobmart.models import duration, failure_risk
-from jobmart.models.rebalance import Limits, schedule_rebalance
+from jobmart.models.rebalance import Limits, schedule_rebalance, still_gaining
 from jobmart.models.store import StoredModel
 from jobmart.operators.log import decode
 from jobmart.plans.history import History
@@ -247,3 +247,9 @@ def test_rebalancing_flattens_a_peak_and_keeps_chains_on_time(extracts_of):
     true_peak = (starts + (starts.index >= parent.shift_seconds)).max()
     assert (parent.peak_runs_before, parent.peak_runs_after) == (42, true_peak)
     assert true_peak <= 7 and parent.contention_after < parent.contention_before / 4
+
+
+def test_rebalancing_goes_on_for_as_long_as_it_gains():
+    falling = [0.99**number for number in range(100)]
+    assert still_gaining(falling, 0.01) and still_gaining([9, 5, 5, 5], 0.01)
+    assert not still_gaining([9, 5, 5, 5, 4.99], 0.01)
