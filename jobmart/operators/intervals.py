@@ -13,36 +13,39 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobmart.functions.numbers import int_div
-from jobmart.functions.times import HOUR, period_number, seconds_between, to_seconds
-from jobmart.operators.skew import hot_groups, lookup
-
-# However brief a hot group's spans are on average, its longest is cut into about this many at most.
-_BUCKETS_PER_SPAN = 10_000
+from jobmart.functions.times import period_number, seconds_between, to_seconds
+from jobmart.operators.skew import lookup
 
 
 def join_spans(
     points: DataFrame, spans: DataFrame, keys: Sequence[str], at: str, start: str, end: str
 ) -> DataFrame:
-    """Pair each point with every span of its keys that holds it, both ends included.
+    """Pair each point with every span of its keys that holds it, both ends included."""
+    pairs = nearby_spans(points, spans, keys, at, start, end)
+    return pairs.where(F.col(at).between(F.col(start), F.col(end)))
 
-    A span is listed under each `bucket` it touches and a point under its own, so no pair comes
-    twice. Buckets are an hour wide, but for a hot group as wide as its average span: a point
-    then meets about as many spans as overlap it, however often they occur.
+
+def nearby_spans(
+    points: DataFrame, spans: DataFrame, keys: Sequence[str], at: str, start: str, end: str
+) -> DataFrame:
+    """The pairs that `join_spans` tests: each point with the spans that touch its `bucket`, once.
+
+    Spans are classed by length in powers of 16, and each class has buckets within a factor of 4
+    of its lengths. So a span touches at most five buckets, and a bucket holds at most six spans
+    that don't overlap. A point looks into one bucket of each class that occurs under its keys.
     """
     keys = list(keys)
     # The join implies this filter. Stating it lets the widths reuse the join's work on the spans.
     spans = spans.where(" AND ".join(f"`{name}` IS NOT NULL" for name in (*keys, start, end)))
-    length = seconds_between(start, end) + 1
-    own_width = F.ceil(F.greatest(F.avg(length), F.max(length) / _BUCKETS_PER_SPAN))
-    widths = F.broadcast(hot_groups(spans, keys, own_width.alias("_width")).drop("group_rows"))
-    width = F.coalesce("_width", F.lit(HOUR))
+    length_class = F.floor(F.log2(F.abs(seconds_between(start, end)) + 1) / 4)
+    spans = spans.withColumn("_width", (4 * F.pow(16.0, length_class)).cast("bigint"))
+    widths = spans.select(*keys, "_width").distinct()
 
-    touched = F.sequence(period_number(start, width), period_number(end, width))
-    spans = spans.join(widths, keys, "left").withColumn("bucket", F.explode_outer(touched))
-    points = points.join(widths, keys, "left").withColumn("bucket", period_number(at, width))
+    touched = F.sequence(period_number(start, "_width"), period_number(end, "_width"))
+    spans = spans.withColumn("bucket", F.explode_outer(touched))
+    points = lookup(points, widths, keys).withColumn("bucket", period_number(at, "_width"))
     # The planner can't know how much the buckets multiply the spans, so it must not broadcast them.
-    pairs = points.drop("_width").join(spans.drop("_width").hint("merge"), [*keys, "bucket"])
-    return pairs.where(F.col(at).between(F.col(start), F.col(end)))
+    return points.join(spans.hint("merge"), [*keys, "_width", "bucket"]).drop("_width")
 
 
 def first_within(

@@ -6,7 +6,7 @@ import pytest
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
-from jobmart.operators.intervals import first_within, join_spans
+from jobmart.operators.intervals import first_within, join_spans, nearby_spans
 from tests.builders import frame
 from tests.comparing import rows_of
 
@@ -61,3 +61,12 @@ def test_probes_find_the_first_event_in_reach(spark, probes, events):
         return min(reached)[1] if reached else None
 
     assert rows_of(found, "point", "event.id") == [(n, first(*p)) for n, p in enumerate(probes)]
+
+
+@pytest.mark.parametrize("longest", [0, 30_000 * 3600])
+def test_a_dense_job_tests_few_more_pairs_than_it_finds(spark, longest):
+    points = point_frame(spark, [("A", second) for second in range(19_999)])
+    length = f"make_dt_interval(0, 0, 0, if(point = 0, {longest}, 0))"
+    spans = points.selectExpr("job", "at AS start", f"at + {length} AS end")
+    arguments = points, spans, ["job"], "at", "start", "end"
+    assert nearby_spans(*arguments).count() <= 4 * join_spans(*arguments).count()
