@@ -71,6 +71,11 @@ class History:
     def job_baselines(self) -> DataFrame:
         return baselines.of_jobs(self.usual_durations)
 
+    def both_baselines(self) -> tuple[DataFrame, DataFrame]:
+        """`step_baselines` and `job_baselines` from one pass over the log."""
+        means = materialize(self.usual_durations)
+        return baselines.of_steps(means), baselines.of_jobs(means)
+
     @cached_property
     def profiles(self) -> DataFrame:
         return baselines.profiles(self.usual_durations)
@@ -103,4 +108,7 @@ class StoredHistory(History):
         self.complete_job_runs = self.of_complete_runs(self.job_runs)
         self.step_baselines = mart.step_baselines.read()
         self.job_baselines = mart.job_baselines.read()
-        self.profiles = mart.job_profiles.read()
+        self.profiles = mart.profiles()
+
+    def both_baselines(self) -> tuple[DataFrame, DataFrame]:
+        return self.step_baselines, self.job_baselines

@@ -96,7 +96,7 @@ def recompute_history(mart: Mart) -> None:
 
 def replace_baselines(mart: Mart, jobs: DataFrame, means: DataFrame) -> None:
     """Give the listed jobs the baselines of these mean durations, or none; others keep theirs."""
-    means = materialize(means)
+    means, _ = side_by_side(mart.spark, lambda: materialize(means), mart.hold_baselines)
 
     def splice(table: Table, rows: DataFrame) -> None:
         kept = table.read().join(jobs, "job_id", "left_anti")
@@ -106,8 +106,8 @@ def replace_baselines(mart: Mart, jobs: DataFrame, means: DataFrame) -> None:
         mart.spark,
         lambda: splice(mart.step_baselines, baselines.of_steps(means)),
         lambda: splice(mart.job_baselines, baselines.of_jobs(means)),
-        lambda: splice(mart.job_profiles, baselines.profiles(means)),
     )
+    mart.release_baselines()
 
 
 def _horizons(mart: Mart, new_rows: DataFrame, job_dim: DataFrame) -> DataFrame:

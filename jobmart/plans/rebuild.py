@@ -7,15 +7,14 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobmart.operators import baselines, history
+from jobmart.operators import history
 from jobmart.operators.log import decode, history_quarantine
 from jobmart.parallel import side_by_side
 from jobmart.sources.extracts import Extracts
 from jobmart.sources.mart import Mart
 from jobmart.sources.scratch import tidy
 
-# Each stage's rows, from the extracts and the stored tables of the stages before it. Refreshes
-# read only `job_profiles`, which comes last, so they never see baselines of two different rebuilds.
+# Each stage's rows, from the extracts and the stored tables of the stages before it.
 STAGES = {
     "job_dim": lambda source, mart: history.job_dim(source.jobs, source.job_steps),
     "job_runs": lambda source, mart: history.job_runs(
@@ -33,9 +32,6 @@ STAGES = {
     "job_baselines": lambda source, mart: history.job_baselines(
         mart.job_runs.read(), mart.complete_runs.read()
     ),
-    "job_profiles": lambda source, mart: baselines.stored_profiles(
-        mart.step_baselines.read(), mart.job_baselines.read()
-    ),
 }
 
 _logger = logging.getLogger(__name__)
@@ -46,6 +42,7 @@ def rebuild_history(mart: Mart, extracts: Extracts, resume: bool = False) -> Non
 
     The first stage to fail keeps its old rows and stops the job. Finished stages are recorded, and
     `resume` goes on from the first unfinished one; after a whole rebuild, it starts over.
+    Refreshes keep the old baselines until both new tables are stored.
     """
     mart.fill_by("rebuilds")
     progress = mart.record("rebuild")
@@ -56,7 +53,11 @@ def rebuild_history(mart: Mart, extracts: Extracts, resume: bool = False) -> Non
 
     def run_stages() -> None:
         for stage in list(STAGES)[len(finished) :]:
-            reload_table(mart, extracts, stage)
+            if stage == "step_baselines":
+                mart.hold_baselines()
+            _load(mart, extracts, stage)
+            if stage == "job_baselines":
+                mart.release_baselines()
             finished.append(stage)
             progress.update(finished=finished)
 
@@ -66,9 +67,15 @@ def rebuild_history(mart: Mart, extracts: Extracts, resume: bool = False) -> Non
     side_by_side(mart.spark, run_stages, set_bad_rows_aside)
 
 
-@tidy
 def reload_table(mart: Mart, extracts: Extracts, stage: str) -> None:
-    """Run a single stage: check its rows and replace its table with them."""
+    """Run a single stage: check its rows and replace its table. Refreshes use it at once."""
+    _load(mart, extracts, stage)
+    if stage in ("step_baselines", "job_baselines"):
+        mart.release_baselines()
+
+
+@tidy
+def _load(mart: Mart, extracts: Extracts, stage: str) -> None:
     _logger.info("reloading %s", stage)
     getattr(mart, stage).replace(STAGES[stage](extracts, mart))
 

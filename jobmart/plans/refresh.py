@@ -33,7 +33,7 @@ def append_snapshot(mart: Mart, extracts: Extracts, clock: datetime) -> int:
     """Store the running jobs' estimates under a new key, still unpublished, and return the key."""
 
     def estimate() -> DataFrame:
-        hidden, profiles = hidden_jobs(mart, extracts), mart.job_profiles.read()
+        hidden, profiles = hidden_jobs(mart, extracts), mart.profiles()
         running = activity.running_jobs(extracts.job_activity, extracts.sessions, hidden)
         return materialize(activity.active_job_etas(running, profiles, moment(clock)))
 
@@ -55,7 +55,7 @@ def publish_captures(mart: Mart, extracts: Extracts) -> None:
     point, publishes just what is still missing.
     """
     pending = _claim_capture_keys(mart, extracts.polls)
-    hidden, profiles = hidden_jobs(mart, extracts), mart.job_profiles.read()
+    hidden, profiles = hidden_jobs(mart, extracts), mart.profiles()
     estimates = captures.capture_estimates(extracts.polls, pending, hidden, profiles)
     mart.snapshots.append(materialize(estimates.select(SNAPSHOTS.columns)))
     _publish(mart, pending)

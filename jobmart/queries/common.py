@@ -9,10 +9,8 @@ from pyspark.sql import SparkSession
 from jobmart.parallel import side_by_side
 from jobmart.plans.history import History
 from jobmart.sources.extracts import Extracts, read_sources
-from jobmart.sources.layouts import JOB_PROFILES
 from jobmart.sources.mart import Mart, ensure_mart
 from jobmart.sources.scratch import scratch_folder
-from jobmart.sources.tables import Table
 
 # The log covers the time from LOG_START to CLOCK, the moment of the last extract.
 LOG_START = datetime(2024, 1, 1)
@@ -44,10 +42,10 @@ def new_mart(spark: SparkSession) -> Mart:
 
 def mart_with_baselines(spark: SparkSession, history: History) -> Mart:
     """A new mart that holds what refreshes read: the baselines of the whole log."""
-    location = scratch_folder(spark, "mart")
-    mart, _ = side_by_side(
+    mart, (of_steps, of_jobs) = side_by_side(spark, lambda: new_mart(spark), history.both_baselines)
+    side_by_side(
         spark,
-        lambda: ensure_mart(spark, location),
-        lambda: Table(spark, location, JOB_PROFILES).replace(history.profiles),
+        lambda: mart.step_baselines.replace(of_steps),
+        lambda: mart.job_baselines.replace(of_jobs),
     )
     return mart

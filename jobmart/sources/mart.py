@@ -8,7 +8,7 @@ from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 
-from jobmart.operators import dashboard
+from jobmart.operators import baselines, dashboard
 from jobmart.sources import files, layouts
 from jobmart.sources.layouts import Layout
 from jobmart.sources.snapshots import SnapshotTable
@@ -43,8 +43,8 @@ class Mart:
 
         self.history_log = self.table(layouts.HISTORY_LOG)
         self.quarantine = self.table(layouts.QUARANTINE)
-        self.job_profiles = self.table(layouts.JOB_PROFILES)
         self.refresh_keys = self.table(layouts.REFRESH_KEYS)
+        self._held_profiles = self.table(layouts.JOB_PROFILES)
 
     @property
     def history_tables(self) -> tuple[CatalogTable, ...]:
@@ -83,6 +83,21 @@ class Mart:
         elif settled != method:
             raise ValueError(f"the mart at {self.location} is filled by {settled}, not {method}")
 
+    def profiles(self) -> DataFrame:
+        """The two stored baseline tables as one row per job, never from two different loads."""
+        if self.record("baselines").read().get("held"):
+            return self._held_profiles.read()
+        return baselines.stored_profiles(self.step_baselines.read(), self.job_baselines.read())
+
+    def hold_baselines(self) -> None:
+        """Keep `profiles` as they are, also across a stop, while both tables are being replaced."""
+        self._held_profiles.replace(self.profiles())
+        self.record("baselines").update(held=True)
+
+    def release_baselines(self) -> None:
+        """Let `profiles` follow the two tables again."""
+        self.record("baselines").update(held=False)
+
     def view(self, name: str) -> DataFrame:
         """A dashboard view: 'current_active_jobs' or 'last_refresh'."""
         return self.spark.table(f"{self.database}.{name}")

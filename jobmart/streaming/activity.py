@@ -84,7 +84,7 @@ def stream_overrun_alerts(feed: Feed, mart: Mart, factor: float = 2) -> Streamin
 
     def alert(portion: Extracts) -> None:
         sessions = materialize(captures.capture_sessions(portion.polls))
-        hidden, profiles = hidden_jobs(mart, portion), mart.job_profiles.read()
+        hidden, profiles = hidden_jobs(mart, portion), mart.profiles()
         estimates = captures.capture_estimates(portion.polls, sessions, hidden, profiles)
         alerts.add_new(captures.first_overruns(estimates, factor))
 

@@ -76,6 +76,11 @@ def worked_profiles(worked) -> DataFrame:
     return materialize(worked.profiles)
 
 
+@pytest.fixture(scope="session")
+def worked_baselines(worked) -> tuple[DataFrame, DataFrame]:
+    return worked.both_baselines()
+
+
 @pytest.fixture
 def mart(spark, tmp_path) -> Mart:
     return ensure_mart(spark, str(tmp_path / "mart"))

@@ -29,13 +29,13 @@ def test_a_stopped_rebuild_keeps_old_rows_and_resumes_at_the_failed_stage(
     spark, mart, worked, messy_source
 ):
     rebuild_history(mart, worked.extracts)
-    later_tables = (*mart.history_tables[2:], mart.job_profiles)
-    old_rows = [rows_of(table.read()) for table in later_tables]
+    readers = (*(table.read for table in mart.history_tables[2:]), mart.profiles)
+    old_rows = [rows_of(read()) for read in readers]
 
     messy = read_sources(spark, messy_source)
     with stop_at("step_runs", "replace"):
         rebuild_history(mart, messy)
-    assert [rows_of(table.read()) for table in later_tables] == old_rows
+    assert [rows_of(read()) for read in readers] == old_rows
 
     run_files = mart.job_runs.read().inputFiles()
     rebuild_history(mart, messy, resume=True)

@@ -5,7 +5,7 @@ from datetime import date, datetime
 import pytest
 
 from jobmart.operators import dashboard
-from jobmart.plans import refresh
+from jobmart.plans import rebuild, refresh
 from jobmart.sources.mart import ensure_mart
 from tests.builders import frame
 from tests.comparing import assert_same, rows_of
@@ -14,9 +14,10 @@ from tests.worked_case import CLOCK, ESTIMATES, TABLES, activity, at
 
 
 @pytest.fixture
-def ready(mart, worked, worked_profiles):
+def ready(mart, worked, worked_baselines):
     mart.job_dim.replace(worked.job_dim)
-    mart.job_profiles.replace(worked_profiles)
+    mart.step_baselines.replace(worked_baselines[0])
+    mart.job_baselines.replace(worked_baselines[1])
     return mart
 
 
@@ -68,6 +69,32 @@ def test_the_view_follows_the_log_also_to_an_empty_snapshot(ready, worked, extra
     assert stored_keys(ready.snapshots) == [1]
 
 
+def test_six_single_reloads_give_a_refresh_its_estimates(mart, worked):
+    for stage in rebuild.STAGES:
+        rebuild.reload_table(mart, worked.extracts, stage)
+    refresh.refresh_active(mart, worked.extracts, CLOCK)
+    assert rows_of(mart.snapshots.read().drop("RefreshKey")) == ESTIMATES
+
+
+def test_a_baseline_replaced_between_two_captures_shows_in_the_second(ready, captures):
+    refresh.publish_captures(ready, captures(at(1, 0)))
+    ready.step_baselines.replace(ready.step_baselines.read().where("step_id = 3"))
+    refresh.publish_captures(ready, captures(at(2, 0)))
+    assert rows_of(ready.snapshots.read(), "RefreshKey", "AverageDuration") == [(1, 400), (2, 90)]
+
+
+def test_a_rebuild_that_stops_between_the_baselines_leaves_refreshes_the_old_pair(ready, worked):
+    without_log = worked.extracts.replacing(job_history=worked.extracts.job_history.limit(0))
+    with stop_at("job_baselines", "replace"):
+        rebuild.rebuild_history(ready, without_log)
+    assert ready.step_baselines.read().isEmpty()
+    refresh.refresh_active(ready, worked.extracts, CLOCK)
+    assert rows_of(ready.snapshots.read().drop("RefreshKey")) == ESTIMATES
+
+    rebuild.rebuild_history(ready, without_log, resume=True)
+    assert ready.profiles().isEmpty()
+
+
 def test_the_marts_own_exclusions_hide_jobs_too(spark, ready, worked):
     ready.excluded_jobs.replace(frame(spark, [("A",), ("D",)], "job_id string"))
     refresh.refresh_active(ready, worked.extracts, CLOCK)

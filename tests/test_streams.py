@@ -9,6 +9,7 @@ from datetime import datetime, timedelta
 import pytest
 
 from jobmart.plans.history import History
+from jobmart.queries.common import mart_with_baselines
 from jobmart.sources.extracts import read_sources
 from jobmart.sources.layouts import HISTORY_LOG, QUARANTINE
 from jobmart.sources.tables import Table
@@ -67,9 +68,8 @@ def feed_with_a_stop(spark, tmp_path):
 
 
 @pytest.fixture
-def with_baselines(spark, mart, messy_source):
-    mart.job_profiles.replace(History(read_sources(spark, messy_source)).profiles)
-    return mart
+def with_baselines(spark, messy_source):
+    return mart_with_baselines(spark, History(read_sources(spark, messy_source)))
 
 
 def test_history_ingest(feed_with_a_stop, location, stored, messy_source):
