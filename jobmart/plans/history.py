@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 from functools import cached_property
+from typing import Literal
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from jobmart.operators import activity, baselines, captures, coverage, history, launches
 from jobmart.operators.log import decode
+from jobmart.operators.skew import lookup
+from jobmart.plans.refresh import hidden_jobs
 from jobmart.sources.extracts import Extracts
 from jobmart.sources.mart import Mart
 from jobmart.sources.scratch import materialize
@@ -24,6 +28,27 @@ class History:
         self.extracts = extracts
         self._numbered = numbered
 
+    def of_job(self, job_id: str) -> History:
+        """A history that is right for this job, and spends no work on others."""
+        log = self.extracts.job_history
+        return self._of_log(log.where(F.col("job_id") == F.upper(F.lit(job_id))))
+
+    def of_running_jobs(self) -> History:
+        """A history that is right for the running jobs, and spends no work on others."""
+        # Stored, the list has a known size, by which the planner decides whether to broadcast it.
+        running = materialize(self.running_jobs)
+        narrowed = self._of_log(lookup(self.extracts.job_history, running, ["job_id"], "left_semi"))
+        narrowed.running_jobs = running
+        return narrowed
+
+    def for_one_reader(self, stage: Literal["job_runs", "step_runs", "complete_runs"]) -> DataFrame:
+        """A stage's rows without storing them on the way."""
+        if stage == "job_runs":
+            runs = history.job_runs if self._numbered else history.known_runs
+            return runs(self.log, self.job_dim)
+        steps = history.step_runs(self.log, self.job_runs)
+        return steps if stage == "step_runs" else history.complete_runs(steps, self.job_dim)
+
     @cached_property
     def log(self) -> DataFrame:
         return decode(self.extracts.job_history)
@@ -34,12 +59,11 @@ class History:
 
     @cached_property
     def job_runs(self) -> DataFrame:
-        runs = history.job_runs if self._numbered else history.known_runs
-        return materialize(runs(self.log, self.job_dim))
+        return materialize(self.for_one_reader("job_runs"))
 
     @cached_property
     def step_runs(self) -> DataFrame:
-        return materialize(history.step_runs(self.log, self.job_runs))
+        return materialize(self.for_one_reader("step_runs"))
 
     @cached_property
     def complete_runs(self) -> DataFrame:
@@ -52,8 +76,7 @@ class History:
     @cached_property
     def complete_job_runs(self) -> DataFrame:
         """The complete runs' rows of `job_runs`, found without storing their steps."""
-        steps = history.step_runs(self.log, self.job_runs)
-        return history.of_runs(self.job_runs, history.complete_runs(steps, self.job_dim))
+        return history.of_runs(self.job_runs, self.for_one_reader("complete_runs"))
 
     @cached_property
     def run_step_coverage(self) -> DataFrame:
@@ -95,12 +118,15 @@ class History:
     def launches(self) -> DataFrame:
         return launches.job_launch_edges(self.extracts.jobs, self.extracts.job_steps)
 
+    def _of_log(self, job_history: DataFrame) -> History:
+        return History(self.extracts.replacing(job_history=job_history), self._numbered)
+
 
 class StoredHistory(History):
     """The history as a mart holds it, so that analyses read its tables instead of the whole log."""
 
     def __init__(self, extracts: Extracts, mart: Mart):
-        super().__init__(extracts)
+        super().__init__(extracts.replacing(excluded_jobs=hidden_jobs(mart, extracts)))
         self.job_dim = mart.job_dim.read()
         self.job_runs = mart.job_runs.read()
         self.step_runs = mart.step_runs.scan()
@@ -112,3 +138,9 @@ class StoredHistory(History):
 
     def both_baselines(self) -> tuple[DataFrame, DataFrame]:
         return self.step_baselines, self.job_baselines
+
+    def for_one_reader(self, stage: str) -> DataFrame:
+        return getattr(self, stage)
+
+    def _of_log(self, job_history: DataFrame) -> History:
+        return self

@@ -26,19 +26,19 @@ def running_jobs(spark: SparkSession, source: Source) -> DataFrame:
 
 def remaining_seconds(spark: SparkSession, source: Source) -> DataFrame:
     """The usual time of each running job's steps after its last executed one."""
-    history = open_history(spark, source)
+    history = open_history(spark, source).of_running_jobs()
     return activity.remaining_seconds(history.running_jobs, history.profiles)
 
 
 def active_job_etas(spark: SparkSession, source: Source, clock: datetime = CLOCK) -> DataFrame:
     """When each running job will finish, going by the usual durations of its remaining steps."""
-    history = open_history(spark, source)
+    history = open_history(spark, source).of_running_jobs()
     return activity.active_job_etas(history.running_jobs, history.profiles, moment(clock))
 
 
 def eta_from_job_average(spark: SparkSession, source: Source) -> DataFrame:
     """Each running job's start plus its usual whole duration."""
-    history = open_history(spark, source)
+    history = open_history(spark, source).of_running_jobs()
     return activity.eta_from_job_average(history.running_jobs, history.profiles)
 
 
@@ -46,13 +46,13 @@ def eta_progress_adjusted(
     spark: SparkSession, source: Source, clock: datetime = CLOCK
 ) -> DataFrame:
     """Each running job's finish, with credit for the time already spent in its current step."""
-    history = open_history(spark, source)
+    history = open_history(spark, source).of_running_jobs()
     return activity.eta_progress_adjusted(history.running_jobs, history.profiles, moment(clock))
 
 
 def overdue_running_jobs(spark: SparkSession, source: Source, clock: datetime = CLOCK) -> DataFrame:
     """The running jobs that have already taken longer than 95 percent of their complete runs."""
-    history = open_history(spark, source, numbered=False)
+    history = open_history(spark, source, numbered=False).of_running_jobs()
     return backtests.overdue_running_jobs(
         history.running_jobs, history.complete_job_runs, moment(clock)
     )
@@ -65,7 +65,7 @@ def deadline_odds(
     deadline: datetime = MORNING_DEADLINE,
 ) -> DataFrame:
     """Each running job's chance to finish by a deadline, given how long it has already run."""
-    history = open_history(spark, source, numbered=False)
+    history = open_history(spark, source, numbered=False).of_running_jobs()
     running, runs = history.running_jobs, history.complete_job_runs
     return backtests.deadline_odds(running, runs, moment(clock), moment(deadline))
 

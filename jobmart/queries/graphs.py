@@ -60,7 +60,7 @@ def step_flow_reachability(spark: SparkSession, source: Source) -> DataFrame:
 
 def success_path_etas(spark: SparkSession, source: Source) -> DataFrame:
     """Each running job's remaining time, over the steps that its branches will really run."""
-    history = open_history(spark, source)
+    history = open_history(spark, source).of_running_jobs()
     jobs, job_steps = history.extracts.jobs, history.extracts.job_steps
     return step_flows.success_path_etas(
         history.running_jobs, jobs, job_steps, history.step_baselines

@@ -52,14 +52,12 @@ def job_dim(spark: SparkSession, source: Source) -> DataFrame:
 
 def job_runs(spark: SparkSession, source: Source) -> DataFrame:
     """Load the run table: each job's successful runs, numbered in time order."""
-    history = open_history(spark, source)
-    return _load(layouts.JOB_RUNS, stages.job_runs(history.log, history.job_dim))
+    return _load(layouts.JOB_RUNS, open_history(spark, source).for_one_reader("job_runs"))
 
 
 def step_runs(spark: SparkSession, source: Source) -> DataFrame:
     """Load the step table: each successful step, in every run during which it started."""
-    history = open_history(spark, source)
-    return _load(layouts.STEP_RUNS, stages.step_runs(history.log, history.job_runs))
+    return _load(layouts.STEP_RUNS, open_history(spark, source).for_one_reader("step_runs"))
 
 
 def completed_step_counts(spark: SparkSession, source: Source) -> DataFrame:
@@ -69,9 +67,7 @@ def completed_step_counts(spark: SparkSession, source: Source) -> DataFrame:
 
 def complete_runs(spark: SparkSession, source: Source) -> DataFrame:
     """Load the list of runs in which as many different steps succeeded as the job has."""
-    history = open_history(spark, source)
-    steps = stages.step_runs(history.log, history.job_runs)
-    return _load(layouts.COMPLETE_RUNS, stages.complete_runs(steps, history.job_dim))
+    return _load(layouts.COMPLETE_RUNS, open_history(spark, source).for_one_reader("complete_runs"))
 
 
 def step_baselines(spark: SparkSession, source: Source) -> DataFrame:
@@ -93,7 +89,8 @@ def job_drilldown(
     descending: bool = True,
 ) -> DataFrame:
     """One job's rows from a history stage, in order; by default the job with the most of them."""
-    rows = getattr(open_history(spark, source), stage).drop("week")
+    history = open_history(spark, source)
+    rows = getattr(history.of_job(job_id) if job_id else history, stage).drop("week")
     return drilldown.job_drilldown(rows, job_id or drilldown.busiest_job(rows), by, descending)
 
 

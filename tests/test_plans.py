@@ -1,13 +1,19 @@
 """The physical plans have the shape that large data needs."""
 
+from unittest.mock import patch
+
 import pytest
 from pyspark.sql import functions as F
 
+from jobmart.operators import intervals
 from jobmart.operators.horizons import earliest, since_horizon
 from jobmart.operators.log import decode_history
 from jobmart.operators.skew import lookup
-from jobmart.queries import failures, forecasts, graphs, load, log
+from jobmart.queries import failures, forecasts, graphs, history, load, log
 from jobmart.sources.extracts import read_sources
+from tests import worked_case
+from tests.builders import write_extracts
+from tests.comparing import rows_of
 
 
 def plan_of(frame, capsys, mode="simple"):
@@ -56,6 +62,23 @@ def test_estimates_filter_at_the_scan_and_join_steps_by_time_bucket(spark, messy
     )
 
 
+@pytest.mark.parametrize(
+    ("query", "options"),
+    [
+        (history.job_drilldown, {"job_id": "b"}),
+        (forecasts.active_job_etas, {}),
+        (forecasts.overdue_running_jobs, {}),
+    ],
+)
+def test_only_the_wanted_jobs_reach_the_interval_join(spark, tmp_path, query, options):
+    only_b_runs = {"job_activity": [worked_case.activity("B", worked_case.CLOCK)]}
+    source = write_extracts(tmp_path, **worked_case.TABLES | only_b_runs)
+    with patch.object(intervals, "nearby_spans", wraps=intervals.nearby_spans) as join:
+        query(spark, source, **options)
+    for side in join.call_args.args[:2]:
+        assert set(rows_of(side, "job_id")) == {("B",)}
+
+
 def test_a_hot_key_is_split_even_between_aggregations_on_it(without_broadcasts, capsys):
     rows = without_broadcasts.range(90_000, numPartitions=8).selectExpr(
         "if(id % 3 = 0, 0, id) AS job", "xxhash64(id) AS value"
