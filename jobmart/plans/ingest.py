@@ -12,7 +12,7 @@ from jobmart.sources.extracts import Extracts
 from jobmart.sources.frames import literal_rows
 from jobmart.sources.layouts import EXTRACTS, QUARANTINE
 from jobmart.sources.scratch import materialize
-from jobmart.sources.tables import Table
+from jobmart.sources.tables import Table, in_weeks, weeks_in
 
 _SUMMARY = (
     "table_name string, rows_read bigint, rows_repeated bigint, rows_rejected bigint, "
@@ -49,9 +49,23 @@ def landed_sources(spark: SparkSession, target: str) -> Extracts:
     return Extracts(lambda name: Table(spark, target, EXTRACTS[name]).read())
 
 
-def land_log(job_history: DataFrame, history_log: Table, quarantine: Table) -> DataFrame:
-    """Add a portion of the log to the stored log or the quarantine, and return its decoded rows."""
-    decoded = materialize(decode_history(job_history))
+def unarchived(decoded: DataFrame, archive: Table) -> DataFrame:
+    """The rows that an archive lacks. Only its weeks in which they end are read."""
+    if not archive.exists():
+        return decoded
+    archived = archive.scan().where(in_weeks(weeks_in(decoded, "end_time")))
+    return decoded.join(archived, "instance_id", "left_anti")
+
+
+def land_log(
+    job_history: DataFrame, history_log: Table, quarantine: Table, archive: Table | None = None
+) -> DataFrame:
+    """Add a portion of the log to the stored log or the quarantine, and return its decoded rows.
+
+    Rows that have since moved to the `archive` are left out.
+    """
+    decoded = decode_history(job_history)
+    decoded = materialize(unarchived(decoded, archive) if archive else decoded)
     side_by_side(
         history_log.spark,
         lambda: history_log.add_new(decoded),

@@ -1,29 +1,28 @@
 """Keeping the history tables current from deliveries of log rows, without a rebuild.
 
-A new row can only affect its job's runs that end at or after its start. So each touched job is
-recomputed from the week in which the first such run began. Run numbers go on from the earlier
-weeks, and baselines come from sums kept per job and week. Those sums are all that is read of
-the weeks that a delivery does not reach. Every step can be repeated after a stop.
+Only the run weeks that a delivery affects are recomputed, and only their part of the log is read.
+Where a late run shifts the numbers of later ones, those are rewritten but not computed again.
+Numbers and baselines come from sums kept per job and week. A merge notes its jobs before it changes
+their rows, so after a stop the next one recomputes these jobs in full.
 """
 
 from __future__ import annotations
 
 import logging
-from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from jobmart.codes import OUTCOME, SUCCEEDED
+from jobmart.codes import OUTCOME
 from jobmart.functions.numbers import or_zero
-from jobmart.functions.times import moment, week_of
-from jobmart.operators import baselines, history
+from jobmart.functions.times import week_of
+from jobmart.operators import baselines, history, ordered
 from jobmart.operators.history import RUN
-from jobmart.operators.horizons import earliest, run_week_horizons, since_horizon
 from jobmart.operators.log import outcomes
 from jobmart.operators.skew import lookup
 from jobmart.parallel import side_by_side
 from jobmart.plans.ingest import land_log
+from jobmart.plans.run_weeks import RUN_WEEK, LogIndex
 from jobmart.sources.extracts import Extracts
 from jobmart.sources.layouts import JOB_BASELINES, Layout
 from jobmart.sources.mart import Mart
@@ -41,8 +40,7 @@ WEEKLY_TOTALS = Layout(
 BASELINE_CHANGES = Layout(
     "baseline_changes", f"{JOB_BASELINES.schema}, last_changed int", key=("job_id",)
 )
-
-_BEFORE_ANY_RUN = date(1753, 1, 1)
+JOBS_IN_MERGE = Layout("jobs_in_merge", "job_id string")
 
 _logger = logging.getLogger(__name__)
 
@@ -71,27 +69,25 @@ def baseline_changes(mart: Mart) -> DataFrame:
 @tidy
 def merge_log_rows(mart: Mart, delivery: Extracts) -> None:
     """Bring the history tables to what a rebuild on all rows delivered so far would give."""
+    delivery.check("job_history", "jobs", "job_steps")
     mart.fill_by("merges")
+    index, stored = LogIndex(mart.history_log, mart.location), mart.history_log
     new_rows, job_dim = side_by_side(
         mart.spark,
-        lambda: land_log(delivery.job_history, mart.history_log, mart.quarantine),
+        lambda: land_log(delivery.job_history, stored, mart.quarantine, mart.history_archive),
         lambda: materialize(history.job_dim(delivery.jobs, delivery.job_steps)),
     )
-    horizons = _horizons(mart, new_rows, job_dim)
-    if not horizons.isEmpty():
-        _merge_runs(mart, job_dim, horizons)
-        _merge_baselines(mart, horizons)
-    # Last, so that a repeat after a stop still finds the same jobs redefined.
-    mart.job_dim.replace(job_dim)
+    index.add(new_rows)
+    in_full = _all_run_weeks(mart, index).join(_jobs_to_redo(mart, job_dim), "job_id", "left_semi")
+    _recompute(mart, index, job_dim, index.affected_by(new_rows).union(in_full))
 
 
 @tidy
 def recompute_history(mart: Mart) -> None:
     """Recompute every job from the stored log, as is needed once rows have left it."""
-    job_dim = mart.job_dim.read()
-    horizons = job_dim.select("job_id", moment(_BEFORE_ANY_RUN).alias("horizon"))
-    _merge_runs(mart, job_dim, horizons)
-    _merge_baselines(mart, horizons)
+    index = LogIndex(mart.history_log, mart.location)
+    index.add(mart.history_log.read())
+    _recompute(mart, index, mart.job_dim.read(), _all_run_weeks(mart, index))
 
 
 def replace_baselines(mart: Mart, jobs: DataFrame, means: DataFrame) -> None:
@@ -110,52 +106,93 @@ def replace_baselines(mart: Mart, jobs: DataFrame, means: DataFrame) -> None:
     mart.release_baselines()
 
 
-def _horizons(mart: Mart, new_rows: DataFrame, job_dim: DataFrame) -> DataFrame:
-    """The Monday from which to recompute each job with new successes or another step count."""
-    successes = new_rows.where(F.col("run_status") == SUCCEEDED)
-    touched = run_week_horizons(successes, mart.history_log.scan())
+def _all_run_weeks(mart: Mart, index: LogIndex) -> DataFrame:
+    return index.run_weeks().union(mart.table(WEEKLY_TOTALS).read().select(RUN_WEEK))
 
+
+def _jobs_to_redo(mart: Mart, job_dim: DataFrame) -> DataFrame:
+    """The jobs that are new, gone or have another step count, and those of a merge that stopped."""
     stored = mart.job_dim.read().selectExpr("job_id", "step_count AS stored_count")
     redefined = job_dim.join(stored, "job_id", "full").where("NOT (step_count <=> stored_count)")
-    both = touched.union(redefined.select("job_id", moment(_BEFORE_ANY_RUN)))
-    return earliest(both, "horizon")
+    if mart.record("merge").read().get("under_way"):
+        return redefined.select("job_id").union(mart.table(JOBS_IN_MERGE).read())
+    return redefined.select("job_id")
+
+
+def _recompute(mart: Mart, index: LogIndex, job_dim: DataFrame, run_weeks: DataFrame) -> None:
+    run_weeks = materialize(run_weeks.distinct())
+    if weeks := weeks_in(run_weeks, "run_week"):
+        jobs = mart.table(JOBS_IN_MERGE)
+        log, _ = side_by_side(
+            mart.spark,
+            lambda: index.rows_of(run_weeks),
+            lambda: jobs.replace(run_weeks.select("job_id").distinct()),
+        )
+        mart.record("merge").update(under_way=True)
+        _merge_runs(mart, log, job_dim, run_weeks, weeks)
+        totals = mart.table(WEEKLY_TOTALS).read().join(jobs.read(), "job_id", "left_semi")
+        means = baselines.mean_durations(totals.where("executions > 0"))
+        replace_baselines(mart, jobs.read(), means)
+    mart.job_dim.replace(job_dim)
+    mart.record("merge").update(under_way=False)
 
 
-def _merge_runs(mart: Mart, job_dim: DataFrame, horizons: DataFrame) -> None:
+def _merge_runs(
+    mart: Mart, log: DataFrame, job_dim: DataFrame, run_weeks: DataFrame, weeks: list[str]
+) -> None:
     totals = mart.table(WEEKLY_TOTALS)
-    log = since_horizon(mart.history_log.scan(), horizons, "start_time")
-    recomputed = F.expr("week >= CAST(horizon AS DATE)")
-
-    earlier = lookup(outcomes(totals.scan()), horizons, ["job_id"], "left_semi", ~recomputed)
-    offsets = earlier.groupBy("job_id").agg(F.sum("numbered_runs").alias("earlier_runs"))
-    runs = lookup(history.job_runs(log, job_dim), offsets, ["job_id"], "left")
-    continued = or_zero("earlier_runs") + F.col("job_instance")
-    runs = materialize(runs.withColumn("job_instance", continued))
+    runs = materialize(history.known_runs(log, job_dim).withColumn("run_week", week_of("start_time")))
+    runs, numbering = side_by_side(
+        mart.spark,
+        lambda: ordered.running(runs, RUN_WEEK, history.RUN_ORDER, place=ordered.total(1)),
+        lambda: materialize(_numbering(outcomes(totals.read()), runs, run_weeks)),
+    )
+    runs = lookup(runs, numbering, RUN_WEEK).withColumn("job_instance", F.expr("earlier + place"))
+    runs = materialize(runs.select(mart.job_runs.layout.columns))
     steps = materialize(history.step_runs(log, runs))
-    outdated = lookup(outcomes(totals.scan()), horizons, ["job_id"], "left_semi", recomputed)
-    complete, weeks = side_by_side(
+    shifts = numbering.where("shift != 0").selectExpr("job_id", "run_week AS week", "shift")
+    complete, renumbered = side_by_side(
         mart.spark,
         lambda: materialize(history.complete_runs(steps, job_dim)),
-        lambda: weeks_in(outdated.select("week").union(runs.select(week_of("start_time")))),
+        lambda: sorted({*weeks, *weeks_in(shifts)}),
     )
-    _logger.info("rewriting %d weeks of history", len(weeks))
+    _logger.info("recomputing %d weeks of history, rewriting %d", len(weeks), len(renumbered))
+
+    def others(stored: DataFrame) -> DataFrame:
+        return lookup(stored, run_weeks.toDF("job_id", "week"), ["job_id", "week"], "left_anti")
 
     def splice(table: Table, rows: DataFrame) -> None:
         def spliced(stored: DataFrame) -> DataFrame:
-            kept = lookup(stored, horizons, ["job_id"], "left_anti", recomputed)
+            kept = lookup(others(stored), shifts, ["job_id", "week"], "left")
+            kept = kept.withColumn("job_instance", F.col("job_instance") + or_zero("shift"))
             return kept.unionByName(rows, allowMissingColumns=True)
 
-        table.replace_weeks(weeks, spliced)
+        table.replace_weeks(renumbered, spliced)
+
+    def with_new_totals(stored: DataFrame) -> DataFrame:
+        return others(stored).drop("week").unionByName(_weekly_totals(runs, steps, complete))
 
     side_by_side(
         mart.spark,
         lambda: splice(mart.job_runs, runs),
         lambda: splice(mart.step_runs, steps),
         lambda: splice(mart.complete_runs, complete),
-        lambda: splice(totals, _weekly_totals(runs, steps, complete)),
+        lambda: totals.replace_weeks(weeks, with_new_totals),
     )
 
 
+def _numbering(totals: DataFrame, runs: DataFrame, run_weeks: DataFrame) -> DataFrame:
+    """For each week of the affected jobs: their runs in `earlier` weeks, and that count's `shift`."""
+    had = totals.join(run_weeks, "job_id", "left_semi").select(*RUN_WEEK, "numbered_runs")
+    have = run_weeks.join(runs.groupBy(RUN_WEEK).count(), RUN_WEEK, "left").fillna(0)
+    before = Window.partitionBy("job_id").orderBy("run_week")
+    before = before.rowsBetween(Window.unboundedPreceding, -1)
+    earlier = or_zero(F.sum(F.coalesce("count", "numbered_runs")).over(before))
+    shift = earlier - or_zero(F.sum("numbered_runs").over(before))
+    weeks = had.join(have, RUN_WEEK, "full")
+    return weeks.select(*RUN_WEEK, earlier.alias("earlier"), shift.alias("shift"))
+
+
 def _weekly_totals(runs: DataFrame, steps: DataFrame, complete: DataFrame) -> DataFrame:
     counted = complete.select(*RUN, F.lit(1).alias("counts"))
     whole_runs = runs.join(counted, RUN, "left").withColumns(
@@ -171,8 +208,3 @@ def _weekly_totals(runs: DataFrame, steps: DataFrame, complete: DataFrame) -> Da
             F.expr("sum(counts * retries_attempted) AS retries"),
         )
     )
-
-
-def _merge_baselines(mart: Mart, horizons: DataFrame) -> None:
-    totals = mart.table(WEEKLY_TOTALS).read().join(horizons, "job_id", "left_semi")
-    replace_baselines(mart, horizons, baselines.mean_durations(totals.where("executions > 0")))

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import logging
-from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -13,20 +12,20 @@ from jobmart.functions.times import moment, week_of
 from jobmart.operators import history, ordered
 from jobmart.operators.log import decode_history
 from jobmart.plans import merge
-from jobmart.sources.layouts import HISTORY_LOG
+from jobmart.plans.ingest import unarchived
+from jobmart.plans.run_weeks import LogIndex
 from jobmart.sources.mart import Mart
 from jobmart.sources.scratch import tidy
 from jobmart.sources.tables import weeks_in
 
-HISTORY_ARCHIVE = replace(HISTORY_LOG, name="history_archive")
-
 _logger = logging.getLogger(__name__)
 
 
 def store_log(mart: Mart, job_history: DataFrame) -> None:
     """Add the decoded rows that are in neither the stored log nor the archive."""
-    archived = mart.table(HISTORY_ARCHIVE).read()
-    mart.history_log.add_new(decode_history(job_history).join(archived, "instance_id", "left_anti"))
+    rows = unarchived(decode_history(job_history), mart.history_archive)
+    mart.history_log.add_new(rows)
+    LogIndex(mart.history_log, mart.location).add(rows)
 
 
 @tidy
@@ -42,7 +41,7 @@ def archive_history(mart: Mart, before: date) -> None:
     old = log.scan().where(F.col("week") <= week_of(moment(before))).where(is_old)
     if weeks := weeks_in(old):
         _logger.info("archiving rows of %d weeks", len(weeks))
-        mart.table(HISTORY_ARCHIVE).add_new(old)
+        mart.history_archive.add_new(old)
         log.replace_weeks(weeks, lambda stored: stored.where(~is_old))
 
     if mart.table(merge.WEEKLY_TOTALS).read().isEmpty():
@@ -55,7 +54,7 @@ def run_number_map(mart: Mart) -> DataFrame:
     """Each run's number in the whole log and in the kept one; the latter is null if archived."""
     job_dim = mart.job_dim.read()
     kept = history.known_runs(mart.history_log.read(), job_dim).withColumn("kept", F.lit(1))
-    archived = history.known_runs(mart.table(HISTORY_ARCHIVE).read(), job_dim)
+    archived = history.known_runs(mart.history_archive.read(), job_dim)
     numbered = ordered.running(
         kept.union(archived.withColumn("kept", F.lit(0))),
         ["job_id"],

@@ -42,6 +42,7 @@ class Mart:
         self.excluded_jobs = self._public(layouts.EXCLUDED_JOBS)
 
         self.history_log = self.table(layouts.HISTORY_LOG)
+        self.history_archive = self.table(layouts.HISTORY_ARCHIVE)
         self.quarantine = self.table(layouts.QUARANTINE)
         self.refresh_keys = self.table(layouts.REFRESH_KEYS)
         self._held_profiles = self.table(layouts.JOB_PROFILES)

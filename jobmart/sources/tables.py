@@ -62,6 +62,10 @@ class Table:
             return self._load(live).where(~in_weeks(state["merging"])).union(self._load(idle))
         return self._load(live)
 
+    def exists(self) -> bool:
+        """Whether the table was ever written, if only with no rows."""
+        return bool(self._record.read())
+
     def note(self) -> Any:
         """The note that came with the last `replace`, if any."""
         return self._record.read().get("note")

@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from jobmart.codes import FAILED, RETRIED
-from jobmart.functions.times import MINUTE, add_seconds, period_number
+from jobmart.functions.times import MINUTE, add_seconds, period_number, week_of
 from jobmart.operators import failures
-from jobmart.operators.horizons import earliest, since_horizon, widened
 from jobmart.operators.log import decode, outcomes, steps
+from jobmart.operators.skew import lookup
 from jobmart.sources.extracts import Extracts
 from jobmart.sources.layouts import Layout
 from jobmart.sources.scratch import materialize
@@ -60,19 +60,28 @@ def stream_failure_bursts(
 ) -> StreamingQuery:
     """Keep one row per burst of a job's failures, replacing the bursts that grow or merge."""
     stored, bursts = (Table(feed.spark, location, t) for t in (FAILED_STEPS, FAILURE_BURSTS))
-    # A new row may join failures this much earlier that were too few to be stored as a burst.
+    # A new row may join failures this far away that were too few to be stored as a burst.
     unreported_reach = gap_seconds * max(min_failures - 1, 1)
 
     def regroup(portion: Extracts) -> None:
         new_rows = steps(decode(portion.job_history), FAILED, RETRIED)
         stored.add_new(new_rows.select(FAILED_STEPS.columns).distinct())
 
-        reach = earliest(new_rows, add_seconds("end_time", -unreported_reach))
-        horizons = widened(reach, bursts.scan(), "first_failure", "last_failure")
-        recent = since_horizon(stored.scan(), horizons, "end_time")
-        bursts.merge(
-            failures.failure_bursts(recent, gap_seconds, min_failures),
-            stale=since_horizon(bursts.scan(), horizons, "last_failure"),
+        reach = new_rows.groupBy("job_id", week_of("end_time")).agg(
+            add_seconds(F.min("end_time"), -unreported_reach).alias("since"),
+            add_seconds(F.max("end_time"), unreported_reach).alias("until"),
         )
+        reach = materialize(reach.select("job_id", "since", "until"))
+        later = bursts.scan().where(F.col("week") >= reach.agg(week_of(F.min("since"))).scalar())
+        overlaps = F.expr("first_failure <= until AND last_failure >= since")
+        stale = materialize(lookup(later, reach, ["job_id"], "left_semi", overlaps))
+
+        spans = reach.union(stale.select("job_id", "first_failure", "last_failure"))
+        weeks = F.sequence(week_of("since"), week_of("until"), F.expr("INTERVAL 7 DAYS"))
+        spans = spans.withColumn("week", F.explode(weeks))
+        nearby = stored.scan().where(in_weeks(weeks_in(spans)))
+        within = F.expr("end_time BETWEEN since AND until")
+        nearby = lookup(nearby, spans, ["job_id", "week"], "left_semi", within)
+        bursts.merge(failures.failure_bursts(nearby, gap_seconds, min_failures), stale)
 
     return feed.start("job_history", regroup, location, "failure_bursts")

@@ -11,15 +11,16 @@ from pyspark.sql.streaming import StreamingQuery
 from jobmart.codes import SUCCEEDED
 from jobmart.functions.times import HOUR, add_seconds, day_of
 from jobmart.operators import baselines, history
-from jobmart.operators.horizons import earliest, run_week_horizons, since_horizon
 from jobmart.operators.log import decode
+from jobmart.operators.skew import lookup
 from jobmart.plans.ingest import land_log
 from jobmart.plans.merge import replace_baselines
+from jobmart.plans.run_weeks import LogIndex
 from jobmart.sources.extracts import Extracts
 from jobmart.sources.layouts import HISTORY_LOG, QUARANTINE, Layout
 from jobmart.sources.mart import Mart
 from jobmart.sources.scratch import materialize
-from jobmart.sources.tables import Table
+from jobmart.sources.tables import Table, in_weeks, weeks_in
 from jobmart.streaming.feeds import Feed
 
 ASSEMBLY_LOG = Layout(
@@ -74,12 +75,9 @@ def stream_run_assembly(feed: Feed, location: str) -> StreamingQuery:
     stored, assembled = (Table(feed.spark, location, t) for t in (ASSEMBLY_LOG, ASSEMBLED_RUNS))
 
     def assemble(portion: Extracts) -> None:
-        horizons = earliest(_store_successes(portion, stored), "start_time")
-        log = stored.scan()
+        _, log = _store_successes(portion, stored, location)
         job_dim = history.job_dim(portion.jobs, portion.job_steps)
-        runs = materialize(history.known_runs(since_horizon(log, horizons, "end_time"), job_dim))
-        their_rows = since_horizon(log, earliest(runs, "start_time"), "start_time")
-        assembled.merge(history.assembled_runs(their_rows, runs))
+        assembled.merge(history.assembled_runs(log, materialize(history.known_runs(log, job_dim))))
 
     return feed.start("job_history", assemble, location, "run_assembly")
 
@@ -93,21 +91,24 @@ def stream_step_baselines(feed: Feed, mart: Mart) -> StreamingQuery:
     stored, totals = mart.table(BASELINE_LOG), mart.table(BASELINE_TOTALS)
 
     def update(portion: Extracts) -> None:
-        successes = _store_successes(portion, stored)
-        horizons = run_week_horizons(successes, stored.scan())
-        totals.merge(
-            baselines.weekly_totals(since_horizon(stored.scan(), horizons, "start_time")),
-            stale=since_horizon(totals.scan(), horizons, "run_week"),
-        )
-        their_totals = totals.read().join(horizons, "job_id", "left_semi")
+        run_weeks, log = _store_successes(portion, stored, mart.location)
+        stale = totals.scan().where(in_weeks(weeks_in(run_weeks, "run_week")))
+        stale = lookup(stale, run_weeks.toDF("job_id", "week"), ["job_id", "week"], "left_semi")
+        totals.merge(baselines.weekly_totals(log), stale)
+        jobs = run_weeks.select("job_id").distinct()
+        their_totals = totals.read().join(jobs, "job_id", "left_semi")
         job_dim = history.job_dim(portion.jobs, portion.job_steps)
-        replace_baselines(mart, horizons, baselines.complete_means(their_totals, job_dim))
+        replace_baselines(mart, jobs, baselines.complete_means(their_totals, job_dim))
 
     return feed.start("job_history", update, mart.location, "step_baselines")
 
 
-def _store_successes(portion: Extracts, stored: Table) -> DataFrame:
-    """Add a portion's successful rows to a table, and return them."""
+def _store_successes(portion: Extracts, stored: Table, location: str) -> tuple[DataFrame, DataFrame]:
+    """Store a portion's successful rows. Returns the run weeks they affect, and all rows of those."""
     successes = decode(portion.job_history).where(F.col("run_status") == SUCCEEDED)
-    stored.add_new(successes.select(stored.layout.columns).distinct())
-    return successes
+    successes = materialize(successes.select(stored.layout.columns).distinct())
+    stored.add_new(successes)
+    index = LogIndex(stored, location)
+    index.add(successes)
+    run_weeks = materialize(index.affected_by(successes).distinct())
+    return run_weeks, index.rows_of(run_weeks)

@@ -102,7 +102,7 @@ def test_archiving_loses_and_doubles_no_row_across_a_stop(mart, worked):
     retention.archive_history(mart, before)
     retention.store_log(mart, worked.extracts.job_history)
 
-    archive = mart.table(retention.HISTORY_ARCHIVE)
+    archive = mart.history_archive
     assert rows_of(archive.read(), "instance_id") == [(n,) for n in (*range(1, 9), 20)]
     assert rows_of(mart.history_log.read(), "instance_id") == [(n,) for n in range(9, 20)]
     numbers = retention.run_number_map(mart).where("job_id = 'A'")

@@ -6,8 +6,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from jobmart.operators import intervals
-from jobmart.operators.horizons import earliest, since_horizon
-from jobmart.operators.log import decode_history
 from jobmart.operators.skew import lookup
 from jobmart.queries import failures, forecasts, graphs, history, load, log
 from jobmart.sources.extracts import read_sources
@@ -90,12 +88,3 @@ def test_a_hot_key_is_split_even_between_aggregations_on_it(without_broadcasts,
     result = lesser.where("n > 0")
     assert result.collect() == [(0, 29_999)]
     assert "skew=true" in plan_of(result, capsys)
-
-
-def test_updates_skip_the_folders_of_weeks_before_their_horizon(spark, mart, messy_source, capsys):
-    mart.history_log.replace(decode_history(read_sources(spark, messy_source).job_history))
-    horizons = earliest(mart.history_log.read(), "start_time")
-    plan = plan_of(
-        since_horizon(mart.history_log.scan(), horizons, "start_time"), capsys, "formatted"
-    )
-    assert any("PartitionFilters" in line and ">= Subquery" in line for line in plan.splitlines())
