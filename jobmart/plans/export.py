@@ -9,6 +9,7 @@ from jobmart.functions.times import day_of
 from jobmart.operators.history import RUN, step_baselines
 from jobmart.operators.skew import lookup
 from jobmart.plans.history import History
+from jobmart.sources import files
 from jobmart.sources.layouts import Layout
 
 HISTORY_REPORT = Layout(
@@ -37,9 +38,25 @@ def history_report(history: History) -> DataFrame:
 
 
 def export_history(history: History, target: str) -> None:
-    """Write the report as Parquet, in one folder per `run_day`, in place of any earlier export."""
+    """Write the report as Parquet, in one folder per `run_day`, in place of any earlier export.
+
+    It is written beside the earlier one, and the two swap places only when it is whole. If a stop
+    falls within the swap, the next export sets that right first.
+    """
+    context = history.job_dim.sparkSession.sparkContext
+    live, idle, parked = (_folder(target, role) for role in ("", "_idle_", "_parked_"))
+
+    def unpark() -> None:
+        if files.exists(context, parked):
+            files.rename(context, parked, idle if files.exists(context, live) else live)
+
+    unpark()
     writer = history_report(history).hint("rebalance", "run_day").write.partitionBy("run_day")
-    writer.option("partitionOverwriteMode", "static").parquet(_folder(target), mode="overwrite")
+    writer.option("partitionOverwriteMode", "static").parquet(idle, mode="overwrite")
+    if files.exists(context, live):
+        files.rename(context, live, parked)
+    files.rename(context, idle, live)
+    unpark()
 
 
 def read_export(spark: SparkSession, target: str) -> DataFrame:
@@ -48,5 +65,5 @@ def read_export(spark: SparkSession, target: str) -> DataFrame:
     return rows.select(HISTORY_REPORT.columns)
 
 
-def _folder(target: str) -> str:
-    return f"{target}/{HISTORY_REPORT.name}"
+def _folder(target: str, role: str = "") -> str:
+    return f"{target}/{role}{HISTORY_REPORT.name}"

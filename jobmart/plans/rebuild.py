@@ -44,6 +44,7 @@ def rebuild_history(mart: Mart, extracts: Extracts, resume: bool = False) -> Non
     `resume` goes on from the first unfinished one; after a whole rebuild, it starts over.
     Refreshes keep the old baselines until both new tables are stored.
     """
+    extracts.check("job_history", "jobs", "job_steps")
     mart.fill_by("rebuilds")
     progress = mart.record("rebuild")
     finished = progress.read().get("finished", [])

@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from jobmart.sources import files
@@ -70,19 +71,25 @@ class Extracts:
 
 
 def read_sources(
-    spark: SparkSession, location: str, file_format: str = "parquet", verify: bool = False
+    spark: SparkSession, location: str, file_format: str = "parquet", verify: bool = True
 ) -> Extracts:
     """The extracts kept as `<location>/<name>.<format>`, each a file or a folder of files.
 
     Under a declared schema, a wrong type fails the read but a missing column reads as nulls.
-    `verify` first compares the files' own schema with it, at the cost of a small job per extract.
+    So the files' own schema is compared with it first, at the cost of a small job per extract.
+    Work that changes no stored table can turn `verify` off.
     """
 
     def open_table(name: str) -> DataFrame:
         path = f"{location}/{name}.{file_format}"
         reader = spark.read.format(file_format).options(**_FORMAT_OPTIONS[file_format])
         if verify and file_format in _TYPED_FORMATS:
-            check_schema(name, reader.load(path))
+            try:
+                check_schema(name, reader.load(path))
+            except AnalysisException as error:
+                # A folder that has no files yet has no wrong ones either.
+                if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+                    raise
         return reader.schema(EXTRACTS[name].schema).load(path)
 
     return Extracts(open_table)

@@ -37,6 +37,13 @@ def make_folder(context: SparkContext, location: str) -> None:
     file_system.mkdirs(path)
 
 
+def rename(context: SparkContext, location: str, target: str) -> None:
+    """Give a folder a name that is free."""
+    file_system, path = _locate(context, location)
+    if exists(context, target) or not file_system.rename(path, _hadoop(context, "Path")(target)):
+        raise OSError(f"could not rename {location} to {target}")
+
+
 class OwnFolder:
     """A folder that this application creates under a new name, and removes when it ends."""
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobmart.operators.constraints import enforce
+from jobmart.parallel import side_by_side
 from jobmart.sources import files
 from jobmart.sources.layouts import SNAPSHOTS
 
@@ -48,13 +49,19 @@ class SnapshotTable:
     def append(self, rows: DataFrame) -> None:
         """Check and store snapshots. Earlier ones stay; a retry replaces only its own keys.
 
-        The rows are read twice, so they should be materialized.
+        The rows are read several times, so they should be materialized.
         """
         rows = rows.select(SNAPSHOTS.columns)
-        enforce(rows, SNAPSHOTS.key, SNAPSHOTS.required, SNAPSHOTS.name)
+        keys, _ = side_by_side(
+            self.spark,
+            rows.select("RefreshKey").distinct().collect,
+            lambda: enforce(rows, SNAPSHOTS.key, SNAPSHOTS.required, SNAPSHOTS.name),
+        )
         writer = rows.hint("rebalance", "RefreshKey").write.partitionBy("RefreshKey")
         writer.option("partitionOverwriteMode", "dynamic").parquet(self._folder, mode="overwrite")
-        self.spark.catalog.recoverPartitions(self.sql_name)
+        for some in batched(keys, _PARTITIONS_PER_STATEMENT):
+            partitions = " ".join(f"PARTITION (RefreshKey = {row.RefreshKey})" for row in some)
+            self.spark.sql(f"ALTER TABLE {self.sql_name} ADD IF NOT EXISTS {partitions}")
 
     def drop(self, keys: DataFrame) -> None:
         """Delete the snapshots with these `RefreshKey` values, without reading any of them."""

@@ -4,6 +4,7 @@ from datetime import date, datetime
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from jobmart.plans import export, merge, retention
 from jobmart.plans.daily import daily_cycle
@@ -11,6 +12,8 @@ from jobmart.plans.history import History, StoredHistory
 from jobmart.plans.rebuild import rebuild_history
 from jobmart.queries.catalog import named_queries
 from jobmart.sources.extracts import read_sources
+from jobmart.streaming.feeds import Feed
+from jobmart.streaming.history import stream_step_baselines
 from tests.builders import clean_run, defined, with_ids, write_extracts
 from tests.comparing import assert_same, expected_rows, rows_of
 from tests.messy import messy_extracts
@@ -121,6 +124,30 @@ def test_a_new_export_replaces_the_old_one(spark, worked, extracts_of, tmp_path)
     assert day_folders() == ["run_day=2020-09-28"]
 
 
+def test_a_failed_export_leaves_the_earlier_one(spark, worked, tmp_path):
+    export.export_history(worked, str(tmp_path))
+    rows = rows_of(export.read_export(spark, str(tmp_path)))
+    failing = F.expr("if(step_id > 0, raise_error('stopped on purpose'), step_name)")
+    steps = worked.extracts.job_steps.withColumn("step_name", failing)
+    with pytest.raises(Exception, match="stopped on purpose"):
+        export.export_history(History(worked.extracts.replacing(job_steps=steps)), str(tmp_path))
+    assert rows and rows_of(export.read_export(spark, str(tmp_path))) == rows
+
+
+def test_a_log_that_lacks_a_column_stops_every_job_before_it_writes(spark, mart, worked, tmp_path):
+    source = write_extracts(tmp_path / "source", **TABLES)
+    faulty = worked.extracts.job_history.drop("run_status")
+    faulty.write.parquet(f"{source}/job_history.parquet", mode="overwrite")
+    for job in (
+        lambda: rebuild_history(mart, read_sources(spark, source)),
+        lambda: merge.merge_delivery(mart, read_sources(spark, source), 1),
+        lambda: stream_step_baselines(Feed(spark, source), mart).awaitTermination(),
+    ):
+        with pytest.raises(Exception, match="run_status should be int but is missing"):
+            job()
+    assert not any(table.exists() for table in mart.history_tables)
+
+
 def test_the_daily_cycle_goes_on_within_a_day(spark, extracts_of, tmp_path):
     polls = [
         activity("A", at(7, 0), polled_at=at(hour, 0), current_session_id=2) for hour in (8, 9)
