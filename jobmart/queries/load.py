@@ -1,4 +1,4 @@
-"""Queries about calendars, and about how much runs at the same time."""
+"""Queries about calendars and deadlines, and about how much runs at the same time."""
 
 from __future__ import annotations
 
@@ -6,7 +6,8 @@ from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from jobmart.operators import load, schedules, sketches
+from jobmart.functions.times import moment
+from jobmart.operators import deadlines, load, schedules, sketches
 from jobmart.operators.log import once
 from jobmart.queries.common import (
     CLOCK,
@@ -50,6 +51,20 @@ def planned_load(
     return load.planned_load(due_times, open_history(spark, source).job_baselines, first, last)
 
 
+def chain_timetable(spark: SparkSession, source: Source, day: date = NEXT_WEEK_START) -> DataFrame:
+    """A day's runs, scheduled and launched, with the time each has to spare before its deadline."""
+    history, due_times = open_history(spark, source), schedule_due_times(spark, source, day, day)
+    return deadlines.chain_timetable(
+        due_times, history.launches, history.profiles, history.extracts.job_deadlines
+    )
+
+
+def deadline_attainment(spark: SparkSession, source: Source, clock: datetime = CLOCK) -> DataFrame:
+    """Which of its deadlines each job met, and how late the work was delivered when it didn't."""
+    history = open_history(spark, source)
+    return deadlines.deadline_attainment(history.log, history.extracts.job_deadlines, moment(clock))
+
+
 def concurrency_by_hour(spark: SparkSession, source: Source) -> DataFrame:
     """How many jobs ran at once, hour by hour."""
     return load.concurrency_by_hour(open_history(spark, source).log)

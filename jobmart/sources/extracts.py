@@ -1,4 +1,4 @@
-"""The scheduler's nine extracts, read under their declared schemas."""
+"""The scheduler's nine extracts and the list of deadlines, read under their declared schemas."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from jobmart.sources import files
-from jobmart.sources.layouts import EXTRACTS
+from jobmart.sources.layouts import INPUTS
 
 _FORMAT_OPTIONS = {
     "parquet": {},
@@ -49,12 +49,13 @@ class Extracts:
     excluded_jobs: DataFrame
     polls: DataFrame
     services: DataFrame
+    job_deadlines: DataFrame
 
     def __init__(self, open_table: Callable[[str], DataFrame]):
         self._open_table = open_table
 
     def __getattr__(self, name: str) -> DataFrame:
-        if name not in EXTRACTS:
+        if name not in INPUTS:
             raise AttributeError(name)
         rows = conform(name, self._open_table(name))
         setattr(self, name, rows)
@@ -90,7 +91,7 @@ def read_sources(
                 # A folder that has no files yet has no wrong ones either.
                 if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
                     raise
-        return reader.schema(EXTRACTS[name].schema).load(path)
+        return reader.schema(INPUTS[name].schema).load(path)
 
     return Extracts(open_table)
 
@@ -111,13 +112,13 @@ def stream_source(
     # A file stream takes a single file only when it is named by a pattern.
     folder = re.sub(r"([\\*?\[\]{}])", r"\\\1", location)
     pattern = f"{folder}/{{{name}.{file_format}}}"
-    return conform(name, reader.schema(EXTRACTS[name].schema).load(pattern))
+    return conform(name, reader.schema(INPUTS[name].schema).load(pattern))
 
 
 def conform(name: str, rows: DataFrame) -> DataFrame:
     """The declared columns of an extract, in order, with `job_id` in upper case."""
     check_schema(name, rows)
-    columns = EXTRACTS[name].columns
+    columns = INPUTS[name].columns
     return rows.selectExpr(*("upper(job_id) AS job_id" if c == "job_id" else c for c in columns))
 
 
@@ -126,7 +127,7 @@ def check_schema(name: str, rows: DataFrame) -> None:
     found = dict(rows.dtypes)
     problems = [
         f"{column} should be {declared} but is {found.get(column, 'missing')}"
-        for column, declared in EXTRACTS[name].types.items()
+        for column, declared in INPUTS[name].types.items()
         if found.get(column) != declared
     ]
     if problems:

@@ -78,6 +78,9 @@ EXTRACTS = {
         Layout("services", "servicename string, status_desc string"),
     )
 }
+# A hand-kept list that only the deadline reports need.
+JOB_DEADLINES = Layout("job_deadlines", "deadline_id bigint, job_id string, deadline_time int")
+INPUTS = EXTRACTS | {JOB_DEADLINES.name: JOB_DEADLINES}
 
 JOB_DIM = Layout("job_dim", "job_id string, name string, step_count smallint", key=("job_id",))
 JOB_RUNS = Layout(

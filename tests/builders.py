@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
-from jobmart.sources.layouts import EXTRACTS, Layout
+from jobmart.sources.layouts import INPUTS, Layout
 
 _ARROW_TYPES = {
     "int": pa.int32(),
@@ -111,12 +111,12 @@ def add_file(folder: Path | str, name: str, rows: list[dict]) -> None:
     extract.mkdir(parents=True, exist_ok=True)
     number = len(list(extract.iterdir()))
     # Written under a hidden name first, so that a running stream never sees half a file.
-    pq.write_table(arrow_table(EXTRACTS[name], rows), extract / ".arriving")
+    pq.write_table(arrow_table(INPUTS[name], rows), extract / ".arriving")
     (extract / ".arriving").rename(extract / f"part-{number:03}.parquet")
 
 
 def write_extracts(folder: Path, **tables: list[dict]) -> str:
-    """Write all nine extracts; those not given are empty."""
-    for name in EXTRACTS:
+    """Write all inputs; those not given are empty."""
+    for name in INPUTS:
         add_file(folder, name, tables.get(name, []))
     return str(folder)

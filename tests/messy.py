@@ -96,6 +96,11 @@ def messy_extracts(seed: int) -> dict[str, list[dict]]:
     for name in ("job_history", "polls"):
         tables[name] += random.choices(tables[name], k=len(tables[name]) // 10)
         random.shuffle(tables[name])
+    times = [0, 0, 43000, 50020, 120000, 235959, None, -1, 240000, 6000]
+    tables["job_deadlines"] = [
+        dict(deadline_id=n, job_id=random.choice(_JOBS).lower(), deadline_time=random.choice(times))
+        for n in range(40)
+    ]
     return tables
 
 
