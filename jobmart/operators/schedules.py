@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -98,6 +98,18 @@ def schedule_due_times(
     )
 
 
+def next_due_today(job_schedules: DataFrame, jobs: DataFrame, clock: datetime) -> DataFrame:
+    """Each job's first due time strictly after the clock on the same day; null if none is left."""
+    now = clock.hour * HOUR + clock.minute * MINUTE + clock.second
+    repeat = f"from_second + (({now} - from_second) div every_seconds + 1) * every_seconds"
+    second = F.expr(
+        f"CASE WHEN from_second > {now} THEN from_second WHEN {repeat} <= to_second THEN {repeat} END"
+    )
+    due_time = add_seconds(F.col("day").cast("timestamp_ntz"), second)
+    today = due_days(job_schedules, jobs, clock.date(), clock.date())
+    return today.groupBy("job_id").agg(F.min(due_time).alias("next_due_today"))
+
+
 def schedule_adherence(due_times: DataFrame, log: DataFrame, grace_seconds: int = 59) -> DataFrame:
     """For each due time, whether the job 'started' within the grace, was 'busy', or 'missed' it.
 

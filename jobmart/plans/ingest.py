@@ -10,7 +10,7 @@ from jobmart.operators.log import decode, decode_history, history_quarantine
 from jobmart.parallel import side_by_side
 from jobmart.sources.extracts import Extracts
 from jobmart.sources.frames import literal_rows
-from jobmart.sources.layouts import EXTRACTS, QUARANTINE
+from jobmart.sources.layouts import EXTRACTS, INPUTS, QUARANTINE
 from jobmart.sources.scratch import materialize
 from jobmart.sources.tables import Table, in_weeks, weeks_in
 
@@ -45,8 +45,8 @@ def ingest_sources(spark: SparkSession, extracts: Extracts, target: str) -> Data
 
 
 def landed_sources(spark: SparkSession, target: str) -> Extracts:
-    """The tables that `ingest_sources` landed, as input for any other job."""
-    return Extracts(lambda name: Table(spark, target, EXTRACTS[name]).read())
+    """The tables that `ingest_sources` or `collect_tables` landed, as input for any other job."""
+    return Extracts(lambda name: Table(spark, target, INPUTS[name]).read())
 
 
 def unarchived(decoded: DataFrame, archive: Table) -> DataFrame:

@@ -61,6 +61,15 @@ def publish_captures(mart: Mart, extracts: Extracts) -> None:
     _publish(mart, pending)
 
 
+def backfill(mart: Mart, extracts: Extracts) -> None:
+    """Publish an archive of captures, unless that would turn the dashboard back in time."""
+    newest = mart.view("last_refresh").scalar()
+    unseen = extracts.polls.join(mart.refresh_keys.read(), "polled_at", "left_anti")
+    if not unseen.where(round_to_minute("polled_at") < newest).isEmpty():
+        raise ValueError("some captures are older than the mart's newest snapshot")
+    publish_captures(mart, extracts)
+
+
 def purge_snapshots(mart: Mart, today: date) -> None:
     """Delete the snapshots published before today. The log and all other snapshots stay."""
     stored, log = mart.snapshots.keys(), mart.refresh_log.read()
@@ -80,7 +89,7 @@ def refresh_summary(mart: Mart) -> DataFrame:
 
 def hidden_jobs(mart: Mart, extracts: Extracts) -> DataFrame:
     """The jobs on the scheduler's hand-kept list or on the mart's own."""
-    return extracts.excluded_jobs.union(mart.excluded_jobs.read())
+    return extracts.excluded_jobs.union(mart.excluded_jobs.read()).distinct()
 
 
 def _claim_key(mart: Mart) -> int:

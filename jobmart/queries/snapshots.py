@@ -8,7 +8,7 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from jobmart.operators import activity, dashboard
-from jobmart.plans import daily, refresh
+from jobmart.plans import daily, operations, rebuild, refresh
 from jobmart.plans.history import History
 from jobmart.queries.common import (
     CLOCK,
@@ -23,6 +23,7 @@ from jobmart.sources.scratch import scratch_folder
 
 # The housekeeping jobs that are of no interest on the dashboard.
 HOUSEKEEPING = ("Queue Health Sweep", "Log Trim Nightly", "Baseline Rebuild", "Retired Watcher")
+DASHBOARD_CLOCK = CLOCK + timedelta(minutes=10, seconds=25)
 
 
 def refresh_active(
@@ -63,6 +64,17 @@ def service_status(spark: SparkSession, source: Source, prefix: str = "Scheduler
     return dashboard.service_status(open_extracts(spark, source).services, prefix)
 
 
+def operations_dashboard(
+    spark: SparkSession, source: Source, clock: datetime = DASHBOARD_CLOCK, job_id: str | None = None
+) -> DataFrame:
+    """Fill and refresh a mart, and show each job's estimate, last success and next start."""
+    extracts, mart = open_extracts(spark, source), new_mart(spark)
+    rebuild.rebuild_history(mart, extracts)
+    mart.excluded_jobs.replace(extracts.excluded_jobs)
+    refresh.refresh_active(mart, extracts, clock)
+    return operations.operations_dashboard(spark, extracts, mart.location, job_id, clock).jobs
+
+
 def expired_snapshots(spark: SparkSession, source: Source, today: date = CLOCK.date()) -> DataFrame:
     """The snapshot rows that a purge would delete today."""
     mart = _backfilled(spark, open_history(spark, source))
@@ -85,5 +97,5 @@ def daily_cycle(spark: SparkSession, source: Source) -> DataFrame:
 
 def _backfilled(spark: SparkSession, history: History) -> Mart:
     mart = mart_with_baselines(spark, history)
-    refresh.publish_captures(mart, history.extracts)
+    refresh.backfill(mart, history.extracts)
     return mart

@@ -9,7 +9,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from jobmart.sources import files
-from jobmart.sources.layouts import INPUTS
+from jobmart.sources.layouts import INPUTS, Layout
 
 _FORMAT_OPTIONS = {
     "parquet": {},
@@ -86,7 +86,7 @@ def read_sources(
         reader = spark.read.format(file_format).options(**_FORMAT_OPTIONS[file_format])
         if verify and file_format in _TYPED_FORMATS:
             try:
-                check_schema(name, reader.load(path))
+                check_columns(name, INPUTS[name], reader.load(path))
             except AnalysisException as error:
                 # A folder that has no files yet has no wrong ones either.
                 if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
@@ -117,17 +117,17 @@ def stream_source(
 
 def conform(name: str, rows: DataFrame) -> DataFrame:
     """The declared columns of an extract, in order, with `job_id` in upper case."""
-    check_schema(name, rows)
+    check_columns(name, INPUTS[name], rows)
     columns = INPUTS[name].columns
     return rows.selectExpr(*("upper(job_id) AS job_id" if c == "job_id" else c for c in columns))
 
 
-def check_schema(name: str, rows: DataFrame) -> None:
+def check_columns(name: str, layout: Layout, rows: DataFrame) -> None:
     """Raise `SchemaMismatch`, naming every declared column that is missing or of another type."""
     found = dict(rows.dtypes)
     problems = [
         f"{column} should be {declared} but is {found.get(column, 'missing')}"
-        for column, declared in INPUTS[name].types.items()
+        for column, declared in layout.types.items()
         if found.get(column) != declared
     ]
     if problems:

@@ -113,6 +113,7 @@ JOB_BASELINES = Layout(
     "average_retries_attempted int",
     key=("job_id",),
 )
+HISTORY_TABLES = (JOB_DIM, JOB_RUNS, STEP_RUNS, COMPLETE_RUNS, STEP_BASELINES, JOB_BASELINES)
 SNAPSHOTS = Layout(
     "snapshots",
     "RefreshKey int, job_id string, CurrentDuration int, ExecutionCount int, "

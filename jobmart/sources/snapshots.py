@@ -10,11 +10,20 @@ from pyspark.sql import functions as F
 from jobmart.operators.constraints import enforce
 from jobmart.parallel import side_by_side
 from jobmart.sources import files
+from jobmart.sources.frames import literal_rows
 from jobmart.sources.layouts import SNAPSHOTS
 
 _PARTITIONS_PER_STATEMENT = 500
 
 
+def read_snapshot(spark: SparkSession, location: str, key: int | None) -> DataFrame:
+    """One snapshot of a mart, straight from its folder; empty if none is stored under the key."""
+    folder = f"{location}/{SNAPSHOTS.name}/RefreshKey={key}"
+    if not files.exists(spark.sparkContext, folder):
+        return literal_rows(spark, [], SNAPSHOTS.schema)
+    return spark.read.schema(SNAPSHOTS.schema).parquet(folder).withColumn("RefreshKey", F.lit(key))
+
+
 class SnapshotTable:
     """Needs no second copy as `Table` does: readers ignore a snapshot until its key is logged."""
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 import secrets
 from collections.abc import Callable, Sequence
 from typing import Any
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ from jobmart.functions.times import week_of
 from jobmart.operators.constraints import enforce
 from jobmart.parallel import side_by_side
 from jobmart.sources import files
+from jobmart.sources.extracts import SchemaMismatch, check_columns
 from jobmart.sources.frames import literal_rows
 from jobmart.sources.layouts import Layout
 from jobmart.sources.scratch import materialize, tidy
@@ -66,6 +68,15 @@ class Table:
         """Whether the table was ever written, if only with no rows."""
         return bool(self._record.read())
 
+    def read_verified(self) -> DataFrame:
+        """Like `read`, but raise `SchemaMismatch` if the table or a declared column is missing."""
+        if not self.exists():
+            raise SchemaMismatch(f"there is no table at {self._folder}")
+        rows = self.read()
+        for file in rows.inputFiles()[:1]:
+            check_columns(self._folder, self.layout, self.spark.read.parquet(unquote(file)))
+        return rows
+
     def note(self) -> Any:
         """The note that came with the last `replace`, if any."""
         return self._record.read().get("note")
