@@ -3,23 +3,29 @@
 from __future__ import annotations
 
 import argparse
+import inspect
 import logging
 from argparse import Namespace
 from collections.abc import Sequence
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from jobmart.operators.activity import exclusions_by_name
+from jobmart.plans.collect import collect_tables
 from jobmart.plans.daily import daily_cycle
 from jobmart.plans.export import export_history
 from jobmart.plans.history import StoredHistory
 from jobmart.plans.ingest import ingest_sources, landed_sources
 from jobmart.plans.merge import merge_delivery
+from jobmart.plans.operations import operations_dashboard
 from jobmart.plans.rebuild import STAGES, rebuild_history, reload_table
-from jobmart.plans.refresh import publish_captures, purge_snapshots, refresh_active
+from jobmart.plans.reconcile import reconcile_marts
+from jobmart.plans.refresh import backfill as backfill_snapshots
+from jobmart.plans.refresh import purge_snapshots, refresh_active
 from jobmart.plans.retention import archive_history
 from jobmart.queries.catalog import named_queries
+from jobmart.queries.common import Source
 from jobmart.session import build_session
 from jobmart.sources.extracts import FORMATS, Extracts, read_sources
 from jobmart.sources.mart import Mart, ensure_mart
@@ -76,7 +82,7 @@ def refresh(spark: SparkSession, args: Namespace) -> None:
 
 def backfill(spark: SparkSession, args: Namespace) -> None:
     """Publish a snapshot for every capture that has none yet."""
-    publish_captures(_mart(spark, args), _extracts(spark, args))
+    backfill_snapshots(_mart(spark, args), _extracts(spark, args))
 
 
 def purge(spark: SparkSession, args: Namespace) -> None:
@@ -91,12 +97,32 @@ def exclude(spark: SparkSession, args: Namespace) -> None:
 
 
 def dashboard(spark: SparkSession, args: Namespace) -> None:
-    """Print the newest snapshot and its time."""
+    """Print the newest snapshot and its time; `operations` shows more."""
     mart = _mart(spark, args)
     mart.view("last_refresh").show()
     mart.view("current_active_jobs").orderBy("JobName").show(args.rows, truncate=False)
 
 
+def operations(spark: SparkSession, args: Namespace) -> None:
+    """Print the status light, and each job's estimate, last success and next start."""
+    board = operations_dashboard(spark, _extracts(spark, args), args.mart, args.job_id, args.clock)
+    board.status.show(truncate=False)
+    jobs = board.jobs.drop(*board.status.columns).orderBy("is_running", "JobName", ascending=[0, 1])
+    jobs.show(args.rows, truncate=False)
+
+
+def collect(spark: SparkSession, args: Namespace) -> None:
+    """Pull the scheduler's own tables from a catalog, such as a JDBC one, and land them."""
+    named = (pair.split("=", 1) for pair in args.tables)
+    collect_tables(spark, {name: spark.table(table) for name, table in named}, args.target, args.clock)
+
+
+def reconcile(spark: SparkSession, args: Namespace) -> None:
+    """Compare the history tables of two marts, and print or save the jobs that differ."""
+    compared = reconcile_marts(spark, args.left, args.right)
+    _deliver(compared.where("only_left + only_right + changed_rows > 0"), args)
+
+
 def daily(spark: SparkSession, args: Namespace) -> None:
     """Rebuild, purge and publish for each day of the captures."""
     reports = daily_cycle(spark, _extracts(spark, args), args.mart, args.database)
@@ -126,7 +152,7 @@ def stream(spark: SparkSession, args: Namespace) -> None:
 
 def query(spark: SparkSession, args: Namespace) -> None:
     """Run a named query on Parquet extracts alone, and print or save its result."""
-    _deliver(named_queries()[args.name](spark, args.source), args)
+    _deliver(_named_query(spark, args.source, args), args)
 
 
 def report(spark: SparkSession, args: Namespace) -> None:
@@ -134,10 +160,14 @@ def report(spark: SparkSession, args: Namespace) -> None:
     if args.name.startswith("stream_"):
         raise SystemExit("a stream is not a report; see the commands `stream` and `query`")
     stored = StoredHistory(_extracts(spark, args), _mart(spark, args))
-    _deliver(named_queries()[args.name](spark, stored), args)
+    _deliver(_named_query(spark, stored, args), args)
 
 
 _SOURCE, _MART = ("--source", "--format"), ("--mart", "--database")
+_PARAMETERS = (
+    *("--clock", "--job-id", "--first", "--last", "--day"),
+    *("--since", "--cutoff", "--deadline", "--archive-before"),
+)
 _COMMANDS = {
     install: _MART,
     ingest: (*_SOURCE, "--target"),
@@ -149,12 +179,15 @@ _COMMANDS = {
     purge: (*_MART, "--today"),
     exclude: (*_SOURCE, *_MART, "names"),
     dashboard: (*_MART, "--rows"),
+    operations: (*_SOURCE, "--mart", "--clock", "--job-id", "--rows"),
+    collect: ("tables", "--target", "--clock"),
+    reconcile: ("left", "right", "--save-to", "--rows"),
     daily: (*_SOURCE, *_MART, "--rows"),
     archive: (*_MART, "--before"),
     export: (*_SOURCE, *_MART, "--target"),
     stream: ("job", *_SOURCE, *_MART, "--every", "--files-per-portion"),
-    query: ("name", "--source", "--save-to", "--rows"),
-    report: ("name", *_SOURCE, *_MART, "--save-to", "--rows"),
+    query: ("name", "--source", *_PARAMETERS, "--save-to", "--rows"),
+    report: ("name", *_SOURCE, *_MART, *_PARAMETERS, "--save-to", "--rows"),
 }
 
 
@@ -179,11 +212,22 @@ def _parser() -> argparse.ArgumentParser:
         "--clock": dict(type=datetime.fromisoformat, default=now, help="the scheduler's time"),
         "--today": dict(type=date.fromisoformat, default=now.date(), help="the scheduler's date"),
         "--before": dict(required=True, type=datetime.fromisoformat, help="the first time to keep"),
+        "--job-id": dict(help="the one job to show"),
+        "--first": dict(type=date.fromisoformat, help="the first day of a calendar"),
+        "--last": dict(type=date.fromisoformat, help="its last day"),
+        "--day": dict(type=date.fromisoformat, help="the (first) day to plan; by default tomorrow"),
+        "--since": dict(type=datetime.fromisoformat, help="where the log's relevant part begins"),
+        "--cutoff": dict(type=datetime.fromisoformat, help="where a model's training ends"),
+        "--deadline": dict(type=datetime.fromisoformat, help="when running jobs should be done"),
+        "--archive-before": dict(dest="before", type=date.fromisoformat, help="first day to keep"),
         "--every": dict(help="polling interval, such as '1 minute'"),
         "--files-per-portion": dict(type=int, help="by default, all waiting files at once"),
         "--save-to": dict(help="a new folder for the result"),
         "--rows": dict(type=int, default=50, help="how many rows to print"),
         "names": dict(nargs="*", help="job names"),
+        "tables": dict(nargs="+", metavar="EXTRACT=TABLE", help="such as jobs=scheduler.jobs"),
+        "left": dict(help="folder of one mart"),
+        "right": dict(help="folder of the other"),
         "stage": dict(choices=list(STAGES)),
         "job": dict(choices=[*_MART_STREAMS, *_FOLDER_STREAMS]),
         "name": dict(choices=sorted(named_queries()), metavar="name", help="%(choices)s"),
@@ -198,10 +242,25 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _named_query(spark: SparkSession, source: Source, args: Namespace) -> DataFrame:
+    """Call a query with the options that it takes. No date falls back on that of the samples."""
+    today = args.clock.date()
+    day = args.day or today + timedelta(1)
+    given = vars(args) | {"clocks": [args.clock], "today": today, "day": day, "week_from": day}
+    run, options = named_queries()[args.name], {}
+    for name, parameter in list(inspect.signature(run).parameters.items())[2:]:
+        if given.get(name) is not None:
+            options[name] = given[name]
+        elif isinstance(parameter.default, date):
+            option = next(option for option in _PARAMETERS if option.endswith(name))
+            raise SystemExit(f"{args.name} needs {option}")
+    return run(spark, source, **options)
+
+
 def _extracts(spark: SparkSession, args: Namespace) -> Extracts:
     if args.format == _LANDED:
         return landed_sources(spark, args.source)
-    return read_sources(spark, args.source, args.format, verify=True)
+    return read_sources(spark, args.source, args.format)
 
 
 def _mart(spark: SparkSession, args: Namespace) -> Mart:

@@ -1,5 +1,7 @@
 """The command line, from raw extracts to the dashboard."""
 
+from datetime import datetime
+
 import pytest
 
 from jobmart.cli import main
@@ -22,7 +24,8 @@ def run(spark, capsys):
 @pytest.fixture
 def source(tmp_path):
     polls = [activity("C", at(13, 0), polled_at=at(13, 5), current_session_id=2)]
-    return write_extracts(tmp_path / "source", **TABLES, polls=polls)
+    services = [dict(servicename="Scheduler", status_desc="Running")]
+    return write_extracts(tmp_path / "source", **TABLES, polls=polls, services=services)
 
 
 def test_a_day_in_the_life_of_a_mart(run, source, tmp_path):
@@ -38,6 +41,19 @@ def test_a_day_in_the_life_of_a_mart(run, source, tmp_path):
     shown = run("dashboard", *mart)
     assert "Job A" in shown and "2020-09-29 12:06:00" in shown and "Job B" not in shown
 
+    board = run("operations", *landed, *mart, "--clock", CLOCK, "--job-id", "a")
+    assert "Running" in board and "2020-09-28 10:09:03" in board and "Job C" not in board
+    estimates = run("report", "active_job_etas", *landed, *mart, "--clock", CLOCK)
+    assert "2020-09-29 12:06:00" in estimates and "|B " not in estimates
+    no_log = ("--source", write_extracts(tmp_path / "empty"))
+    assert "2020-09-28 08:08:00" in run("report", "job_runs", *no_log, *mart)
+    assert "job_runs" not in run("reconcile", mart[1], mart[1])
+
+    old = [activity("A", at(1, 0), polled_at=at(2, 0), current_session_id=2)]
+    with pytest.raises(ValueError, match="older than the mart's newest snapshot"):
+        run("backfill", "--source", write_extracts(tmp_path / "old", polls=old), *mart)
+    assert run("dashboard", *mart) == shown
+
     assert "1400" in run("report", "bottleneck_steps", *landed, *mart)
     run("export", *landed, *mart, "--target", tmp_path / "export")
     assert (tmp_path / "export/history_report/run_day=2020-09-28").is_dir()
@@ -75,3 +91,23 @@ def test_a_named_query_can_be_saved(spark, run, source, tmp_path):
     run("query", "running_jobs", "--source", source, "--save-to", tmp_path / "result")
     saved = spark.read.parquet(str(tmp_path / "result"))
     assert rows_of(saved, "job_id") == [("A",), ("B",), ("C",), ("D",)]
+
+
+def test_queries_take_the_present_time_a_job_and_their_dates(spark, run, source, tmp_path):
+    started = datetime.now()
+    run("query", "active_job_etas", "--source", source, "--save-to", tmp_path / "now")
+    estimates = spark.read.parquet(str(tmp_path / "now")).dropna()
+    assert min(rows_of(estimates, "EstimatedCompletion"))[0] > started
+
+    detail = run("query", "job_history_detail", "--source", source, "--job-id", "d")
+    assert "2020-09-28 07:00:10" in detail and "08:00:00" not in detail
+    with pytest.raises(SystemExit, match="needs --last"):
+        run("query", "planned_load", "--source", source, "--first", "2030-01-01")
+    days = ("--first", "2030-01-01", "--last", "2030-01-01")
+    assert "2030-01-01 23:00:00" in run("query", "planned_load", "--source", source, *days)
+
+
+def test_tables_of_a_catalog_can_be_collected(run, worked, tmp_path):
+    worked.extracts.jobs.createOrReplaceTempView("scheduler_jobs")
+    run("collect", "jobs=scheduler_jobs", "--target", tmp_path)
+    assert list((tmp_path / "jobs").rglob("*.parquet"))
