@@ -58,6 +58,8 @@ def bounded(
         sizes = pc.binary_length(batch[sized_by]).to_numpy()
         for first, end in pairwise(run_bounds(bounds_of(sizes)[:-1] // batch_bytes)):
             yield batch.slice(first, end - first)
+        # Workers are reused, and would otherwise keep the peak of every operator they have run.
+        pa.default_memory_pool().release_unused()
 
 
 def arrow_schema(schema: str | StructType) -> pa.Schema:

@@ -26,7 +26,6 @@ from jobmart.operators.skew import lookup
 
 _PLACES = ("length", "first_rank", "end_rank", "per_sequence", "first_sequence", "first_offset")
 _MOST_BROADCAST_PLACES = 1_000_000
-_BATCH_BYTES = 8 << 20
 
 
 def cut_pieces(
@@ -40,7 +39,7 @@ def cut_pieces(
     """
     cut = partial(_cut, BytePairEncoder(tokenizer), capacity, end_id)
     schema = "doc_id long, piece int, start long, length long, ids binary"
-    return map_batches(id_and_text(docs), cut, schema, batch_bytes=_BATCH_BYTES)
+    return map_batches(id_and_text(docs), cut, schema)
 
 
 def pack(pieces: DataFrame, capacity: int = 2048, groups: int = 48) -> DataFrame:

@@ -38,7 +38,7 @@ _MOST_SYMBOLS = 15
 _PREFIX_STEP = 3
 # Groups grow beyond their wanted size rather than the list of their prefixes beyond this one.
 _MOST_GROUPS = 1_000_000
-_BATCH_SUFFIXES = 1 << 20
+_BATCH_SUFFIXES, _BATCH_SPELLED_SUFFIXES = 1 << 20, 1 << 17
 # How many times more memory a suffix takes with its words than as an integer.
 _WORDS_COST = 6
 
@@ -67,7 +67,7 @@ def repeats(passages: DataFrame, depth: int, group_suffixes: int) -> DataFrame:
     """
     size = max(1, group_suffixes // _WORDS_COST)
     deal = partial(_deal_spelled, depth, group_prefixes(passages, depth, size))
-    parcels = map_batches(passages, deal, PARCELS, "sketch", _BATCH_SUFFIXES // _WORDS_COST)
+    parcels = map_batches(passages, deal, PARCELS, "sketch", _BATCH_SPELLED_SUFFIXES)
     subtree = partial(_spelled_subtree, depth)
     return map_groups(parcels, ["destination"], subtree, "doc_id long, position int, same_as int")
 

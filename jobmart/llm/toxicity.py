@@ -24,7 +24,7 @@ from jobmart.llm.words import Words, binary_column, split_words, text_bytes
 
 _FOLDS = 3
 _THRESHOLDS = range(1, 6)
-_BATCH_BYTES = 16 << 20
+_BATCH_BYTES = 6 << 20
 # A-Z in lower case, and a space for every other ASCII character that is not a letter.
 _FOLDED = bytes(
     byte if byte >= 0x80 else byte | 0x20 if chr(byte).isalpha() else 0x20 for byte in range(256)
@@ -101,13 +101,14 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 def without_toxic(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """The rows that `score_toxicity` does not predict to be toxic, unchanged and unshuffled."""
-    rows = id_and_text(docs, F.struct("*").alias("row"))
+    others = F.struct(*docs.drop("text").columns).alias("others")
+    rows = id_and_text(docs, F.isnotnull("text").alias("has_text"), others)
 
-    def harmless(batch: pa.RecordBatch) -> Columns:
-        return {"row": batch["row"].filter(_score(model, batch)["predicted"] == 0)}
+    def harmless(batch: pa.RecordBatch) -> pa.RecordBatch:
+        return batch.filter(_score(model, batch)["predicted"] == 0)
 
-    kept = map_batches(rows, harmless, rows.select("row").schema, batch_bytes=_BATCH_BYTES)
-    return kept.select("row.*")
+    kept = map_batches(rows, harmless, rows.schema, batch_bytes=_BATCH_BYTES)
+    return kept.selectExpr("others.*", "if(has_text, text, NULL) AS text").select(*docs.columns)
 
 
 def _score(model: ToxicityModel, batch: pa.RecordBatch) -> Columns:
