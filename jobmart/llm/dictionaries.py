@@ -87,7 +87,8 @@ def compressed_length(content: bytes) -> Callable[[bytes], int]:
 
 def _different_pairs(texts: np.ndarray, items: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     pairs = np.sort(texts << 32 | items)
-    return np.divmod(pairs[run_bounds(pairs)[:-1]], 1 << 32)
+    pairs = pairs[run_bounds(pairs)[:-1]]
+    return (pairs >> 32).astype(np.int32), pairs.astype(np.int32)
 
 
 def _texts_with(uses: tuple[np.ndarray, np.ndarray], chosen: np.ndarray) -> np.ndarray:

@@ -26,7 +26,7 @@ from jobmart.llm.batches import (
     ranges,
     sums_between,
 )
-from jobmart.llm.sampling import labelled_sample
+from jobmart.llm.sampling import labelled_sample, texts_by_label
 from jobmart.llm.words import text_bytes
 
 UNDETERMINED = "und"
@@ -77,8 +77,8 @@ def fit_languages(
     Lines that come twice in the sample are boilerplate, often in another language, and go last.
     """
     labels = labelled.select("doc_id", F.col("lang").cast("string").alias("label"))
-    sample = labelled_sample(labelled, labels, sample_rows, 32 * reference_bytes)
-    lines = {language: b"\n".join(texts).splitlines() for language, texts in sample.items()}
+    sample = labelled_sample(labelled, labels, sample_rows, 32 * reference_bytes).toArrow()
+    lines = {lang: b"\n".join(texts).splitlines() for lang, texts in texts_by_label(sample).items()}
     uses = Counter(line for own in lines.values() for line in own)
     references = {}
     for language, own in lines.items():

@@ -4,23 +4,22 @@ from __future__ import annotations
 
 from collections import defaultdict
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobmart.llm.stages import stored
-from jobmart.sources.scratch import tidy
 
 MOST_LABELS = 256
 
 
-@tidy
-def labelled_sample(docs: DataFrame, labels: DataFrame, rows: int, text_bytes: int) -> dict:
-    """Different texts by label: for each, at most `rows` texts and twice `text_bytes` bytes.
+def labelled_sample(docs: DataFrame, labels: DataFrame, rows: int, text_bytes: int) -> DataFrame:
+    """For each `label`, at most `rows` of `text` and twice `text_bytes`, with their `place` in the draw.
 
     `labels` has the columns `doc_id` and `label`; null labels and empty texts are passed over.
     Documents are drawn in the order of a hash of their id until a bound is reached, so the draw
-    does not depend on partitioning, and no text is shuffled for it. A text that alone exceeds
-    `text_bytes` gives only that much.
+    does not depend on partitioning, and no other text is shuffled for it. A text that alone
+    exceeds `text_bytes` gives only that much.
     """
     order = [F.xxhash64("doc_id"), "doc_id"]
     draw = Window.partitionBy("label").orderBy(*order)
@@ -34,8 +33,12 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, rows: int, text_bytes: i
     size = F.length("text")
     before = F.sum(size).over(draw.rowsBetween(Window.unboundedPreceding, 0)) - size
     within = texts.where(size > 0).withColumn("before", before).where(F.col("before") < text_bytes)
+    return within.select("label", "place", "text")
 
-    sample = defaultdict(dict)
-    for row in sorted(within.select("label", "place", "text").collect()):
-        sample[row.label][bytes(row.text)] = None
-    return {label: list(found) for label, found in sample.items()}
+
+def texts_by_label(sample: pa.Table) -> dict[object, list[bytes]]:
+    """A sample's different texts under each label, in the order of the draw."""
+    texts = defaultdict(dict)
+    for row in sample.sort_by("place").to_pylist():
+        texts[row["label"]][row["text"]] = None
+    return {label: list(found) for label, found in texts.items()}

@@ -17,10 +17,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobmart.llm.batches import Columns, id_and_text, map_batches, sums_between
+from jobmart.llm.batches import Columns, id_and_text, map_batches, map_groups, sums_between
 from jobmart.llm.dictionaries import WINDOW_BYTES, DictionaryTrainer, compressed_length
-from jobmart.llm.sampling import labelled_sample
+from jobmart.llm.sampling import labelled_sample, texts_by_label
 from jobmart.llm.words import Words, binary_column, split_words, text_bytes
+from jobmart.sources.scratch import tidy
 
 _FOLDS = 3
 _THRESHOLDS = range(1, 6)
@@ -38,9 +39,10 @@ class ToxicityModel:
     toxic: bytes
     ordinary: bytes
     least_saving: int
-    weights: np.ndarray
+    weights: Sequence[float]
 
 
+@tidy
 def fit_toxicity(
     docs: DataFrame,
     labels: DataFrame,
@@ -58,7 +60,15 @@ def fit_toxicity(
     totals = dict(labels.groupBy("label").count().collect())
     sample = labelled_sample(docs, labels, sample_rows, sample_bytes)
     toxic_share = (totals.get(1, 0) + 0.1) / (sum(totals.values()) + 1)
-    return fit_on_texts(sample.get(1, []), sample.get(0, []), toxic_share, dictionary_bytes)
+
+    def fit(rows: pa.Table) -> Columns:
+        texts = texts_by_label(rows)
+        model = fit_on_texts(texts.get(1, []), texts.get(0, []), toxic_share, dictionary_bytes)
+        return {name: [value] for name, value in vars(model).items()}
+
+    layout = "toxic binary, ordinary binary, least_saving int, weights array<double>"
+    fitted = map_groups(sample.withColumn("whole", F.lit(True)), ["whole"], fit, layout).collect()
+    return ToxicityModel(*fitted[0]) if fitted else fit_on_texts([], [], toxic_share, 0)
 
 
 def fit_on_texts(
@@ -66,7 +76,7 @@ def fit_on_texts(
 ) -> ToxicityModel:
     """Train on all texts. To calibrate, each fold is scored by dictionaries from the others."""
     if not toxic or not ordinary:
-        return ToxicityModel(b"", b"", 1, np.array([np.log(toxic_share / (1 - toxic_share)), 0, 0, 0]))
+        return ToxicityModel(b"", b"", 1, [np.log(toxic_share / (1 - toxic_share)), 0, 0, 0])
     texts = pa.array([*toxic, *ordinary], pa.binary())
     labels, folds = np.arange(len(texts)) < len(toxic), np.arange(len(texts)) % _FOLDS
     trainer = DictionaryTrainer(_windows(texts))
