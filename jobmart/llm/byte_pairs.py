@@ -77,7 +77,9 @@ class BytePairEncoder:
 
     @cached_property
     def _fast(self) -> tiktoken.Encoding:
-        return tiktoken.Encoding("bpe", pat_str=_SPLIT, mergeable_ranks=self._ranks, special_tokens={})
+        return tiktoken.Encoding(
+            "bpe", pat_str=_SPLIT, mergeable_ranks=self._ranks, special_tokens={}
+        )
 
     @cached_property
     def _general(self) -> Tokenizer:

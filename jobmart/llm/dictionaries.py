@@ -102,7 +102,7 @@ def _much_more_often(here: np.ndarray, there: np.ndarray, share: float) -> np.nd
 
 
 def _significant(here: np.ndarray, there: np.ndarray, share: float) -> np.ndarray:
-    """A likelihood-ratio test against toxic text's `share`, the stricter the more stems it tries."""
+    """A likelihood-ratio test against toxic text's `share`, stricter the more stems it tries."""
     evidence = sum(
         seen * np.log(np.maximum(seen, 1) / np.maximum(here + there, 1) / part)
         for seen, part in ((here, share), (there, 1 - share))
@@ -124,7 +124,8 @@ def _lookalikes(words: list[bytes], candidates: list[bytes]) -> list[bytes]:
     text, first_ends = b" %b " % b" ".join(candidates), {}
     for end, part in parts.iter(text.decode("latin-1")):
         first_ends.setdefault(part, end)
-    around = (text[text.rfind(b" ", 0, end) + 1 : text.find(b" ", end)] for end in first_ends.values())
+    ends = first_ends.values()
+    around = (text[text.rfind(b" ", 0, end) + 1 : text.find(b" ", end)] for end in ends)
     return list(dict.fromkeys(around))
 
 

@@ -43,7 +43,7 @@ def sha256(text: Column) -> Column:
 
 
 def exact_duplicates(docs: DataFrame) -> DataFrame:
-    """The `duplicate_groups` of any DataFrame, which is first written out for the stream to read."""
+    """The `duplicate_groups` of any DataFrame, which is first written out for the stream."""
     source = scratch_folder(docs.sparkSession, "documents")
     id_and_text(docs).write.parquet(source)
     return exact_duplicates_in(docs.sparkSession, source)
@@ -78,7 +78,8 @@ def start_dedup(
     )
     # A portion's timestamp is fixed in the checkpoint, so a replay elects the same holders.
     timed = arrivals.withColumn("seen", F.current_timestamp())
-    holders = timed.groupBy("digest").agg(F.min(F.struct("seen", "doc_id", "place")).alias("holder"))
+    earliest = F.min(F.struct("seen", "doc_id", "place"))
+    holders = timed.groupBy("digest").agg(earliest.alias("holder"))
     changes = arrivals.unionByName(holders, allowMissingColumns=True)
 
     make_folder(spark.sparkContext, f"{state}/ledger")

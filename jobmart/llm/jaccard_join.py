@@ -98,7 +98,8 @@ def _unsettled_blocks(leading: DataFrame, block_sets: int) -> DataFrame:
         F.max_by("member", F.struct("count", "member")).alias("family")
     )
     # Tokens with the same largest component form one family, to which each set travels once.
-    sets = stored(lookup(leading, largest, ["token"]).select("family", "doc_id", "member").distinct())
+    sets = lookup(leading, largest, ["token"]).select("family", "doc_id", "member")
+    sets = stored(sets.distinct())
     outside = F.col("member") != F.col("family")
     grids = sets.groupBy("family").agg(
         F.ceil(F.count_if(outside) / block_sets).alias("height"),
@@ -117,7 +118,8 @@ def _unsettled_blocks(leading: DataFrame, block_sets: int) -> DataFrame:
 
 def _links(blocks: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
     filled = blocks.join(sets.select("doc_id", "size", "tokens"), "doc_id")
-    return stored(map_groups(filled, ["block"], partial(_link_block, threshold), "src long, dst long"))
+    link = partial(_link_block, threshold)
+    return stored(map_groups(filled, ["block"], link, "src long, dst long"))
 
 
 def _link_block(threshold: Fraction, block: pa.Table) -> Columns:

@@ -44,7 +44,8 @@ class LanguageModel:
         seen = np.unique(np.frombuffer(b"".join(references.values()), np.uint8))
         self._symbols = np.full(256, _UNKNOWN, np.uint8)
         self._symbols[seen] = np.arange(len(seen)) + 2
-        self._tables = [_parsing_table(self._symbols[text].tolist(), len(seen) + 2) for text in texts]
+        width = len(seen) + 2
+        self._tables = [_parsing_table(self._symbols[text].tolist(), width) for text in texts]
         self._phrase_bits = np.log2([len(text) + 1 for text in texts])
 
     def phrases(self, letters: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -101,7 +102,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def letters_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The texts' bytes and bounds, with A-Z in lower case and one space for a run of other ASCII."""
+    """The texts' bytes and bounds, with A-Z in lower case and a space per run of other ASCII."""
     data, bounds = text_bytes(pc.ascii_lower(texts))
     is_letter = ((data >= ord("a")) & (data <= ord("z"))) | (data >= 0x80)
     follows_letter = np.append(False, is_letter)

@@ -62,7 +62,7 @@ def segment(words: DataFrame, keys: list[str], model: PieceModel, fold: str) ->
     spark, longest = words.sparkSession, max(map(len, model.pieces))
     ids, scores = zip(*model.pieces.values())
     # A vocabulary is a fixed file, whatever the size of the corpus.
-    table = pa.table({"piece": list(model.pieces), "id": pa.array(ids, pa.int32()), "score": scores})
+    table = pa.table(dict(piece=list(model.pieces), id=pa.array(ids, pa.int32()), score=scores))
     pieces = F.broadcast(spark.createDataFrame(table))
 
     substrings = (

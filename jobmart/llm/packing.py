@@ -31,7 +31,7 @@ _MOST_BROADCAST_PLACES = 1_000_000
 def cut_pieces(
     docs: DataFrame, tokenizer: str, capacity: int = 2048, end_id: int = 0
 ) -> DataFrame:
-    """Each document's ids, closed by `end_id`, as pieces: `doc_id`, `piece`, `start`, `length`, `ids`.
+    """Each document's ids and `end_id`, as rows of `doc_id`, `piece`, `start`, `length`, `ids`.
 
     A document longer than `capacity` is cut into full pieces, of which only the first may be
     shorter. `ids` holds little-endian unsigned 32-bit numbers. A null or empty text gives the end
@@ -67,14 +67,14 @@ def pack(pieces: DataFrame, capacity: int = 2048, groups: int = 48) -> DataFrame
 
 
 def sequences(packed: DataFrame) -> DataFrame:
-    """The training data: each `sequence_id` with its `ids`, and its pieces' `doc_ids` and `lengths`."""
+    """The training data: per `sequence_id`, its `ids` and its pieces' `doc_ids` and `lengths`."""
     parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "length", "ids")))
     return (
         packed.groupBy("sequence_id")
         .agg(parts.alias("parts"))
         .select(
             "sequence_id",
-            F.aggregate("parts.ids", F.lit(b""), lambda ids, more: F.concat(ids, more)).alias("ids"),
+            F.aggregate("parts.ids", F.lit(b""), lambda a, b: F.concat(a, b)).alias("ids"),
             F.col("parts.doc_id").alias("doc_ids"),
             F.col("parts.length").alias("lengths"),
         )
@@ -98,7 +98,7 @@ def _cut(encoder: BytePairEncoder, capacity: int, end_id: int, batch: pa.RecordB
 
 
 def _places(spark: SparkSession, plan: Plan) -> DataFrame:
-    """For each kind of sequence and each length in it, the range of that length's pieces it takes."""
+    """For each kind of sequence and each length in it, which pieces of that length it takes."""
     places, taken, sequence = [], Counter(), 0
     for lengths, count in sorted(plan.items(), reverse=True):
         offset = 0

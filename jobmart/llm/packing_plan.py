@@ -41,7 +41,7 @@ def _plan(pieces: Mapping[int, int], capacity: int, groups: int, small: int) ->
 
 
 def round_up(pieces: Mapping[int, int], groups: int) -> Counter[int]:
-    """Cut the sorted pieces into equally many per group, and give each its group's longest length."""
+    """Cut the sorted pieces into equal groups, and give each its group's longest length."""
     rounded = Counter()
     if pieces:
         lengths = sorted(pieces, reverse=True)
@@ -108,7 +108,7 @@ def substitute(configurations: Plan, pieces: Mapping[int, int], capacity: int) -
 
 
 def best_fit(plan: Plan, pieces: Mapping[int, int], capacity: int) -> Plan:
-    """Add pieces, longest first, each to the fullest sequence that has room or else to a new one."""
+    """Add pieces, longest first, each to the fullest sequence with room, or to a new one."""
     by_room, rooms = defaultdict(list), []
 
     def offer(lengths: tuple[int, ...], count: int) -> None:
@@ -138,7 +138,9 @@ def best_fit(plan: Plan, pieces: Mapping[int, int], capacity: int) -> Plan:
     return result
 
 
-def _most_valuable(sizes: np.ndarray, prices: np.ndarray, capacity: int) -> tuple[float, np.ndarray]:
+def _most_valuable(
+    sizes: np.ndarray, prices: np.ndarray, capacity: int
+) -> tuple[float, np.ndarray]:
     """The unbounded knapsack: the highest worth of one sequence, and how often it has each size."""
     worth, last = np.zeros(capacity + 1), np.full(capacity + 1, -1)
     for kind in np.flatnonzero(prices > _TOLERANCE):

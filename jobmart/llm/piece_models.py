@@ -43,4 +43,5 @@ def read_piece_model(path: str) -> PieceModel:
             surfaces.append(piece.encode())
             pieces[piece] = number, model.get_score(number)
     leading_space = model.normalize("a").startswith(_SPACE_MARK)
-    return PieceModel(pieces, [byte_ids[byte] for byte in sorted(byte_ids)], surfaces, leading_space)
+    in_order = [byte_ids[byte] for byte in sorted(byte_ids)]
+    return PieceModel(pieces, in_order, surfaces, leading_space)

@@ -104,7 +104,9 @@ def pseudo_likelihoods(docs: DataFrame, model: MaskedModel) -> DataFrame:
     layout = "doc_id long, n_words long, known double, rare array<long>"
     scored = map_batches(id_and_text(docs), score, layout)
     scored = stored(scored.withColumn("row", F.monotonically_increasing_id()))
-    rare = lookup(scored.select("row", F.explode("rare").alias("word")), model.counts.where("uses > 1"), ["word"])
+    rare = scored.select("row", F.explode("rare").alias("word"))
+    # A word that was used once adds log(1), and so needs no row.
+    rare = lookup(rare, model.counts.where("uses > 1"), ["word"])
     rest = rare.groupBy("row").agg(F.sum(F.log("uses")).alias("rest"))
     total = F.col("known") + F.coalesce("rest", F.lit(0.0))
     return stored(
@@ -158,7 +160,8 @@ def _score(network: WindowNetwork, lexicon: Lexicon, batch: pa.RecordBatch) -> C
     """All of each score but the counts of its `rare` words, which are left to the join."""
     words = split_lower_case_words(batch["text"])
     hashes = _hashes(words.distinct)
-    classes, places = lexicon.classes(words.distinct, hashes), positions_in(lexicon.frequent, hashes)
+    classes = lexicon.classes(words.distinct, hashes)
+    places = positions_in(lexicon.frequent, hashes)
     uses = np.append(lexicon.frequent_uses, 1)[places]
     within_class = np.log(uses / lexicon.class_uses[classes])[words.codes]
     classes, is_rare = classes[words.codes], (places < 0)[words.codes]

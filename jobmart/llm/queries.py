@@ -1,4 +1,4 @@
-"""Each operator with its production settings, over the whole tables in a folder of Parquet files."""
+"""Each operator with its production settings, over the whole Parquet tables of a folder."""
 
 from __future__ import annotations
 
@@ -78,7 +78,8 @@ def sentencepiece_round_trip(
     model = read_piece_model(tokenizer_file(PIECE_FILE, tokenizers))
     encoded = sentence_pieces.encode(_table(spark, source, "documents"), model)
     restored = F.crc32(sentence_pieces.decoded(F.col("ids"), model)) == F.col("text_crc32")
-    return encoded.select("doc_id", "ids", F.size("ids").alias("n_tokens"), restored.alias("restored"))
+    columns = {"n_tokens": F.size("ids"), "restored": restored}
+    return encoded.withColumns(columns).drop("text_crc32")
 
 
 def language_id(spark: SparkSession, source: str) -> DataFrame:

@@ -14,7 +14,7 @@ MOST_LABELS = 256
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, rows: int, text_bytes: int) -> DataFrame:
-    """For each `label`, at most `rows` of `text` and twice `text_bytes`, with their `place` in the draw.
+    """Per `label`, at most `rows` of `text` and twice `text_bytes`, each with its `place` drawn.
 
     `labels` has the columns `doc_id` and `label`; null labels and empty texts are passed over.
     Documents are drawn in the order of a hash of their id until a bound is reached, so the draw
@@ -24,7 +24,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, rows: int, text_bytes: i
     order = [F.xxhash64("doc_id"), "doc_id"]
     draw = Window.partitionBy("label").orderBy(*order)
     drawn = labels.select("doc_id", "label").dropna()
-    drawn = stored(drawn.withColumn("place", F.row_number().over(draw)).where(F.col("place") <= rows))
+    drawn = stored(drawn.withColumn("place", F.row_number().over(draw)).where(f"place <= {rows}"))
     if drawn.where("place = 1").count() > MOST_LABELS:
         raise ValueError(f"a classifier can learn at most {MOST_LABELS} labels")
 

@@ -53,7 +53,8 @@ class WordCutter:
 
     def __call__(self, texts: pa.Array) -> Words:
         if self._leading_space:
-            texts = pc.if_else(pc.equal(texts, ""), texts, pc.binary_replace_slice(texts, 0, 0, " "))
+            spaced = pc.binary_replace_slice(texts, 0, 0, " ")
+            texts = pc.if_else(pc.equal(texts, ""), texts, spaced)
         return cut_words(texts, self._cuts)
 
     def _cuts(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:

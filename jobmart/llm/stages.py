@@ -1,4 +1,4 @@
-"""Ending a stage of a job: its result goes to the shared folder, and its shuffle files are freed."""
+"""Ending a stage of a job: its result is stored, and its shuffle files are freed."""
 
 from __future__ import annotations
 

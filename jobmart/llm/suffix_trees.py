@@ -117,7 +117,7 @@ def deep_nodes(suffixes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _suffixes(depth: int, batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each suffix of at least `depth` symbols: the first of them as an integer, its row and place."""
+    """Each suffix of at least `depth` symbols: its start as an integer, its row and its place."""
     symbols, bounds = text_bytes(batch["sketch"])
     counts = np.maximum(np.diff(bounds) - depth + 1, 0)
     keys = np.zeros(max(len(symbols) - depth + 1, 0), np.int64)
@@ -147,7 +147,8 @@ def _deal_sketched(depth: int, firsts: np.ndarray, batch: pa.RecordBatch) -> Col
     """
     keys, rows, positions = _suffixes(depth, batch)
     order = np.argsort(keys)
-    keys, doc_ids, positions = keys[order], batch["doc_id"].to_numpy()[rows[order]], positions[order]
+    keys, positions = keys[order], positions[order]
+    doc_ids = batch["doc_id"].to_numpy()[rows[order]]
     sent = run_bounds(keys)[:-1]
     return address(
         np.searchsorted(firsts, keys[sent], "right"),

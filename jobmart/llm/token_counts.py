@@ -42,7 +42,7 @@ class LongestMatchAutomaton:
 
     @classmethod
     def of_piece_model(cls, model: PieceModel) -> LongestMatchAutomaton:
-        """For a model whose pieces start a word if a space leads them. So may a single character."""
+        """For a model whose pieces start a word if led by a space. So may single characters."""
         first = [piece[1:] for piece in model.pieces if piece.startswith(" ")]
         following = [piece for piece in model.pieces if not piece.startswith(" ")]
         return cls(first + [piece for piece in following if len(piece) == 1], following)

@@ -100,7 +100,7 @@ def fit_on_texts(
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """For each row: `doc_id`, a `score` from 0 to 1, `predicted` (1 from 0.5 on) and `toxic_windows`.
+    """For each row: `doc_id`, `score` from 0 to 1, `predicted` (1 from 0.5) and `toxic_windows`.
 
     Only the text counts, all of it, and nothing is shuffled. A null or empty text scores like any
     text without a hit. Repeated rows and rows without an id are scored like any other.
@@ -142,7 +142,7 @@ def _windows(texts: pa.Array) -> Words:
 def _parts(word: bytes) -> list[bytes]:
     """The windows that cover an overlong word. They overlap by half."""
     half = WINDOW_BYTES // 2
-    return [word[start : start + WINDOW_BYTES] for start in range(0, max(1, len(word) - half), half)]
+    return [word[start : start + WINDOW_BYTES] for start in range(0, len(word) - half, half)]
 
 
 def _savings(toxic: bytes, ordinary: bytes, windows: Words) -> np.ndarray:
@@ -166,13 +166,14 @@ def _features(hits: np.ndarray, windows: Words) -> np.ndarray:
     counts = sums_between(hits.astype(np.int32), windows.bounds)
     found, number = counts > 0, np.maximum(counts, 1)
     per_hundred = 100 * number / np.maximum(windows.counts, 100)
-    return np.column_stack([np.ones(len(found)), found, np.log(number), found * np.log(per_hundred)])
+    density = found * np.log(per_hundred)
+    return np.column_stack([np.ones(len(found)), found, np.log(number), density])
 
 
 def _logistic_fit(
     features: np.ndarray, labels: np.ndarray, shares: np.ndarray
 ) -> tuple[float, np.ndarray]:
-    """The loss and the weights of a slightly regularised logistic regression, by Newton's method."""
+    """The loss and weights of a slightly regularised logistic regression, by Newton's method."""
     weights, ridge = np.zeros(features.shape[1]), 0.1 * np.eye(features.shape[1])
     for _ in range(30):
         chances = _sigmoid(features @ weights)

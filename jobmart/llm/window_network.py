@@ -11,7 +11,7 @@ _LEARNING_RATE, _MOMENTUM, _SQUARE_DECAY = 0.01, 0.9, 0.99
 class WindowNetwork:
     """Adds up one embedding per neighbour and position, then applies tanh and a softmax layer.
 
-    A window is a column of `2 * reach` neighbours. The symbol `classes` stands beyond a text's ends.
+    A window is a column of `2 * reach` neighbours. The symbol `classes` lies beyond a text's ends.
     """
 
     def __init__(self, classes: int, reach: int, hidden: int, weights: np.ndarray | None = None):

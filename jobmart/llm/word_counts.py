@@ -22,7 +22,8 @@ def count_words(docs: DataFrame, split: Callable[[pa.Array], Words]) -> DataFram
         words = split(batch["text"])
         return {"word": words.distinct, "uses": np.bincount(words.codes)}
 
-    counts = map_batches(id_and_text(docs), count, "word binary, uses long", batch_bytes=_BATCH_BYTES)
+    layout = "word binary, uses long"
+    counts = map_batches(id_and_text(docs), count, layout, batch_bytes=_BATCH_BYTES)
     return counts.groupBy("word").agg(F.sum("uses").alias("uses"))
 
 

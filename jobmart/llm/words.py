@@ -28,7 +28,7 @@ class Words:
 
 
 def split_words(texts: pa.Array) -> Words:
-    """The runs of characters other than space, tab, line feed, vertical tab, form feed and return."""
+    """The runs of characters other than ASCII white space: U+0009 to U+000D, and the space."""
     trimmed = pc.ascii_trim_whitespace(texts)
     words = pc.ascii_split_whitespace(pc.if_else(pc.equal(trimmed, ""), None, trimmed))
     counts = pc.list_value_length(words).fill_null(0).to_numpy()
@@ -40,7 +40,9 @@ def split_lower_case_words(texts: pa.Array) -> Words:
     return split_words(pc.ascii_lower(texts))
 
 
-def cut_words(texts: pa.Array, starts_word: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> Words:
+def cut_words(
+    texts: pa.Array, starts_word: Callable[[np.ndarray, np.ndarray], np.ndarray]
+) -> Words:
     """Cut texts into words that lose no byte: joined, they are the text again.
 
     `starts_word` gets the bytes of all texts and their bounds, and marks where to cut. Each text
@@ -64,7 +66,8 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def binary_column(values: np.ndarray, bounds: np.ndarray) -> pa.BinaryArray:
     """The bytes of the values between each two bounds, as an Arrow column."""
     offsets = pa.array(bounds * values.itemsize, pa.int32()).buffers()[1]
-    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, offsets, pa.py_buffer(values)])
+    buffers = [None, offsets, pa.py_buffer(values)]
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
 
 
 def fingerprints(words: pa.BinaryArray) -> np.ndarray:

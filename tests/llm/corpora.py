@@ -15,8 +15,8 @@ ODD_TEXTS = [
     "one",
     "  Two\twords\n",
     "ÉCOLE École école İstanbul ẞ K",
-    "no\xa0break em\x85next\x1ffile \x00 nul",
-    "日本語のテキスト 😀𠀀 ▁mark ﻿bom",
+    "no\xa0break\u2003em\x85next\x1ffile \x00 nul",
+    "日本語のテキスト 😀𠀀 ▁mark \ufeffbom",
     "it's <|endoftext|> <s> 1,234.50\r\n\r\n   indented  \n x",
     "x" * 5000,
 ]

@@ -32,7 +32,7 @@ def test_the_state_outlives_a_restart_and_colliding_digests_merge_nothing(spark,
     portions = [(5, "aa"), (7, "bb"), (8, "c")], [(1, "AA"), (9, "Bb"), (2, "dd"), (8, "c")]
     for rows in portions:
         documents(spark, rows).write.mode("append").parquet(source)
-        stream = start_dedup(spark, source, state, digest=lambda text: F.length(text).cast("string"))
+        stream = start_dedup(spark, source, state, digest=lambda text: F.hex(F.length(text)))
         stream.awaitTermination()
 
     groups = duplicate_groups(spark, state).drop("digest")

@@ -42,7 +42,8 @@ def near_copies():
     chain = prose(random, 300)
     texts += [chain[start : start + 100] for start in range(0, 200, 10)]
     exactly_enough = prose(random, 14)
-    texts += [exactly_enough, exactly_enough[:12], footer, prose(random, 20_000), ["ONE"], ["a"] * 9]
+    texts += [exactly_enough, exactly_enough[:12], footer]
+    texts += [prose(random, 20_000), ["ONE"], ["a"] * 9]
     return with_odd_rows([" ".join(words) for words in texts])
 
 

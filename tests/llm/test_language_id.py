@@ -43,10 +43,10 @@ def test_held_out_documents_get_their_language(spark, sample):
 
 
 def test_odd_rows(spark):
-    labelled = documents(spark, [(1, "aaaa aaa"), (2, "bbbb bbb"), (3, "cccc"), (4, None), (5, "12")])
+    labelled = documents(spark, list(enumerate(["aaaa aaa", "bbbb bbb", "cccc", None, "12"], 1)))
     lang = F.lit([None, "a", "b", None, "d", "e"])[F.col("doc_id").cast("int")]
     model = fit_languages(labelled.withColumn("lang", lang))
-    rows = [(1, None), (2, ""), (3, "12 €…"), (4, "B" * 10**6), (5, "日本"), (5, "日本"), (None, "aa")]
+    rows = [*enumerate([None, "", "12 €…", "B" * 10**6, "日本"], 1), (5, "日本"), (None, "aa")]
     assert rows_of(identify_languages(documents(spark, rows), model)) == [
         (None, "a", 0.5),
         *((doc_id, "und", 0.0) for doc_id in (1, 2, 3)),

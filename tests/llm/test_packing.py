@@ -20,7 +20,7 @@ from jobmart.llm.queries import BYTE_PAIR_FILE, packing_layout
 from tests.comparing import rows_of
 from tests.llm.corpora import documents, in_order, with_odd_rows
 
-fragments = st.sampled_from([*" \n\t\r\xa0 '.é1日", "  ", "'s", "word", "<|endoftext|>"])
+fragments = st.sampled_from([*" \n\t\r\xa0\u2003'.é1日", "  ", "'s", "word", "<|endoftext|>"])
 
 
 @pytest.fixture(scope="module")
@@ -52,7 +52,8 @@ def test_sequences_hold_every_piece_of_every_document(skewed_spark, tokenizer, s
 
     packed = pack(cut_pieces(documents(skewed_spark, rows), tokenizer_file(BYTE_PAIR_FILE)))
     pieces, by_sequence = packed.orderBy("offset").collect(), defaultdict(list)
-    assert in_order((p.doc_id, p.piece, p.start, bytes(p.ids)) for p in pieces) == in_order(expected)
+    found = [(piece.doc_id, piece.piece, piece.start, bytes(piece.ids)) for piece in pieces]
+    assert in_order(found) == in_order(expected)
     for piece in pieces:
         by_sequence[piece.sequence_id].append(piece)
     for sequence in sequences(packed).collect():

@@ -18,7 +18,8 @@ from tests.llm.corpora import documents, in_order, with_odd_rows
 def sentences(random: Random, count: int) -> list[str]:
     def sentence():
         rare = f"thing{int(random.paretovariate(0.5))}"
-        return ["The", random.choice(["cat", "dog"]), random.choice(["sees", "has"]), "a", rare, "."]
+        animal, verb = random.choice(["cat", "dog"]), random.choice(["sees", "has"])
+        return ["The", animal, verb, "a", rare, "."]
 
     return [word for _ in range(count) for word in sentence()]
 
@@ -54,7 +55,8 @@ def test_scores_equal_masking_one_word_at_a_time(spark, corpus, model):
             kind = window.pop(2)
             total += model.network.log_probabilities(np.array([window]).T, np.array([kind]))[0]
             total += math.log(max(uses[word], 1) / (class_uses[kind] + 1))
-        expected.append((doc_id, len(words), total, math.exp(-total / len(words)) if words else None))
+        perplexity = math.exp(-total / len(words)) if words else None
+        expected.append((doc_id, len(words), total, perplexity))
 
     found = rows_of(pseudo_likelihoods(documents(spark, rows), model))
     assert [row[:2] for row in found] == [row[:2] for row in in_order(expected)]
@@ -74,7 +76,8 @@ def test_an_empty_corpus_gives_a_model_that_still_scores(spark):
     nothing = documents(spark, [])
     model = train_masked_model(nothing)
     assert rows_of(pseudo_likelihoods(nothing, model)) == []
-    assert -10 < pseudo_likelihoods(documents(spark, [(1, "new")]), model).first().log_likelihood < 0
+    score = pseudo_likelihoods(documents(spark, [(1, "new")]), model).first()
+    assert -10 < score.log_likelihood < 0
 
 
 def test_the_gradient_equals_finite_differences():
@@ -82,7 +85,8 @@ def test_the_gradient_equals_finite_differences():
     windows, targets = random.integers(0, 5, (2, 30)), random.integers(0, 4, 30)
 
     def loss(change):
-        return -network.with_weights(network.weights + change).log_probabilities(windows, targets).mean()
+        changed = network.with_weights(network.weights + change)
+        return -changed.log_probabilities(windows, targets).mean()
 
     slopes = [(loss(step) - loss(-step)) / 0.02 for step in 0.01 * np.eye(len(network.weights))]
     np.testing.assert_allclose(network.gradient(windows, targets), slopes, atol=1e-4)

@@ -30,7 +30,8 @@ def repetitive_corpus():
     random = Random(4)
     passage, long = prose(random, 60), prose(random, 12_000)
     texts = [passage, long, long[100:], passage * 3, passage[:12], passage[:13]]
-    texts += [prose(random, 20) + edited(random, passage, n % 3) + prose(random, 5) for n in range(40)]
+    for number in range(40):
+        texts.append(prose(random, 20) + edited(random, passage, number % 3) + prose(random, 5))
     texts += [["la"] * n for n in (12, 13, 300, 900)]
     texts += [prose(random, 200, vocabulary=2) for _ in range(8)]
     # One word differs, so a sixteenth of these have the same sketch without being repeats.

@@ -29,7 +29,7 @@ def brute_force(rows):
 
 def test_shards_and_blocks_lose_no_match_and_break_no_tie(spark):
     random = Random(1)
-    rows = [(n, [random.choice([-0.51, -0.001, 0.0, 0.25]) for _ in range(4)]) for n in range(-9, 90)]
+    rows = [(n, random.choices([-0.51, -0.001, 0.0, 0.25], k=4)) for n in range(-9, 90)]
     odd = [None, [], [0.5], [None, 1.0], [math.nan], [-math.inf], [0.0] * 4, [1.0] * 6]
     rows += [(100 + 5 * n, vector) for n, vector in enumerate(odd)] + rows[:20] + [(None, [9.0])]
     assert searched(spark, rows, shard_rows=30, block_rows=8) == list(brute_force(rows))

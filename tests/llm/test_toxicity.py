@@ -29,7 +29,8 @@ def model(spark):
     random = Random(8)
     rows = [(n, chatter(random, 80, (n % 5 == 0) * random.randint(1, 3))) for n in range(300)]
     labels = [(n, int(n % 5 == 0)) for n in range(302)] + [(0, 1), (None, 1), (302, None)]
-    return fit_toxicity(documents(spark, rows + [(300, None), (302, "x")]), labels_of(spark, labels))
+    rows += [(300, None), (302, "x")]
+    return fit_toxicity(documents(spark, rows), labels_of(spark, labels))
 
 
 def test_held_out_documents_are_told_apart(spark, data_dir):
@@ -42,7 +43,8 @@ def test_held_out_documents_are_told_apart(spark, data_dir):
 
 def test_insults_count_in_any_case_inside_words_and_at_the_very_end(spark, model):
     random = Random(9)
-    texts = ["You DOLTHEAD!", "x" * 500 + "grumblewort" + "x" * 500, chatter(random, 10**5) + " snarkface"]
+    glued, long = "x" * 500 + "grumblewort" + "x" * 500, chatter(random, 10**5) + " snarkface"
+    texts = ["You DOLTHEAD!", glued, long]
     scores = score_toxicity(documents(spark, list(enumerate(texts))), model)
     assert rows_of(scores, "toxic_windows") == [(1,)] * 3
     assert rows_of(scores.where("doc_id < 2"), "predicted") == [(1,)] * 2
