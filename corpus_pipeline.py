@@ -20,7 +20,7 @@ from jobmart.sources.scratch import tidy
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents predicted to be toxic. Null and empty texts are scored as harmless ones."""
+    """Drop the documents predicted to be toxic. Null and empty texts score as harmless ones."""
     return without_toxic(docs, toxicity_model(docs, sf_dir))
 
 
@@ -62,7 +62,7 @@ STAGES = [
 
 @tidy
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents. Each result is written as Parquet and read back."""
+    """Apply all stages to the folder's documents, writing each result as Parquet for the next."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     for _, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir))
