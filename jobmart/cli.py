@@ -114,7 +114,8 @@ def operations(spark: SparkSession, args: Namespace) -> None:
 def collect(spark: SparkSession, args: Namespace) -> None:
     """Pull the scheduler's own tables from a catalog, such as a JDBC one, and land them."""
     named = (pair.split("=", 1) for pair in args.tables)
-    collect_tables(spark, {name: spark.table(table) for name, table in named}, args.target, args.clock)
+    tables = {name: spark.table(table) for name, table in named}
+    collect_tables(spark, tables, args.target, args.clock)
 
 
 def reconcile(spark: SparkSession, args: Namespace) -> None:

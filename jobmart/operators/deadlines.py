@@ -70,7 +70,8 @@ def chain_timetable(
     chains = graphs.shortest_paths(roots, launch_waits(launches, profiles, F.lit(0)))
     usual = profiles.selectExpr("job_id", "average_duration_seconds AS seconds")
     chains = lookup(chains.toDF("root_job_id", "job_id", "wait"), usual, ["job_id"], "left")
-    runs = lookup(due_times.selectExpr("job_id AS root_job_id", "due_time"), chains, ["root_job_id"])
+    starts = due_times.selectExpr("job_id AS root_job_id", "due_time")
+    runs = lookup(starts, chains, ["root_job_id"])
     end_time = add_seconds("due_time", F.col("wait") + or_zero("seconds"))
     return with_deadline(runs, job_deadlines, "due_time").select(
         "root_job_id",

@@ -103,7 +103,8 @@ def next_due_today(job_schedules: DataFrame, jobs: DataFrame, clock: datetime) -
     now = clock.hour * HOUR + clock.minute * MINUTE + clock.second
     repeat = f"from_second + (({now} - from_second) div every_seconds + 1) * every_seconds"
     second = F.expr(
-        f"CASE WHEN from_second > {now} THEN from_second WHEN {repeat} <= to_second THEN {repeat} END"
+        f"CASE WHEN from_second > {now} THEN from_second "
+        f"WHEN {repeat} <= to_second THEN {repeat} END"
     )
     due_time = add_seconds(F.col("day").cast("timestamp_ntz"), second)
     today = due_days(job_schedules, jobs, clock.date(), clock.date())

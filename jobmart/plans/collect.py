@@ -51,7 +51,7 @@ def collect_tables(
 
 
 def _in_declared_types(layout: Layout, rows: DataFrame) -> DataFrame:
-    """The declared columns, cast. Raises `SchemaMismatch` if one is missing or a value doesn't fit."""
+    """The declared columns, cast. Raises `SchemaMismatch` for a missing one or a misfit value."""
     present = {name.lower() for name in rows.columns}
     if missing := [name for name in layout.columns if name not in present]:
         raise SchemaMismatch(f"{layout.name} lacks {', '.join(missing)}")

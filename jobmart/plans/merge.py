@@ -141,7 +141,8 @@ def _merge_runs(
     mart: Mart, log: DataFrame, job_dim: DataFrame, run_weeks: DataFrame, weeks: list[str]
 ) -> None:
     totals = mart.table(WEEKLY_TOTALS)
-    runs = materialize(history.known_runs(log, job_dim).withColumn("run_week", week_of("start_time")))
+    runs = history.known_runs(log, job_dim)
+    runs = materialize(runs.withColumn("run_week", week_of("start_time")))
     runs, numbering = side_by_side(
         mart.spark,
         lambda: ordered.running(runs, RUN_WEEK, history.RUN_ORDER, place=ordered.total(1)),
@@ -182,7 +183,7 @@ def _merge_runs(
 
 
 def _numbering(totals: DataFrame, runs: DataFrame, run_weeks: DataFrame) -> DataFrame:
-    """For each week of the affected jobs: their runs in `earlier` weeks, and that count's `shift`."""
+    """Per week of the affected jobs: their runs in `earlier` weeks, and that count's `shift`."""
     had = totals.join(run_weeks, "job_id", "left_semi").select(*RUN_WEEK, "numbered_runs")
     have = run_weeks.join(runs.groupBy(RUN_WEEK).count(), RUN_WEEK, "left").fillna(0)
     before = Window.partitionBy("job_id").orderBy("run_week")

@@ -11,14 +11,14 @@ from pyspark.sql import functions as F
 from jobmart.functions.times import moment
 from jobmart.operators.dashboard import last_refresh, service_status
 from jobmart.operators.schedules import next_due_today
-from jobmart.sources import layouts
 from jobmart.sources.extracts import Extracts, read_sources
+from jobmart.sources.layouts import EXCLUDED_JOBS, JOB_DIM, JOB_RUNS, REFRESH_LOG
 from jobmart.sources.snapshots import read_snapshot
 from jobmart.sources.tables import Table
 
 
 class Dashboard(NamedTuple):
-    """`status` always has one row: `LastRefresh` and `scheduler_status`. Each of `jobs` repeats it."""
+    """`status` is always one row, `LastRefresh` and `scheduler_status`, which `jobs` repeats."""
 
     status: DataFrame
     jobs: DataFrame
@@ -32,7 +32,7 @@ def operations_dashboard(
     clock: datetime | None = None,
     service_prefix: str = "Scheduler",
 ) -> Dashboard:
-    """For every job that is not hidden, or for one: its estimate, last success and next start today.
+    """For each job that is not hidden, or for one: its estimate, last success and next start.
 
     Of the source, only the jobs, their schedules and the services are read.
     """
@@ -40,7 +40,7 @@ def operations_dashboard(
     clock = clock or datetime.now()
     job_dim, job_runs, hidden, refresh_log = (
         Table(spark, location, layout).read()
-        for layout in (layouts.JOB_DIM, layouts.JOB_RUNS, layouts.EXCLUDED_JOBS, layouts.REFRESH_LOG)
+        for layout in (JOB_DIM, JOB_RUNS, EXCLUDED_JOBS, REFRESH_LOG)
     )
     snapshot = read_snapshot(spark, location, refresh_log.agg(F.max("RefreshKey")).first()[0])
 

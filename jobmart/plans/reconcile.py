@@ -16,13 +16,14 @@ def reconcile_marts(spark: SparkSession, left: str, right: str) -> DataFrame:
     """The `differences` of all six tables. A missing table or column raises `SchemaMismatch`."""
 
     def compared(layout: Layout) -> DataFrame:
-        return differences(layout, *(Table(spark, at, layout).read_verified() for at in (left, right)))
+        sides = (Table(spark, location, layout).read_verified() for location in (left, right))
+        return differences(layout, *sides)
 
     return reduce(DataFrame.union, map(compared, HISTORY_TABLES))
 
 
 def differences(layout: Layout, left: DataFrame, right: DataFrame) -> DataFrame:
-    """Per job: its keys on just one side, its changed and equal rows, and the columns that differ."""
+    """Per job: keys on just one side, changed and equal rows, and the columns that differ."""
 
     def side(rows: DataFrame, name: str) -> DataFrame:
         rows = rows.withColumn("job_id", F.upper("job_id"))

@@ -23,7 +23,7 @@ _ENTRY = "job_id string, is_run boolean, start_week date, end_week date"
 
 
 class LogIndex:
-    """The index of one stored log. Rows that leave the log may stay in it, which costs only time."""
+    """The index of one stored log. Rows that leave the log stay in it, which costs only time."""
 
     def __init__(self, log: Table, location: str):
         key = ("job_id", "is_run", "start_week", "end_week")
@@ -31,7 +31,7 @@ class LogIndex:
         self._entries = Table(log.spark, location, Layout(f"{log.layout.name}_index", _ENTRY, key))
 
     def add(self, rows: DataFrame) -> None:
-        """Enter rows that the log has been given. A new index starts from all that the log holds."""
+        """Enter rows that the log has been given. A new index starts from the whole log."""
         self._entries.add_new(_entries(rows if self._entries.exists() else self._log.read()))
 
     def run_weeks(self) -> DataFrame:

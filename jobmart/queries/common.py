@@ -25,7 +25,9 @@ Source = str | History
 
 def open_history(spark: SparkSession, source: Source, numbered: bool = True) -> History:
     """The history of the extracts in a folder, or the one given."""
-    return source if isinstance(source, History) else History(open_extracts(spark, source), numbered)
+    if isinstance(source, History):
+        return source
+    return History(open_extracts(spark, source), numbered)
 
 
 def open_extracts(spark: SparkSession, source: Source, verify: bool = False) -> Extracts:

@@ -65,7 +65,10 @@ def service_status(spark: SparkSession, source: Source, prefix: str = "Scheduler
 
 
 def operations_dashboard(
-    spark: SparkSession, source: Source, clock: datetime = DASHBOARD_CLOCK, job_id: str | None = None
+    spark: SparkSession,
+    source: Source,
+    clock: datetime = DASHBOARD_CLOCK,
+    job_id: str | None = None,
 ) -> DataFrame:
     """Fill and refresh a mart, and show each job's estimate, last success and next start."""
     extracts, mart = open_extracts(spark, source), new_mart(spark)

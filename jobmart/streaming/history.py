@@ -103,8 +103,10 @@ def stream_step_baselines(feed: Feed, mart: Mart) -> StreamingQuery:
     return feed.start("job_history", update, mart.location, "step_baselines")
 
 
-def _store_successes(portion: Extracts, stored: Table, location: str) -> tuple[DataFrame, DataFrame]:
-    """Store a portion's successful rows. Returns the run weeks they affect, and all rows of those."""
+def _store_successes(
+    portion: Extracts, stored: Table, location: str
+) -> tuple[DataFrame, DataFrame]:
+    """Store a portion's successful rows. Returns the run weeks they affect, and all their rows."""
     successes = decode(portion.job_history).where(F.col("run_status") == SUCCEEDED)
     successes = materialize(successes.select(stored.layout.columns).distinct())
     stored.add_new(successes)

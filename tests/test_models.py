@@ -185,7 +185,8 @@ def test_a_risk_is_given_even_if_training_saw_no_failure(
 ):
     rows = [logged("A", 0, TRAINING_CUTOFF - timedelta(n + 1), 5) for n in range(training_runs)]
     rows.append(logged("NEW", 0, TRAINING_CUTOFF, 0, status=0))
-    features = failure_risk.risk_features(decode(extracts_of(job_history=with_ids(rows)).job_history))
+    log = decode(extracts_of(job_history=with_ids(rows)).job_history)
+    features = failure_risk.risk_features(log)
     model = StoredModel(spark, str(tmp_path))
     failure_risk.fit_failure_risk(features, TRAINING_CUTOFF, model)
     [(_, job, failed, chance)] = rows_of(

@@ -94,5 +94,6 @@ def test_the_dashboard_shows_its_status_without_jobs_and_changes_nothing(
         ("D", "D", True, 3620, None, None, None, *status),
         ("E", "Job E", False, None, None, None, None, *status),
     ]
-    assert rows_of(operations_dashboard(spark, extracts, mart.location, "b", CLOCK).jobs) == [jobs[1]]
+    chosen = operations_dashboard(spark, extracts, mart.location, "b", CLOCK)
+    assert rows_of(chosen.jobs) == [jobs[1]]
     assert files == {file: file.stat().st_mtime_ns for file in tmp_path.rglob("*")}

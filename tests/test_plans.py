@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from jobmart.operators import intervals
 from jobmart.operators.skew import lookup
 from jobmart.queries import failures, forecasts, graphs, history, load, log
-from jobmart.sources.extracts import read_sources
 from tests import worked_case
 from tests.builders import write_extracts
 from tests.comparing import rows_of

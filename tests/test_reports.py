@@ -91,12 +91,13 @@ def test_runs_overlap_from_the_second_in_which_one_ends(report):
     spans = [(0, 3600), (0, 60), (1, 3599), (2, 5)]
     log = with_ids([logged("A", 0, monday(hour), seconds) for hour, seconds in spans])
     columns = ("instance_id", "earlier_instance_id", "overlap_seconds")
-    assert report("overlapping_runs", dict(job_history=log * 2), *columns) == [(2, 1, 60), (3, 1, 0)]
+    overlaps = report("overlapping_runs", dict(job_history=log * 2), *columns)
+    assert overlaps == [(2, 1, 60), (3, 1, 0)]
 
 
 def test_each_retry_number_has_its_own_payoff(report):
     attempts = [(1, 0, 2), (1, 1, 2), (1, 2, 1), (1, 1, 1), (1, 1, 3), (9, 1, 0)]
-    log = [logged("A", step, MONDAY, 10, status, retries_attempted=n) for step, n, status in attempts]
+    log = [logged("A", step, MONDAY, 10, end, retries_attempted=n) for step, n, end in attempts]
     assert report("retry_payoff", defined(A=1) | dict(job_history=with_ids(log))) == [
         ("A", 1, 1, 2, 1, 20, 0.5, 0),
         ("A", 1, 2, 1, 1, 10, 1.0, 0),
