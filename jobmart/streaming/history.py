@@ -17,7 +17,7 @@ from jobmart.plans.ingest import land_log
 from jobmart.plans.merge import replace_baselines
 from jobmart.plans.run_weeks import LogIndex
 from jobmart.sources.extracts import Extracts
-from jobmart.sources.layouts import HISTORY_LOG, QUARANTINE, Layout
+from jobmart.sources.layouts import HISTORY_ARCHIVE, HISTORY_LOG, QUARANTINE, Layout
 from jobmart.sources.mart import Mart
 from jobmart.sources.scratch import materialize
 from jobmart.sources.tables import Table, in_weeks, weeks_in
@@ -49,10 +49,10 @@ BASELINE_TOTALS = Layout(
 
 def stream_history_ingest(feed: Feed, location: str) -> StreamingQuery:
     """Add each log row once to the stored log, or with its reason to the quarantine."""
-    stored, quarantine = (Table(feed.spark, location, t) for t in (HISTORY_LOG, QUARANTINE))
+    tables = [Table(feed.spark, location, t) for t in (HISTORY_LOG, QUARANTINE, HISTORY_ARCHIVE)]
 
     def land(portion: Extracts) -> None:
-        land_log(portion.job_history, stored, quarantine)
+        land_log(portion.job_history, *tables)
 
     return feed.start("job_history", land, location, "history_ingest")
 
