@@ -86,7 +86,7 @@ def compressed_length(content: bytes) -> Callable[[bytes], int]:
 
 
 def _different_pairs(texts: np.ndarray, items: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    pairs = np.sort(texts << 32 | items)
+    pairs = np.sort(texts.astype(np.int64) << 32 | items)
     pairs = pairs[run_bounds(pairs)[:-1]]
     return (pairs >> 32).astype(np.int32), pairs.astype(np.int32)
 
