@@ -82,7 +82,7 @@ def read_sources(
     """
 
     def open_table(name: str) -> DataFrame:
-        path = f"{location}/{name}.{file_format}"
+        path = f"{_literally(location)}/{name}.{file_format}"
         reader = spark.read.format(file_format).options(**_FORMAT_OPTIONS[file_format])
         if verify and file_format in _TYPED_FORMATS:
             try:
@@ -110,8 +110,7 @@ def stream_source(
     if files_per_portion:
         reader = reader.option("maxFilesPerTrigger", files_per_portion)
     # A file stream takes a single file only when it is named by a pattern.
-    folder = re.sub(r"([\\*?\[\]{}])", r"\\\1", location)
-    pattern = f"{folder}/{{{name}.{file_format}}}"
+    pattern = f"{_literally(location)}/{{{name}.{file_format}}}"
     return conform(name, reader.schema(INPUTS[name].schema).load(pattern))
 
 
@@ -132,3 +131,8 @@ def check_columns(name: str, layout: Layout, rows: DataFrame) -> None:
     ]
     if problems:
         raise SchemaMismatch(f"{name}: " + "; ".join(problems))
+
+
+def _literally(location: str) -> str:
+    """A location in which Spark's readers take no character for a wildcard."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", location)
