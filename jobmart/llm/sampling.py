@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from jobmart.llm.stages import stored
+from jobmart.llm.stages import settings, stored
 
 MOST_LABELS = 256
 
@@ -24,7 +24,10 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, rows: int, text_bytes: i
     order = [F.xxhash64("doc_id"), "doc_id"]
     draw = Window.partitionBy("label").orderBy(*order)
     drawn = labels.select("doc_id", "label").dropna()
-    drawn = stored(drawn.withColumn("place", F.row_number().over(draw)).where(f"place <= {rows}"))
+    drawn = drawn.withColumn("place", F.row_number().over(draw)).where(f"place <= {rows}")
+    # Up to this threshold, each task passes on only its own first rows of a label.
+    with settings(docs.sparkSession, {"spark.sql.optimizer.windowGroupLimitThreshold": str(rows)}):
+        drawn = stored(drawn)
     if drawn.where("place = 1").count() > MOST_LABELS:
         raise ValueError(f"a classifier can learn at most {MOST_LABELS} labels")
 
