@@ -10,16 +10,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from jobmart.queries.catalog import standalone_sql
-from jobmart.sources.layouts import INPUTS
 
 
 def run_sql(source: str, statement: str) -> pa.Table:
     """The result of a statement over the extracts in a folder."""
     with duckdb.connect() as connection:
-        for name in INPUTS:
-            path = Path(source, f"{name}.parquet")
+        for path in Path(source).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
-            connection.read_parquet(str(files)).create_view(name)
+            connection.read_parquet(str(files)).create_view(path.stem)
         return connection.sql(statement).to_arrow_table()
 
 
