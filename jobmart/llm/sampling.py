@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import math
 from collections import defaultdict
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from jobmart.llm.stages import settings, stored
+from jobmart.llm.stages import stored
 
 MOST_LABELS = 256
 
@@ -21,15 +22,9 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, rows: int, text_bytes: i
     does not depend on partitioning, and no other text is shuffled for it. A text that alone
     exceeds `text_bytes` gives only that much.
     """
-    order = [F.xxhash64("doc_id"), "doc_id"]
-    draw = Window.partitionBy("label").orderBy(*order)
-    drawn = labels.select("doc_id", "label").dropna()
-    drawn = drawn.withColumn("place", F.row_number().over(draw)).where(f"place <= {rows}")
-    # Up to this threshold, each task passes on only its own first rows of a label.
-    with settings(docs.sparkSession, {"spark.sql.optimizer.windowGroupLimitThreshold": str(rows)}):
-        drawn = stored(drawn)
-    if drawn.where("place = 1").count() > MOST_LABELS:
-        raise ValueError(f"a classifier can learn at most {MOST_LABELS} labels")
+    draw = Window.partitionBy("label").orderBy(F.xxhash64("doc_id"), "doc_id")
+    drawn = contenders(labels, rows).withColumn("place", F.row_number().over(draw))
+    drawn = stored(drawn.where(f"place <= {rows}"))
 
     content = F.substring(F.col("text").cast("string").cast("binary"), 1, text_bytes)
     texts = docs.select("doc_id", content.alias("text")).join(F.broadcast(drawn), "doc_id")
@@ -39,6 +34,24 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, rows: int, text_bytes: i
     return within.select("label", "place", "text")
 
 
+def contenders(labels: DataFrame, rows: int) -> DataFrame:
+    """Per `label`, the ids with the lowest hashes: somewhat more than `rows`, or all it has.
+
+    Hashes are spread evenly, so a label's size tells below which one its first ids lie. That makes
+    the choice a filter, and a label of any size sends only these few ids to the task that draws.
+    """
+    labels = labels.select("doc_id", "label").dropna()
+    sizes = labels.groupBy("label").agg(F.approx_count_distinct("doc_id", 0.04).alias("size"))
+    sizes = stored(sizes)
+    if sizes.count() > MOST_LABELS:
+        raise ValueError(f"a classifier can learn at most {MOST_LABELS} labels")
+    # The margin covers five standard errors each of the size and of the number of low hashes.
+    wanted = 1.2 * rows + 5 * math.sqrt(rows) + 25
+    share_below = F.xxhash64("doc_id") / 2.0**64 + 0.5
+    low = labels.join(F.broadcast(sizes), "label").where(share_below * F.col("size") <= wanted)
+    return low.select("doc_id", "label").distinct()
+
+
 def texts_by_label(sample: pa.Table) -> dict[object, list[bytes]]:
     """A sample's different texts under each label, in the order of the draw."""
     texts = defaultdict(dict)
