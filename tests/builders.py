@@ -87,9 +87,9 @@ def defined(**step_counts: int) -> dict[str, list[dict]]:
     return dict(
         jobs=[dict(job_id=job, name=f"Job {job}") for job in step_counts],
         job_steps=[
-            dict(job_id=job, step_id=step + 1) for job, n in step_counts.items() for step in range(
-                n
-            )
+            dict(job_id=job, step_id=step + 1)
+            for job, n in step_counts.items()
+            for step in range(n)
         ],
     )
 

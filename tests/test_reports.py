@@ -146,12 +146,169 @@ def test_a_launched_job_is_planned_past_midnight_and_once_despite_a_loop(report)
     ]
 
 
+def runs_of(job: str, *seconds: int) -> list[dict]:
+    """One clean run of a single step on each day from the Monday on."""
+    return [row for day, n in enumerate(seconds) for row in clean_run(job, monday(24 * day), n)]
+
+
+def restarted_twice() -> dict:
+    """A step without an outcome, then a run that fails, is cancelled and at last succeeds."""
+    log = [logged("A", 1, monday(0), 5), logged("A", 1, monday(1), 10)]
+    log += [logged("A", 2, monday(1), 5, status=2), logged("A", 2, monday(1), 5, status=0)]
+    log += [logged("A", 0, monday(1), 20, status=0)]
+    log += [logged("A", step, monday(2), 7, status=3) for step in (2, 0)]
+    log += [logged("A", step, monday(3), 3600) for step in (2, 0)]
+    log += [logged("A", 0, monday(5), 1)]
+    return defined(A=2) | dict(job_history=with_ids(log) * 2)
+
+
+def test_an_attempt_takes_the_steps_from_its_own_start_on(report):
+    columns = "instance_id", "step_rows", "retry_rows", "first_step_id", "failed_step_id"
+    assert report("run_attempts", restarted_twice(), *columns) == [
+        (5, 3, 1, 1, 2),
+        (7, 1, 0, 2, None),
+        (9, 1, 0, 2, None),
+        (10, 0, 0, None, None),
+    ]
+
+
+def test_restarts_are_chained_until_a_run_succeeds(report):
+    chain = (5, "A", monday(1), monday(4), 3, 3627, 1)
+    assert report("restart_chains", restarted_twice()) == [chain]
+
+
+def test_a_cancelled_run_does_not_end_a_streak_and_the_last_streak_stays_open(report):
+    log = [logged("A", 0, monday(n), 1800, status) for n, status in enumerate([0, 3, 0, 1, 0])]
+    assert report("failure_streaks", dict(job_history=with_ids(log) * 2)) == [
+        (1, "A", monday(0.5), 2, monday(3.5), 10800),
+        (5, "A", monday(4.5), 1, None, None),
+    ]
+
+
+def test_a_name_that_comes_back_is_a_new_version_and_ties_go_by_id(report):
+    names = [(0, "load"), (1, "load"), (1, "copy"), (2, "load")]
+    log = with_ids([logged("A", 1, monday(hour), 1, step_name=name) for hour, name in names])
+    columns = "version", "step_name", "valid_from", "valid_to", "log_rows"
+    assert report("step_name_versions", dict(job_history=log * 2), *columns) == [
+        (1, "load", monday(0), monday(1), 2),
+        (2, "copy", monday(1), monday(2), 1),
+        (3, "load", monday(2), None, 1),
+    ]
+
+
+def test_an_ended_run_matches_the_nearest_outcome_and_the_first_of_a_tie(report):
+    ended = dict(session_id=1, start_execution_date=monday(0), stop_execution_date=monday(1))
+    log = with_ids([logged("A", 0, monday(0), seconds) for seconds in (3000, 3602, 3598)])
+    tables = dict(job_history=log, job_activity=[ended | dict(job_id=job) for job in "AB"])
+    assert report("activity_log_check", tables, "job_id", "instance_id", "gap_seconds") == [
+        ("A", 2, -2),
+        ("B", None, None),
+    ]
+
+
+def test_an_abandoned_run_has_the_steps_from_its_start_to_just_before_the_restart(report):
+    sessions = [dict(session_id=n, agent_start_date=monday(hour)) for n, hour in [(1, 0), (3, 5)]]
+    activity = [
+        dict(session_id=n, job_id=job, run_requested_date=monday(1), start_execution_date=monday(1))
+        for n, job in [(1, "A"), (2, "B"), (3, "C")]
+    ]
+    log = [logged("A", 1, monday(hour), 10) for hour in (0.5, 1, 4, 5)]
+    log = with_ids([*log, logged("A", 1, monday(2), 10, status=0)])
+    tables = dict(job_history=log * 2, sessions=sessions, job_activity=activity)
+    columns = "job_id", "restarted_at", "logged_steps", "logged_seconds"
+    assert report("abandoned_runs", tables, *columns) == [
+        ("A", monday(5), 2, 20),
+        ("B", monday(5), 0, 0),
+    ]
+
+
+def test_a_success_that_ends_just_as_the_period_begins_is_recent(report):
+    ends = [("A", 3600, 1), ("B", 3599, 1), ("C", 3600, 0)]
+    log = with_ids([logged(job, 0, monday(0), seconds, status) for job, seconds, status in ends])
+    tables = defined(A=1, B=1, C=1, D=1, E=1) | dict(job_history=log)
+    tables["jobs"][-1]["enabled"] = 0
+    stale = report("stale_jobs", tables, "job_id", "reason", clock=monday(14 * 24 + 1))
+    assert stale == [("B", "idle"), ("C", "failing"), ("D", "never_ran")]
+
+
+def test_percentiles_are_durations_that_occurred(report):
+    tables = defined(A=1) | dict(job_history=with_ids(runs_of("A", 40, 10, 30, 20)))
+    columns = "step_id", "executions", "min_seconds", "p50_seconds", "p90_seconds", "max_seconds"
+    spread = report("duration_percentiles", tables, *columns)
+    assert spread == [(0, 4, 10, 20, 40, 40), (1, 4, 10, 20, 40, 40)]
+
+
+def test_a_rolling_baseline_spans_28_days_and_rounds_down(report):
+    days = {0: 10, 27: 15, 28: 100}
+    log = [row for day, n in days.items() for row in clean_run("A", monday(24 * day), n)]
+    columns = "baseline_date", "executions", "avg_duration_seconds"
+    tables = defined(A=1) | dict(job_history=with_ids(log))
+    assert report("rolling_step_baselines", tables, *columns) == [
+        (date(2024, 1, 1), 1, 10),
+        (date(2024, 1, 28), 2, 12),
+        (date(2024, 1, 29), 2, 57),
+    ]
+
+
+def test_an_outlier_lies_beyond_five_deviations_in_a_job_of_ten_runs(report):
+    log = runs_of("A", *[60] * 7, 65, 66, 54) + runs_of("B", *[60] * 8, 999)
+    tables = defined(A=1, B=1) | dict(job_history=with_ids(log))
+    outliers = report("duration_outliers", tables, "job_id", "duration_seconds", "direction")
+    assert outliers == [("A", 54, "fast"), ("A", 66, "slow")]
+
+
+def test_a_trend_needs_ten_runs_and_is_zero_for_a_steady_job(report):
+    log = runs_of("A", *range(10, 40, 3)) + runs_of("B", *[7] * 10) + runs_of("C", *range(1, 10))
+    tables = defined(A=1, B=1, C=1) | dict(job_history=with_ids(log))
+    assert report("duration_trends", tables) == [("A", 10, 23.5, pytest.approx(3)), ("B", 10, 7, 0)]
+
+
+def test_bottlenecks_tie_to_the_earlier_step_and_no_time_has_no_share(report):
+    log = clean_run("A", MONDAY, 20, 40, 20, 20) + clean_run("B", MONDAY, 0)
+    tables = defined(A=4, B=1) | dict(job_history=with_ids(log))
+    assert report("bottleneck_steps", tables, "job_id", "place", "step_id", "share") == [
+        ("A", 1, 2, 0.4),
+        ("A", 2, 1, 0.2),
+        ("A", 3, 3, 0.2),
+        ("B", 1, 1, None),
+    ]
+
+
+def test_each_run_is_forecast_from_earlier_ones_alone(report):
+    tables = defined(A=1) | dict(job_history=with_ids(runs_of("A", 10, 15, 5)))
+    columns = "job_instance", "forecast_seconds", "error_seconds"
+    errors = report("walk_forward_error", tables, *columns)
+    assert errors == [(1, None, None), (2, 10, -5), (3, 12, 7)]
+
+
+def test_a_run_is_active_until_just_before_its_end(report):
+    spans = [("A", 0, 3 * 3600), ("B", 0.5, 900), ("C", 0.75, 900), ("D", 5, 0)]
+    log = with_ids([logged(job, 0, monday(hour), seconds) for job, hour, seconds in spans])
+    assert report("concurrency_by_hour", dict(job_history=log * 2)) == [
+        (monday(0), 3, 5400, 2, monday(0.5)),
+        (monday(1), 1, 3600, 1, monday(1)),
+        (monday(2), 1, 3600, 1, monday(2)),
+    ]
+
+
+def test_only_other_jobs_on_the_same_database_contend(report):
+    tables = defined(A=1, B=1, C=1, D=1)
+    for step, database in zip(tables["job_steps"], ["ops", "ops", "sales", None]):
+        step["database_name"] = database
+    starts = [("A", 0), ("A", 0.5), ("B", 0.5), ("B", 1.5), ("C", 0.5), ("D", 0.5)]
+    tables["job_history"] = with_ids([logged(job, 1, monday(hour), 3600) for job, hour in starts])
+    met = report("database_contention", tables, "instance_id", "others_active")
+    assert met == [(1, 0), (2, 1), (3, 2), (4, 0), (5, 0)]
+
+
 @pytest.mark.parametrize(
     "name",
     [
         *("within_schedule", "job_history_detail", "job_drilldown", "deadline_odds"),
         *("duration_shifts", "overlapping_runs", "retry_payoff", "maintenance_windows"),
-        *("deadline_attainment", "chain_timetable"),
+        *("deadline_attainment", "chain_timetable", "restart_chains", "failure_streaks"),
+        *("step_name_versions", "activity_log_check", "abandoned_runs", "stale_jobs"),
+        *("duration_outliers", "bottleneck_steps", "concurrency_by_hour", "database_contention"),
     ],
 )
 def test_empty_extracts_give_no_rows(report, name):
