@@ -1,36 +1,108 @@
 """Shuffling very many small records, as one compressed parcel per batch and destination.
 
-A Spark row per word of a corpus would cost several times the corpus in shuffle files.
+A Spark row per word of a corpus would cost several times the corpus in shuffle files. So would
+parcels, once there are about as many destinations as a batch has records. A batch therefore fills a
+bounded number of parcels. Where there are more destinations, a parcel serves a range of them, and a
+further shuffle gathers that range's parcels and deals their records out more finely.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from itertools import pairwise
+import math
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from functools import partial
+from itertools import count, pairwise
 
 import numpy as np
 import pyarrow as pa
 import xxhash
 import zstandard
+from pyspark.sql import DataFrame, SparkSession
 
-from jobmart.llm.batches import Columns, run_bounds
+from jobmart.llm.batches import Columns, bounds_of, map_groups, run_bounds
+from jobmart.llm.words import text_bytes
 
 PARCELS = "destination long, parcel binary"
+# Session setting: the most parcels into which one batch of records is dealt.
+FAN_OUT = "spark.jobmart.parcelFanOut"
+_DEFAULT_FAN_OUT = "4096"
 
 
-def address(destinations: np.ndarray, sent: np.ndarray, kept_together: np.ndarray, wrap) -> Columns:
-    """Rows of `PARCELS` for the records of a batch, which `wrap` packs given their numbers.
+@dataclass(frozen=True)
+class Records:
+    """Equally long columns of 64-bit integers, and for each record a text if they have any."""
 
-    The records `sent` go to their `destinations`, which are sorted. Those `kept_together` get a
-    destination of their own: this is the way around the shuffle for keys too hot to meet anywhere.
-    """
-    bounds = run_bounds(destinations)
-    targets = destinations[bounds[:-1]].tolist()
-    parcels = [wrap(sent[first:end]) for first, end in pairwise(bounds)]
-    if len(kept_together):
-        parcels.append(wrap(kept_together))
-        targets.append(-1 - (xxhash.xxh3_64_intdigest(parcels[-1]) >> 1))
-    return {"destination": targets, "parcel": parcels}
+    columns: Sequence[np.ndarray]
+    texts: pa.Array | None = None
+
+    def parcel(self, chosen: np.ndarray, onward: np.ndarray | None = None) -> bytes:
+        """Pack some records. Those that travel `onward` take their destinations with them."""
+        columns, text = [column[chosen] for column in self.columns], b""
+        lengths = np.zeros(len(chosen), np.int64)
+        if self.texts is not None:
+            data, bounds = text_bytes(self.texts.take(chosen))
+            text, lengths[:] = data.tobytes(), np.diff(bounds)
+        return pack(*(columns if onward is None else [onward, lengths, *columns]), text=text)
+
+
+class Route:
+    """The shuffles that take records to so many destinations, which are numbered from 0."""
+
+    def __init__(self, spark: SparkSession, destinations: int):
+        fan_out = int(spark.conf.get(FAN_OUT, _DEFAULT_FAN_OUT))
+        if fan_out < 2:
+            raise ValueError(f"{FAN_OUT} must be at least 2")
+        hops = next(hops for hops in count(1) if fan_out**hops >= destinations)
+        each = min(fan_out, math.ceil(destinations ** (1 / hops)))
+        self.destinations = destinations
+        # For each shuffle, how many neighbouring destinations share a parcel.
+        self.strides = [each**hop for hop in reversed(range(hops))]
+
+    def address(
+        self, records: Records, sent: np.ndarray, targets: np.ndarray, kept_together: np.ndarray
+    ) -> Columns:
+        """Rows of `PARCELS` for the records of a batch.
+
+        The records `sent` go to their `targets`, which are sorted. Those `kept_together` get a
+        destination of their own: this is the way around the shuffle for keys too hot to meet.
+        """
+        rows = self._deal(self.strides[0], records, sent, targets)
+        if len(kept_together):
+            rows["parcel"].append(records.parcel(kept_together))
+            rows["destination"].append(-1 - (xxhash.xxh3_64_intdigest(rows["parcel"][-1]) >> 1))
+        return rows
+
+    def deliver(
+        self, parcels: DataFrame, work: Callable[[pa.Table], Columns], schema: str
+    ) -> DataFrame:
+        """Apply `work` to the parcels that arrive at each destination."""
+        for stride in self.strides[1:]:
+            parcels = map_groups(parcels, ["destination"], partial(self._relay, stride), PARCELS)
+        return map_groups(parcels, ["destination"], work, schema)
+
+    def _deal(
+        self, stride: int, records: Records, sent: np.ndarray, targets: np.ndarray
+    ) -> Columns:
+        """A range has as many relays as destinations, so a relay gets no more than their mean."""
+        rows = {"destination": [], "parcel": []}
+        for start, end in pairwise(run_bounds(targets // stride)):
+            parcel = records.parcel(sent[start:end], targets[start:end] if stride > 1 else None)
+            first = int(targets[start]) // stride * stride
+            relays = min(stride, self.destinations - first)
+            rows["destination"].append(first + xxhash.xxh3_64_intdigest(parcel) % relays)
+            rows["parcel"].append(parcel)
+        return rows
+
+    def _relay(self, stride: int, group: pa.Table) -> Columns:
+        if group["destination"][0].as_py() < 0:
+            return group
+        (targets, lengths, *columns), texts = unpack(group)
+        buffers = [None, pa.py_buffer(bounds_of(lengths)), pa.py_buffer(b"".join(texts))]
+        texts = pa.Array.from_buffers(pa.large_binary(), len(lengths), buffers)
+        records = Records(columns, texts if lengths.any() else None)
+        order = np.lexsort((columns[0], targets))
+        return self._deal(stride, records, order, targets[order])
 
 
 def pack(keys: np.ndarray, *columns: np.ndarray, text: bytes = b"") -> bytes:

@@ -22,12 +22,11 @@ from jobmart.llm.batches import (
     has_equal_neighbour,
     id_and_text,
     map_batches,
-    map_groups,
     positions_in,
     ranges,
     run_bounds,
 )
-from jobmart.llm.parcels import PARCELS, address, pack, unpack
+from jobmart.llm.parcels import PARCELS, Records, Route, unpack
 from jobmart.llm.stages import stored
 from jobmart.llm.words import fingerprints, split_lower_case_words
 
@@ -51,10 +50,9 @@ def ordered_sets(
     destinations = math.ceil((sizes.agg(F.sum("size")).first()[0] or 1) / task_shingles)
     common = _common_shingles(tallies, common_from)
 
-    parcels = map_batches(docs, partial(_postings, words, destinations, common[0]), PARCELS)
-    shared = map_groups(
-        parcels,
-        ["destination"],
+    route = Route(docs.sparkSession, destinations)
+    shared = route.deliver(
+        map_batches(docs, partial(_postings, words, route, common[0]), PARCELS),
         partial(_shared_shingles, *common),
         "doc_id long, frequency long, token long, is_common boolean",
     )
@@ -117,18 +115,14 @@ def _common_shingles(tallies: DataFrame, common_from: int) -> tuple[np.ndarray,
     return tuple(np.array(sorted(common.collect()), np.int64).reshape(-1, 2).T.copy())
 
 
-def _postings(words: int, destinations: int, common: np.ndarray, batch: pa.RecordBatch) -> Columns:
+def _postings(words: int, route: Route, common: np.ndarray, batch: pa.RecordBatch) -> Columns:
     shingles, owners = _shingles(words, batch)
     order = np.argsort(shingles)
     shingles, doc_ids = shingles[order], batch["doc_id"].to_numpy()[owners[order]]
     is_common = positions_in(common, shingles) >= 0
     sent = np.flatnonzero(~is_common)
-    return address(
-        ((shingles[sent] >> 33) + 2**30) * destinations >> 31,
-        sent,
-        np.flatnonzero(is_common),
-        lambda records: pack(shingles[records], doc_ids[records]),
-    )
+    targets = ((shingles[sent] >> 33) + 2**30) * route.destinations >> 31
+    return route.address(Records([shingles, doc_ids]), sent, targets, np.flatnonzero(is_common))
 
 
 def _shared_shingles(common: np.ndarray, frequencies: np.ndarray, group: pa.Table) -> Columns:

@@ -25,12 +25,11 @@ from jobmart.llm.batches import (
     Columns,
     has_equal_neighbour,
     map_batches,
-    map_groups,
     positions_in,
     ranges,
     run_bounds,
 )
-from jobmart.llm.parcels import PARCELS, address, pack, unpack
+from jobmart.llm.parcels import PARCELS, Records, Route, unpack
 from jobmart.llm.words import binary_column, fingerprints, split_words, text_bytes
 
 _SYMBOL_BITS = 4
@@ -53,9 +52,10 @@ def sketches(texts: pa.Array) -> pa.BinaryArray:
 def possible_repeats(sketched: DataFrame, depth: int, group_suffixes: int) -> DataFrame:
     """Each `doc_id` and `position` at which `depth` symbols of a `sketch` start that come again."""
     firsts = group_prefixes(sketched, depth, group_suffixes)
-    deal = partial(_deal_sketched, depth, firsts)
+    route = Route(sketched.sparkSession, len(firsts))
+    deal = partial(_deal_sketched, depth, firsts, route)
     parcels = map_batches(sketched, deal, PARCELS, "sketch", _BATCH_SUFFIXES)
-    return map_groups(parcels, ["destination"], _sketched_subtree, "doc_id long, position int")
+    return route.deliver(parcels, _sketched_subtree, "doc_id long, position int")
 
 
 def repeats(passages: DataFrame, depth: int, group_suffixes: int) -> DataFrame:
@@ -65,11 +65,12 @@ def repeats(passages: DataFrame, depth: int, group_suffixes: int) -> DataFrame:
     and their `sketch`. A leaf is a `doc_id` and `position`. `same_as` is -1 if its words also occur
     in an earlier document, and else an earlier position of them in its own, whose fate it shares.
     """
-    size = max(1, group_suffixes // _WORDS_COST)
-    deal = partial(_deal_spelled, depth, group_prefixes(passages, depth, size))
+    firsts = group_prefixes(passages, depth, max(1, group_suffixes // _WORDS_COST))
+    route = Route(passages.sparkSession, len(firsts))
+    deal = partial(_deal_spelled, depth, firsts, route)
     parcels = map_batches(passages, deal, PARCELS, "sketch", _BATCH_SPELLED_SUFFIXES)
     subtree = partial(_spelled_subtree, depth)
-    return map_groups(parcels, ["destination"], subtree, "doc_id long, position int, same_as int")
+    return route.deliver(parcels, subtree, "doc_id long, position int, same_as int")
 
 
 def group_prefixes(sketched: DataFrame, depth: int, group_suffixes: int) -> np.ndarray:
@@ -140,7 +141,7 @@ def _count_prefixes(
     return {"prefix": prefixes[wanted], "n": np.diff(bounds)[wanted]}
 
 
-def _deal_sketched(depth: int, firsts: np.ndarray, batch: pa.RecordBatch) -> Columns:
+def _deal_sketched(depth: int, firsts: np.ndarray, route: Route, batch: pa.RecordBatch) -> Columns:
     """Send each different suffix of a batch to its group, so that a hot one is sent just once.
 
     The suffixes that repeat within the batch make a small tree of their own.
@@ -150,11 +151,11 @@ def _deal_sketched(depth: int, firsts: np.ndarray, batch: pa.RecordBatch) -> Col
     keys, positions = keys[order], positions[order]
     doc_ids = batch["doc_id"].to_numpy()[rows[order]]
     sent = run_bounds(keys)[:-1]
-    return address(
-        np.searchsorted(firsts, keys[sent], "right"),
+    return route.address(
+        Records([keys, doc_ids, positions]),
         sent,
+        np.searchsorted(firsts, keys[sent], "right") - 1,
         np.flatnonzero(has_equal_neighbour(keys)),
-        lambda leaves: pack(keys[leaves], doc_ids[leaves], positions[leaves]),
     )
 
 
@@ -166,7 +167,7 @@ def _sketched_subtree(group: pa.Table) -> Columns:
     return {"doc_id": doc_ids[deep], "position": positions[deep]}
 
 
-def _deal_spelled(depth: int, firsts: np.ndarray, batch: pa.RecordBatch) -> Columns:
+def _deal_spelled(depth: int, firsts: np.ndarray, route: Route, batch: pa.RecordBatch) -> Columns:
     """Like `_deal_sketched`, with real words. The earliest of equal suffixes stands for them."""
     keys, rows, places = _suffixes(depth, batch)
     doc_ids, positions = batch["doc_id"].to_numpy()[rows], batch["start"].to_numpy()[rows] + places
@@ -179,14 +180,14 @@ def _deal_spelled(depth: int, firsts: np.ndarray, batch: pa.RecordBatch) -> Colu
     same = spelled.dictionary_encode().indices.to_numpy()
     order = np.lexsort((positions, doc_ids, same))
     sent = order[run_bounds(same[order])[:-1]]
-    groups = np.searchsorted(firsts, keys[sent], "right")
+    groups = np.searchsorted(firsts, keys[sent], "right") - 1
     by_group = np.argsort(groups, kind="stable")
-
-    def wrap(leaves: np.ndarray) -> bytes:
-        words = text_bytes(spelled.take(leaves))[0].tobytes()
-        return pack(doc_ids[leaves], positions[leaves], text=words)
-
-    return address(groups[by_group], sent[by_group], order[has_equal_neighbour(same[order])], wrap)
+    return route.address(
+        Records([doc_ids, positions], spelled),
+        sent[by_group],
+        groups[by_group],
+        order[has_equal_neighbour(same[order])],
+    )
 
 
 def _spelled_subtree(depth: int, group: pa.Table) -> Columns:

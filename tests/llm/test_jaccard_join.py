@@ -8,7 +8,9 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from jobmart.llm import stages
 from jobmart.llm.jaccard_join import near_duplicates
+from jobmart.llm.parcels import FAN_OUT
 from jobmart.llm.set_trie import SetTrie
 from tests.comparing import rows_of
 from tests.llm.corpora import by_id, documents, edited, prose, with_odd_rows
@@ -58,6 +60,13 @@ def test_groups_equal_brute_force(spark, words, threshold, sizes):
     assert rows_of(found) == brute_force(rows, words, threshold)
 
 
+def test_groups_are_the_same_when_shingles_travel_through_relays(spark):
+    rows = near_copies()
+    with stages.settings(spark, {FAN_OUT: "3"}):
+        found = near_duplicates(documents(spark, rows), task_shingles=2000, common_from=20)
+    assert rows_of(found) == brute_force(rows, 5, 0.8)
+
+
 def test_no_documents_give_no_rows(spark):
     assert rows_of(near_duplicates(documents(spark, []))) == []
 

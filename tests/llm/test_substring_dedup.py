@@ -6,6 +6,8 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from jobmart.llm.parcels import FAN_OUT
+from jobmart.llm.stages import settings
 from jobmart.llm.substring_dedup import remove_repeats
 from jobmart.llm.suffix_trees import group_prefixes, sketches
 from tests.comparing import rows_of
@@ -47,6 +49,14 @@ def test_removal_equals_brute_force(spark, depth, group_suffixes):
     assert in_order(found) == in_order(brute_force(rows, depth))
 
 
+def test_removal_is_the_same_when_suffixes_travel_through_relays(spark):
+    rows = repetitive_corpus()
+    with settings(spark, {FAN_OUT: "5"}):
+        cut = remove_repeats(documents(spark, rows), group_suffixes=2000).collect()
+    found = [(row.doc_id, row.n_words, row.n_removed, row.text.encode().split()) for row in cut]
+    assert in_order(found) == in_order(brute_force(rows, 13))
+
+
 def test_what_stays_keeps_its_layout_and_its_other_columns(spark):
     rows = [(1, " a b  c d\n"), (2, "x\n\na b c\td y  z b c d"), (3, "A b c"), (4, "p q r p q r")]
     cut = remove_repeats(documents(spark, rows), min_words=3)
