@@ -12,7 +12,7 @@ from jobmart.functions.numbers import or_zero
 from jobmart.functions.times import moment, seconds_between, whole_second
 from jobmart.operators import ordered
 from jobmart.operators.activity import IS_OPEN
-from jobmart.operators.log import once, outcomes, steps
+from jobmart.operators.log import once, once_matching, outcomes, steps
 from jobmart.operators.skew import lookup
 from jobmart.sources.scratch import materialize
 
@@ -31,7 +31,7 @@ def step_name_versions(log: DataFrame) -> DataFrame:
     # Only the few steps that had several names need their rows put in order.
     renamed = materialize(by_name.groupBy(*_STEP).count().where("count > 1"))
     steady = lookup(by_name, renamed, _STEP, "left_anti").withColumn("version", F.lit(1))
-    versions = _stretches(lookup(steps(log), renamed, _STEP, "left_semi"))
+    versions = _stretches(once_matching(steps(log), renamed, _STEP, "start_time", "step_name"))
     return versions.unionByName(steady, allowMissingColumns=True)
 
 
@@ -44,7 +44,8 @@ def activity_log_check(job_activity: DataFrame, log: DataFrame) -> DataFrame:
     ended = ended.withColumn("start_time", whole_second("start_execution_date"))
     gap = seconds_between("end_time", "stop_execution_date")
     nearest = F.min(F.struct(F.abs(gap), "instance_id", "run_status", gap.alias("gap_seconds")))
-    matches = ended.join(outcomes(log), ["job_id", "start_time"]).groupBy(*_ACTIVITY)
+    runs = once(outcomes(log), "job_id", "start_time", "end_time", "run_status")
+    matches = ended.join(runs, ["job_id", "start_time"]).groupBy(*_ACTIVITY)
     return ended.join(matches.agg(nearest.alias("best")), _ACTIVITY, "left").select(
         *_ACTIVITY, "best.instance_id", "best.run_status", "best.gap_seconds"
     )
@@ -53,11 +54,13 @@ def activity_log_check(job_activity: DataFrame, log: DataFrame) -> DataFrame:
 def abandoned_runs(job_activity: DataFrame, sessions: DataFrame, log: DataFrame) -> DataFrame:
     """Runs cut off by a scheduler stop, with the successful steps logged before the restart."""
     left_open = job_activity.where(IS_OPEN).select(*_ACTIVITY, "start_execution_date")
-    cut_off = lookup(left_open, _next_starts(left_open, sessions), ["session_id"])
+    cut_off = materialize(lookup(left_open, _next_starts(left_open, sessions), ["session_id"]))
 
     start = F.col("start_time")
     during = (start >= whole_second("start_execution_date")) & (start < F.col("restarted_at"))
-    logged = lookup(steps(log, SUCCEEDED), cut_off, ["job_id"], condition=during)
+    succeeded = steps(log, SUCCEEDED)
+    theirs = once_matching(succeeded, cut_off, ["job_id"], "start_time", "duration_seconds")
+    logged = lookup(theirs, cut_off, ["job_id"], condition=during)
     work = (
         once(logged, *_ACTIVITY, "duration_seconds")
         .groupBy(*_ACTIVITY)
@@ -105,7 +108,7 @@ def _next_starts(activity: DataFrame, sessions: DataFrame) -> DataFrame:
 def _stretches(step_rows: DataFrame) -> DataFrame:
     order = ["start_time", "instance_id"]
     rows = ordered.running(
-        once(step_rows, *_STEP, "start_time", "step_name"),
+        step_rows,
         _STEP,
         order,
         position=ordered.total(1),

@@ -16,7 +16,7 @@ from jobmart.operators import graphs
 from jobmart.operators.activity import usual_seconds_after
 from jobmart.operators.attempts import with_run_ids
 from jobmart.operators.intervals import first_within
-from jobmart.operators.log import once, outcomes, steps
+from jobmart.operators.log import once_matching, outcomes, steps
 from jobmart.operators.skew import lookup
 from jobmart.sources.scratch import materialize, materialize_all
 
@@ -86,9 +86,9 @@ def launch_chain_etas(
 
 def launch_run_links(log: DataFrame, launches: DataFrame, within_seconds: int = 60) -> DataFrame:
     """Each executed launch step with the first run of its child to start soon after, if any."""
-    children = _resolved(launches).select(*_STEP, "child_job_id").distinct()
-    executed = lookup(steps(log, SUCCEEDED), children, _STEP)
-    executed = once(executed, "child_job_id", *_STEP, "start_time")
+    children = materialize(_resolved(launches).select(*_STEP, "child_job_id").distinct())
+    executed = once_matching(steps(log, SUCCEEDED), children, _STEP, "start_time")
+    executed = lookup(executed, children, _STEP)
     child_runs = outcomes(log).selectExpr(
         "job_id AS child_job_id", "struct(start_time AS at, instance_id, run_status) AS event"
     )
@@ -130,8 +130,8 @@ def launch_cascades(log: DataFrame, launches: DataFrame) -> DataFrame:
 def _launch_log(log: DataFrame, launches: DataFrame) -> DataFrame:
     """The part of the log that concerns launches, once: their steps and both jobs' outcomes."""
     wanted = f"stack(3, job_id, step_id, job_id, {OUTCOME}, child_job_id, {OUTCOME})"
-    rows = lookup(log, launches.selectExpr(wanted).toDF(*_STEP), _STEP, "left_semi")
-    return once(rows, *_STEP, "start_time", "end_time", "run_status")
+    concerned = launches.selectExpr(wanted).toDF(*_STEP)
+    return once_matching(log, concerned, _STEP, "start_time", "end_time", "run_status")
 
 
 def _resolved(launches: DataFrame) -> DataFrame:

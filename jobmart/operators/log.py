@@ -8,6 +8,7 @@ cannot change its result.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 from functools import reduce
 from operator import and_
@@ -19,6 +20,7 @@ from jobmart.codes import OUTCOME, SUCCEEDED
 from jobmart.functions.numbers import or_zero
 from jobmart.functions.packed import is_date, is_time, unpack_seconds, unpack_timestamp
 from jobmart.functions.times import add_seconds, moment
+from jobmart.operators.skew import lookup
 from jobmart.sources.layouts import HISTORY_LOG
 
 EXECUTION = ("start_time", "end_time", "duration_seconds", "run_status", "retries_attempted")
@@ -46,6 +48,17 @@ def once(log: DataFrame, *columns: Column | str) -> DataFrame:
     return log.select("instance_id", *columns).distinct()
 
 
+def once_matching(
+    log: DataFrame, table: DataFrame, keys: Sequence[str], *columns: str
+) -> DataFrame:
+    """`once` for the log rows whose keys occur in a table, with those keys and the given columns.
+
+    Copies must collapse before a join shuffles them: they compress so well that adaptive execution
+    sees no skew. Where the table is small enough to broadcast, the planner filters first.
+    """
+    return lookup(once(log, *keys, *columns), table.select(*keys), keys, "left_semi")
+
+
 def decode_history(job_history: DataFrame) -> DataFrame:
     """Every valid log row once, with real times in place of the packed ones."""
     return decode(job_history).select(HISTORY_LOG.columns).distinct()

@@ -23,8 +23,9 @@ from jobmart.queries.common import (
 def within_schedule(spark: SparkSession, source: Source) -> DataFrame:
     """The log rows that started inside an enabled weekly schedule of their job."""
     history = open_history(spark, source)
-    inside = schedules.within_schedule(history.log, history.extracts.job_schedules)
-    return once(inside, "job_id", "step_id", "start_time", "run_status")
+    packed = ("run_date", "run_time")
+    rows = once(history.log, "job_id", "step_id", "start_time", "run_status", *packed)
+    return schedules.within_schedule(rows, history.extracts.job_schedules).drop(*packed)
 
 
 def schedule_due_times(
