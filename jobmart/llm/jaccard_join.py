@@ -8,10 +8,14 @@ links each block. A group of n near copies must not cost n^2, so this takes two
    nearly all of any group of copies, however large.
 2. Wherever a leading token is still held by several components, the sets outside the largest one
    meet all holders, block by block. Only pairs known to be connected are never compared.
+
+Where the links themselves are wanted, `similar_pairs` lists them between classes of equal sets.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
 from itertools import pairwise
@@ -46,11 +50,9 @@ def near_duplicates(
     least `threshold`. A null or blank text has an empty set and no link. A repeated row counts
     once, and a row without an id takes no part. The other arguments size tasks and change no row.
     """
-    if not 0 < threshold <= 1:
-        raise ValueError("the threshold must be above 0 and at most 1")
-    least = Fraction(threshold).limit_denominator(1_000_000)
+    least = _as_fraction(threshold)
     sizes, sets = ordered_sets(docs, words, task_shingles, common_from)
-    sets = stored(sets.join(sizes, "doc_id").where(_may_suffice(F.col("shared"), least)))
+    sets = _linkable(sets, sizes, least)
     leading = stored(_leading_tokens(sets, least))
 
     components = connected_components(_links(_likely_blocks(leading, block_sets), sets, least))
@@ -61,6 +63,60 @@ def near_duplicates(
     return stored(grouped.selectExpr("doc_id", "size AS n_shingles", "member AS component_id"))
 
 
+@dataclass(frozen=True)
+class SimilarPairs:
+    """All links of a join, without the pairs that copies would multiply.
+
+    `members` gives each `doc_id` its `class_id`, the least id with the same set. `pairs` has each
+    two linked classes once, as the lesser `left_id`, the `right_id` and their `similarity`.
+    """
+
+    members: DataFrame
+    pairs: DataFrame
+
+    def link_counts(self) -> DataFrame:
+        """Each `doc_id` with its `class_id` and `n_links`, the number of others similar to it."""
+        sizes = self.members.groupBy("class_id").count()
+        ends = "stack(2, left_id, right_id, right_id, left_id) AS (class_id, other)"
+        beyond = lookup(self.pairs.selectExpr(ends), sizes.toDF("other", "count"), ["other"])
+        within = sizes.withColumn("count", F.col("count") - 1)
+        links = within.unionByName(beyond.drop("other")).groupBy("class_id")
+        return lookup(self.members, links.agg(F.sum("count").alias("n_links")), ["class_id"])
+
+
+def similar_pairs(
+    docs: DataFrame,
+    words: int = 5,
+    threshold: float = 0.8,
+    block_sets: int = 256,
+    task_shingles: int = 1_000_000,
+    common_from: int = 10_000,
+) -> SimilarPairs:
+    """Every link of `near_duplicates`, under the same rules. An empty set is a class by itself.
+
+    Exact copies cost one row each. But n different near copies have up to n^2 / 2 links, which are
+    found in blocks of bounded size; to deduplicate, `near_duplicates` is far cheaper.
+    """
+    least = _as_fraction(threshold)
+    sizes, sets = ordered_sets(docs, words, task_shingles, common_from)
+    sets = _linkable(sets, sizes, least)
+    members = _with_component(sizes, _equal_sets(sets), "doc_id")
+    members = stored(members.selectExpr("doc_id", "member AS class_id"))
+    different = sets.join(members.where("doc_id = class_id"), "doc_id", "left_semi")
+    return SimilarPairs(members, _pairs(different, least, block_sets))
+
+
+def _as_fraction(threshold: float) -> Fraction:
+    if not 0 < threshold <= 1:
+        raise ValueError("the threshold must be above 0 and at most 1")
+    return Fraction(threshold).limit_denominator(1_000_000)
+
+
+def _linkable(sets: DataFrame, sizes: DataFrame, threshold: Fraction) -> DataFrame:
+    """The sets that share enough with all others together to be similar to one."""
+    return stored(sets.join(sizes, "doc_id").where(_may_suffice(F.col("shared"), threshold)))
+
+
 def _may_suffice(overlap: Column, threshold: Fraction) -> Column:
     return overlap * threshold.denominator >= F.col("size") * threshold.numerator
 
@@ -123,18 +179,74 @@ def _links(blocks: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame
 
 
 def _link_block(threshold: Fraction, block: pa.Table) -> Columns:
-    block = block.sort_by("member")
+    trie = SetTrie(threshold)
+    for one in _ranked_sets(block.sort_by("member")):
+        trie.add(*one)
+    links = trie.links()
+    return {"src": list(links), "dst": list(links.values())}
+
+
+def _ranked_sets(block: pa.Table) -> Iterator[tuple[int, int, list[int], list[int]]]:
+    """Each row's member, size, tokens as ranks in the global order, and weights."""
     sets = block["tokens"].combine_chunks()
     frequencies, tokens, weights = (part.to_numpy() for part in sets.flatten().flatten())
     different, firsts, places = np.unique(tokens, return_index=True, return_inverse=True)
     ranks = np.argsort(np.lexsort((different, frequencies[firsts])))[places]
-
-    trie = SetTrie(threshold)
     spans = pairwise(bounds_of(sets.value_lengths().to_numpy()))
     for member, size, span in zip(block["member"].to_pylist(), block["size"].to_pylist(), spans):
-        trie.add(member, size, ranks[slice(*span)].tolist(), weights[slice(*span)].tolist())
-    links = trie.links()
-    return {"src": list(links), "dst": list(links.values())}
+        yield member, size, ranks[slice(*span)].tolist(), weights[slice(*span)].tolist()
+
+
+def _equal_sets(sets: DataFrame) -> DataFrame:
+    """Each `doc_id` without a shingle of its own, with the least id that has the same set."""
+    content = F.sha2(F.to_json("tokens"), 256).alias("content")
+    whole = sets.where("shared = size").select("doc_id", content)
+    least = whole.groupBy("content").agg(F.min("doc_id").alias("least"))
+    return lookup(whole, least, ["content"]).drop("content")
+
+
+@tidy
+def _pairs(sets: DataFrame, threshold: Fraction, block_sets: int) -> DataFrame:
+    sets = stored(sets)
+    blocks = _pair_blocks(stored(_leading_tokens(sets, threshold)), block_sets)
+    filled = blocks.join(sets.selectExpr("doc_id AS member", "size", "tokens"), "member")
+    layout = "left_id long, right_id long, similarity double"
+    found = map_groups(filled, ["family", "row", "column"], partial(_pair_block, threshold), layout)
+    return stored(found.distinct())
+
+
+def _pair_blocks(leading: DataFrame, block_sets: int) -> DataFrame:
+    """Blocks in which every two sets meet that share a leading token.
+
+    Tokens with the same least holder form one family, to which each set travels once. A family is
+    cut into parts, and a block holds the two parts `row` and `column`.
+    """
+    least = leading.groupBy("token").agg(F.min("doc_id").alias("family"))
+    sets = lookup(leading, least, ["token"]).selectExpr("family", "doc_id AS member")
+    sets = stored(sets.distinct())
+    parts = sets.groupBy("family").agg(F.ceil(F.count("*") / block_sets).alias("parts"))
+    placed = lookup(sets, parts, ["family"]).selectExpr(
+        "*", "pmod(xxhash64(member), parts) AS part", "explode(sequence(0, parts - 1)) AS other"
+    )
+    return placed.selectExpr(
+        "family", "least(part, other) AS row", "greatest(part, other) AS column", "part", "member"
+    )
+
+
+def _pair_block(threshold: Fraction, block: pa.Table) -> Columns:
+    """The sets of the `column` probe a tree of those of the `row`, which may be the same part."""
+    block = block.sort_by("part")
+    row, column = block["row"][0].as_py(), block["column"][0].as_py()
+    trie, pairs = SetTrie(threshold), {"left_id": [], "right_id": [], "similarity": []}
+    for part, (member, *content) in zip(block["part"].to_pylist(), _ranked_sets(block)):
+        if part == column:
+            for other, similarity in trie.probe(member, *content):
+                pairs["left_id"].append(min(member, other))
+                pairs["right_id"].append(max(member, other))
+                pairs["similarity"].append(similarity)
+        if part == row:
+            trie.store(member, *content)
+    return pairs
 
 
 def _with_component(rows: DataFrame, components: DataFrame, node: str) -> DataFrame:

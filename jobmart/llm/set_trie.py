@@ -9,6 +9,7 @@ there is already connected to it.
 from __future__ import annotations
 
 from bisect import bisect_right
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 from fractions import Fraction
 from itertools import accumulate, repeat
@@ -43,19 +44,20 @@ class SetTrie:
         `size` may exceed the weights by elements that no other set has. Sets given for the same
         `member` count as connected.
         """
-        remaining = [*accumulate(reversed(weights), initial=0)][::-1]
-        weight_of = dict(zip(tokens, weights))
-        self._weights.update(weight_of)
-        self._probe(member, size, tokens, weight_of, remaining)
-        self._store(member, size, tokens, remaining)
+        for other, _ in self.probe(member, size, tokens, weights):
+            lesser, greater = sorted((self._root(member), self._root(other)))
+            self._parents[greater] = lesser
+        self.store(member, size, tokens, weights)
 
     def links(self) -> dict[int, int]:
         """For each member that is connected to lesser ones, the least of them."""
         return {member: self._root(member) for member in self._parents}
 
-    def _probe(
-        self, member: int, size: int, tokens: list[int], weights: dict, remaining: list[int]
-    ) -> None:
+    def probe(
+        self, member: int, size: int, tokens: list[int], weights: list[int]
+    ) -> Iterator[tuple[int, float]]:
+        """Each similar stored member that is not connected to this one, with the similarity."""
+        weight_of, remaining = dict(zip(tokens, weights)), _remaining(weights)
         waiting = [(node, 0) for node in self._top.values()]
         while waiting:
             node, overlap = waiting.pop()
@@ -65,20 +67,21 @@ class SetTrie:
             if not self._suffices(overlap + ours, size, node.least_size):
                 continue
             self.nodes_visited += 1
-            overlap += sum(map(weights.get, node.tokens, repeat(0)))
+            overlap += sum(map(weight_of.get, node.tokens, repeat(0)))
             ours = remaining[bisect_right(tokens, node.tokens[-1])]
             if not self._suffices(overlap + min(ours, node.most_remaining), size, node.least_size):
                 continue
             for other, other_size in node.ending:
                 if self._suffices(overlap, size, other_size) and not self._connected(other, member):
-                    lesser, greater = sorted((self._root(member), self._root(other)))
-                    self._parents[greater] = lesser
-                    if node.owner is not None:
+                    yield other, overlap / (size + other_size - overlap)
+                    if self._connected(node.owner, member):
                         break
             waiting.extend((child, overlap) for child in node.children.values())
 
-    def _store(self, member: int, size: int, tokens: list[int], remaining: list[int]) -> None:
-        siblings, depth = self._top, 0
+    def store(self, member: int, size: int, tokens: list[int], weights: list[int]) -> None:
+        """Store a set without linking it."""
+        self._weights.update(zip(tokens, weights))
+        siblings, depth, remaining = self._top, 0, _remaining(weights)
         while depth < len(tokens):
             node = siblings.get(tokens[depth])
             if node is None:
@@ -116,6 +119,11 @@ class SetTrie:
         return member
 
 
+def _remaining(weights: list[int]) -> list[int]:
+    """The weight of the tokens from each place on, ending in 0."""
+    return [*accumulate(reversed(weights), initial=0)][::-1]
+
+
 def _shared_length(ours: list[int], theirs: list[int]) -> int:
     if ours == theirs:
         return len(ours)

@@ -1,4 +1,4 @@
-"""The prefix-tree join finds the components that a comparison of all pairs finds."""
+"""The prefix-tree join finds the links and components that a comparison of all pairs finds."""
 
 from fractions import Fraction
 from itertools import combinations
@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from jobmart.llm import stages
-from jobmart.llm.jaccard_join import near_duplicates
+from jobmart.llm.jaccard_join import near_duplicates, similar_pairs
 from jobmart.llm.parcels import FAN_OUT
 from jobmart.llm.set_trie import SetTrie
 from tests.comparing import rows_of
@@ -25,12 +25,17 @@ def components(sets: dict[int, set], threshold: Fraction) -> dict[int, int]:
     return least
 
 
-def brute_force(rows, words, threshold):
+def shingle_sets(rows, words):
     sets = {}
     for doc_id, text in by_id(rows).items():
         parts = text.lower().split()
         starts = range(max(len(parts) - words + 1, bool(parts)))
         sets[doc_id] = {tuple(parts[n : n + words]) for n in starts}
+    return dict(sorted(sets.items()))
+
+
+def brute_force(rows, words, threshold):
+    sets = shingle_sets(rows, words)
     least = components(sets, Fraction(str(threshold)))
     return [(doc_id, len(sets[doc_id]), least[doc_id]) for doc_id in sorted(sets)]
 
@@ -67,8 +72,29 @@ def test_groups_are_the_same_when_shingles_travel_through_relays(spark):
     assert rows_of(found) == brute_force(rows, 5, 0.8)
 
 
+def test_pairs_of_classes_and_link_counts_equal_brute_force(spark):
+    rows = near_copies()
+    sets = shingle_sets(rows, 5)
+    links = {
+        (a, b): len(sets[a] & sets[b]) / len(sets[a] | sets[b])
+        for a, b in combinations(sets, 2)
+        if sets[a] and 5 * len(sets[a] & sets[b]) >= 4 * len(sets[a] | sets[b])
+    }
+    classes = {a: min(b for b in sets if a == b or links.get((b, a)) == 1) for a in sets}
+
+    found = similar_pairs(documents(spark, rows), block_sets=4, task_shingles=2000, common_from=20)
+    assert rows_of(found.pairs) == [
+        (a, b, similarity)
+        for (a, b), similarity in links.items()
+        if (classes[a], classes[b]) == (a, b)
+    ]
+    counts = [(a, classes[a], sum(a in pair for pair in links)) for a in sets]
+    assert rows_of(found.link_counts()) == counts
+
+
 def test_no_documents_give_no_rows(spark):
     assert rows_of(near_duplicates(documents(spark, []))) == []
+    assert rows_of(similar_pairs(documents(spark, [])).link_counts()) == []
 
 
 @settings(max_examples=500, deadline=None, database=None)
