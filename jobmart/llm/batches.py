@@ -9,7 +9,7 @@ from typing import Any
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -25,6 +25,11 @@ def id_and_text(docs: DataFrame, *more) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), text.alias("text"), *more)
 
 
+def named(names: Iterable[str]) -> list[Column]:
+    """The columns with exactly these names, in which dots and backticks mean nothing."""
+    return [F.col(f"`{name.replace('`', '``')}`") for name in names]
+
+
 def map_batches(
     rows: DataFrame,
     work: Callable[[pa.RecordBatch], Columns],

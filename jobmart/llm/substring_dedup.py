@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from jobmart.llm.batches import Columns, id_and_text, map_batches
+from jobmart.llm.batches import Columns, id_and_text, map_batches, named
 from jobmart.llm.stages import stored
 from jobmart.llm.suffix_trees import possible_repeats, repeats, sketches
 from jobmart.sources.scratch import tidy
@@ -38,8 +38,7 @@ def remove_repeats(
     result = StructType.fromDDL(_RESULT)
     others = docs.drop(*result.names).columns
     names = [f"other_{number}" for number in range(len(others))]
-    carried = (F.col(f"`{name.replace('`', '``')}`") for name in others)
-    rows = id_and_text(docs, *(column.alias(name) for column, name in zip(carried, names)))
+    rows = id_and_text(docs, *(column.alias(name) for column, name in zip(named(others), names)))
     leaves = _repeated_leaves(id_and_text(docs).dropna(), min_words, group_suffixes)
     schema = StructType([*result, *(rows.schema[name] for name in names)])
     cut = map_batches(rows.join(leaves, "doc_id", "left"), partial(_cut, min_words), schema)

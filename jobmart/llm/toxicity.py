@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobmart.llm.batches import Columns, id_and_text, map_batches, map_groups, sums_between
+from jobmart.llm.batches import Columns, id_and_text, map_batches, map_groups, named, sums_between
 from jobmart.llm.dictionaries import WINDOW_BYTES, DictionaryTrainer, compressed_length
 from jobmart.llm.sampling import labelled_sample, texts_by_label
 from jobmart.llm.words import Words, binary_column, split_words, text_bytes
@@ -111,14 +111,15 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 def without_toxic(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """The rows that `score_toxicity` does not predict to be toxic, unchanged and unshuffled."""
-    others = F.struct(*docs.drop("text").columns).alias("others")
+    others = F.struct(*named(docs.drop("text").columns)).alias("others")
     rows = id_and_text(docs, F.isnotnull("text").alias("has_text"), others)
 
     def harmless(batch: pa.RecordBatch) -> pa.RecordBatch:
         return batch.filter(_score(model, batch)["predicted"] == 0)
 
     kept = map_batches(rows, harmless, rows.schema, batch_bytes=_BATCH_BYTES)
-    return kept.selectExpr("others.*", "if(has_text, text, NULL) AS text").select(*docs.columns)
+    kept = kept.selectExpr("others.*", "if(has_text, text, NULL) AS text")
+    return kept.select(named(docs.columns))
 
 
 def _score(model: ToxicityModel, batch: pa.RecordBatch) -> Columns:
