@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from jobmart.llm.batches import named
 from jobmart.llm.exact_dedup import exact_duplicates
 from jobmart.llm.jaccard_join import near_duplicates
 from jobmart.llm.queries import packing_layout, toxicity_model
@@ -20,8 +21,11 @@ from jobmart.sources.scratch import tidy
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents predicted to be toxic. Null and empty texts score as harmless ones."""
-    return without_toxic(docs, toxicity_model(docs, sf_dir))
+    """Drop the documents predicted to be toxic. Null and empty texts score as harmless ones.
+
+    The model learns from the folder's documents, which its labels describe, so `docs` need none.
+    """
+    return without_toxic(docs, toxicity_model(_documents(spark, sf_dir), sf_dir))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -40,10 +44,10 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     A text without repeats is unchanged, except that a null one becomes empty.
     """
-    whole_row = F.struct(*docs.drop("text").columns).alias("row")
+    whole_row = F.struct(*named(docs.drop("text").columns)).alias("row")
     cut = remove_repeats(docs.select("doc_id", "text", whole_row))
     left = cut.where("n_removed = 0 OR n_removed < n_words").select("row.*", "text")
-    return left.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    return left.withColumn("n_chars", F.length("text").cast("long")).select(named(docs.columns))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -63,11 +67,15 @@ STAGES = [
 @tidy
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's documents, writing each result as Parquet for the next."""
-    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
+    docs = _documents(spark, sf_dir)
     for _, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir))
     return docs
 
 
+def _documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return spark.read.parquet(f"{sf_dir}/documents.parquet")
+
+
 def _only(docs: DataFrame, doc_ids: DataFrame) -> DataFrame:
-    return docs.join(doc_ids, "doc_id", "left_semi").select(*docs.columns)
+    return docs.join(doc_ids, "doc_id", "left_semi").select(named(docs.columns))
