@@ -22,13 +22,15 @@ ODD_TEXTS = [
 ]
 # Names that the operators use for results or on the way.
 CLASHING = ("score", "size", "row", "word", "position", "n_words", "keep_id", "offset", "tokens")
+# Names that Spark would parse unless they are quoted.
+AWKWARD = ("meta.url", "back`tick")
 
 
 def documents(spark: SparkSession, rows: list[tuple[int | None, str | None]]) -> DataFrame:
     """Rows of id and text over several partitions, beside columns that must not get in the way."""
     schema = pa.schema([("doc_id", pa.int64()), ("text", pa.string())])
     table = pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
-    extra = dict.fromkeys(CLASHING, F.lit("extra"))
+    extra = dict.fromkeys(CLASHING + AWKWARD, F.lit("extra"))
     return spark.createDataFrame(table).repartition(3).withColumns(extra)
 
 

@@ -12,16 +12,29 @@ from tests.llm.corpora import documents
 from tests.llm.test_toxicity import chatter
 
 
-def write_labels(folder, toxic: dict[int, int]) -> str:
+def write_corpus(spark, folder, texts: dict[int, str], toxic: dict[int, int]) -> str:
+    documents(spark, list(texts.items())).write.parquet(str(folder / "documents.parquet"))
     labels = {"doc_id": pa.array(toxic, pa.int64()), "toxic": pa.array(toxic.values(), pa.int32())}
     pq.write_table(pa.table(labels), folder / "labels.parquet")
     return str(folder)
 
 
+def every_fifth_toxic(spark, folder, random: Random) -> tuple[dict[int, str], str]:
+    texts = {n: chatter(random, 100, 2 * (n % 5 == 0)) for n in range(200)}
+    return texts, write_corpus(spark, folder, texts, {n: int(n % 5 == 0) for n in texts})
+
+
+def test_new_documents_are_judged_by_their_text_and_not_by_the_labels_of_their_ids(spark, tmp_path):
+    random = Random(12)
+    _, source = every_fifth_toxic(spark, tmp_path, random)
+    insults = {0: 0, 1: 2, 1000: 0, 1001: 2}
+    docs = documents(spark, [(n, chatter(random, 100, count)) for n, count in insults.items()])
+    assert rows_of(corpus_pipeline.drop_toxic(spark, docs, source), "doc_id") == [(0,), (1000,)]
+
+
 def test_planted_cases_go_at_their_stage(spark, tmp_path):
     random = Random(12)
-    texts = {n: chatter(random, 100, 2 * (n % 5 == 0)) for n in range(200)}
-    source = write_labels(tmp_path, {n: int(n % 5 == 0) for n in texts})
+    texts, source = every_fifth_toxic(spark, tmp_path, random)
     own, quoted = chatter(random, 3000), " ".join(texts[3].split()[20:80])
     texts |= {
         200: chatter(random, 100, 2),
@@ -50,5 +63,4 @@ def test_planted_cases_go_at_their_stage(spark, tmp_path):
 
 
 def test_no_documents_give_no_sequences(spark, tmp_path):
-    documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
-    assert rows_of(corpus_pipeline.run(spark, write_labels(tmp_path, {}))) == []
+    assert rows_of(corpus_pipeline.run(spark, write_corpus(spark, tmp_path, {}, {}))) == []
