@@ -8,7 +8,7 @@ from jobmart.plans.history import History
 from jobmart.queries.catalog import named_queries
 from tests.builders import clean_run, defined, logged, with_ids
 from tests.comparing import rows_of
-from tests.worked_case import CLOCK, TABLES, at
+from tests.worked_case import CLOCK, TABLES, activity, at
 
 MONDAY = datetime(2024, 1, 1)
 
@@ -208,13 +208,13 @@ def test_an_ended_run_matches_the_nearest_outcome_and_the_first_of_a_tie(report)
 
 def test_an_abandoned_run_has_the_steps_from_its_start_to_just_before_the_restart(report):
     sessions = [dict(session_id=n, agent_start_date=monday(hour)) for n, hour in [(1, 0), (3, 5)]]
-    activity = [
+    rows = [
         dict(session_id=n, job_id=job, run_requested_date=monday(1), start_execution_date=monday(1))
         for n, job in [(1, "A"), (2, "B"), (3, "C")]
     ]
     log = [logged("A", 1, monday(hour), 10) for hour in (0.5, 1, 4, 5)]
     log = with_ids([*log, logged("A", 1, monday(2), 10, status=0)])
-    tables = dict(job_history=log * 2, sessions=sessions, job_activity=activity)
+    tables = dict(job_history=log * 2, sessions=sessions, job_activity=rows)
     columns = "job_id", "restarted_at", "logged_steps", "logged_seconds"
     assert report("abandoned_runs", tables, *columns) == [
         ("A", monday(5), 2, 20),
@@ -301,9 +301,91 @@ def test_only_other_jobs_on_the_same_database_contend(report):
     assert met == [(1, 0), (2, 1), (3, 2), (4, 0), (5, 0)]
 
 
+def watched_runs() -> dict:
+    """Steps that usually take 90 and 180 seconds, and captures of a run from 01:00 to 01:06."""
+    began = monday(1) + timedelta(milliseconds=400)
+    seen = [(began, 30, None), (began, 40, None), (began, 60, 1), (began, 300, 1), (began, 350, 2)]
+    never_ends = (monday(2), 3610, None)
+    log, polls = [], []
+    for job in "AB":
+        log += clean_run(job, monday(0), 60, 120) + clean_run(job, monday(1), 120, 240)
+        for start, second, step in [*seen, never_ends]:
+            capture = dict(polled_at=monday(1) + timedelta(seconds=second), current_session_id=2)
+            polls.append(activity(job, start, step) | capture)
+    tables = dict(job_history=with_ids(log), polls=polls * 2, excluded_jobs=[dict(job_id="b")])
+    return defined(A=2, B=2) | tables
+
+
+def test_forecasts_are_scored_only_where_there_is_an_estimate_and_a_real_end(report):
+    assert report("eta_backtest", watched_runs()) == [("A", 4, 90.0, 60.0, -30.0, -60.0)]
+
+
+def test_an_unchanged_or_earlier_estimate_is_no_postponement(report):
+    def past(hour: int, minutes: int) -> datetime:
+        return monday(hour) + timedelta(minutes=minutes)
+
+    assert report("eta_drift", watched_runs()) == [
+        ("A", monday(1) + timedelta(milliseconds=400), 4, past(1, 5), past(1, 8), 180, 1),
+        ("A", monday(2), 1, past(2, 5), past(2, 5), 0, 0),
+    ]
+
+
+def test_a_job_is_overdue_strictly_past_its_percentile_and_from_five_runs_on(report):
+    twenty = range(10, 201, 10)
+    past = dict(A=twenty, B=twenty, C=[10] * 4, D=[10] * 5, E=twenty)
+    elapsed = dict(A=191, B=190, C=1000, D=11, E=200)
+    tables = defined(**dict.fromkeys(past, 1)) | dict(
+        job_history=with_ids([row for job in past for row in runs_of(job, *past[job])]),
+        job_activity=[activity(job, CLOCK - timedelta(seconds=n)) for job, n in elapsed.items()],
+        sessions=TABLES["sessions"],
+    )
+    assert report("overdue_running_jobs", tables, clock=CLOCK) == [
+        ("A", 191, 20, 190, 1),
+        ("D", 11, 5, 10, 0),
+        ("E", 200, 20, 190, 0),
+    ]
+
+
+def test_planned_runs_overlap_and_one_without_a_baseline_is_never_active(report):
+    starts = [("A", 3000), ("A", 3000), ("A", 10000), ("B", 5959)]
+    schedules = [
+        dict(schedule_id=number, job_id=job, active_start_time=time)
+        for number, (job, time) in enumerate(starts)
+    ]
+    tables = dict(job_history=with_ids(runs_of("A", 5400)), job_schedules=schedules)
+    day = dict(first=MONDAY.date(), last=MONDAY.date())
+    idle = [(monday(hour), 0, 0, 0) for hour in range(24)]
+    busy = [(monday(0), 2, 1, 1800), (monday(1), 1, 0, 7200), (monday(2), 0, 0, 1800)]
+    assert report("planned_load", defined(A=1, B=1) | tables, **day) == busy + idle[3:]
+    assert report("planned_load", {}, **day) == idle
+
+
+def test_a_start_may_be_59_seconds_late_and_a_run_that_just_ended_is_not_busy(report):
+    hourly = dict(freq_subday_type=8, freq_subday_interval=1, active_end_time=50000)
+    log = [
+        logged("A", 0, "2024-01-01 00:00:00", 10, status=0),
+        logged("A", 0, "2024-01-01 00:00:30", 10),
+        logged("A", 0, "2024-01-01 01:00:59", 0),
+        logged("A", 0, "2024-01-01 02:01:00", 3541),
+        logged("A", 0, "2024-01-01 03:30:00", 1800),
+        logged("A", 1, "2024-01-01 05:00:00", 10),
+    ]
+    schedules = [dict(schedule_id=1, job_id="a") | hourly]
+    tables = defined(A=1) | dict(job_history=with_ids(log) * 2, job_schedules=schedules)
+    assert report("schedule_adherence", tables, first=MONDAY.date(), today=date(2024, 1, 2)) == [
+        ("A", monday(0), "started", 0),
+        ("A", monday(1), "started", 59),
+        ("A", monday(2), "missed", None),
+        ("A", monday(3), "busy", None),
+        ("A", monday(4), "missed", None),
+        ("A", monday(5), "missed", None),
+    ]
+
+
 @pytest.mark.parametrize(
     "name",
     [
+        *("eta_backtest", "eta_drift", "overdue_running_jobs", "schedule_adherence"),
         *("within_schedule", "job_history_detail", "job_drilldown", "deadline_odds"),
         *("duration_shifts", "overlapping_runs", "retry_payoff", "maintenance_windows"),
         *("deadline_attainment", "chain_timetable", "restart_chains", "failure_streaks"),
