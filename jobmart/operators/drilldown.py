@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobmart.operators import ordered
-from jobmart.operators.log import EXECUTION, once
+from jobmart.operators.log import EXECUTION, decode, once
 
 
 def busiest_job(rows: DataFrame) -> str | None:
@@ -17,9 +17,9 @@ def busiest_job(rows: DataFrame) -> str | None:
     return top and top.job_id
 
 
-def job_history_detail(log: DataFrame, job_id: str | None) -> DataFrame:
-    """One job's whole log: outcomes and steps, at every status."""
-    return once(_of_job(log, job_id), "step_id", "step_name", *EXECUTION)
+def job_history_detail(job_history: DataFrame, job_id: str | None) -> DataFrame:
+    """One job's whole log, decoded: outcomes and steps, at every status."""
+    return once(decode(_of_job(job_history, job_id)), "step_id", "step_name", *EXECUTION)
 
 
 def job_drilldown(

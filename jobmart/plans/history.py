@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 
 from jobmart.operators import activity, baselines, captures, coverage, history, launches
 from jobmart.operators.log import decode
-from jobmart.operators.skew import lookup
 from jobmart.plans.refresh import hidden_jobs
 from jobmart.sources.extracts import Extracts
 from jobmart.sources.mart import Mart
 from jobmart.sources.scratch import materialize
 
+_MOST_BROADCAST_JOBS = 500_000
+
 
 class History:
     """Each stage is computed on first use, and stored if more than one later stage reads it.
@@ -34,10 +35,15 @@ class History:
         return self._of_log(log.where(F.col("job_id") == F.upper(F.lit(job_id))))
 
     def of_running_jobs(self) -> History:
-        """A history that is right for the running jobs, and spends no work on others."""
-        # Stored, the list has a known size, by which the planner decides whether to broadcast it.
-        running = materialize(self.running_jobs)
-        narrowed = self._of_log(lookup(self.extracts.job_history, running, ["job_id"], "left_semi"))
+        """A history that is right for the running jobs, and spends no work on others.
+
+        If they are too many to broadcast, the log stays whole: shuffling it by job would cost more
+        than it saves, and would send all copies of a repeated row to one task.
+        """
+        running, log = materialize(self.running_jobs), self.extracts.job_history
+        if running.count() <= _MOST_BROADCAST_JOBS:
+            log = log.join(F.broadcast(running.select("job_id")), "job_id", "left_semi")
+        narrowed = self._of_log(log)
         narrowed.running_jobs = running
         return narrowed
 

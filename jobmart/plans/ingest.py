@@ -36,7 +36,7 @@ def ingest_sources(spark: SparkSession, extracts: Extracts, target: str) -> Data
             rejected = quarantine.read().count()
             rows = decode(rows).select(rows.columns)
         table = Table(spark, target, EXTRACTS[name])
-        table.replace(rows.distinct())
+        table.replace(_by_job(rows.distinct()))
         landed = table.read().count()
         return name, read, read - rejected - landed, rejected, landed
 
@@ -46,7 +46,7 @@ def ingest_sources(spark: SparkSession, extracts: Extracts, target: str) -> Data
 
 def landed_sources(spark: SparkSession, target: str) -> Extracts:
     """The tables that `ingest_sources` or `collect_tables` landed, as input for any other job."""
-    return Extracts(lambda name: Table(spark, target, INPUTS[name]).read())
+    return Extracts(lambda name: Table(spark, target, INPUTS[name]).read(), conformed=True)
 
 
 def unarchived(decoded: DataFrame, archive: Table) -> DataFrame:
@@ -72,3 +72,8 @@ def land_log(
         lambda: quarantine.add_new(history_quarantine(job_history)),
     )
     return decoded
+
+
+def _by_job(rows: DataFrame) -> DataFrame:
+    """Sorted within each file, so that a reader of one job skips the pages of all others."""
+    return rows.sortWithinPartitions("job_id") if "job_id" in rows.columns else rows

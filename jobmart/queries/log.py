@@ -54,9 +54,9 @@ def constraint_violations(spark: SparkSession, source: Source) -> DataFrame:
 
 def job_history_detail(spark: SparkSession, source: Source, job_id: str | None = None) -> DataFrame:
     """One job's whole decoded log; by default that of the job with the most rows."""
-    rows = open_history(spark, source).log
-    job_id = job_id or drilldown.busiest_job(log.once(rows, "job_id"))
-    return drilldown.job_history_detail(rows, job_id)
+    history = open_history(spark, source)
+    job_id = job_id or drilldown.busiest_job(log.once(history.log, "job_id"))
+    return drilldown.job_history_detail(history.extracts.job_history, job_id)
 
 
 def step_name_versions(spark: SparkSession, source: Source) -> DataFrame:

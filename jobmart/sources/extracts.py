@@ -37,7 +37,8 @@ class Extracts:
     """The extracts as attributes, each opened on first use, with job ids in upper case.
 
     `open_table` maps an extract's name to a DataFrame from any source, such as files, a catalog
-    (`Extracts(spark.table)`) or JDBC. Its columns and types are checked.
+    (`Extracts(spark.table)`) or JDBC. Its columns and types are checked. Rows that are already
+    `conformed` are taken as they are, which lets a filter on `job_id` reach their files.
     """
 
     job_history: DataFrame
@@ -51,13 +52,16 @@ class Extracts:
     services: DataFrame
     job_deadlines: DataFrame
 
-    def __init__(self, open_table: Callable[[str], DataFrame]):
+    def __init__(self, open_table: Callable[[str], DataFrame], conformed: bool = False):
         self._open_table = open_table
+        self._conformed = conformed
 
     def __getattr__(self, name: str) -> DataFrame:
         if name not in INPUTS:
             raise AttributeError(name)
-        rows = conform(name, self._open_table(name))
+        rows = self._open_table(name)
+        if not self._conformed:
+            rows = conform(name, rows)
         setattr(self, name, rows)
         return rows
 
@@ -68,7 +72,11 @@ class Extracts:
 
     def replacing(self, **frames: DataFrame) -> Extracts:
         """These extracts, with other rows for the tables named."""
-        return Extracts(lambda name: frames[name] if name in frames else getattr(self, name))
+
+        def open_table(name: str) -> DataFrame:
+            return conform(name, frames[name]) if name in frames else getattr(self, name)
+
+        return Extracts(open_table, conformed=True)
 
 
 def read_sources(

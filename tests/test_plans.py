@@ -7,7 +7,10 @@ from pyspark.sql import functions as F
 
 from jobmart.operators import intervals
 from jobmart.operators.skew import lookup
+from jobmart.plans.history import History
+from jobmart.plans.ingest import ingest_sources, landed_sources
 from jobmart.queries import failures, forecasts, graphs, history, load, log
+from jobmart.queries.common import open_history
 from tests import worked_case
 from tests.builders import write_extracts
 from tests.comparing import rows_of
@@ -76,6 +79,25 @@ def test_only_the_wanted_jobs_reach_the_interval_join(spark, tmp_path, query, op
         assert set(rows_of(side, "job_id")) == {("B",)}
 
 
+def test_too_many_running_jobs_to_broadcast_never_shuffle_the_raw_log(
+    without_broadcasts, tmp_path, capsys
+):
+    source = write_extracts(tmp_path, **worked_case.TABLES)
+    with patch("jobmart.plans.history._MOST_BROADCAST_JOBS", 3):
+        narrowed = open_history(without_broadcasts, source).of_running_jobs()
+        estimates = forecasts.active_job_etas(without_broadcasts, source, worked_case.CLOCK)
+    assert "Exchange" not in plan_of(narrowed.log, capsys)
+    assert rows_of(estimates) == worked_case.ESTIMATES
+
+
+def test_a_filter_on_one_job_reaches_the_files_of_a_landed_log(spark, worked, tmp_path, capsys):
+    ingest_sources(spark, worked.extracts, str(tmp_path))
+    landed = History(landed_sources(spark, str(tmp_path)).replacing(jobs=worked.extracts.jobs))
+    for rows in (log.job_history_detail(spark, landed, "a"), landed.of_job("a").log):
+        assert "EqualTo(job_id,A)" in plan_of(rows, capsys, "formatted")
+        assert rows_of(rows, "instance_id") == [(n,) for n in range(1, 16)]
+
+
 def test_a_hot_key_is_split_even_between_aggregations_on_it(without_broadcasts, capsys):
     rows = without_broadcasts.range(90_000, numPartitions=8).selectExpr(
         "if(id % 3 = 0, 0, id) AS job", "xxhash64(id) AS value"
