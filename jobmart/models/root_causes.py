@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from jobmart.codes import FAILED, RETRIED, SUCCEEDED
 from jobmart.functions.times import HOUR, period_number
 from jobmart.operators import graphs, ordered
-from jobmart.operators.log import once, steps
+from jobmart.operators.log import steps, without_repeats
 from jobmart.operators.skew import lookup
 from jobmart.sources.scratch import materialize, tidy
 
@@ -73,7 +73,8 @@ def failure_root_causes(
             F.sum("slowdowns").alias("slowdowns"),
         )
     )
-    evidence = lookup(accused, members.toDF("first_symptom", "incident_id"), ["first_symptom"])
+    firsts = members.toDF("first_symptom", "incident_id").hint("merge")
+    evidence = lookup(accused, firsts, ["first_symptom"])
     evidence = evidence.drop("since", "trigger", "first_symptom").distinct()
     causes = _weighed(evidence, ["incident_id", *_CAUSE])
     ranked = ordered.running(
@@ -92,10 +93,8 @@ def failure_root_causes(
 def _hours_of_work(log: DataFrame, job_steps: DataFrame) -> DataFrame:
     """Per job and hour: its `databases`, its first `symptom` if any, and the job's `usual_rate`."""
     step = ["job_id", "step_id"]
-    attempts = steps(log, FAILED, SUCCEEDED, RETRIED)
-    attempts = materialize(
-        once(attempts, *step, "start_time", "end_time", "duration_seconds", "run_status")
-    )
+    columns = ("instance_id", *step, "start_time", "end_time", "duration_seconds", "run_status")
+    attempts = without_repeats(steps(log, FAILED, SUCCEEDED, RETRIED).select(*columns))
 
     length = F.log1p("duration_seconds")
     margin = F.greatest(F.stddev(length) * _SLOW_DEVIATIONS, F.lit(math.log(_SLOW_FACTOR)))
@@ -134,11 +133,11 @@ def _exposures(
     """
 
     def following(events: DataFrame, hours: int, keys: list[str]) -> DataFrame:
-        since = period_number("happened", HOUR)
-        acting = events.select(
-            "*", since.alias("since"), F.explode(F.sequence(since, since + hours)).alias("hour")
-        )
-        return lookup(work, acting, keys, condition=F.expr("last_start >= happened"))
+        events = events.withColumn("since", period_number("happened", HOUR))
+        if "hour" in keys:
+            events = events.selectExpr("*", f"explode(sequence(since, since + {hours})) AS hour")
+        acts = F.expr(f"hour BETWEEN since AND since + {hours} AND last_start >= happened")
+        return lookup(work, events, keys, condition=acts)
 
     children = launches.select("job_id", "child_job_id").where("job_id != child_job_id").distinct()
     upstream = lookup(work.dropna(subset="symptom"), children, ["job_id"]).selectExpr(
@@ -155,8 +154,9 @@ def _exposures(
         "database": work.selectExpr("*", "explode(databases) AS cause").selectExpr(
             "*", f"explode(sequence(hour - {_DATABASE_HOURS}, hour)) AS since"
         ),
-        "upstream_job": following(upstream, _UPSTREAM_HOURS, _WORK),
-        "edit": following(edits, _EDIT_HOURS, _WORK),
+        # These two grow with the number of jobs, so they must not pass through the driver.
+        "upstream_job": following(upstream.hint("merge"), _UPSTREAM_HOURS, _WORK),
+        "edit": following(edits.hint("merge"), _EDIT_HOURS, ["job_id"]),
         "restart": following(restarts, _RESTART_HOURS, ["hour"]),
     }
     kinds = (rows.withColumn("cause_kind", F.lit(kind)) for kind, rows in by_kind.items())

@@ -22,9 +22,12 @@ from jobmart.functions.packed import is_date, is_time, unpack_seconds, unpack_ti
 from jobmart.functions.times import add_seconds, moment
 from jobmart.operators.skew import lookup
 from jobmart.sources.layouts import HISTORY_LOG
+from jobmart.sources.scratch import materialize
 
 EXECUTION = ("start_time", "end_time", "duration_seconds", "run_status", "retries_attempted")
 
+_MOST_BROADCAST_IDS = 4_000_000
+
 
 def decode(job_history: DataFrame) -> DataFrame:
     """The valid log rows, with `start_time`, `duration_seconds` and `end_time` added."""
@@ -48,6 +51,23 @@ def once(log: DataFrame, *columns: Column | str) -> DataFrame:
     return log.select("instance_id", *columns).distinct()
 
 
+def without_repeats(rows: DataFrame) -> DataFrame:
+    """The distinct log rows, of which only those with a repeated `instance_id` are shuffled.
+
+    The ids are counted when this is called and the result reads the rows twice, so they should
+    come straight from files. If the repeated ids are too many to broadcast, all rows are shuffled.
+    """
+    keyed = rows.withColumn("_id", or_zero("instance_id"))
+    repeated = materialize(keyed.groupBy("_id").count().where("count > 1").select("_id"))
+    count = repeated.count()
+    if count == 0:
+        return rows
+    if count > _MOST_BROADCAST_IDS:
+        return rows.distinct()
+    single, copies = (keyed.join(F.broadcast(repeated), "_id", how) for how in ("anti", "semi"))
+    return single.union(copies.distinct()).drop("_id")
+
+
 def once_matching(
     log: DataFrame, table: DataFrame, keys: Sequence[str], *columns: str
 ) -> DataFrame:
