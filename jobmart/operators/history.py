@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from jobmart.codes import SUCCEEDED
 from jobmart.functions.numbers import whole_mean
-from jobmart.functions.times import week_of
+from jobmart.functions.times import add_seconds, week_of
 from jobmart.operators import ordered
 from jobmart.operators.intervals import join_spans
-from jobmart.operators.log import EXECUTION, successful_outcomes, successful_steps
+from jobmart.operators.log import EXECUTION, steps, successful_outcomes
 from jobmart.operators.skew import lookup
 
 RUN = ["job_id", "job_instance"]
@@ -45,11 +46,24 @@ def step_runs(log: DataFrame, job_runs: DataFrame) -> DataFrame:
     in the second where two runs meet belongs to both. `week` is that of the run's start.
     """
     spans = job_runs.selectExpr(*RUN, "start_time AS run_start", "end_time AS run_end")
-    executions = successful_steps(log)
-    given = join_spans(executions, spans, ["job_id"], "start_time", "run_start", "run_end")
+    given = executions_during(log, spans)
     return given.select(*RUN, "step_id", *EXECUTION, week_of("run_start").alias("week"))
 
 
+def executions_during(log: DataFrame, runs: DataFrame) -> DataFrame:
+    """The `successful_steps`, each beside all runs whose `run_start` to `run_end` hold its start.
+
+    The join itself picks an execution's row with the lowest id, which spares a shuffle.
+    """
+    rows = steps(log, SUCCEEDED).select(
+        "job_id", "step_id", "start_time", "instance_id", "duration_seconds", "retries_attempted"
+    )
+    given = join_spans(rows, runs, ["job_id"], "start_time", "run_start", "run_end", ["step_id"])
+    return given.drop("instance_id").withColumns(
+        {"end_time": add_seconds("start_time", "duration_seconds"), "run_status": F.lit(SUCCEEDED)}
+    )
+
+
 def completed_step_counts(step_runs: DataFrame, **sums: Column) -> DataFrame:
     """Per run, the exact number of different steps as `step_execution_count`, and any other sums.
 

@@ -9,43 +9,105 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobmart.functions.numbers import int_div
-from jobmart.functions.times import period_number, seconds_between, to_seconds
-from jobmart.operators.skew import lookup
+from jobmart.functions.times import WEEK, to_seconds
+from jobmart.operators.skew import hot_group_rows, hot_groups, lookup
+
+# A key's week is one bucket, unless it has so many points and spans.
+_CROWDED_ROWS = 1024
+_SPANS_PER_BUCKET = 4
 
 
 def join_spans(
-    points: DataFrame, spans: DataFrame, keys: Sequence[str], at: str, start: str, end: str
+    points: DataFrame,
+    spans: DataFrame,
+    keys: Sequence[str],
+    at: str,
+    start: str,
+    end: str,
+    one_per: Sequence[str] = (),
 ) -> DataFrame:
-    """Pair each point with every span of its keys that holds it, both ends included."""
-    pairs = nearby_spans(points, spans, keys, at, start, end)
+    """Pair each point with every span of its keys that holds it, both ends included.
+
+    With `one_per`, points equal in keys, time and those columns count once: as the least of them,
+    going by their other columns in order. The keys must have the same types on both sides.
+    """
+    pairs = nearby_spans(points, spans, keys, at, start, end, one_per)
     return pairs.where(F.col(at).between(F.col(start), F.col(end)))
 
 
 def nearby_spans(
-    points: DataFrame, spans: DataFrame, keys: Sequence[str], at: str, start: str, end: str
+    points: DataFrame,
+    spans: DataFrame,
+    keys: Sequence[str],
+    at: str,
+    start: str,
+    end: str,
+    one_per: Sequence[str] = (),
 ) -> DataFrame:
     """The pairs that `join_spans` tests: each point with the spans that touch its `bucket`, once.
 
-    Spans are classed by length in powers of 16, and each class has buckets within a factor of 4
-    of its lengths. So a span touches at most five buckets, and a bucket holds at most six spans
-    that don't overlap. A point looks into one bucket of each class that occurs under its keys.
+    A bucket's points travel as one list, so they are shuffled once and without repeating the keys.
     """
-    keys = list(keys)
-    # The join implies this filter. Stating it lets the widths reuse the join's work on the spans.
-    spans = spans.where(" AND ".join(f"`{name}` IS NOT NULL" for name in (*keys, start, end)))
-    length_class = F.floor(F.log2(F.abs(seconds_between(start, end)) + 1) / 4)
-    spans = spans.withColumn("_width", (4 * F.pow(16.0, length_class)).cast("bigint"))
-    widths = spans.select(*keys, "_width").distinct()
-
-    touched = F.sequence(period_number(start, "_width"), period_number(end, "_width"))
-    spans = spans.withColumn("bucket", F.explode_outer(touched))
-    points = lookup(points, widths, keys).withColumn("bucket", period_number(at, "_width"))
+    # Weeks with the same hash merely share a width.
+    week, bucket = F.xxhash64(*keys, "_week"), [*keys, "bucket"]
+    fields = [name for name in dict.fromkeys([at, *one_per, *points.columns]) if name not in keys]
+    points = _known(points, *keys, at).withColumn("_from", to_seconds(at))
+    points = points.withColumn("_week", int_div("_from", WEEK) * WEEK)
+    spans = _cut_at_weeks(_known(spans, *keys, start, end), start, end)
+    widths = F.broadcast(_crowded_weeks(points, spans, week))
+    points, spans = (
+        rows.join(widths, week == F.col("_hash"), "left")
+        .fillna(WEEK, "_width")
+        .withColumn("bucket", F.expr("coalesce(_from - (_from - _week) % _width, 0)"))
+        for rows in (points, spans)
+    )
+    spans = spans.withColumn("bucket", F.expr("explode_outer(sequence(bucket, _to, _width))"))
+    spans = spans.drop("_hash", "_week", "_width", "_from", "_to")
+
+    collect = F.collect_set if one_per else F.collect_list
+    lists = points.groupBy(bucket).agg(F.sort_array(collect(F.struct(fields))).alias("_points"))
+    if one_per:
+        repeats = " AND ".join(f"p.`{name}` <=> _points[i - 1].`{name}`" for name in (at, *one_per))
+        firsts = f"filter(_points, (p, i) -> if(i = 0, true, NOT ({repeats})))"
+        lists = lists.withColumn("_points", F.expr(firsts))
     # The planner can't know how much the buckets multiply the spans, so it must not broadcast them.
-    return points.join(spans.hint("merge"), [*keys, "_width", "bucket"]).drop("_width")
+    pairs = lists.join(spans.hint("merge"), bucket)
+    return pairs.select("*", F.inline_outer("_points")).drop("_points")
+
+
+def _known(rows: DataFrame, *names: str) -> DataFrame:
+    return rows.where(" AND ".join(f"`{name}` IS NOT NULL" for name in names))
+
+
+def _cut_at_weeks(spans: DataFrame, start: str, end: str) -> DataFrame:
+    """Each span once per `_week` that it touches, with its seconds there `_from` and `_to`."""
+    weeks = f"sequence(_from - _from % {WEEK}, _to, {WEEK}L)"
+    within = {"_from": "greatest(_from, _week)", "_to": f"least(_to, _week + {WEEK - 1})"}
+    return (
+        spans.withColumn("_from", to_seconds(start))
+        .withColumn("_to", F.greatest("_from", to_seconds(end)))
+        .withColumn("_week", F.explode_outer(F.expr(weeks)))
+        .withColumns({name: F.expr(value) for name, value in within.items()})
+    )
+
+
+def _crowded_weeks(points: DataFrame, spans: DataFrame, week: Column) -> DataFrame:
+    """The `_width` of the buckets in each week that is too crowded to be a single one.
+
+    The average bucket gets a few spans and under `_CROWDED_ROWS` rows. It is wider only where
+    long spans would otherwise be copied into more buckets than the week has rows.
+    """
+    rows = points.select(week.alias("_hash"), "_from", F.lit(None).alias("_to"))
+    rows = rows.union(spans.select(week, "_from", "_to"))
+    crowded = min(_CROWDED_ROWS, hot_group_rows(rows.sparkSession))
+    buckets = f"greatest(count(_to) / {_SPANS_PER_BUCKET}, count(*) / {crowded})"
+    width = f"greatest((max(_from) - min(_from) + 1) / {buckets}, sum(_to - _from) / count(*), 1)"
+    measure = F.expr(f"floor({width}) AS _width")
+    return hot_groups(rows, ["_hash"], measure, from_rows=crowded).drop("group_rows")
 
 
 def first_within(

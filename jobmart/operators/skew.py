@@ -18,7 +18,9 @@ def hot_group_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(HOT_GROUP_ROWS, _DEFAULT_HOT_GROUP_ROWS))
 
 
-def hot_groups(rows: DataFrame, keys: Sequence[str], *measures: Column) -> DataFrame:
+def hot_groups(
+    rows: DataFrame, keys: Sequence[str], *measures: Column, from_rows: int | None = None
+) -> DataFrame:
     """The groups too large for one task, with their `group_rows` and any other measures.
 
     The result is safe to broadcast, since it names at most the 100,000 largest groups. A group
@@ -26,7 +28,7 @@ def hot_groups(rows: DataFrame, keys: Sequence[str], *measures: Column) -> DataF
     decides how work is spread and never which rows come out.
     """
     sizes = rows.groupBy(*keys).agg(F.count("*").alias("group_rows"), *measures)
-    large = sizes.where(f"group_rows >= {hot_group_rows(rows.sparkSession)}")
+    large = sizes.where(f"group_rows >= {from_rows or hot_group_rows(rows.sparkSession)}")
     return large.orderBy(F.desc("group_rows"), *keys).limit(_MOST_HOT_GROUPS)
 
 

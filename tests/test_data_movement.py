@@ -3,7 +3,7 @@
 import io
 import re
 from contextlib import redirect_stdout
-from datetime import datetime
+from datetime import datetime, timedelta
 from unittest.mock import patch
 
 import pytest
@@ -12,8 +12,9 @@ from jobmart.models import root_causes
 from jobmart.operators.log import without_repeats
 from jobmart.plans.history import History
 from jobmart.queries.catalog import named_queries
-from tests.builders import clean_run, defined, frame, with_ids
-from tests.comparing import rows_of
+from jobmart.sources.extracts import read_sources
+from tests.builders import clean_run, defined, frame, with_ids, write_extracts
+from tests.comparing import assert_same, expected_rows, rows_of
 
 QUERIES = named_queries()
 MONDAY = datetime(2024, 3, 11)
@@ -25,6 +26,11 @@ def plan_of(rows) -> str:
     return re.sub(r"#\d+L?", "", plan.getvalue())
 
 
+def shuffles(*plans: str) -> list[str]:
+    """The keys of each shuffle in these plans."""
+    return re.findall(r"Exchange hashpartitioning\((.*), \d+\), ", "\n".join(plans))
+
+
 def test_root_causes_keep_one_row_per_edit(spark, extracts_of):
     jobs = {f"J{number}": 1 for number in range(20)}
     log = with_ids([row for job in jobs for row in clean_run(job, MONDAY, 60)])
@@ -41,3 +47,20 @@ def test_only_exact_copies_count_as_repeats(spark, most_ids):
     rows = frame(spark, different + different[:4], "message string, instance_id bigint")
     with patch("jobmart.operators.log._MOST_BROADCAST_IDS", most_ids):
         assert rows_of(without_repeats(rows)) == different
+
+
+@pytest.fixture(scope="module")
+def across_weeks(tmp_path_factory) -> str:
+    """Overlapping runs from a crowded week into quiet ones, with copies and steps logged twice."""
+    starts = (MONDAY - timedelta(minutes=number) for number in range(1, 400))
+    rows = [row for start in starts for row in clean_run("A", start, 70, 5)]
+    rows += clean_run("A", MONDAY - timedelta(hours=1), 15 * 86_400, 9)
+    relogged = [row | {"run_duration": 3} for row in rows[:30] if row["step_id"]]
+    log = with_ids(rows, 100) + with_ids(rows[:9], 100) + with_ids(relogged)
+    return write_extracts(tmp_path_factory.mktemp("weeks"), **defined(A=2), job_history=log)
+
+
+def test_steps_reach_their_runs_in_one_shuffle(spark, across_weeks):
+    steps = History(read_sources(spark, across_weeks)).for_one_reader("step_runs").drop("week")
+    assert_same(steps, expected_rows(across_weeks, "step_runs"))
+    assert set(shuffles(plan_of(steps))) == {"_hash", "job_id, bucket"}
