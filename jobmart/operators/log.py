@@ -81,7 +81,7 @@ def once_matching(
 
 def decode_history(job_history: DataFrame) -> DataFrame:
     """Every valid log row once, with real times in place of the packed ones."""
-    return decode(job_history).select(HISTORY_LOG.columns).distinct()
+    return without_repeats(decode(job_history).select(HISTORY_LOG.columns))
 
 
 def history_quarantine(job_history: DataFrame) -> DataFrame:

@@ -49,8 +49,18 @@ class LogIndex:
         runs = self._runs().join(run_weeks, RUN_WEEK, "left_semi").toDF(*RUN_WEEK, "last_week")
         wanted = F.expr("start_week BETWEEN run_week AND if(is_run, run_week, last_week)")
         needed = materialize(lookup(self._entries.read(), runs, ["job_id"], "left_semi", wanted))
-        rows = _with_entry(self._log.scan().where(in_weeks(weeks_in(needed, "end_week"))))
-        rows = lookup(rows, needed, needed.columns, "left_semi")
+        weeks = in_weeks(weeks_in(needed, "end_week"))
+        rows = _with_entry(self._log.scan().where(weeks))
+
+        def only_needed(rows: DataFrame) -> DataFrame:
+            return lookup(rows, needed, needed.columns, "left_semi")
+
+        entries = self._entries.read().withColumnRenamed("end_week", "week").where(weeks)
+        if needed.count() * 2 > entries.count():
+            # The spare steps meet none of the runs, and sifting them out would shuffle all others.
+            rows = only_needed(rows.where("is_run")).unionByName(rows.where("NOT is_run"))
+        else:
+            rows = only_needed(rows)
         return rows.select(self._log.layout.columns)
 
     def _runs(self) -> DataFrame:

@@ -9,7 +9,7 @@ from unittest.mock import patch
 import pytest
 
 from jobmart.models import root_causes
-from jobmart.operators.log import without_repeats
+from jobmart.operators.log import decode_history, without_repeats
 from jobmart.plans.history import History
 from jobmart.queries.catalog import named_queries
 from jobmart.sources.extracts import read_sources
@@ -64,3 +64,7 @@ def test_steps_reach_their_runs_in_one_shuffle(spark, across_weeks):
     steps = History(read_sources(spark, across_weeks)).for_one_reader("step_runs").drop("week")
     assert_same(steps, expected_rows(across_weeks, "step_runs"))
     assert set(shuffles(plan_of(steps))) == {"_hash", "job_id, bucket"}
+
+
+def test_a_log_without_repeats_is_decoded_without_a_shuffle(worked):
+    assert shuffles(plan_of(decode_history(worked.extracts.job_history))) == []
