@@ -82,7 +82,10 @@ class Table:
         return self._record.read().get("note")
 
     def replace(self, rows: DataFrame, note: Any = None) -> None:
-        """Replace all rows at once, together with a note that JSON can hold."""
+        """Replace all rows at once, together with a note that JSON can hold.
+
+        The rows are written where they are, so each task adds a file to each week that it holds.
+        """
         _, idle = self._copies(self._settled())
         self._stage(self._shaped(rows), idle)
         self._record.update(live=idle.rpartition("/")[2], merging=[], appends=0, note=note)
@@ -95,7 +98,7 @@ class Table:
         if not state:
             self.replace(rows)
         elif weeks:
-            self._stage(self._shaped(rows), self._copies(state)[1])
+            self._stage(self._gathered(self._shaped(rows)), self._copies(state)[1])
             self._record.update(merging=list(weeks), appends=0)
             self._settled()
 
@@ -119,7 +122,7 @@ class Table:
             self._rewrite(weeks, lambda stored: stored.unionByName(missing_from(stored)))
             return
         stored = self.scan() if weeks is None else self.scan().where(in_weeks(weeks))
-        writer = self._writer(missing_from(stored))
+        writer = self._writer(self._gathered(missing_from(stored)))
         # Under the default attempt number, this write would also commit a crashed one's tasks.
         writer = writer.option("mapreduce.job.application.attempt.id", secrets.randbits(30))
         writer.parquet(self._copies(state)[0], mode="append")
@@ -177,12 +180,17 @@ class Table:
             columns.append("week")
         return rows.selectExpr(*columns)
 
+    def _gathered(self, rows: DataFrame) -> DataFrame:
+        # Rebalancing gives a small week one file and spreads a large one over many tasks.
+        return rows.hint("rebalance", "week") if self.layout.weekly_by else rows
+
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         if not self.layout.weekly_by:
             return rows.write
-        # Rebalancing gives a small week one file and spreads a large one over many tasks.
-        clustered = rows.hint("rebalance", "week").sortWithinPartitions("week", *self.layout.key)
-        return clustered.write.partitionBy("week").option("partitionOverwriteMode", "static")
+        # A job's rows compress well side by side, in the files and in the shuffles that read them.
+        order = dict.fromkeys(["week", *({"job_id"} & set(rows.columns)), *self.layout.key])
+        writer = rows.sortWithinPartitions(*order).write.partitionBy("week")
+        return writer.options(partitionOverwriteMode="static", compression="zstd")
 
     def _stage(self, rows: DataFrame, folder: str) -> None:
         self._writer(rows).parquet(folder, mode="overwrite")

@@ -7,6 +7,7 @@ from datetime import datetime, timedelta
 from unittest.mock import patch
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from jobmart.models import root_causes
 from jobmart.operators.log import decode_history, without_repeats
@@ -31,6 +32,19 @@ def shuffles(*plans: str) -> list[str]:
     return re.findall(r"Exchange hashpartitioning\((.*), \d+\), ", "\n".join(plans))
 
 
+@pytest.fixture
+def written():
+    """The plan of everything that the test writes as Parquet."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def recorded(writer, *args, **options):
+        plans.append(re.sub(r"#\d+L?", "", writer._df._jdf.queryExecution().simpleString()))
+        write(writer, *args, **options)
+
+    with patch.object(DataFrameWriter, "parquet", recorded):
+        yield plans
+
+
 def test_root_causes_keep_one_row_per_edit(spark, extracts_of):
     jobs = {f"J{number}": 1 for number in range(20)}
     log = with_ids([row for job in jobs for row in clean_run(job, MONDAY, 60)])
@@ -68,3 +82,9 @@ def test_steps_reach_their_runs_in_one_shuffle(spark, across_weeks):
 
 def test_a_log_without_repeats_is_decoded_without_a_shuffle(worked):
     assert shuffles(plan_of(decode_history(worked.extracts.job_history))) == []
+
+
+def test_a_whole_table_is_written_without_a_shuffle(mart, worked, written):
+    mart.step_runs.replace(worked.step_runs)
+    assert shuffles(written[-1]) == []
+    assert rows_of(mart.step_runs.scan()) == rows_of(worked.step_runs)
