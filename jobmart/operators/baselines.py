@@ -6,14 +6,14 @@ tables in between, so this skips the ordering of runs and stores nothing.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from jobmart.codes import OUTCOME
+from jobmart.codes import OUTCOME, SUCCEEDED
 from jobmart.functions.numbers import whole_mean
-from jobmart.functions.times import WEEK, period_start
-from jobmart.operators.intervals import join_spans
-from jobmart.operators.log import outcomes, steps, successful_outcomes, successful_steps
+from jobmart.functions.times import WEEK, day_of, period_start, week_of
+from jobmart.operators.history import executions_during
+from jobmart.operators.log import outcomes, steps
 from jobmart.sources.layouts import JOB_BASELINES, STEP_BASELINES
 
 
@@ -83,7 +83,7 @@ def stored_profiles(step_baselines: DataFrame, job_baselines: DataFrame) -> Data
 
 
 def _run_totals(log: DataFrame) -> DataFrame:
-    runs = successful_outcomes(log).selectExpr(
+    runs = outcomes(log, SUCCEEDED).selectExpr(
         "job_id",
         "instance_id AS run_id",
         "start_time AS run_start",
@@ -91,18 +91,25 @@ def _run_totals(log: DataFrame) -> DataFrame:
         "CAST(duration_seconds AS BIGINT) AS run_seconds",
         "retries_attempted AS run_retries",
     )
-    run = ["job_id", "run_id", "run_start", "run_seconds", "run_retries"]
-    # A run's list is bounded: it has one entry per step and time bucket, whatever the rows in it.
-    outlines = (
-        join_spans(successful_steps(log), runs, ["job_id"], "start_time", "run_start", "run_end")
-        .groupBy(*run, "bucket", "step_id")
-        .agg(F.count("*").alias("executions"), F.sum("duration_seconds").alias("seconds"))
-        .groupBy(*run)
-        .agg(F.collect_list(F.struct("step_id", "executions", "seconds")).alias("steps"))
-    )
-    whole_run = f"struct({OUTCOME} AS step_id, 1L AS executions, run_seconds AS seconds)"
+    # A job's week stays together, so the sums that follow shrink before their shuffle. A crowded
+    # one goes by days, except for runs that reach into another week, which may not be crowded.
+    week, part = week_of("run_start"), ["job_id", "_week", "_day"]
+    day = F.when(F.col("crowded") & (week == week_of("run_end")), day_of("run_start"))
+    executions = executions_during(log, runs, distinct_runs=True)
+    run = Window.partitionBy(*part, "run_id", "run_start", "run_seconds", "run_retries")
+    by_step = run.orderBy("step_id")
+    step = "struct(step_id, CAST(duration_seconds AS BIGINT) AS seconds, 0 AS retries)"
+    whole_run = f"struct({OUTCOME} AS step_id, run_seconds AS seconds, run_retries AS retries)"
     return (
-        outlines.withColumn("step_count", F.size(F.array_distinct("steps.step_id")))
-        .selectExpr(*run, "step_count", f"inline(array_append(steps, {whole_run}))")
-        .withColumn("retries", F.expr(f"if(step_id = {OUTCOME}, run_retries, 0)"))
+        executions.withColumns({"_week": week, "_day": day})
+        .repartition(*part)
+        .withColumns({"nth": F.row_number().over(by_step), "rank": F.dense_rank().over(by_step)})
+        .withColumn("step_count", F.max("rank").over(run))
+        .selectExpr(
+            "job_id",
+            "run_start",
+            "step_count",
+            "1L AS executions",
+            f"inline(if(nth = 1, array({step}, {whole_run}), array({step})))",
+        )
     )

@@ -50,15 +50,17 @@ def step_runs(log: DataFrame, job_runs: DataFrame) -> DataFrame:
     return given.select(*RUN, "step_id", *EXECUTION, week_of("run_start").alias("week"))
 
 
-def executions_during(log: DataFrame, runs: DataFrame) -> DataFrame:
+def executions_during(log: DataFrame, runs: DataFrame, distinct_runs: bool = False) -> DataFrame:
     """The `successful_steps`, each beside all runs whose `run_start` to `run_end` hold its start.
 
-    The join itself picks an execution's row with the lowest id, which spares a shuffle.
+    The join itself picks an execution's row with the lowest id, which spares a shuffle. With
+    `distinct_runs`, it also drops repeats among the runs.
     """
     rows = steps(log, SUCCEEDED).select(
         "job_id", "step_id", "start_time", "instance_id", "duration_seconds", "retries_attempted"
     )
-    given = join_spans(rows, runs, ["job_id"], "start_time", "run_start", "run_end", ["step_id"])
+    times = ("start_time", "run_start", "run_end")
+    given = join_spans(rows, runs, ["job_id"], *times, ["step_id"], distinct_runs)
     return given.drop("instance_id").withColumns(
         {"end_time": add_seconds("start_time", "duration_seconds"), "run_status": F.lit(SUCCEEDED)}
     )

@@ -29,13 +29,15 @@ def join_spans(
     start: str,
     end: str,
     one_per: Sequence[str] = (),
+    distinct_spans: bool = False,
 ) -> DataFrame:
     """Pair each point with every span of its keys that holds it, both ends included.
 
     With `one_per`, points equal in keys, time and those columns count once: as the least of them,
-    going by their other columns in order. The keys must have the same types on both sides.
+    going by their other columns in order. With `distinct_spans`, equal spans count once too.
+    The keys must have the same types on both sides. `crowded` marks weeks cut into several buckets.
     """
-    pairs = nearby_spans(points, spans, keys, at, start, end, one_per)
+    pairs = nearby_spans(points, spans, keys, at, start, end, one_per, distinct_spans)
     return pairs.where(F.col(at).between(F.col(start), F.col(end)))
 
 
@@ -47,6 +49,7 @@ def nearby_spans(
     start: str,
     end: str,
     one_per: Sequence[str] = (),
+    distinct_spans: bool = False,
 ) -> DataFrame:
     """The pairs that `join_spans` tests: each point with the spans that touch its `bucket`, once.
 
@@ -66,7 +69,11 @@ def nearby_spans(
         for rows in (points, spans)
     )
     spans = spans.withColumn("bucket", F.expr("explode_outer(sequence(bucket, _to, _width))"))
+    spans = spans.withColumn("crowded", F.col("_width") < WEEK)
     spans = spans.drop("_hash", "_week", "_width", "_from", "_to")
+    if distinct_spans:
+        different = F.collect_set(F.struct(spans.drop(*bucket).columns)).alias("_spans")
+        spans = spans.groupBy(bucket).agg(different).select(*bucket, F.inline_outer("_spans"))
 
     collect = F.collect_set if one_per else F.collect_list
     lists = points.groupBy(bucket).agg(F.sort_array(collect(F.struct(fields))).alias("_points"))

@@ -88,3 +88,10 @@ def test_a_whole_table_is_written_without_a_shuffle(mart, worked, written):
     mart.step_runs.replace(worked.step_runs)
     assert shuffles(written[-1]) == []
     assert rows_of(mart.step_runs.scan()) == rows_of(worked.step_runs)
+
+
+def test_baselines_keep_the_runs_of_a_week_together(spark, across_weeks):
+    source = History(read_sources(spark, across_weeks))
+    assert_same(source.step_baselines, expected_rows(across_weeks, "step_baselines"))
+    assert_same(source.job_baselines, expected_rows(across_weeks, "job_baselines"))
+    assert not re.search("run_id|instance_id", str(shuffles(plan_of(source.usual_durations))))
