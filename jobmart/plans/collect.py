@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import FractionalType
 
 from jobmart.functions.times import moment
+from jobmart.operators.log import without_repeats
 from jobmart.parallel import side_by_side
 from jobmart.sources.extracts import SchemaMismatch, conform
 from jobmart.sources.layouts import INPUTS, Layout
@@ -41,7 +42,7 @@ def collect_tables(
 
     def store(name: str, rows: DataFrame) -> None:
         if name == _LOG.name:
-            Table(spark, target, _KEYED_LOG).add_new(rows.distinct())
+            Table(spark, target, _KEYED_LOG).add_new(without_repeats(rows))
         else:
             Table(spark, target, INPUTS[name]).replace(rows.distinct())
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrameWriter
 
 from jobmart.models import root_causes
 from jobmart.operators.log import decode_history, without_repeats
+from jobmart.plans.collect import collect_tables
 from jobmart.plans.history import History
 from jobmart.queries.catalog import named_queries
 from jobmart.sources.extracts import read_sources
@@ -95,3 +96,8 @@ def test_baselines_keep_the_runs_of_a_week_together(spark, across_weeks):
     assert_same(source.step_baselines, expected_rows(across_weeks, "step_baselines"))
     assert_same(source.job_baselines, expected_rows(across_weeks, "job_baselines"))
     assert not re.search("run_id|instance_id", str(shuffles(plan_of(source.usual_durations))))
+
+
+def test_a_pull_finds_repeats_by_their_ids(spark, worked, tmp_path, written):
+    collect_tables(spark, {"job_history": worked.extracts.job_history}, str(tmp_path), MONDAY)
+    assert shuffles(*written) == ["_id"]
