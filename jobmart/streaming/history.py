@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from jobmart.codes import SUCCEEDED
 from jobmart.functions.times import HOUR, add_seconds, day_of
 from jobmart.operators import baselines, history
-from jobmart.operators.log import decode
+from jobmart.operators.log import decode, without_repeats
 from jobmart.operators.skew import lookup
 from jobmart.plans.ingest import land_log
 from jobmart.plans.merge import replace_baselines
@@ -108,8 +108,7 @@ def _store_successes(
 ) -> tuple[DataFrame, DataFrame]:
     """Store a portion's successful rows. Returns the run weeks they affect, and all their rows."""
     successes = decode(portion.job_history).where(F.col("run_status") == SUCCEEDED)
-    successes = materialize(successes.select(stored.layout.columns).distinct())
-    stored.add_new(successes)
+    stored.add_new(without_repeats(successes.select(stored.layout.columns)))
     index = LogIndex(stored, location)
     index.add(successes)
     run_weeks = materialize(index.affected_by(successes).distinct())

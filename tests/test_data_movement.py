@@ -15,6 +15,8 @@ from jobmart.plans.collect import collect_tables
 from jobmart.plans.history import History
 from jobmart.queries.catalog import named_queries
 from jobmart.sources.extracts import read_sources
+from jobmart.sources.tables import Table
+from jobmart.streaming.history import ASSEMBLY_LOG, _store_successes
 from tests.builders import clean_run, defined, frame, with_ids, write_extracts
 from tests.comparing import assert_same, expected_rows, rows_of
 
@@ -101,3 +103,10 @@ def test_baselines_keep_the_runs_of_a_week_together(spark, across_weeks):
 def test_a_pull_finds_repeats_by_their_ids(spark, worked, tmp_path, written):
     collect_tables(spark, {"job_history": worked.extracts.job_history}, str(tmp_path), MONDAY)
     assert shuffles(*written) == ["_id"]
+
+
+def test_a_stream_stores_its_rows_without_a_copy_in_between(worked, tmp_path, written):
+    stored = Table(worked.log.sparkSession, str(tmp_path), ASSEMBLY_LOG)
+    _store_successes(worked.extracts, stored, str(tmp_path))
+    whole_rows = [plan for plan in written if "retries_attempted" in plan]
+    assert len(whole_rows) == 1 and shuffles(*whole_rows) == []
