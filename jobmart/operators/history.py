@@ -69,17 +69,19 @@ def executions_during(log: DataFrame, runs: DataFrame, distinct_runs: bool = Fal
 def completed_step_counts(step_runs: DataFrame, **sums: Column) -> DataFrame:
     """Per run, the exact number of different steps as `step_execution_count`, and any other sums.
 
-    Steps are ticked off as bits of 64-bit words. Unlike `count_distinct`, that shrinks a run to
-    about one row before the shuffle.
+    Steps are ticked off as bits of 64-bit words. Both aggregations share one shuffle by block.
     """
-    words = step_runs.groupBy(*RUN, "week", F.expr("step_id div 64")).agg(
+    in_blocks = step_runs.repartition("job_id", run_block())
+    run = [*RUN, run_block().alias("_block"), "week"]
+    words = in_blocks.groupBy(*run, F.expr("step_id div 64")).agg(
         F.expr("bit_count(bit_or(shiftleft(1L, step_id % 64))) AS different"),
         *(F.sum(value).alias(name) for name, value in sums.items()),
     )
-    return words.groupBy(*RUN, "week").agg(
+    counts = words.groupBy(*run).agg(
         F.sum("different").cast("int").alias("step_execution_count"),
         *(F.sum(name).alias(name) for name in sums),
     )
+    return counts.drop("_block")
 
 
 def complete_runs(step_runs: DataFrame, job_dim: DataFrame) -> DataFrame:
@@ -89,9 +91,26 @@ def complete_runs(step_runs: DataFrame, job_dim: DataFrame) -> DataFrame:
     return lookup(counts, job_dim, ["job_id"], "left_semi", all_steps).select(*RUN, "week")
 
 
+def run_block(job_instance: str = "job_instance") -> Column:
+    """The block of 64 consecutive run numbers in which a run lies.
+
+    Shuffled by job and block, a job's rows stay next to each other, where its long id compresses
+    to almost nothing, and a busy job still spreads over the cluster.
+    """
+    return F.shiftright(job_instance, 6)
+
+
+def join_runs(rows: DataFrame, runs: DataFrame, how: str = "inner") -> DataFrame:
+    """Join on the run, shuffling by `run_block`. `how` is an inner or left kind."""
+    runs = runs.withColumnsRenamed({"job_id": "_job", "job_instance": "_run"})
+    # Stated as an equality, the run number would become part of the shuffle's key.
+    same_run = F.expr("job_id = _job AND job_instance BETWEEN _run AND _run")
+    return rows.join(runs, same_run & (run_block() == run_block("_run")), how).drop("_job", "_run")
+
+
 def of_runs(rows: DataFrame, runs: DataFrame) -> DataFrame:
     """The rows that belong to one of the listed runs."""
-    return rows.join(runs, RUN, "left_semi")
+    return join_runs(rows, runs.select(RUN), "left_semi")
 
 
 def step_baselines(step_runs: DataFrame, complete_runs: DataFrame) -> DataFrame:
@@ -127,7 +146,7 @@ def assembled_runs(log: DataFrame, known_runs: DataFrame) -> DataFrame:
     )
     measures = ("step_rows", "step_execution_count", "step_seconds", "is_complete")
     return (
-        runs.join(totals, RUN, "left")
+        join_runs(runs, totals, "left")
         .fillna(0)
         .withColumn("is_complete", F.expr("step_execution_count = step_count"))
         .select("instance_id", "job_id", "start_time", "end_time", *measures)

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from jobmart.models import root_causes
+from jobmart.operators.history import RUN, completed_step_counts, join_runs
 from jobmart.operators.log import decode_history, without_repeats
 from jobmart.plans.collect import collect_tables
 from jobmart.plans.history import History
@@ -110,3 +111,17 @@ def test_a_stream_stores_its_rows_without_a_copy_in_between(worked, tmp_path, wr
     _store_successes(worked.extracts, stored, str(tmp_path))
     whole_rows = [plan for plan in written if "retries_attempted" in plan]
     assert len(whole_rows) == 1 and shuffles(*whole_rows) == []
+
+
+def test_different_steps_are_counted_in_one_shuffle(worked):
+    assert len(shuffles(plan_of(completed_step_counts(worked.step_runs)))) == 1
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
+def test_a_join_by_blocks_equals_a_join_by_runs(spark, how):
+    keys = [(job, run) for job in ("A", "B", None) for run in (None, -1, 0, 63, 64, 65, 2**40)]
+    rows, runs = (
+        frame(spark, values, "job_id string, job_instance bigint")
+        for values in (keys, keys[::2] + keys[::3])
+    )
+    assert rows_of(join_runs(rows, runs, how)) == rows_of(rows.join(runs, RUN, how))
