@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobmart.functions.times import day_of
-from jobmart.operators.history import RUN, step_baselines
+from jobmart.operators.history import RUN, join_runs, run_block, step_baselines
 from jobmart.operators.skew import lookup
 from jobmart.plans.history import History
 from jobmart.sources import files
@@ -23,15 +23,26 @@ HISTORY_REPORT = Layout(
 def history_report(history: History) -> DataFrame:
     """Each step execution with its names, its run's day and completeness, and its excess time."""
     step = ["job_id", "step_id"]
-    runs = history.job_runs.select(*RUN, day_of("start_time").alias("run_day")).join(
-        history.complete_runs.select(*RUN, F.lit(True).alias("is_complete")), RUN, "left"
-    )
-    runs = lookup(runs, history.job_dim.selectExpr("job_id", "name AS job_name"), ["job_id"])
+    runs = history.job_runs.select(*RUN, day_of("start_time").alias("run_day"))
+    complete = history.complete_runs.select(*RUN, F.lit(True).alias("is_complete"))
     names = history.extracts.job_steps.select(*step, "step_name")
     usual = step_baselines(history.step_runs, history.complete_runs)
-    steps = lookup(history.step_runs, names.join(usual, step, "full"), step, "left")
+
+    # Names and baselines are copied to each block of runs, so one shuffle serves all three joins.
+    blocks = runs.select("job_id", run_block().alias("_block")).distinct()
+    jobs, steps = (
+        lookup(blocks, table, ["job_id"]).withColumnsRenamed({"job_id": "_job", "step_id": "_step"})
+        for table in (
+            history.job_dim.selectExpr("job_id", "name AS job_name"),
+            names.join(usual, step, "full"),
+        )
+    )
+    in_block = F.expr("job_id = _job") & (run_block() == F.col("_block"))
     return (
-        steps.join(runs.fillna(False), RUN)
+        join_runs(history.step_runs, join_runs(runs, complete, "left").fillna(False))
+        .join(jobs, in_block)
+        .drop("_job", "_block")
+        .join(steps, in_block & F.expr("step_id BETWEEN _step AND _step"), "left")
         .withColumn("seconds_over_baseline", F.expr("duration_seconds - avg_duration_seconds"))
         .select(HISTORY_REPORT.columns)
     )
@@ -51,8 +62,9 @@ def export_history(history: History, target: str) -> None:
             files.rename(context, parked, idle if files.exists(context, live) else live)
 
     unpark()
-    writer = history_report(history).hint("rebalance", "run_day").write.partitionBy("run_day")
-    writer.option("partitionOverwriteMode", "static").parquet(idle, mode="overwrite")
+    report = history_report(history).sortWithinPartitions("run_day", *RUN, "step_id")
+    writer = report.write.partitionBy("run_day").option("partitionOverwriteMode", "static")
+    writer.parquet(idle, mode="overwrite", compression="zstd")
     if files.exists(context, live):
         files.rename(context, live, parked)
     files.rename(context, idle, live)

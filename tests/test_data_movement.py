@@ -13,6 +13,7 @@ from jobmart.models import root_causes
 from jobmart.operators.history import RUN, completed_step_counts, join_runs
 from jobmart.operators.log import decode_history, without_repeats
 from jobmart.plans.collect import collect_tables
+from jobmart.plans.export import export_history
 from jobmart.plans.history import History
 from jobmart.queries.catalog import named_queries
 from jobmart.sources.extracts import read_sources
@@ -125,3 +126,8 @@ def test_a_join_by_blocks_equals_a_join_by_runs(spark, how):
         for values in (keys, keys[::2] + keys[::3])
     )
     assert rows_of(join_runs(rows, runs, how)) == rows_of(rows.join(runs, RUN, how))
+
+
+def test_an_export_does_not_shuffle_its_finished_rows(worked, tmp_path, written):
+    export_history(worked, str(tmp_path))
+    assert "run_day" in written[-1] and "run_day" not in shuffles(*written)
