@@ -16,7 +16,7 @@ from jobmart.functions.times import seconds_between
 from jobmart.models.duration import is_training, scored_runs, to_duration
 from jobmart.models.store import StoredModel
 from jobmart.models.track_record import clamp
-from jobmart.operators.history import RUN
+from jobmart.operators.history import RUN, join_runs
 from jobmart.operators.skew import lookup
 from jobmart.sources.scratch import materialize
 
@@ -29,7 +29,7 @@ def step_features(step_runs: DataFrame, forecasts: DataFrame, cutoff: datetime)
     step = ["job_id", "step_id"]
     runs = forecasts.select(*RUN, "start_time", "end_time", "baseline_seconds", "forecast")
     steps = step_runs.selectExpr(*RUN, "step_id", "start_time AS step_start", "duration_seconds")
-    steps = materialize(steps.join(runs, RUN))
+    steps = materialize(join_runs(steps, runs))
 
     trained = F.when(is_training(cutoff), F.col("duration_seconds"))
     job = Window.partitionBy("job_id")

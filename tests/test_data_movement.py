@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from jobmart.models import root_causes
+from jobmart.models.remaining_time import step_features
 from jobmart.operators.history import RUN, completed_step_counts, join_runs
 from jobmart.operators.log import decode_history, without_repeats
 from jobmart.plans.collect import collect_tables
@@ -131,3 +132,9 @@ def test_a_join_by_blocks_equals_a_join_by_runs(spark, how):
 def test_an_export_does_not_shuffle_its_finished_rows(worked, tmp_path, written):
     export_history(worked, str(tmp_path))
     assert "run_day" in written[-1] and "run_day" not in shuffles(*written)
+
+
+def test_steps_meet_their_forecasts_in_blocks_of_runs(worked, written):
+    forecasts = worked.job_runs.selectExpr("*", "1 AS baseline_seconds", "1D AS forecast")
+    step_features(worked.step_runs, forecasts.hint("merge"), MONDAY)
+    assert ["shiftright" in keys for keys in shuffles(written[-1])] == [True, True]
