@@ -24,9 +24,8 @@ from jobmart.functions.times import (
     to_seconds,
 )
 from jobmart.operators import ordered
-from jobmart.operators.log import once, outcomes, steps
+from jobmart.operators.log import once, outcomes, steps, without_repeats
 from jobmart.operators.skew import lookup
-from jobmart.parallel import side_by_side
 from jobmart.sources.scratch import materialize
 
 
@@ -77,32 +76,32 @@ def concurrency_by_hour(log: DataFrame) -> DataFrame:
 
 
 def database_contention(log: DataFrame, job_steps: DataFrame) -> DataFrame:
-    """For each step attempt, the other jobs' attempts active on its database when it started."""
+    """For each step attempt, the other jobs' attempts active on its database when it started.
+
+    An attempt goes to every hour that it touches, so each hour of a database is summed by itself.
+    """
     step = ["job_id", "step_id"]
     databases = job_steps.select(*step, "database_name").dropna()
     rows = steps(log).where(f"run_status != {IN_PROGRESS}")
-    rows = once(rows, *step, "start_time", "duration_seconds")
-    attempts = materialize(lookup(rows, databases, step)).withColumns(
-        {
-            "end_time": add_seconds("start_time", "duration_seconds"),
-            "second": to_seconds("start_time"),
-            "spans": F.lit(1),
-        }
+    rows = rows.select("instance_id", *step, "start_time", "duration_seconds")
+    rows = without_repeats(rows).withColumn("begins", to_seconds("start_time"))
+
+    hour, ends = ["database_name", "hour"], "begins + duration_seconds"
+    changes = (
+        lookup(rows, databases, step)
+        .selectExpr("*", f"explode(sequence(begins div {HOUR}, ({ends}) div {HOUR})) AS hour")
+        .repartition(*hour)
+        .selectExpr("*", f"stack(2, begins, 1, {ends}, -1) AS (second, change)")
     )
     # The total over a database less the total over one job of it leaves the other jobs.
-    database, job = ["database_name"], ["database_name", "job_id"]
-    job_changes = materialize(_changes(attempts, job).drop("starts"))
-    all_changes = job_changes.groupBy(*database, "second").agg(F.sum("change").alias("change"))
-    active = ordered.total("change")
-    own, everyone = side_by_side(
-        log.sparkSession,
-        lambda: ordered.running(job_changes, job, ["second"], own=active),
-        lambda: ordered.running(all_changes, database, ["second"], everyone=active),
+    everyone, own = (
+        F.sum("change").over(Window.partitionBy(keys).orderBy("second"))
+        for keys in (hour, [*hour, "job_id"])
     )
-
-    counted = lookup(attempts, own.select(*job, "second", "own"), [*job, "second"])
-    return lookup(counted, everyone, [*database, "second"]).selectExpr(
-        "instance_id", *step, *database, "duration_seconds", "everyone - own AS others_active"
+    return (
+        changes.withColumn("others_active", everyone - own)
+        .where(f"change = 1 AND hour = second div {HOUR}")
+        .select("instance_id", *step, "database_name", "duration_seconds", "others_active")
     )
 
 

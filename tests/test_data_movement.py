@@ -12,6 +12,7 @@ from pyspark.sql import DataFrameWriter
 from jobmart.models import root_causes
 from jobmart.models.remaining_time import step_features
 from jobmart.operators.history import RUN, completed_step_counts, join_runs
+from jobmart.operators.load import database_contention
 from jobmart.operators.log import decode_history, without_repeats
 from jobmart.plans.collect import collect_tables
 from jobmart.plans.export import export_history
@@ -20,7 +21,7 @@ from jobmart.queries.catalog import named_queries
 from jobmart.sources.extracts import read_sources
 from jobmart.sources.tables import Table
 from jobmart.streaming.history import ASSEMBLY_LOG, _store_successes
-from tests.builders import clean_run, defined, frame, with_ids, write_extracts
+from tests.builders import clean_run, defined, frame, logged, with_ids, write_extracts
 from tests.comparing import assert_same, expected_rows, rows_of
 
 QUERIES = named_queries()
@@ -138,3 +139,17 @@ def test_steps_meet_their_forecasts_in_blocks_of_runs(worked, written):
     forecasts = worked.job_runs.selectExpr("*", "1 AS baseline_seconds", "1D AS forecast")
     step_features(worked.step_runs, forecasts.hint("merge"), MONDAY)
     assert ["shiftright" in keys for keys in shuffles(written[-1])] == [True, True]
+
+
+def test_contention_is_summed_in_one_shuffle_also_across_hours(extracts_of, written):
+    spans = [("A", 0, 3600), ("A", 10, 9000), ("B", 3599, 2), ("B", 3600, 0), ("C", 3600, 3600)]
+    spans += [("B", 7200, 1), ("A", 7200, 5), ("C", 9010, 1)]
+    log = with_ids([logged(job, 1, MONDAY + timedelta(seconds=at), n) for job, at, n in spans])
+    steps = [dict(job_id=job, step_id=1, database_name="sales") for job in "ABC"]
+    source = History(extracts_of(job_history=log, job_steps=steps))
+    counted = database_contention(source.log, source.extracts.job_steps)
+    assert shuffles(*written, plan_of(counted)) == ["_id", "database_name, hour"]
+    assert rows_of(counted, "instance_id", "others_active") == [
+        (number, sum(other != job and start <= at < start + n for other, start, n in spans))
+        for number, (job, at, _) in enumerate(spans, 1)
+    ]
