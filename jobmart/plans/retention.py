@@ -21,6 +21,7 @@ from jobmart.sources.tables import weeks_in
 _logger = logging.getLogger(__name__)
 
 
+@tidy
 def store_log(mart: Mart, job_history: DataFrame) -> None:
     """Add the decoded rows that are in neither the stored log nor the archive."""
     rows = unarchived(decode_history(job_history), mart.history_archive)

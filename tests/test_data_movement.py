@@ -17,6 +17,7 @@ from jobmart.operators.log import decode_history, without_repeats
 from jobmart.plans.collect import collect_tables
 from jobmart.plans.export import export_history
 from jobmart.plans.history import History
+from jobmart.plans.retention import store_log
 from jobmart.queries.catalog import named_queries
 from jobmart.sources.extracts import read_sources
 from jobmart.sources.tables import Table
@@ -153,3 +154,9 @@ def test_contention_is_summed_in_one_shuffle_also_across_hours(extracts_of, writ
         (number, sum(other != job and start <= at < start + n for other, start, n in spans))
         for number, (job, at, _) in enumerate(spans, 1)
     ]
+
+
+def test_storing_the_log_shuffles_no_whole_rows(mart, worked, written):
+    store_log(mart, worked.extracts.job_history)
+    whole_rows = [plan for plan in written if "step_name" in plan]
+    assert len(whole_rows) == 1 and shuffles(*whole_rows) == []
