@@ -25,7 +25,8 @@ def job_dim(jobs: DataFrame, job_steps: DataFrame) -> DataFrame:
 
 def known_runs(log: DataFrame, job_dim: DataFrame) -> DataFrame:
     """The successful runs of the jobs in `job_dim`, with their outcome's id as `job_instance`."""
-    runs = lookup(successful_outcomes(log), job_dim.select("job_id", "step_count"), ["job_id"])
+    runs = successful_outcomes(log, in_place=True)
+    runs = lookup(runs, job_dim.select("job_id", "step_count"), ["job_id"])
     return runs.withColumnRenamed("instance_id", "job_instance")
 
 
@@ -34,8 +35,10 @@ def job_runs(log: DataFrame, job_dim: DataFrame) -> DataFrame:
 
     The numbers shift when old log rows go or late ones come, so they are not lasting ids.
     """
-    runs = known_runs(log, job_dim)
+    # Sorted and without their ends, the runs take far less room while they are stored and shuffled.
+    runs = known_runs(log, job_dim).drop("end_time").sortWithinPartitions("job_id", "start_time")
     numbered = ordered.running(runs, ["job_id"], RUN_ORDER, number=ordered.total(1))
+    numbered = numbered.withColumn("end_time", add_seconds("start_time", "duration_seconds"))
     return numbered.selectExpr("job_id", "number AS job_instance", *EXECUTION, "step_count")
 
 

@@ -100,9 +100,10 @@ def steps(log: DataFrame, *statuses: int) -> DataFrame:
     return _with_status(log.where(f"step_id > {OUTCOME}"), statuses)
 
 
-def successful_outcomes(log: DataFrame) -> DataFrame:
-    """The outcome row of every run that succeeded, once."""
-    return once(outcomes(log, SUCCEEDED), "job_id", *EXECUTION)
+def successful_outcomes(log: DataFrame, in_place: bool = False) -> DataFrame:
+    """The outcome row of every run that succeeded, once; `in_place` uses `without_repeats`."""
+    rows = outcomes(log, SUCCEEDED).select("instance_id", "job_id", *EXECUTION)
+    return without_repeats(rows) if in_place else rows.distinct()
 
 
 def successful_steps(log: DataFrame) -> DataFrame:

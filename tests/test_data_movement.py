@@ -160,3 +160,16 @@ def test_storing_the_log_shuffles_no_whole_rows(mart, worked, written):
     store_log(mart, worked.extracts.job_history)
     whole_rows = [plan for plan in written if "step_name" in plan]
     assert len(whole_rows) == 1 and shuffles(*whole_rows) == []
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "rebuild_history",
+    ],
+)
+def test_no_shuffle_scatters_single_runs_or_executions(spark, worked, written, name):
+    result = QUERIES[name](spark, History(worked.extracts))
+    keys = shuffles(*written, plan_of(result))
+    assert "job_id, bucket" in keys
+    assert not re.search("start_time|job_id, job_instance", str(keys))
