@@ -166,6 +166,7 @@ def test_storing_the_log_shuffles_no_whole_rows(mart, worked, written):
     "name",
     [
         "rebuild_history",
+        "operations_dashboard",
     ],
 )
 def test_no_shuffle_scatters_single_runs_or_executions(spark, worked, written, name):
