@@ -6,10 +6,11 @@ the job's step count; the strict one compares the number of executions.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobmart.functions.numbers import or_zero
+from jobmart.functions.times import day_of
 from jobmart.operators.history import RUN, completed_step_counts, step_baselines
 from jobmart.operators.log import successful_steps
 from jobmart.operators.skew import lookup
@@ -23,10 +24,11 @@ def run_step_totals(step_runs: DataFrame) -> DataFrame:
     An execution shared by n runs has n rows, which all lie in each of those runs. Weighting it
     by n therefore gives the totals without a second join on time.
     """
-    shared = step_runs.groupBy(*_EXECUTION_KEY).agg(F.count("*").alias("runs")).where("runs > 1")
-    weight = F.coalesce("runs", F.lit(1))
+    by_day = step_runs.withColumn("day", day_of("start_time")).repartition("job_id", "day")
+    sharing = F.count("*").over(Window.partitionBy("job_id", "day", "start_time", "step_id"))
+    weight = F.col("runs")
     totals = completed_step_counts(
-        lookup(step_runs, shared, _EXECUTION_KEY, "left"),
+        by_day.withColumn("runs", sharing),
         executed_steps=weight,
         duration_seconds=weight * F.col("duration_seconds"),
     )
