@@ -168,6 +168,7 @@ def test_storing_the_log_shuffles_no_whole_rows(mart, worked, written):
         "rebuild_history",
         "operations_dashboard",
         "run_step_coverage",
+        "run_step_totals",
     ],
 )
 def test_no_shuffle_scatters_single_runs_or_executions(spark, worked, written, name):
