@@ -6,6 +6,7 @@ measured against its own size. In every pass, all schedules at once weigh a few
 and move with a chance that grows with their gain. That chance keeps a crowd from jumping into the
 same gap (Berenbrink et al., 2006), so the passes needed don't grow with the number of schedules.
 A pass that makes things worse all the same is undone, and the later ones move fewer schedules.
+The joins of a pass never broadcast: the driver would carry the whole plan once for each of them.
 """
 
 from __future__ import annotations
@@ -106,7 +107,8 @@ def _chain_spans(history: History, scheduled: DataFrame) -> DataFrame:
     steps = profiles.select("job_id", F.inline("steps")).withColumn(
         "ends", F.sum("avg_duration_seconds").over(Window.partitionBy("job_id").orderBy("step_id"))
     )
-    on_databases = steps.join(history.extracts.job_steps, ["job_id", "step_id"]).selectExpr(
+    defined = history.extracts.job_steps.hint("merge")
+    on_databases = steps.join(defined, ["job_id", "step_id"]).selectExpr(
         "job_id", "'database ' || database_name", "ends - avg_duration_seconds", "ends"
     )
     own = profiles.select("job_id", F.lit(_SCHEDULER), F.lit(0), "average_duration_seconds")
@@ -116,7 +118,7 @@ def _chain_spans(history: History, scheduled: DataFrame) -> DataFrame:
         scheduled.selectExpr("job_id AS origin", "job_id AS node", "0 AS cost"),
         launch_waits(history.launches, profiles, F.lit(0)),
     )
-    spans = lookup(chains, own, ["node"]).selectExpr(
+    spans = lookup(chains, own.hint("merge"), ["node"]).selectExpr(
         "origin AS job_id",
         "origin = node AS is_own",
         "resource",
@@ -139,7 +141,7 @@ def _demand(days: DataFrame, spans: DataFrame) -> DataFrame:
         .agg(F.expr(f"sum({held}) / {SLOT} AS share"))
     )
     return materialize(
-        lookup(starts, shapes, ["job_id"])
+        lookup(starts, shapes.hint("merge"), ["job_id"])
         .groupBy("schedule_id", "resource", _later_slot("offset").alias("slot"))
         .agg(F.expr("sum(count * share) AS demand"))
     )
@@ -167,7 +169,7 @@ def _movable(days: DataFrame, spans: DataFrame, limits: Limits) -> DataFrame:
 def _load(demand: DataFrame, plan: DataFrame) -> DataFrame:
     """Each cell's `load` under a plan, with the `size` of its resource."""
     cells = (
-        lookup(demand, plan.select("schedule_id", "shift"), ["schedule_id"], "left")
+        lookup(demand, plan.select("schedule_id", "shift").hint("merge"), ["schedule_id"], "left")
         .groupBy("resource", _later_slot("coalesce(shift, 0)").alias("slot"))
         .agg(F.sum("demand").alias("load"))
     )
@@ -201,9 +203,9 @@ def _improved(
     )
     # Where it stands now, a schedule meets only the load of the others.
     met = "sum(demand * greatest(load - if(offer = shift, demand, 0), 0) / sqrt(size))"
-    moved = lookup(demand, offers, ["schedule_id"]).withColumn("slot", _later_slot("offer"))
+    moved = lookup(demand, offers.hint("merge"), ["schedule_id"])
     best = (
-        lookup(moved, load, _CELL, "left")
+        lookup(moved.withColumn("slot", _later_slot("offer")), load.hint("merge"), _CELL, "left")
         .groupBy("schedule_id", "shift", "offer")
         .agg(F.expr(f"round(coalesce({met}, 0), 9) AS met"))
         .groupBy("schedule_id")
@@ -215,9 +217,8 @@ def _improved(
     luck = draw(_OFFERS_PER_PASS, F.lit(1000)) / 1000
     moves = (F.col("gain") > _MIN_GAIN) & (luck < F.col("gain") * eagerness)
     shift = F.when(moves, F.col("offer")).otherwise(F.col("shift"))
-    return materialize(
-        plan.join(best, "schedule_id", "left").withColumn("shift", shift).select(plan.columns)
-    )
+    weighed = plan.join(best.hint("merge"), "schedule_id", "left")
+    return materialize(weighed.withColumn("shift", shift).select(plan.columns))
 
 
 def _later_slot(slots: str) -> Column:

@@ -9,7 +9,7 @@ from unittest.mock import patch
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from jobmart.models import root_causes
+from jobmart.models import rebalance, root_causes
 from jobmart.models.remaining_time import step_features
 from jobmart.operators.history import RUN, completed_step_counts, join_runs
 from jobmart.operators.load import database_contention
@@ -179,3 +179,12 @@ def test_no_shuffle_scatters_single_runs_or_executions(spark, worked, written, n
     keys = shuffles(*written, plan_of(result))
     assert "job_id, bucket" in keys
     assert not re.search("start_time|job_id, job_instance", str(keys))
+
+
+def test_a_rebalancing_pass_broadcasts_nothing(spark, written):
+    schedules = spark.range(20).toDF("schedule_id")
+    plan = schedules.selectExpr("*", "0L AS shift", "-4L AS earliest", "4L AS latest")
+    demand = schedules.selectExpr("*", "'scheduler' AS resource", "8L AS slot", "1D AS demand")
+    moved = rebalance._improved(plan, demand, rebalance._load(demand, plan), 0, 1.0)
+    assert not moved.where("shift != 0").isEmpty()
+    assert len(written) == 2 and "Broadcast" not in str(written)
