@@ -172,6 +172,7 @@ def test_storing_the_log_shuffles_no_whole_rows(mart, worked, written):
         "step_baselines_strict",
         "completeness_rule_diff",
         "complete_runs_strict",
+        "duration_percentiles",
     ],
 )
 def test_no_shuffle_scatters_single_runs_or_executions(spark, worked, written, name):
