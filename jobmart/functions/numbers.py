@@ -26,3 +26,8 @@ def whole_mean(total: Operand, count: Operand) -> Column:
 def or_zero(value: Operand) -> Column:
     """The value, with 0 in place of null."""
     return F.coalesce(operand(value), F.lit(0))
+
+
+def bit_of(name: str) -> Column:
+    """The bit of a 64-bit word that stands for a whole number among 64 consecutive ones."""
+    return F.expr(f"shiftleft(1L, CAST(`{name}` & 63 AS INT))")

@@ -6,6 +6,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
+
+from jobmart.functions.numbers import bit_of
 
 _EXAMPLES_IN_ERROR = 5
 
@@ -34,11 +37,18 @@ def enforce(rows: DataFrame, key: Sequence[str], required: Sequence[str], table:
     """Raise `ConstraintError`, with a few examples, if the rows have any violation.
 
     Only a hash of each key is shuffled. The exact check runs on the rows that this leaves in doubt.
+    Where the key ends in a number within a group, such as a job's runs, 64 keys share one hash and
+    are ticked off as the bits of a word.
     """
-    hashed = rows.withColumn("_hash", F.xxhash64(*key))
+    *group, last = key
+    place, different = F.col(last), F.lit(1)
+    if group and isinstance(rows.select(last).schema[0].dataType, IntegralType):
+        place = F.shiftright(place.cast("bigint"), 6)
+        different = F.coalesce(F.bit_count(F.bit_or(bit_of(last))), different)
+    hashed = rows.withColumn("_hash", F.xxhash64(*group, place))
     has_null = " OR ".join(["false", *(f"`{name}` IS NULL" for name in required)])
-    doubtful = hashed.groupBy("_hash").agg(F.expr(f"sum(if({has_null}, 2, 1)) AS weight"))
-    doubtful = doubtful.where("weight > 1")
+    surplus = F.expr(f"sum(if({has_null}, 2, 1))") - different
+    doubtful = hashed.groupBy("_hash").agg(surplus.alias("surplus")).where("surplus > 0")
     # Sorted, this is one job; `isEmpty` would try the partitions a few at a time.
     if not doubtful.orderBy("_hash").take(1):
         return

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobmart.codes import SUCCEEDED
-from jobmart.functions.numbers import whole_mean
+from jobmart.functions.numbers import bit_of, whole_mean
 from jobmart.functions.times import add_seconds, week_of
 from jobmart.operators import ordered
 from jobmart.operators.intervals import join_spans
@@ -112,8 +112,12 @@ def join_runs(rows: DataFrame, runs: DataFrame, how: str = "inner") -> DataFrame
 
 
 def of_runs(rows: DataFrame, runs: DataFrame) -> DataFrame:
-    """The rows that belong to one of the listed runs."""
-    return join_runs(rows, runs.select(RUN), "left_semi")
+    """The rows that belong to one of the listed runs, which travel as one word per `run_block`."""
+    bit = bit_of("job_instance")
+    blocks = runs.groupBy(F.col("job_id").alias("_job"), run_block().alias("_block"))
+    words = blocks.agg(F.bit_or(bit).alias("_runs"))
+    same_block = F.expr("job_id = _job") & (run_block() == F.col("_block"))
+    return rows.join(words, same_block & (bit.bitwiseAND(F.col("_runs")) != 0), "left_semi")
 
 
 def step_baselines(step_runs: DataFrame, complete_runs: DataFrame) -> DataFrame:

@@ -5,13 +5,15 @@ import re
 from contextlib import redirect_stdout
 from datetime import datetime, timedelta
 from unittest.mock import patch
+from uuid import uuid4
 
 import pytest
 from pyspark.sql import DataFrameWriter
 
 from jobmart.models import rebalance, root_causes
 from jobmart.models.remaining_time import step_features
-from jobmart.operators.history import RUN, completed_step_counts, join_runs
+from jobmart.operators.constraints import ConstraintError, enforce
+from jobmart.operators.history import RUN, completed_step_counts, join_runs, of_runs
 from jobmart.operators.load import database_contention
 from jobmart.operators.log import decode_history, without_repeats
 from jobmart.plans.collect import collect_tables
@@ -189,3 +191,44 @@ def test_a_rebalancing_pass_broadcasts_nothing(spark, written):
     moved = rebalance._improved(plan, demand, rebalance._load(demand, plan), 0, 1.0)
     assert not moved.where("shift != 0").isEmpty()
     assert len(written) == 2 and "Broadcast" not in str(written)
+
+
+def shuffled_rows(spark, action) -> list[int]:
+    """How many rows each stage of an action shuffles."""
+    context, tag = spark.sparkContext, uuid4().hex
+    context.addJobTag(tag)
+    try:
+        action()
+    finally:
+        context.removeJobTag(tag)
+    core, tracker = context._jsc.sc(), context.statusTracker()
+    core.listenerBus().waitUntilEmpty()
+    jobs = core.statusTracker().getJobIdsForTag(tag)
+    stages = {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}
+    return [core.statusStore().lastStageAttempt(n).shuffleWriteRecords() for n in sorted(stages)]
+
+
+def test_run_keys_are_checked_and_listed_64_at_a_time(spark):
+    runs = spark.range(0, 6400, numPartitions=2).selectExpr("'A' AS job_id", "id AS job_instance")
+    assert max(shuffled_rows(spark, lambda: enforce(runs, RUN, RUN, "runs"))) == 100
+    one = frame(spark, [("A", 7)], "job_id string, job_instance bigint")
+    assert max(shuffled_rows(spark, of_runs(one.hint("merge"), runs).collect)) == 100
+
+
+@pytest.mark.parametrize("fault", [("A", 63, 1), ("A", -1, 1), ("A", None, 1), ("A", 2, None)])
+def test_a_fault_is_found_among_the_keys_of_a_word(spark, fault):
+    schema = "job_id string, job_instance bigint, seconds int"
+    clean = [(job, run, 1) for job in "AB" for run in (None, -64, -1, 0, 1, 63, 64, 2**40)]
+    enforce(frame(spark, clean, schema), RUN, ["seconds"], "runs")
+    with pytest.raises(ConstraintError, match="repeated_key" if fault[2] else "null_seconds"):
+        enforce(frame(spark, [*clean, fault], schema), RUN, ["seconds"], "runs")
+
+
+def test_runs_listed_as_bits_keep_the_same_rows(spark):
+    numbers = (None, -65, -1, 0, 31, 32, 63, 64, 65, 2**40)
+    keys = [(job, run) for job in ("A", "B", None) for run in numbers]
+    rows, runs = (
+        frame(spark, values, "job_id string, job_instance bigint")
+        for values in (keys * 2, keys[::3] + keys[::4])
+    )
+    assert rows_of(of_runs(rows, runs)) == rows_of(rows.join(runs, RUN, "left_semi"))
