@@ -22,13 +22,16 @@ def run_step_totals(step_runs: DataFrame) -> DataFrame:
     """Per run, the number and seconds of all `step_runs` rows of its job that start in its span.
 
     An execution shared by n runs has n rows, which all lie in each of those runs. Weighting it
-    by n therefore gives the totals without a second join on time.
+    by n therefore gives the totals without a second join on time. Those rows share a `bucket`,
+    so they are counted where they are; rows that come without one are first gathered by day.
     """
-    by_day = step_runs.withColumn("day", day_of("start_time")).repartition("job_id", "day")
-    sharing = F.count("*").over(Window.partitionBy("job_id", "day", "start_time", "step_id"))
+    if "bucket" not in step_runs.columns:
+        by_day = step_runs.withColumn("bucket", day_of("start_time"))
+        step_runs = by_day.repartition("job_id", "bucket")
+    sharing = F.count("*").over(Window.partitionBy("job_id", "bucket", "start_time", "step_id"))
     weight = F.col("runs")
     totals = completed_step_counts(
-        by_day.withColumn("runs", sharing),
+        step_runs.withColumn("runs", sharing),
         executed_steps=weight,
         duration_seconds=weight * F.col("duration_seconds"),
     )

@@ -42,15 +42,17 @@ def job_runs(log: DataFrame, job_dim: DataFrame) -> DataFrame:
     return numbered.selectExpr("job_id", "number AS job_instance", *EXECUTION, "step_count")
 
 
-def step_runs(log: DataFrame, job_runs: DataFrame) -> DataFrame:
+def step_runs(log: DataFrame, job_runs: DataFrame, bucketed: bool = False) -> DataFrame:
     """Each step execution, given to every run of its job during which it started.
 
     The log has no run id, so time is the only link. Both ends of a run count: a step that starts
     in the second where two runs meet belongs to both. `week` is that of the run's start.
+    `bucketed` adds the `bucket` of time by which, with the job, the join leaves the rows spread.
     """
     spans = job_runs.selectExpr(*RUN, "start_time AS run_start", "end_time AS run_end")
     given = executions_during(log, spans)
-    return given.select(*RUN, "step_id", *EXECUTION, week_of("run_start").alias("week"))
+    rows = given.select(*RUN, "step_id", *EXECUTION, week_of("run_start").alias("week"), "bucket")
+    return rows if bucketed else rows.drop("bucket")
 
 
 def executions_during(log: DataFrame, runs: DataFrame, distinct_runs: bool = False) -> DataFrame:

@@ -71,6 +71,11 @@ class History:
     def step_runs(self) -> DataFrame:
         return materialize(self.for_one_reader("step_runs"))
 
+    @cached_property
+    def bucketed_step_runs(self) -> DataFrame:
+        """`step_runs` where their join leaves them, unstored, to be summed before they move."""
+        return history.step_runs(self.log, self.job_runs, bucketed=True)
+
     @cached_property
     def complete_runs(self) -> DataFrame:
         return materialize(history.complete_runs(self.step_runs, self.job_dim))
@@ -135,7 +140,7 @@ class StoredHistory(History):
         super().__init__(extracts.replacing(excluded_jobs=hidden_jobs(mart, extracts)))
         self.job_dim = mart.job_dim.read()
         self.job_runs = mart.job_runs.read()
-        self.step_runs = mart.step_runs.scan()
+        self.step_runs = self.bucketed_step_runs = mart.step_runs.scan()
         self.complete_runs = mart.complete_runs.scan()
         self.complete_job_runs = self.of_complete_runs(self.job_runs)
         self.step_baselines = mart.step_baselines.read()

@@ -10,7 +10,8 @@ from jobmart.queries.common import Source, open_history
 
 def run_step_totals(spark: SparkSession, source: Source) -> DataFrame:
     """The number and seconds of the step rows that start within each run."""
-    return coverage.run_step_totals(open_history(spark, source).step_runs).drop("distinct_steps")
+    steps = open_history(spark, source).bucketed_step_runs
+    return coverage.run_step_totals(steps).drop("distinct_steps")
 
 
 def run_step_coverage(spark: SparkSession, source: Source) -> DataFrame:

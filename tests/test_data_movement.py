@@ -13,6 +13,7 @@ from pyspark.sql import DataFrameWriter
 from jobmart.models import rebalance, root_causes
 from jobmart.models.remaining_time import step_features
 from jobmart.operators.constraints import ConstraintError, enforce
+from jobmart.operators.coverage import run_step_totals
 from jobmart.operators.history import RUN, completed_step_counts, join_runs, of_runs
 from jobmart.operators.load import database_contention
 from jobmart.operators.log import decode_history, without_repeats
@@ -232,3 +233,12 @@ def test_runs_listed_as_bits_keep_the_same_rows(spark):
         for values in (keys * 2, keys[::3] + keys[::4])
     )
     assert rows_of(of_runs(rows, runs)) == rows_of(rows.join(runs, RUN, "left_semi"))
+
+
+def test_shared_executions_are_weighted_where_they_meet_their_runs(spark, across_weeks, written):
+    totals = QUERIES["run_step_totals"](spark, across_weeks)
+    assert "job_id, bucket" not in shuffles(*written)
+    assert shuffles(plan_of(totals)).count("job_id, bucket") == 2
+    assert_same(totals, expected_rows(across_weeks, "run_step_totals"))
+    stored = History(read_sources(spark, across_weeks)).step_runs
+    assert_same(run_step_totals(stored).drop("distinct_steps"), totals)
