@@ -22,7 +22,8 @@ class History:
     """Each stage is computed on first use, and stored if more than one later stage reads it.
 
     An analysis that never shows `job_instance` can pass `numbered=False`. Runs then go by the id
-    of their outcome row, which spares putting them in order.
+    of their outcome row, which spares putting them in order. But ids are not consecutive, so
+    `run_block` scatters them: where steps are shuffled repeatedly, numbering moves less data.
     """
 
     def __init__(self, extracts: Extracts, numbered: bool = True):
@@ -91,7 +92,8 @@ class History:
 
     @cached_property
     def run_step_coverage(self) -> DataFrame:
-        return coverage.run_step_coverage(coverage.run_step_totals(self.step_runs), self.job_dim)
+        totals = coverage.run_step_totals(self.bucketed_step_runs)
+        return coverage.run_step_coverage(totals, self.job_dim)
 
     @cached_property
     def usual_durations(self) -> DataFrame:

@@ -28,8 +28,8 @@ def complete_runs_strict(spark: SparkSession, source: Source) -> DataFrame:
 
 def step_baselines_strict(spark: SparkSession, source: Source) -> DataFrame:
     """Step averages over the runs with exactly as many executions as steps."""
-    history = open_history(spark, source, numbered=False)
-    return coverage.step_baselines_strict(history.step_runs, history.run_step_coverage)
+    history = open_history(spark, source)
+    return coverage.step_baselines_strict(history.bucketed_step_runs, history.run_step_coverage)
 
 
 def completeness_rule_diff(spark: SparkSession, source: Source) -> DataFrame:

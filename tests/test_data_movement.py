@@ -242,3 +242,12 @@ def test_shared_executions_are_weighted_where_they_meet_their_runs(spark, across
     assert_same(totals, expected_rows(across_weeks, "run_step_totals"))
     stored = History(read_sources(spark, across_weeks)).step_runs
     assert_same(run_step_totals(stored).drop("distinct_steps"), totals)
+
+
+def test_strict_baselines_store_no_steps_and_shuffle_the_log_once(spark, messy_source, written):
+    means = QUERIES["step_baselines_strict"](spark, messy_source)
+    assert "job_id, bucket" not in shuffles(*written)
+    means.collect()
+    executed = plan_of(means).partition("== Initial Plan ==")[0]
+    assert executed.count("partial_collect_set") == 1
+    assert_same(means, expected_rows(messy_source, "step_baselines_strict"))
