@@ -75,18 +75,19 @@ def completed_step_counts(step_runs: DataFrame, **sums: Column) -> DataFrame:
     """Per run, the exact number of different steps as `step_execution_count`, and any other sums.
 
     Steps are ticked off as bits of 64-bit words. Both aggregations share one shuffle by block.
+    Rows that are spread by job and `bucket` are summed there first, so only their sums move.
     """
-    in_blocks = step_runs.repartition("job_id", run_block())
-    run = [*RUN, run_block().alias("_block"), "week"]
-    words = in_blocks.groupBy(*run, F.expr("step_id div 64")).agg(
-        F.expr("bit_count(bit_or(shiftleft(1L, step_id % 64))) AS different"),
-        *(F.sum(value).alias(name) for name, value in sums.items()),
-    )
-    counts = words.groupBy(*run).agg(
-        F.sum("different").cast("int").alias("step_execution_count"),
-        *(F.sum(name).alias(name) for name in sums),
+    totals = [F.sum(name).alias(name) for name in sums]
+    ticked = F.bit_or("_steps").alias("_steps")
+    words = step_runs.withColumns(
+        {"_word": F.expr("step_id div 64"), "_steps": bit_of("step_id"), **sums}
     )
-    return counts.drop("_block")
+    if "bucket" in step_runs.columns:
+        words = words.groupBy(*RUN, "bucket", "week", "_word").agg(ticked, *totals)
+    run = [*RUN, run_block().alias("_block"), "week"]
+    words = words.repartition("job_id", run_block()).groupBy(*run, "_word").agg(ticked, *totals)
+    different = F.sum(F.bit_count("_steps")).cast("int").alias("step_execution_count")
+    return words.groupBy(*run).agg(different, *totals).drop("_block")
 
 
 def complete_runs(step_runs: DataFrame, job_dim: DataFrame) -> DataFrame:

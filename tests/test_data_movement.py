@@ -251,3 +251,18 @@ def test_strict_baselines_store_no_steps_and_shuffle_the_log_once(spark, messy_s
     executed = plan_of(means).partition("== Initial Plan ==")[0]
     assert executed.count("partial_collect_set") == 1
     assert_same(means, expected_rows(messy_source, "step_baselines_strict"))
+
+
+@pytest.fixture(scope="module")
+def many_steps(tmp_path_factory) -> str:
+    """200 runs of 20 steps each, four a day."""
+    starts = (MONDAY + timedelta(hours=6 * number) for number in range(200))
+    log = with_ids([row for start in starts for row in clean_run("A", start, *range(1, 21))])
+    return write_extracts(tmp_path_factory.mktemp("steps"), **defined(A=20), job_history=log)
+
+
+def test_the_rules_are_compared_without_shuffling_single_steps(spark, many_steps, across_weeks):
+    verdicts = QUERIES["completeness_rule_diff"](spark, many_steps)
+    assert max(shuffled_rows(spark, verdicts.collect)) == 200
+    overlapping = QUERIES["completeness_rule_diff"](spark, across_weeks)
+    assert_same(overlapping, expected_rows(across_weeks, "completeness_rule_diff"))
