@@ -66,7 +66,7 @@ class History:
 
     @cached_property
     def job_runs(self) -> DataFrame:
-        return materialize(self.for_one_reader("job_runs"))
+        return materialize(self._unstored_runs)
 
     @cached_property
     def step_runs(self) -> DataFrame:
@@ -75,7 +75,7 @@ class History:
     @cached_property
     def bucketed_step_runs(self) -> DataFrame:
         """`step_runs` where their join leaves them, unstored, to be summed before they move."""
-        return history.step_runs(self.log, self.job_runs, bucketed=True)
+        return history.step_runs(self.log, self._unstored_runs, bucketed=True)
 
     @cached_property
     def complete_runs(self) -> DataFrame:
@@ -131,6 +131,11 @@ class History:
     def launches(self) -> DataFrame:
         return launches.job_launch_edges(self.extracts.jobs, self.extracts.job_steps)
 
+    @cached_property
+    def _unstored_runs(self) -> DataFrame:
+        """Numbering stores its own input, so reading these twice does not go back to the log."""
+        return self.for_one_reader("job_runs")
+
     def _of_log(self, job_history: DataFrame) -> History:
         return History(self.extracts.replacing(job_history=job_history), self._numbered)
 

@@ -266,3 +266,9 @@ def test_the_rules_are_compared_without_shuffling_single_steps(spark, many_steps
     assert max(shuffled_rows(spark, verdicts.collect)) == 200
     overlapping = QUERIES["completeness_rule_diff"](spark, across_weeks)
     assert_same(overlapping, expected_rows(across_weeks, "completeness_rule_diff"))
+
+
+def test_strict_runs_are_stored_only_before_they_are_numbered(spark, messy_source, written):
+    runs = QUERIES["complete_runs_strict"](spark, messy_source)
+    assert "Window" not in str(written)
+    assert_same(runs, expected_rows(messy_source, "complete_runs_strict"))
