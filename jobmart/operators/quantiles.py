@@ -14,12 +14,15 @@ def exact_percentiles(
     """Per group, its number of rows `n` and, under each name, the value at that percentile.
 
     That is the value at position percent * n / 100, rounded up and counted from 1, so 0 gives
-    the least and 100 the greatest. Rows are first counted per value. Only a group's distinct
-    values meet in one task, and durations in seconds have few of those however many rows there are.
+    the least and 100 the greatest. Rows are first counted per value and input partition, so
+    a group's rows stay side by side, where their keys compress, and a large group stays spread.
+    Only those counts meet in one task, and durations in seconds have few distinct values.
     """
     group = Window.partitionBy(*keys)
     histogram = (
-        rows.groupBy(*keys, value)
+        rows.select(*keys, value, F.spark_partition_id().alias("_part"))
+        .repartition(*keys, "_part")
+        .groupBy(*keys, "_part", value)
         .count()
         .withColumn("n", F.sum("count").over(group))
         .withColumn("reached", F.sum("count").over(group.orderBy(value)))

@@ -85,6 +85,12 @@ class History:
         """Those rows of `job_runs` or `step_runs` that belong to complete runs."""
         return history.of_runs(rows, self.complete_runs)
 
+    def complete_runs_and_steps(self) -> tuple[DataFrame, DataFrame]:
+        """The complete runs' rows of `job_runs` and `step_runs`, for one plan that reads both."""
+        steps = self.bucketed_step_runs
+        complete = history.complete_runs(steps, self.job_dim)
+        return history.of_runs(self._unstored_runs, complete), history.of_runs(steps, complete)
+
     @cached_property
     def complete_job_runs(self) -> DataFrame:
         """The complete runs' rows of `job_runs`, found without storing their steps."""
@@ -157,6 +163,9 @@ class StoredHistory(History):
     def both_baselines(self) -> tuple[DataFrame, DataFrame]:
         return self.step_baselines, self.job_baselines
 
+    def complete_runs_and_steps(self) -> tuple[DataFrame, DataFrame]:
+        return self.complete_job_runs, self.of_complete_runs(self.step_runs)
+
     def for_one_reader(self, stage: str) -> DataFrame:
         return getattr(self, stage)
 

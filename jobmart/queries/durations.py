@@ -10,8 +10,7 @@ from jobmart.queries.common import Source, open_history
 
 def duration_percentiles(spark: SparkSession, source: Source) -> DataFrame:
     """The exact spread of durations behind each job's and each step's average."""
-    history = open_history(spark, source, numbered=False)
-    runs, steps = map(history.of_complete_runs, (history.job_runs, history.step_runs))
+    runs, steps = open_history(spark, source).complete_runs_and_steps()
     return durations.duration_percentiles(runs, steps)
 
 

@@ -17,6 +17,7 @@ from jobmart.operators.coverage import run_step_totals
 from jobmart.operators.history import RUN, completed_step_counts, join_runs, of_runs
 from jobmart.operators.load import database_contention
 from jobmart.operators.log import decode_history, without_repeats
+from jobmart.operators.quantiles import exact_percentiles
 from jobmart.plans.collect import collect_tables
 from jobmart.plans.export import export_history
 from jobmart.plans.history import History
@@ -272,3 +273,17 @@ def test_strict_runs_are_stored_only_before_they_are_numbered(spark, messy_sourc
     runs = QUERIES["complete_runs_strict"](spark, messy_source)
     assert "Window" not in str(written)
     assert_same(runs, expected_rows(messy_source, "complete_runs_strict"))
+
+
+def test_percentiles_neither_store_nor_scatter_the_steps(spark, messy_source, written):
+    spread = QUERIES["duration_percentiles"](spark, messy_source)
+    assert "job_id, bucket" not in shuffles(*written)
+    assert "duration_seconds" not in str(shuffles(plan_of(spread)))
+    assert_same(spread, expected_rows(messy_source, "duration_percentiles"))
+
+
+def test_a_large_group_meets_in_one_task_only_as_counts(spark):
+    rows = spark.range(0, 4000, 1, 4).selectExpr("id div 4000 AS job", "id % 10 AS seconds")
+    spread = exact_percentiles(rows, ["job"], "seconds", low=0, median=50, tail=91)
+    assert [count for count in shuffled_rows(spark, spread.collect) if count] == [4000, 4 * 10]
+    assert rows_of(spread) == [(0, 4000, 0, 4, 9)]
